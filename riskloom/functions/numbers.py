@@ -29,6 +29,10 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def sigmoid(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def pearson(covariance: Column, first_variance: Column, second_variance: Column) -> Column:
     """The correlation of two varying columns, kept from straying past -1 or 1 through rounding."""
     coefficient = F.try_divide(covariance, F.sqrt(first_variance * second_variance))

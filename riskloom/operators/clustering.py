@@ -19,7 +19,7 @@ from riskloom.config import CLUSTERS, LABEL, RFM, SEED
 from riskloom.errors import InsufficientDataError
 from riskloom.functions.numbers import number_list
 from riskloom.operators.preprocess import FEATURES, Standardizer
-from riskloom.runtime import cached, concurrently, for_iteration, materialize
+from riskloom.runtime import concurrently, for_iteration, materialize
 
 Z_SCORES = tuple(f"{name}_z" for name in RFM)
 STARTS = 10
@@ -58,20 +58,12 @@ def fit_clusters(points: DataFrame, counts: Sequence[int], seed: int = SEED, sta
 
     A result has fewer clusters than asked for only if there are fewer distinct points.
     """
-    spark, cells_per_unit = points.sparkSession, _CELLS_PER_UNIT
-    attempts = [(count, seed + start) for count in sorted(counts, reverse=True) for start in range(starts)]
+    cells_per_unit = _CELLS_PER_UNIT
     while True:
         cells = materialize(_grid_cells(points, cells_per_unit))
         size, scatter = cells.agg(F.count("*"), F.sum("scatter")).first()
-        if not size:
-            return {count: Clusters([], 0.0) for count in counts}
-        with cached(for_iteration(cells.select(FEATURES, "weight"), size)) as weighted:
-            fits = concurrently(spark, lambda attempt: _k_means(weighted, *attempt), attempts)
-
-        best: dict[int, Clusters] = {}
-        for (count, _), fit in sorted(zip(attempts, fits), key=lambda tried: (-len(tried[1].centers), tried[1].cost)):
-            best.setdefault(count, fit)
-        if all(scatter <= _NEGLIGIBLE_SCATTER * fit.cost for fit in best.values()):
+        best = _best_starts(for_iteration(cells.drop("scatter"), size), size, counts, range(seed, seed + starts))
+        if not scatter or all(scatter <= _NEGLIGIBLE_SCATTER * fit.cost for fit in best.values()):
             return best
         cells_per_unit *= _REFINEMENT
 
@@ -88,8 +80,23 @@ def _grid_cells(points: DataFrame, cells_per_unit: int) -> DataFrame:
     return measured.select(array_to_vector(F.col("centroid")).alias(FEATURES), "weight", "scatter")
 
 
+def _best_starts(cells: DataFrame, size: int, counts: Sequence[int], seeds: Sequence[int]) -> dict[int, Clusters]:
+    """Per count, the cheapest start among those that leave fewest clusters empty."""
+    attempts = [(count, seed) for count in sorted(counts, reverse=True) if count < size for seed in seeds]
+    fits = concurrently(cells.sparkSession, lambda attempt: _k_means(cells, *attempt), attempts)
+
+    def best(count: int) -> Clusters:
+        if size <= count:
+            return Clusters([cell[FEATURES].tolist() for cell in cells.collect()], 0.0)
+        tried = (fit for (asked, _), fit in zip(attempts, fits) if asked == count)
+        return min(tried, key=lambda fit: (-len(fit.centers), fit.cost))
+
+    return {count: best(count) for count in counts}
+
+
 def _k_means(cells: DataFrame, count: int, seed: int) -> Clusters:
-    model = KMeans(k=count, seed=seed, weightCol="weight", initSteps=count, maxIter=300, tol=1e-4).fit(cells)
+    # A far outlier can be the only point that a seeding step picks, so there is a step for every center.
+    model = KMeans(k=count, seed=seed, weightCol="weight", initSteps=max(count, 4), maxIter=300, tol=1e-4).fit(cells)
     centers = [center.tolist() for center, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size]
     return Clusters(centers, model.summary.trainingCost)
 

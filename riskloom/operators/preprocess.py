@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.config import AMOUNT_STATISTICS, CALENDAR, CATEGORIES, MONEY, STANDARD_COLUMNS, TransactionColumns
-from riskloom.functions.numbers import number
+from riskloom.functions.numbers import number, number_list, sigmoid
 from riskloom.operators.columns import drop_columns, most_frequent, require_columns, stack_numbers, value_counts
 from riskloom.operators.features import UNUSED_COLUMNS, with_amount_statistics, with_calendar
 from riskloom.operators.ordering import ValueOrder
+from riskloom.operators.scoring import PROBABILITY
 
 FEATURES = "features"
 MAX_CATEGORIES = 10_000
@@ -172,6 +173,24 @@ def _indicators(place: Column, size: int) -> Column:
     return F.transform(F.array_repeat(F.lit(0), size), lambda _, slot: slot.eqNullSafe(place).cast("double"))
 
 
+class LogisticScorer(_Fitted):
+    """Adds the ``probability`` under a logistic model of a ``FeatureEncoderModel``'s vector.
+
+    It reads the numbers and indexes that the vector is made of, so scoring never has to build the vector itself.
+    """
+
+    @classmethod
+    def of(cls, encoder: FeatureEncoderModel, coefficients: Sequence[float], intercept: float) -> LogisticScorer:
+        return cls({**encoder.learned, "coefficients": list(coefficients), "intercept": intercept})
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        coefficients = self.learned["coefficients"]
+        terms = [coefficient * F.col(name) for name, coefficient in zip(self.learned["numbers"], coefficients)]
+        for name in self.learned["categories"]:
+            terms.append(F.coalesce(F.get(number_list(coefficients), f"{name}_index"), F.lit(0.0)))
+        return dataset.withColumn(PROBABILITY, sigmoid(sum(terms, F.lit(self.learned["intercept"]))))
+
+
 class AmountStatistics(_Stage, Transformer):
     """Adds each customer's amount statistics to its transactions."""
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.config import DECISION_THRESHOLD, LABEL
-from riskloom.functions.numbers import number
+from riskloom.functions.numbers import number, sigmoid
 from riskloom.models.model import FOREST, ModelInput, RiskModel
 from riskloom.operators.columns import keep_groups, require_columns
 from riskloom.runtime import local_table
@@ -49,7 +49,7 @@ def model_output(model: RiskModel) -> Column:
 
 
 def to_probability(model: RiskModel, output: Column) -> Column:
-    return output if model.family == FOREST else 1 / (1 + F.exp(-output))
+    return output if model.family == FOREST else sigmoid(output)
 
 
 def is_flagged(probability: Column, threshold: float = DECISION_THRESHOLD) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.config import AMOUNT_STATISTICS, CATEGORIES, CUSTOMER, LABEL, MODEL_INPUTS
-from riskloom.models.learners import Settings, TrainingSet, fit_model, fit_with_categories, with_stage_probability
+from riskloom.models.learners import Settings, TrainingSet, fit_model, fit_with_categories
 from riskloom.models.model import BOOSTING, FOREST, RiskModel
 from riskloom.operators.explain import waterfall
 from riskloom.operators.joins import ROW_COUNT
@@ -40,8 +40,7 @@ def holdout_scores(rows: DataFrame, family: str, settings: Settings | None = Non
 def holdout_scores_with_categories(rows: DataFrame) -> DataFrame:
     """As ``holdout_scores``, for a logistic model that also sees the category columns."""
     sided = _sided(rows, [*MODEL_INPUTS, *CATEGORIES])
-    stages = fit_with_categories(on_side(sided, TRAIN))
-    return with_stage_probability(sided, stages).select(*ROW_KEYS, SIDE, PROBABILITY)
+    return fit_with_categories(on_side(sided, TRAIN)).transform(sided).select(*ROW_KEYS, SIDE, PROBABILITY)
 
 
 def holdout_explanations(

@@ -4,10 +4,11 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import CUSTOMER, LABEL
+from riskloom.functions.times import wall_clock
 from riskloom.operators.columns import drop_columns, nan_as_null, require_columns
 from riskloom.operators.features import UNUSED_COLUMNS, with_amount_statistics, with_calendar
 from riskloom.operators.labels import label_customers, with_labels
@@ -60,11 +61,9 @@ def build_features(spark: SparkSession, raw_path: str, processed_path: str) -> F
 
 def _write_features(transactions: DataFrame, processed_path: str) -> FeatureReport:
     featured = with_calendar(with_amount_statistics(nan_as_null(transactions)))
-    unreadable = F.col("start_time").isNotNull() & F.col("transaction_year").isNull()
-    seen = Observation()
-    observed = featured.observe(seen, F.count("*").alias("rows"), F.count_if(unreadable).alias("unreadable_times"))
-    write_csv(drop_columns(observed, UNUSED_COLUMNS), processed_path)
-    report = FeatureReport(**seen.get)
+    write_csv(drop_columns(featured, UNUSED_COLUMNS), processed_path)
+    unreadable = F.count("start_time") - F.count(wall_clock(transactions.schema["start_time"]))
+    report = FeatureReport(*transactions.agg(F.count("*"), unreadable).first())
     log.info("wrote %d rows to %s; %d have an unreadable time", report.rows, processed_path, report.unreadable_times)
     return report
 

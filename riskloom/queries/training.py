@@ -14,13 +14,11 @@ from riskloom.plans.experiments import (
     holdout_scores_with_categories,
     measure_leakage,
 )
-from riskloom.plans.training import label_train_and_score, train_champion
+from riskloom.plans.training import EXPERIMENT, label_train_and_score, train_champion
 from riskloom.runtime import local_table, new_folder
 from riskloom.sources.model_store import ModelStore
 from riskloom.sources.tables import read_table, table_path
 
-EXPERIMENT = "credit_risk"
-
 
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms of a class-balanced logistic model fitted on all labeled rows."""

@@ -90,13 +90,13 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def for_iteration(frame: DataFrame, rows: int, rows_per_task: int = 50_000) -> DataFrame:
-    """Partition a table of known size for an algorithm that passes over it many times.
+    """Materialize a table of known size for an algorithm that passes over it many times.
 
-    Each pass pays for each task, so tasks are added only as they fill up: first until every core has one, and then
-    whenever they would exceed ``_MAX_ROWS_PER_PARTITION``.
+    Each pass pays for each task and for shipping its lineage. So the lineage is cut, and tasks are added only as they
+    fill up: first until every core has one, and then whenever they would exceed ``_MAX_ROWS_PER_PARTITION``.
     """
     busy = min(math.ceil(rows / rows_per_task), parallelism(frame.sparkSession))
-    return frame.repartition(max(1, busy, math.ceil(rows / _MAX_ROWS_PER_PARTITION)))
+    return materialize(frame.repartition(max(1, busy, math.ceil(rows / _MAX_ROWS_PER_PARTITION))))
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

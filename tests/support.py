@@ -1,8 +1,11 @@
-"""Helpers for comparing results."""
+"""Helpers for comparing results and for interrupting jobs."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -11,6 +14,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
+class Stop(Exception):
+    """A crash made up for a test."""
+
+
+@contextmanager
+def stopping_once(owner: object, name: str, when: str = "before") -> Iterator[None]:
+    """Make the first call of a function raise ``Stop``, either ``before`` or ``after`` it has done its work."""
+    original, calls = getattr(owner, name), count()
+
+    def interrupted(*args, **kwargs):
+        if next(calls):
+            return original(*args, **kwargs)
+        if when == "after":
+            original(*args, **kwargs)
+        raise Stop
+
+    with mock.patch.object(owner, name, interrupted):
+        yield
+
+
 def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
