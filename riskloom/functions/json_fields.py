@@ -13,26 +13,28 @@ _STRICT = {
 
 
 def parse_object(payload: Column) -> Column:
-    """A payload's fields as (key, value) texts, last field first; null unless it is exactly one JSON object.
+    """A payload's field ``names`` and ``texts``, last field first; null unless it is exactly one JSON object.
 
     Spark's parser stops at the end of the first value and ignores whatever follows. The payload is therefore parsed
-    inside an array, ahead of an end mark made from its own digest. That mark is the second element only if nothing
-    but white space follows the object.
+    inside an array, ahead of an end mark, which is the second element only if nothing follows the object. A payload
+    that could close the array itself gets its own digest as the mark, so that it cannot forge one.
     """
-    digest = F.md5(payload)
-    wrapped = F.concat(F.lit("["), payload, F.lit(',{"end":"'), digest, F.lit('"}]'))
+    mark = F.when(payload.contains("]"), F.md5(payload)).otherwise("")
+    wrapped = F.concat(F.lit("["), payload, F.lit(',{"end":"'), mark, F.lit('"}]'))
     parsed = F.from_json(wrapped, "array<map<string,string>>", _STRICT)
 
-    def entries(values: Column) -> Column:
-        return F.when(F.get(values, 1)["end"] == digest, F.reverse(F.map_entries(F.get(values, 0))))
+    def fields(values: Column) -> Column:
+        names, texts = F.reverse(F.map_keys(values[0])), F.reverse(F.map_values(values[0]))
+        is_one_object = (F.get(values, 1)["end"] == mark) & F.get(values, 0).isNotNull()
+        return F.when(is_one_object, F.struct(names.alias("names"), texts.alias("texts")))
 
-    return F.transform(F.array(parsed), entries)[0]
+    return F.transform(F.array(parsed), fields)[0]
 
 
-def has_field(entries: Column, name: str) -> Column:
-    return F.array_contains(entries["key"], name)
+def has_field(fields: Column, name: str) -> Column:
+    return F.array_contains(fields["names"], name)
 
 
-def field_text(entries: Column, name: str) -> Column:
+def field_text(fields: Column, name: Column | str) -> Column:
     """The text of the last field with exactly this name; null if there is none or it holds JSON null."""
-    return F.get(entries, (F.array_position(entries["key"], name) - 1).cast("int"))["value"]
+    return F.get(fields["texts"], (F.array_position(fields["names"], name) - 1).cast("int"))

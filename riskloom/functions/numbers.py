@@ -42,7 +42,7 @@ def pearson(covariance: Column, first_variance: Column, second_variance: Column)
 def parse_number(text: Column) -> Column:
     """The finite value of a decimal numeral, else null. A plain cast would also take ``1d``, hex and ``Infinity``."""
     value = text.try_cast("double")
-    return F.when((F.abs(value) < float("inf")) & text.rlike(NUMERAL), value)
+    return F.when(text.rlike(NUMERAL) & (F.abs(value) < float("inf")), value)
 
 
 def parse_plain_integer(text: Column) -> Column:
@@ -65,6 +65,21 @@ def parse_whole(text: Column, value: Column) -> Column:
     )
 
 
+def parse_each(texts: Column, whole: Sequence[bool]) -> Column:
+    """For each of an array of texts, its ``number`` and, at the positions marked ``whole``, its ``whole`` value.
+
+    Looping over an array keeps the generated code small. Spelled out per field it would be too long for the JVM to
+    compile, and would run several times slower.
+    """
+    numbers = F.transform(texts, lambda text: F.struct(text.alias("text"), parse_number(text).alias("number")))
+
+    def converted(read: Column, is_whole: Column) -> Column:
+        as_whole = F.when(is_whole, parse_whole(read["text"], read["number"]))
+        return F.struct(read["number"].alias("number"), as_whole.alias("whole"))
+
+    return F.zip_with(numbers, F.lit(list(whole)), converted)
+
+
 def parse_as(text: Column, data_type: NumericType) -> Column:
     """A numeral's value in a numeric type; null if it is no numeral or the type cannot hold it."""
     value = parse_number(text)

@@ -1,5 +1,6 @@
 """Choosing a family's settings by cross-validated ROC AUC."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -16,7 +17,9 @@ from riskloom.models.model import BOOSTING, FOREST, LOGISTIC, RiskModel
 from riskloom.operators.metrics import evaluate
 from riskloom.operators.scoring import MODEL_ID, score_each
 from riskloom.operators.splits import FOLD
-from riskloom.runtime import concurrently, materialize
+from riskloom.runtime import concurrently, materialize_columnar
+
+log = logging.getLogger(__name__)
 
 Grid = Mapping[str, Sequence]
 
@@ -75,7 +78,7 @@ def search(
     long chain of small Spark jobs, so families and folds run side by side.
     """
     spark = folded.sparkSession
-    rows = materialize(folded.select(*inputs, LABEL, FOLD))
+    rows = materialize_columnar(folded.select(*inputs, LABEL, FOLD))
     fold_sizes = _fold_sizes(rows, range(folds))
     for_trees = any(family != LOGISTIC for family in grids)
     subsets = [*(rows.where(F.col(FOLD) != fold) for fold in range(folds)), rows]
@@ -92,6 +95,7 @@ def search(
 
         by_point = zip(*concurrently(spark, held_out_areas, range(folds)))
         ranked = sorted(map(Candidate, points, by_point), key=lambda candidate: -candidate.mean_auc)
+        log.info("best %s settings: %s, mean ROC AUC %.4f", family, ranked[0].settings, ranked[0].mean_auc)
         return SearchResult(ranked, fit_model(everything, family, ranked[0].settings, seed), fold_sizes)
 
     return dict(zip(grids, concurrently(spark, search_family, grids)))

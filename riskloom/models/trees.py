@@ -7,8 +7,10 @@ the tasks. This module travels with those tasks and may import nothing else from
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LEAF = -1
 
+# The splits from a root to a leaf, each with the side that is taken.
+Path = tuple[tuple[int, int], ...]
+
+_BYTE = 8
+_QUADRATURE = [np.polynomial.legendre.leggauss(points) for points in range(1, 34)]
+
 
 @dataclass(frozen=True, eq=False)
 class TreeEnsemble:
@@ -47,79 +55,117 @@ class TreeEnsemble:
     def predict(self, *columns: pa.Array) -> pa.Array:
         """The sum of the leaves each row reaches. Trees are added in a fixed order, so equal leaves give equal sums."""
         inputs = self._filled(columns)
-        size = inputs.shape[1]
-        cells, rows = inputs.ravel(), np.arange(size)
-        input_start, children = np.maximum(self.feature, 0) * size, self.children.ravel()
-        total = np.zeros(size)
-        for root in self.roots:
-            node = root
-            for _ in range(self._depth(root)):
-                goes_right = cells.take(input_start.take(node) + rows) > self.threshold.take(node)
-                node = children.take(2 * node + goes_right)
-            total += self.value.take(node)
+        total = np.zeros(inputs.shape[1])
+        for root, end in pairwise([*self.roots, len(self.value)]):
+            reach = self._test_every_split if end - root <= 1 << _BYTE else self._descend
+            total += self.value[root:end].take(reach(root, inputs))
         return pa.array(total)
 
     def explain(self, *columns: pa.Array) -> pa.Array:
         """Each row's exact Shapley values, one per input, where an unknown input averages both children by cover.
 
-        The prediction is a sum over leaves, so each leaf is a game of its own among the inputs on its path. A row
-        matters to that game only through which of those inputs agree with the path, so the game is solved once per
-        pattern of agreement and then looked up.
+        The prediction is a sum over leaves, and so are the Shapley values. Neighbouring leaves depend on the same few
+        splits, so their values are worked out once for every outcome of those splits and then looked up.
         """
         inputs = self._filled(columns)
         width, size = inputs.shape
-        quadrature = np.polynomial.legendre.leggauss(width // 2 + 1)
-        contributions = np.zeros((width, size))
-        for leaf, shares, agreement in self._leaf_paths(inputs):
-            if 1 << len(shares) <= size:
-                patterns, pattern_of_row = np.arange(1 << len(shares)), agreement
+        looked_up, worked_out = np.zeros((size, width)), np.zeros((width, size))
+        for splits, paths, table in self._leaf_groups:
+            turns = [inputs[self.feature[split]] > self.threshold[split] for split in splits]
+            if table is None:
+                self._add_shapley_values(worked_out, paths, dict(zip(splits, turns)))
             else:
-                patterns, pattern_of_row = np.unique(agreement, return_inverse=True)
-            solved = self.value[leaf] * _path_shapley_values(patterns, np.array(list(shares.values())), *quadrature)
-            for feature, by_pattern in zip(shares, solved):
-                contributions[feature] += by_pattern.take(pattern_of_row)
+                looked_up += table.take(_as_number(turns), axis=0)
         offsets = np.arange(size + 1, dtype=np.int32) * width
-        return pa.ListArray.from_arrays(offsets, contributions.T.ravel())
+        return pa.ListArray.from_arrays(offsets, (looked_up + worked_out.T).ravel())
 
-    def _filled(self, columns: tuple[pa.Array, ...]) -> np.ndarray:
+    def _filled(self, columns: Sequence[pa.Array]) -> np.ndarray:
         inputs = np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
         return np.where(np.isnan(inputs), self.fill_values[:, None], inputs)
 
-    def _depth(self, root: int) -> int:
-        depth, level = 0, np.array([root])
-        while (level := self.children[level[self.feature[level] != LEAF]].ravel()).size:
-            depth += 1
-        return depth
-
-    def _leaf_paths(self, inputs: np.ndarray) -> Iterator[tuple[int, dict[int, float], np.ndarray]]:
-        """Each leaf below a split, the share of cover that every input on its path lets through, and per row one
-        bit for each of those inputs that says whether the row passes all its splits."""
-        nothing_tested = np.zeros(inputs.shape[1], dtype=np.intp)
-        pending = [(root, {}, nothing_tested) for root in self.roots if self.feature[root] != LEAF]
-        while pending:
-            node, shares, agreement = pending.pop()
-            feature = int(self.feature[node])
-            if feature == LEAF:
-                yield node, shares, agreement
-                continue
-            if feature not in shares:
-                agreement, shares = agreement | (1 << len(shares)), {**shares, feature: 1.0}
-            passing = agreement & (1 << list(shares).index(feature))
-            turning_right = passing * (inputs[feature] > self.threshold[node])
-            for child, leaving in zip(self.children[node], (turning_right, passing - turning_right)):
-                share = shares[feature] * self.cover[child] / self.cover[node]
-                pending.append((child, {**shares, feature: share}, agreement - leaving))
-
-
-def _path_shapley_values(patterns: np.ndarray, shares: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Shapley values, by input and pattern, of the chance of reaching one leaf.
-
-    That chance is a product with one factor per input: its share of cover while unknown, and 1 or 0 once known. For
-    such a game the Shapley value is the integral of the partial derivative along the straight line from all unknown
-    to all known (Owen, "Multilinear Extensions of Games", 1972). The integrand is a polynomial, so the Gauss-Legendre
-    ``points`` and ``weights`` integrate it exactly.
+    def _descend(self, root: int, inputs: np.ndarray) -> np.ndarray:
+        """Each row's leaf, counted from the root, found level by level."""
+        reached, moving = np.full(inputs.shape[1], root), np.arange(inputs.shape[1])
+        while (moving := moving[self.feature[reached[moving]] != LEAF]).size:
+            node = reached[moving]
+            goes_right = inputs[self.feature[node], moving] > self.threshold[node]
+            reached[moving] = self.children.take(2 * node + goes_right)
+        return reached - root
+
+    def _test_every_split(self, root: int, inputs: np.ndarray) -> np.ndarray:
+        """As ``_descend``, but in byte arithmetic without any indexing, which is several times faster in small trees."""
+
+        def leaf_below(node: int) -> np.ndarray:
+            if self.feature[node] == LEAF:
+                return np.uint8(node - root)
+            left, right = map(leaf_below, self.children[node])
+            return left ^ (left ^ right) * (inputs[self.feature[node]] > self.threshold[node]).view(np.uint8)
+
+        return leaf_below(root)
+
+    def _paths(self, node: int, path: Path = ()) -> Iterator[Path]:
+        if self.feature[node] != LEAF:
+            for side, child in enumerate(self.children[node]):
+                yield from self._paths(child, (*path, (node, side)))
+        elif path:
+            yield path
+
+    @cached_property
+    def _leaf_groups(self) -> list[tuple[list[int], list[Path], np.ndarray | None]]:
+        """Runs of leaves with the splits they depend on. Runs that fit a byte have their Shapley values tabulated."""
+        runs: list[tuple[set[int], list[Path]]] = []
+        for path in chain.from_iterable(map(self._paths, self.roots)):
+            splits = {split for split, _ in path}
+            if not runs or len(runs[-1][0] | splits) > _BYTE:
+                runs.append((set(), []))
+            runs[-1][0].update(splits)
+            runs[-1][1].append(path)
+
+        def tabulate(splits: list[int], paths: list[Path]) -> np.ndarray:
+            table = np.zeros((len(self.fill_values), 1 << len(splits)))
+            self._add_shapley_values(table, paths, dict(zip(splits, _all_outcomes(len(splits)))))
+            return table.T.copy()
+
+        return [(sorted(run), paths, tabulate(sorted(run), paths) if len(paths) > 1 else None) for run, paths in runs]
+
+    def _add_shapley_values(self, totals: np.ndarray, paths: list[Path], turns: dict[int, np.ndarray]) -> None:
+        """Add, by input and row, the values of the leaves at the end of ``paths`` for rows that take these turns."""
+        for path in paths:
+            shares, passes = {}, {}
+            for split, side in path:
+                feature = self.feature[split]
+                shares[feature] = shares.get(feature, 1.0) * self.cover[self.children[split, side]] / self.cover[split]
+                passes[feature] = passes.get(feature, True) & (turns[split] == bool(side))
+            leaf_value, share_list = self.value[self.children[path[-1]]], np.array(list(shares.values()))
+            if 1 << len(passes) < totals.shape[1]:
+                solved = leaf_value * _reach_shapley_values(_all_outcomes(len(passes)), share_list)
+                values = solved.take(_as_number(list(passes.values())), axis=1)
+            else:
+                values = leaf_value * _reach_shapley_values(np.array(list(passes.values())), share_list)
+            for feature, of_feature in zip(passes, values):
+                totals[feature] += of_feature
+
+
+def _as_number(bits: Sequence[np.ndarray]) -> np.ndarray:
+    """Per row, the number whose binary digits are these flags, lowest first."""
+    digit = np.min_scalar_type((1 << len(bits)) - 1).type
+    return sum(flags.view(np.uint8) * digit(1 << place) for place, flags in enumerate(bits))
+
+
+def _all_outcomes(count: int) -> np.ndarray:
+    """The flags that ``_as_number`` turns into 0, 1, 2 and so on."""
+    return (np.arange(1 << count) >> np.arange(count)[:, None] & 1).astype(bool)
+
+
+def _reach_shapley_values(passes: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Shapley values, by input and row, of the chance of reaching one leaf.
+
+    That chance is a product with one factor per input: its share of cover while unknown, and whether the row passes
+    once known. For such a game the Shapley value is the integral of the partial derivative along the straight line
+    from all unknown to all known (Owen, "Multilinear Extensions of Games", 1972). The integrand is a polynomial, so
+    Gauss-Legendre quadrature integrates it exactly.
     """
-    known = (patterns >> np.arange(len(shares))[:, None]) & 1
-    gain = known - shares[:, None]
-    factors = shares[:, None, None] + gain[:, :, None] * (points + 1) / 2
+    points, weights = _QUADRATURE[len(shares) // 2]
+    gain = passes - shares[:, None]
+    factors = shares[:, None, None] + gain[:, :, None] * ((points + 1) / 2)
     return gain * ((factors.prod(axis=0) / factors) @ weights) / 2

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from riskloom.config import LABEL, LABEL_QUANTILE, RFM
 from riskloom.functions.numbers import number, number_list
-from riskloom.operators.columns import keep_groups, numeric_columns, stack_categories, text_columns
+from riskloom.operators.columns import COLUMN, keep_groups, numeric_columns, stack_categories, text_columns
 from riskloom.operators.labels import RISK_RISES
 from riskloom.operators.ordering import ROWS, Slice, ValueOrder
-from riskloom.operators.profiling import COLUMN
 from riskloom.operators.scoring import PROBABILITY
 from riskloom.runtime import local_table, parallelism
 

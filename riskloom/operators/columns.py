@@ -13,6 +13,8 @@ from riskloom.errors import MissingColumnsError
 from riskloom.functions.numbers import number
 from riskloom.runtime import local_table
 
+COLUMN = "column_name"
+
 
 def require_columns(frame: DataFrame, names: Iterable[str], table: str = "the table") -> DataFrame:
     """Pass the table on, or stop with an error that names every absent column."""
@@ -49,7 +51,7 @@ def drop_columns(frame: DataFrame, names: Iterable[str]) -> DataFrame:
 def keep_groups(frame: DataFrame, key: str, groups: Iterable) -> DataFrame:
     """Add an otherwise null row for each group, so that aggregating by ``key`` also reports groups without data."""
     placeholders = local_table(frame.sparkSession, [(group,) for group in groups], StructType([frame.schema[key]]))
-    return frame.unionByName(placeholders, allowMissingColumns=True)
+    return frame.unionByName(placeholders.coalesce(1), allowMissingColumns=True)
 
 
 def stack_numbers(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -63,7 +65,7 @@ def stack_categories(frame: DataFrame, columns: Sequence[str], keep: Sequence[st
 
 
 def _stack(frame: DataFrame, cells: Mapping[str, Column], keep: Sequence[str], value: str) -> DataFrame:
-    stacked = frame.withColumns(dict(cells)).unpivot(list(keep), list(cells), "column_name", value)
+    stacked = require_columns(frame, cells).withColumns(dict(cells)).unpivot(list(keep), list(cells), COLUMN, value)
     return stacked.where(F.col(value).isNotNull())
 
 

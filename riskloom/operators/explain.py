@@ -30,7 +30,7 @@ from riskloom.operators.scoring import (
     risk_band,
     to_probability,
 )
-from riskloom.runtime import local_table, materialize, parallelism
+from riskloom.runtime import local_table, lookup_table, materialize, parallelism
 
 OUTPUT = "model_output"
 
@@ -158,7 +158,7 @@ def contribution_summary(rows: DataFrame, model: RiskModel) -> DataFrame:
     inputs = [per_input(place, one.feature, one.fill_value) for place, one in enumerate(model.inputs)]
     parts = explained.select("_weight", F.inline(F.array(*inputs)))
     quartiles = ValueOrder(parts, "shap", ["place"], ["_weight"]).quantiles([0.25, 0.5, 0.75], "_weight")
-    described = local_table(
+    described = lookup_table(
         rows.sparkSession,
         [
             (place, name, *(map(float, quartiles[(place,)]) if quartiles else [None] * 3))
@@ -183,7 +183,7 @@ def contribution_summary(rows: DataFrame, model: RiskModel) -> DataFrame:
         F.when(both_vary, correlation).alias("value_correlation"),
     )
     by_importance = [_descending_size(F.col("mean_abs_shap")), F.col("place")]
-    return number_few(measured.join(F.broadcast(described), "place"), "importance_rank", by_importance).select(
+    return number_few(measured.join(described, "place"), "importance_rank", by_importance).select(
         "feature",
         "importance_rank",
         "mean_abs_shap",
@@ -207,7 +207,7 @@ def mean_contributions(rows: DataFrame, models: Mapping[int, RiskModel]) -> Data
     A logistic model's contribution is linear in the input, so its mean over a cell is that of the cell's mean.
     """
     terms = [(model_id, name) for model_id, model in models.items() for name in model.features]
-    named = local_table(
+    named = lookup_table(
         rows.sparkSession,
         [(place, *term) for place, term in enumerate(terms)],
         f"place int, {MODEL_ID} bigint, feature string",
@@ -216,7 +216,7 @@ def mean_contributions(rows: DataFrame, models: Mapping[int, RiskModel]) -> Data
     explained = cells.select("_weight", F.concat(*map(_contributions, models.values())).alias("_contributions"))
     parts = explained.select("_weight", F.posexplode("_contributions").alias("place", "shap"))
     by_term = keep_groups(parts, "place", range(len(terms))).groupBy("place")
-    means = by_term.agg(_weighted_mean(F.col("shap")).alias("mean_shap")).join(F.broadcast(named), "place")
+    means = by_term.agg(_weighted_mean(F.col("shap")).alias("mean_shap")).join(named, "place")
     by_size = Window.partitionBy(MODEL_ID).orderBy(_descending_size(F.col("mean_shap")), "place")
     return means.select(MODEL_ID, "feature", "mean_shap", F.row_number().over(by_size).alias("direction_rank"))
 

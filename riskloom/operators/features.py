@@ -23,7 +23,7 @@ from riskloom.operators.customers import amount_summary, customer_totals, usual_
 from riskloom.operators.joins import ROW_COUNT, attach
 from riskloom.operators.labels import label_totals
 from riskloom.operators.ordering import ValueOrder
-from riskloom.runtime import group_row_limit, local_table, materialize
+from riskloom.runtime import group_row_limit, lookup_table, materialize, materialize_columnar
 
 log = logging.getLogger(__name__)
 
@@ -75,20 +75,22 @@ def with_history_statistics(transactions: DataFrame, columns: TransactionColumns
     key = columns.customer
     known = transactions.where(F.col(key).isNotNull())
     hot = _hot_keys(known, key)
+    is_dated = F.col("started_at").isNotNull()
 
-    def dated(rows: DataFrame) -> DataFrame:
-        timed = rows.withColumns({"started_at": instant(rows.schema[columns.time]), **amount_moments(columns.amount)})
-        return timed.where(F.col("started_at").isNotNull())
+    def timed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("started_at", instant(rows.schema[columns.time]))
 
+    # Undated rows add nothing and are removed only afterwards, since filtering the scan would parse every time twice.
+    moments = amount_moments(F.when(is_dated, F.col(columns.amount)))
     history = Window.partitionBy(key).orderBy("started_at")
-    ordinary = dated(known if hot is None else known.join(hot, key, "left_anti"))
-    summed = ordinary.withColumns({name: F.sum(name).over(history) for name in MOMENTS})
+    ordinary = timed(known if hot is None else known.join(hot, key, "left_anti"))
+    summed = ordinary.withColumns({name: F.sum(moment).over(history) for name, moment in moments.items()})
     if hot is not None:
-        busy = dated(known.join(hot, key, "left_semi")).withColumn("_micros", epoch_micros(F.col("started_at")))
-        busy = materialize(busy)
-        sliced = ValueOrder(busy, "_micros", [key], MOMENTS).with_running_totals(busy)
-        summed = summed.unionByName(sliced.drop("_micros"))
-    return summed.withColumns(amount_statistics()).select(*transactions.columns, "started_at", *AMOUNT_STATISTICS)
+        stored = materialize_columnar(timed(known.join(hot, key, "left_semi")))
+        busy = stored.where(is_dated).withColumns({"_micros": epoch_micros(F.col("started_at")), **moments})
+        summed = summed.unionByName(ValueOrder(busy, "_micros", [key], MOMENTS).with_running_totals(busy).drop("_micros"))
+    finished = summed.where(is_dated).withColumns(amount_statistics())
+    return finished.select(*transactions.columns, "started_at", *AMOUNT_STATISTICS)
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
@@ -96,7 +98,7 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
     limit = group_row_limit(rows.sparkSession, total := rows.count())
     hot = rows.groupBy(key).count().where(F.col("count") > limit).select(key)
     found = hot.collect() if total > limit else []
-    return F.broadcast(local_table(rows.sparkSession, found, hot.schema)) if found else None
+    return lookup_table(rows.sparkSession, found, hot.schema) if found else None
 
 
 def customer_features(

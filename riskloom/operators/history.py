@@ -11,7 +11,7 @@ from riskloom.config import CUSTOMER, LABEL, RFM, STANDARD_COLUMNS, TransactionC
 from riskloom.functions.times import day_after, instant, month_start
 from riskloom.operators.customers import activity_totals, with_rfm
 from riskloom.operators.labels import rank_labels
-from riskloom.runtime import local_table, materialize
+from riskloom.runtime import lookup_table, materialize
 
 MONTH = "month_start"
 
@@ -39,12 +39,12 @@ class MonthlyActivity:
         wanted = self.months if months is None else sorted(set(months))
         if unknown := [str(month) for month in wanted if month not in self._snapshots]:
             raise ValueError(f"no transaction began in the months starting {unknown}")
-        snapshots = local_table(
+        snapshots = lookup_table(
             self._totals.sparkSession,
             [(month, self._snapshots[month]) for month in wanted],
             f"{MONTH} date, _snapshot string",
         )
-        standing = self._totals_through(wanted).join(F.broadcast(snapshots), MONTH)
+        standing = self._totals_through(wanted).join(snapshots, MONTH)
         rfm = with_rfm(standing, F.col("_snapshot").cast("timestamp_ntz"), self._customer)
         labeled = rank_labels(materialize(rfm.select(MONTH, self._customer, *RFM)), by=[MONTH])
         return labeled.select(MONTH, self._customer, *RFM, "risk_score", LABEL)

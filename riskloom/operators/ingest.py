@@ -7,10 +7,10 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField, StructType
+from pyspark.sql.types import IntegralType, NumericType, StructField, StructType
 
 from riskloom.functions.csv_fields import INFERRED_TYPES, narrowest_type, split_line, unless_missing
-from riskloom.functions.numbers import parse_as
+from riskloom.functions.numbers import parse_each
 from riskloom.functions.times import elapsed_days, parse_wall_clock, time_literal, written_offset
 from riskloom.sources.schemas import DELIVERED_TRANSACTIONS
 
@@ -34,9 +34,13 @@ def parse_lines(
     """
     numeric = [field for field in schema if isinstance(field.dataType, NumericType)]
     text = {name: F.col(f"_text_{name}") for name in schema.names}
+    whole = [isinstance(field.dataType, IntegralType) for field in numeric]
 
     def converted(field: StructField) -> Column:
-        return parse_as(text[field.name], field.dataType) if field in numeric else text[field.name]
+        if field not in numeric:
+            return text[field.name]
+        at = numeric.index(field)
+        return F.col("_numbers")[at]["whole" if whole[at] else "number"].try_cast(field.dataType)
 
     def any_lost(values: dict[str, Column]) -> Column:
         return reduce(or_, (text[name].isNotNull() & value.isNull() for name, value in values.items()), F.lit(False))
@@ -51,6 +55,7 @@ def parse_lines(
         lines.where(is_data_line())
         .withColumn("_fields", split_line(F.col("line_text"), len(schema)))
         .withColumns({f"_text_{name}": unless_missing(F.get("_fields", at)) for at, name in enumerate(schema.names)})
+        .withColumn("_numbers", parse_each(F.array(*(text[field.name] for field in numeric)), whole))
         .withColumns({field.name: converted(field) for field in schema})
         .withColumn(STATUS, status)
     )

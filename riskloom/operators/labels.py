@@ -16,7 +16,7 @@ from riskloom.operators.columns import stack_categories
 from riskloom.operators.customers import activity_totals, current_rfm
 from riskloom.operators.joins import ROW_COUNT, attach
 from riskloom.operators.ordering import Ranking, ValueOrder
-from riskloom.runtime import local_table, materialize
+from riskloom.runtime import local_table, lookup_table, materialize
 
 # Whether risk rises with the value.
 RISK_RISES = {"recency": True, "frequency": False, "monetary": False}
@@ -59,7 +59,7 @@ def _with_cutoffs(scored: DataFrame, by: Sequence[str], cutoffs: list[tuple]) ->
         threshold, cutoff = cutoffs[0] if cutoffs else (None, None)
         return scored.withColumns({"threshold": F.lit(threshold).cast("double"), "_cutoff": F.lit(cutoff)})
     schema = scored.select(*by, F.col("risk_score").alias("threshold"), F.col("_score").alias("_cutoff")).schema
-    return scored.join(F.broadcast(local_table(scored.sparkSession, cutoffs, schema)), list(by), "left")
+    return scored.join(lookup_table(scored.sparkSession, cutoffs, schema), list(by), "left")
 
 
 def label_totals(totals: DataFrame, customer: str = CUSTOMER, quantile: float = LABEL_QUANTILE) -> DataFrame:

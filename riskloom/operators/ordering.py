@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import number
-from riskloom.runtime import group_row_limit, local_table
+from riskloom.operators.columns import COLUMN, stack_numbers
+from riskloom.runtime import group_row_limit, lookup_table, materialize
 
 Group = tuple
 Value = int | float | Decimal
@@ -117,14 +118,16 @@ class ValueOrder:
                 values[tuple(group)][position] = value
         return values
 
-    def with_mean_position(self, frame: DataFrame, position: str, count: str) -> DataFrame:
+    def with_mean_position(self, frame: DataFrame, position: str, count: str, groups: Sequence[Group] = ()) -> DataFrame:
         """Add each row's position from 1, ties sharing their mean position, and the number of ranked rows.
 
-        ``frame`` holds the rows that were measured, with any other columns. Rows without a value get null.
+        ``frame`` holds the rows that were measured, or those of the given ``groups``, with any other columns. Rows
+        without a value get null. If each of their slices has a single value, nothing is shuffled.
         """
         placed, window = self._with_offsets(frame, [ROWS])
-        peers_through = F.count("*").over(window)
-        doubled = F.when(F.col("_tied"), F.col(f"_sum{ROWS}") + 1).otherwise(F.rank().over(window) + peers_through)
+        doubled = F.col(f"_sum{ROWS}") + 1
+        if not all(one.tied for group in groups or self.slices for one in self.slices[group]):
+            doubled = F.when(F.col("_tied"), doubled).otherwise(F.rank().over(window) + F.count("*").over(window))
         mean = F.col(f"_before{ROWS}") + doubled / 2
         return placed.select(*frame.columns, mean.alias(position), F.col("_count").alias(count))
 
@@ -159,7 +162,7 @@ class ValueOrder:
     def _lookup(self, rows: Iterable[Sequence], columns: str) -> DataFrame:
         """A broadcast table with one row per slice: its group and number, then ``columns``."""
         schema = ", ".join([*(f"`{name}` {self._types[name]}" for name in self._by), "_slice bigint", columns])
-        return F.broadcast(local_table(self._frame.sparkSession, rows, schema))
+        return lookup_table(self._frame.sparkSession, rows, schema)
 
     def _with_slice(self, frame: DataFrame) -> DataFrame:
         value = F.col(self._value)
@@ -253,6 +256,27 @@ def exact(value: Value | Fraction) -> Fraction:
     return Fraction(str(value))
 
 
+class CountedColumns:
+    """How often each value occurs in several numeric columns, from one scan, and the exact quantiles that follow.
+
+    ``counts`` has ``column_name``, ``value`` and ``count``. It is far smaller than the table and holds no hot key.
+    Columns without any value appear nowhere.
+    """
+
+    def __init__(self, table: DataFrame, columns: Sequence[str]):
+        self.counts = materialize(stack_numbers(table, columns).groupBy(COLUMN, "value").count())
+        self._order = ValueOrder(self.counts, "value", [COLUMN], ["count"])
+        self.sizes = {name: size for (name,), size in self._order.totals("count").items()}
+        self.extremes = {name: ends for (name,), ends in self._order.extremes().items()}
+
+    def brackets(self, shares: Sequence[float]) -> dict[str, list[Bracket]]:
+        return {name: found for (name,), found in self._order.brackets(shares, "count").items()}
+
+    def near_median(self, column: str) -> float:
+        """A value close to the median, which costs no further pass."""
+        return self._order.slice_at((column,), self.sizes[column] // 2, "count").low
+
+
 class Ranking:
     """Percentile ranks of several columns: a row's position from 1, ties averaged, over the number of values.
 
@@ -267,7 +291,9 @@ class Ranking:
         self.rows = frame
         for name in columns:
             cell = self.rows.withColumns({"_column": F.lit(name), "_value": number(name)})
-            self.rows = order.with_mean_position(cell, f"_position_{name}", f"_count_{name}").drop("_column", "_value")
+            groups = [group for group in self.counts if group[-1] == name]
+            placed = order.with_mean_position(cell, f"_position_{name}", f"_count_{name}", groups)
+            self.rows = placed.drop("_column", "_value")
 
     @staticmethod
     def count(column: str) -> Column:

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from riskloom.config import AMOUNT_STATISTICS, CALENDAR, CATEGORIES, MONEY, STANDARD_COLUMNS, TransactionColumns
 from riskloom.functions.numbers import number, number_list, sigmoid
-from riskloom.operators.columns import drop_columns, most_frequent, require_columns, stack_numbers, value_counts
+from riskloom.operators.columns import drop_columns, most_frequent, require_columns, value_counts
 from riskloom.operators.features import UNUSED_COLUMNS, with_amount_statistics, with_calendar
-from riskloom.operators.ordering import ValueOrder
+from riskloom.operators.ordering import CountedColumns
 from riskloom.operators.scoring import PROBABILITY
 
 FEATURES = "features"
@@ -55,9 +55,8 @@ class MedianImputer(_Stage, Estimator):
 
     def _fit(self, dataset: DataFrame) -> MedianImputerModel:
         columns = self.getInputCols()
-        cells = stack_numbers(require_columns(dataset, columns), columns)
-        found = ValueOrder(cells, "value", ["column_name"]).quantiles([0.5])
-        medians = {name: float(median) for (name,), (median,) in found.items()}
+        found = CountedColumns(dataset, columns).brackets([0.5])
+        medians = {name: float(middle.interpolated) for name, (middle,) in found.items()}
         return MedianImputerModel({name: medians.get(name) for name in columns})
 
 

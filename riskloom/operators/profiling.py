@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import number, pearson
 from riskloom.operators.columns import (
+    COLUMN,
     keep_groups,
     nan_as_null,
     numeric_columns,
@@ -18,10 +19,8 @@ from riskloom.operators.columns import (
     stack_numbers,
     text_columns,
 )
-from riskloom.operators.ordering import ValueOrder, exact, number_few
-from riskloom.runtime import local_table, materialize
-
-COLUMN = "column_name"
+from riskloom.operators.ordering import CountedColumns, exact, number_few
+from riskloom.runtime import lookup_table
 
 _WHISKER_REACH = Fraction(3, 2)
 # Beyond this many bandwidths a Gaussian kernel is 0 in double precision.
@@ -100,30 +99,24 @@ def _pair_measure(first: str, second: str) -> Column:
     return F.struct(F.count(a).alias("pair_count"), F.when(both_vary, coefficient).alias("correlation"))
 
 
-class Distributions:
-    """The distributions of a table's numeric columns.
-
-    The table is scanned once, to count each distinct value of each column. Every summary is derived from these counts,
-    which are far smaller than the table and hold no hot key.
-    """
+class Distributions(CountedColumns):
+    """Summaries of a table's numeric columns, all derived from one count of their distinct values."""
 
     def __init__(self, table: DataFrame, columns: Sequence[str] | None = None):
         self._table = table
         self._columns = list(columns or numeric_columns(table))
-        self._counts = materialize(stack_numbers(table, self._columns).groupBy(COLUMN, "value").count())
-        self._order = ValueOrder(self._counts, "value", [COLUMN], ["count"])
-        self._sizes = {name: size for (name,), size in self._order.totals("count").items()}
-        self._extremes = {name: ends for (name,), ends in self._order.extremes().items()}
+        super().__init__(table, self._columns)
 
     @cached_property
     def quartiles(self) -> dict[str, list[Fraction]]:
         """The three exact quartiles of every column that has values."""
-        return {name: found for (name,), found in self._order.quantiles([0.25, 0.5, 0.75], "count").items()}
+        brackets = self.brackets([0.25, 0.5, 0.75])
+        return {name: [bracket.interpolated for bracket in found] for name, found in brackets.items()}
 
     def summary(self) -> DataFrame:
         """Count, mean, sample deviation, extremes and quartiles of every column."""
         figures = {name: tuple(map(float, found)) for name, found in self.quartiles.items()}
-        counts = self._with_figures(self._counts, figures, "q1 double, median_value double, q3 double")
+        counts = self._with_figures(self.counts, figures, "q1 double, median_value double, q3 double")
         mean, deviation = _mean_and_deviation("median_value")
         per_column = keep_groups(counts, COLUMN, self._columns).groupBy(COLUMN)
         return per_column.agg(
@@ -144,7 +137,7 @@ class Distributions:
         spark, unit = self._table.sparkSession, 10**decimals
         figures, empty_bins = {}, []
         for name in self._with_values(columns):
-            low, high = self._extremes[name]
+            low, high = self.extremes[name]
             low, high, total = (low, high, bins or self._bin_total(name)) if low < high else (low - 0.5, high + 0.5, 1)
             figures[name] = (total, low, high, round(exact(low) * unit), round((exact(high) - exact(low)) * unit))
             empty_bins.append(spark.range(total).select(F.lit(name), "id", F.lit(0)))
@@ -153,7 +146,7 @@ class Distributions:
         total = F.col("bin_total")
         units = (F.rint(F.col("value") * unit).cast("bigint") - F.col("low_units")).cast("decimal(18,0)")
         bin_no = F.least(F.call_function("div", units * total, F.col("span_units")), total - 1)
-        binned = self._with_figures(self._counts, figures, schema).select(COLUMN, bin_no.alias("bin_no"), "count")
+        binned = self._with_figures(self.counts, figures, schema).select(COLUMN, bin_no.alias("bin_no"), "count")
         counted = reduce(DataFrame.union, empty_bins, binned).groupBy(COLUMN, "bin_no").sum("count")
 
         def edge(place: Column) -> Column:
@@ -175,9 +168,9 @@ class Distributions:
         """
         figures = {}
         for name, deviation in self._deviations(columns).items():
-            low, high = self._extremes[name]
-            figures[name] = (low, high, deviation * self._sizes[name] ** -0.2, self._sizes[name])
-        counts = self._with_figures(self._counts, figures, "low double, high double, bandwidth double, size bigint")
+            low, high = self.extremes[name]
+            figures[name] = (low, high, deviation * self.sizes[name] ** -0.2, self.sizes[name])
+        counts = self._with_figures(self.counts, figures, "low double, high double, bandwidth double, size bigint")
 
         value, low, span, bandwidth = F.col("value"), F.col("low"), F.col("high") - F.col("low"), F.col("bandwidth")
         last = points - 1
@@ -203,7 +196,7 @@ class Distributions:
         """Quartiles, whiskers and outlier counts. A whisker ends at the last value within 1.5 interquartile ranges."""
         value = F.col("value")
         inside = F.when(value.between(F.col("low_fence"), F.col("high_fence")), value)
-        per_column = keep_groups(self._with_fences(self._counts, columns), COLUMN, columns).groupBy(COLUMN)
+        per_column = keep_groups(self._with_fences(self.counts, columns), COLUMN, columns).groupBy(COLUMN)
         return per_column.agg(
             _count_where(F.lit(True)).alias("value_count"),
             *(F.max(name).alias(name) for name in ("q1", "median_value", "q3")),
@@ -226,12 +219,12 @@ class Distributions:
         )
 
     def _with_values(self, columns: Sequence[str]) -> list[str]:
-        return [name for name in columns if name in self._sizes]
+        return [name for name in columns if name in self.sizes]
 
     def _with_figures(self, cells: DataFrame, figures: dict[str, tuple], schema: str) -> DataFrame:
         """The cells of the columns that have figures, with those figures beside them."""
         rows = [(name, *found) for name, found in figures.items()]
-        return cells.join(F.broadcast(local_table(cells.sparkSession, rows, f"{COLUMN} string, {schema}")), COLUMN)
+        return cells.join(lookup_table(cells.sparkSession, rows, f"{COLUMN} string, {schema}"), COLUMN)
 
     def _with_fences(self, cells: DataFrame, columns: Sequence[str]) -> DataFrame:
         figures = {}
@@ -244,14 +237,14 @@ class Distributions:
 
     def _deviations(self, columns: Sequence[str]) -> dict[str, float]:
         """The sample standard deviation of each column that is not constant."""
-        varying = [name for name in self._with_values(columns) if self._extremes[name][0] < self._extremes[name][1]]
-        near_median = {name: (self._order.slice_at((name,), self._sizes[name] // 2, "count").low,) for name in varying}
-        counts = self._with_figures(self._counts, near_median, "center double")
+        varying = [name for name in self._with_values(columns) if self.extremes[name][0] < self.extremes[name][1]]
+        near_median = {name: (self.near_median(name),) for name in varying}
+        counts = self._with_figures(self.counts, near_median, "center double")
         return dict(counts.groupBy(COLUMN).agg(_mean_and_deviation("center")[1]).collect())
 
     def _bin_total(self, name: str) -> int:
         """The larger of Sturges' and Freedman and Diaconis' bin counts, free of rounding error."""
-        size, (low, high), (q1, _, q3) = self._sizes[name], self._extremes[name], self.quartiles[name]
+        size, (low, high), (q1, _, q3) = self.sizes[name], self.extremes[name], self.quartiles[name]
         sturges = (size - 1).bit_length() + 1
         if q1 == q3:
             return sturges

@@ -10,7 +10,7 @@ from riskloom.config import DECISION_THRESHOLD, LABEL
 from riskloom.functions.numbers import number, sigmoid
 from riskloom.models.model import FOREST, ModelInput, RiskModel
 from riskloom.operators.columns import keep_groups, require_columns
-from riskloom.runtime import local_table
+from riskloom.runtime import lookup_table
 
 PROBABILITY = "probability"
 MODEL_ID = "model_id"
@@ -100,7 +100,7 @@ def with_model_details(frame: DataFrame, models: Mapping[int, RiskModel]) -> Dat
     """Add the ``model_name``, ``model_version`` and ``family`` that belong to each row's ``model_id``."""
     details = [(model_id, model.name, model.version, model.family) for model_id, model in models.items()]
     schema = f"{MODEL_ID} bigint, model_name string, model_version int, family string"
-    return frame.join(F.broadcast(local_table(frame.sparkSession, details, schema)), MODEL_ID)
+    return frame.join(lookup_table(frame.sparkSession, details, schema), MODEL_ID)
 
 
 def compare_decisions(rows: DataFrame, served: RiskModel, others: Mapping[int, RiskModel]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.config import AMOUNT_STATISTICS, CALENDAR, MODEL_INPUTS, MONEY
 from riskloom.functions.json_fields import field_text, has_field, parse_object
-from riskloom.functions.numbers import number, parse_number, parse_whole
+from riskloom.functions.numbers import number, parse_each
 from riskloom.operators.columns import require_columns
 
 # The fields that callers of the scoring service send, and the fields that hold whole numbers.
@@ -23,34 +23,35 @@ FORM_CHOICES: Mapping[str, Sequence[int]] = {
 }
 
 
-def with_request_fields(requests: DataFrame, fields: Sequence[str] = SERVICE_FIELDS, as_doubles: bool = False) -> DataFrame:
+def with_request_fields(
+    requests: DataFrame, fields: Sequence[str] = SERVICE_FIELDS, as_doubles: bool = False
+) -> DataFrame:
     """Add ``is_valid``, ``errors`` and one column per required field of the JSON ``payload``; null where it fails.
 
     A field passes if it is a finite number or a numeral in a string, and is whole if it is one of ``WHOLE_FIELDS``.
     Whole fields become 64-bit integers and must fit. With ``as_doubles``, which suits model inputs, their size is free.
     """
-    parsed = requests.withColumn("_entries", parse_object(F.col("payload")))
-    entries = F.col("_entries")
-    texts = parsed.withColumns({f"_text_{name}": field_text(entries, name) for name in fields})
-    numbers = texts.withColumns({f"_number_{name}": parse_number(F.col(f"_text_{name}")) for name in fields})
-
-    def converted(name: str) -> Column:
-        text, value = F.col(f"_text_{name}"), F.col(f"_number_{name}")
-        if name not in WHOLE_FIELDS:
-            return value
-        whole = parse_whole(text, value)
-        return F.when(whole.isNotNull() | (F.abs(value) >= 2.0**63), value) if as_doubles else whole
-
-    def failure(name: str) -> Column:
+    given, whole = F.col("_given"), [name in WHOLE_FIELDS for name in fields]
+    texts = F.transform(F.lit(list(fields)), lambda name: field_text(given, name))
+    read = requests.withColumn("_given", parse_object(F.col("payload"))).withColumn("_read", parse_each(texts, whole))
+
+    def value(at: int) -> Column:
+        as_number, as_whole = F.col("_read")[at]["number"], F.col("_read")[at]["whole"]
+        if not whole[at]:
+            return as_number
+        return F.when(as_whole.isNotNull() | (F.abs(as_number) >= 2.0**63), as_number) if as_doubles else as_whole
+
+    def failure(at: int, name: str) -> Column:
         return (
             F.when(F.col(name).isNotNull(), None)
-            .when(F.col(f"_number_{name}").isNotNull(), f"{name}:not_whole")
-            .when(has_field(entries, name), f"{name}:not_number")
+            .when(F.col("_read")[at]["number"].isNotNull(), f"{name}:not_whole")
+            .when(has_field(given, name), f"{name}:not_number")
             .otherwise(f"{name}:missing")
         )
 
-    failures = F.when(entries.isNull(), "payload:malformed").otherwise(F.concat_ws(",", *map(failure, fields)))
-    judged = numbers.withColumns({name: converted(name) for name in fields}).withColumn("errors", failures)
+    failures = F.concat_ws(",", *(failure(at, name) for at, name in enumerate(fields)))
+    converted = read.withColumns({name: value(at) for at, name in enumerate(fields)})
+    judged = converted.withColumn("errors", F.when(given.isNull(), "payload:malformed").otherwise(failures))
     is_valid = F.col("errors") == ""
     return judged.select(
         *requests.columns, is_valid.alias("is_valid"), F.when(~is_valid, F.col("errors")).alias("errors"), *fields

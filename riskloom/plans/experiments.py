@@ -15,7 +15,7 @@ from riskloom.operators.joins import ROW_COUNT
 from riskloom.operators.metrics import evaluate
 from riskloom.operators.scoring import MODEL_ID, PROBABILITY, score_each, with_probability
 from riskloom.operators.splits import ROW_ID, SIDE, TEST, TRAIN, carry_to_rows, on_side, split_by_customer, split_customers
-from riskloom.runtime import concurrently, local_table, materialize, spread
+from riskloom.runtime import concurrently, local_table, materialize_columnar, spread
 from riskloom.sources.model_store import ModelStore
 
 ROW_KEYS = (ROW_ID, CUSTOMER, LABEL)
@@ -27,7 +27,7 @@ _COMPARISON = (
 
 
 def _sided(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    return materialize(split_by_customer(rows.select(*dict.fromkeys([*ROW_KEYS, *inputs]))))
+    return materialize_columnar(split_by_customer(rows.select(*dict.fromkeys([*ROW_KEYS, *inputs]))))
 
 
 def holdout_scores(rows: DataFrame, family: str, settings: Settings | None = None) -> DataFrame:
@@ -68,7 +68,7 @@ def measure_leakage(labeled: DataFrame, settings: Settings | None = None) -> Dat
     feature_sets = {"safe": MODEL_INPUTS, "leaky": (*MODEL_INPUTS, *AMOUNT_STATISTICS)}
     rows = labeled.select(CUSTOMER, LABEL, *feature_sets["leaky"])
     customers = split_customers(rows)
-    sided = materialize(carry_to_rows(rows, customers, SIDE).drop(CUSTOMER))
+    sided = materialize_columnar(carry_to_rows(rows, customers, SIDE).drop(CUSTOMER))
 
     def fit(inputs: Sequence[str]) -> RiskModel:
         return fit_model(TrainingSet(on_side(sided, TRAIN), inputs), BOOSTING, settings)

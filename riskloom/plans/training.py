@@ -34,7 +34,7 @@ from riskloom.operators.splits import (
 )
 from riskloom.plans.preparation import FEATURE_SOURCES, read_processed, read_transactions
 from riskloom.plans.stages import Stages
-from riskloom.runtime import local_table, materialize
+from riskloom.runtime import local_table, materialize, materialize_columnar
 from riskloom.sources.files import Location, require_apart
 from riskloom.sources.model_store import ModelStore
 from riskloom.sources.schemas import TRAINING_RUNS, TRAINING_TABLE
@@ -87,7 +87,7 @@ def train_champion(
     session, started_at = session or uuid.uuid4().hex, datetime.now(UTC).replace(tzinfo=None)
     table = read_input(spark, data_path, TRAINING_TABLE, [CUSTOMER, LABEL, *options.inputs])
     wanted = {ROW_ID, CUSTOMER, LABEL, *options.inputs}
-    rows = materialize(labeled_only(table.select(*(name for name in table.columns if name in wanted))))
+    rows = materialize_columnar(labeled_only(table.select(*(name for name in table.columns if name in wanted))))
 
     customers = split_customers(rows, options.test_share, options.seed)
     check_class_balance(customers)
@@ -95,7 +95,7 @@ def train_champion(
     train_rows = carry_to_rows(rows, folded, FOLD)
     found = list(search(train_rows, options.grids, options.inputs, options.folds, options.draws, options.seed).values())
 
-    test_rows = materialize(carry_to_rows(rows, on_side(customers, TEST)).select(*options.inputs, LABEL))
+    test_rows = materialize_columnar(carry_to_rows(rows, on_side(customers, TEST)).select(*options.inputs, LABEL))
     scored = score_each(test_rows, dict(enumerate(result.model for result in found)), keep=[LABEL])
     metrics = sorted(evaluate(scored, [MODEL_ID]).collect(), key=lambda row: row[MODEL_ID])
 

@@ -14,7 +14,7 @@ from riskloom.operators.preprocess import (
     preprocessor,
 )
 from riskloom.queries.sql_parts import LABELED_ROWS, PROCESSED, each, timed
-from riskloom.runtime import materialize
+from riskloom.runtime import materialize_columnar
 from riskloom.sources.tables import read_table
 
 _INDEXES = [f"{name}_index" for name in CATEGORIES]
@@ -94,7 +94,7 @@ SELECT transaction_id, {_vector_positions("0")} FROM raw_transactions, (SELECT {
 def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed table as a model sees it: ten standardized numbers, then the indicators its categories set."""
     featured = with_calendar(with_amount_statistics(read_table(spark, data_dir, "raw_transactions")))
-    processed = materialize(featured.select(CUSTOMER, *PROCESSED_NUMBERS, *CATEGORIES))
+    processed = materialize_columnar(featured.select(CUSTOMER, *PROCESSED_NUMBERS, *CATEGORIES))
     fitted = preprocessor().fit(processed)
     size = F.lit(fitted.stages[-1].size).alias("vector_size")
     return fitted.transform(processed).select(CUSTOMER, *PROCESSED_NUMBERS, *_INDEXES, size)

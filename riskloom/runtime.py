@@ -11,6 +11,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -68,6 +69,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_columnar(frame: DataFrame) -> DataFrame:
+    """As ``materialize``, for tables with a row per transaction, where compression and column pruning pay off."""
+    spark, path = frame.sparkSession, new_folder(frame.sparkSession, "rows")
+    frame.write.parquet(path)
+    Location(spark, path).remove_at_exit()
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a table on the executors for the block. Lost partitions are recomputed."""
@@ -106,6 +115,11 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def lookup_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A ``local_table`` to broadcast in a join. It is for figures whose number does not grow with the data."""
+    return F.broadcast(local_table(spark, rows, schema).coalesce(1))
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 10
 ) -> list[Result]:

@@ -71,6 +71,10 @@ class Location:
         """Remove a temporary folder. Callers use this only on folders they have just made themselves."""
         self._system.delete(self._path, True)
 
+    def remove_at_exit(self) -> None:
+        """As ``remove``, but when the application ends."""
+        self._system.deleteOnExit(self._path)
+
 
 def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
     """Refuse an output path whose replacement would destroy one of the job's inputs."""

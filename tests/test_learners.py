@@ -96,7 +96,7 @@ def test_boosted_trees_score_as_the_spark_model_they_come_from(data):
     assert_finds_the_risky_rows(longer)
 
     learner = GBTClassifier(labelCol=LABEL, weightCol="weight", maxIter=4, maxDepth=3, maxBins=TREE_BINS + 1, seed=SEED)
-    direct = learner.fit(data.cells(100_000))
+    direct = learner.fit(data.cells(50_000))
     x = filled_inputs(shorter, FRESH_ROWS[:60])
     bins = np.column_stack([np.searchsorted(edges, values) for edges, values in zip(data.edges.values(), x.T)])
     expected = [direct.predictProbability(Vectors.dense(row))[1] for row in bins]
