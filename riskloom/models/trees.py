@@ -93,7 +93,7 @@ class TreeEnsemble:
         return reached - root
 
     def _test_every_split(self, root: int, inputs: np.ndarray) -> np.ndarray:
-        """As ``_descend``, but in byte arithmetic without any indexing, which is several times faster in small trees."""
+        """As ``_descend``, but in byte arithmetic without indexing, which is several times faster in small trees."""
 
         def leaf_below(node: int) -> np.ndarray:
             if self.feature[node] == LEAF:

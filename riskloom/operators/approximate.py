@@ -31,12 +31,14 @@ def _for_sketching(frame: DataFrame) -> DataFrame:
 
 
 def _quantile_sketch(column: str, shares: Sequence[float], rank_error: float) -> Column:
-    """Aggregate: the column's count and quantiles. The sketch is kept finer than asked for, to leave room for merges."""
+    """Aggregate: the column's count and quantiles. The sketch is finer than asked for, to leave room for merges."""
     estimates = F.percentile_approx(number(column), number_list(shares), round(4 / rank_error))
     return F.struct(F.count(number(column)).alias("value_count"), estimates.alias("estimates"))
 
 
-def estimated_percentiles(table: DataFrame, percents: Sequence[int] = (25, 50, 75), rank_error: float = 0.001) -> DataFrame:
+def estimated_percentiles(
+    table: DataFrame, percents: Sequence[int] = (25, 50, 75), rank_error: float = 0.001
+) -> DataFrame:
     """Percentiles of every numeric column from one scan, each within ``rank_error`` of the true rank."""
     shares = [percent / 100 for percent in percents]
     sketches = [

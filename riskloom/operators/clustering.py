@@ -53,7 +53,9 @@ def with_z_scores(rfm: DataFrame) -> DataFrame:
     return rfm.withColumns({z_score: scaling.scaled(name) for name, z_score in zip(RFM, Z_SCORES)})
 
 
-def fit_clusters(points: DataFrame, counts: Sequence[int], seed: int = SEED, starts: int = STARTS) -> dict[int, Clusters]:
+def fit_clusters(
+    points: DataFrame, counts: Sequence[int], seed: int = SEED, starts: int = STARTS
+) -> dict[int, Clusters]:
     """The cheapest of several k-means starts for each cluster count.
 
     A result has fewer clusters than asked for only if there are fewer distinct points.

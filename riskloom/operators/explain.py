@@ -14,8 +14,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.config import SEED
-from riskloom.errors import ConsistencyError
+from riskloom.config import MONEY, SEED
+from riskloom.errors import ConsistencyError, ModelNotFoundError
 from riskloom.functions.numbers import number, pearson
 from riskloom.models.model import RiskModel
 from riskloom.operators.columns import keep_groups, require_columns, with_intervals
@@ -34,6 +34,10 @@ from riskloom.runtime import local_table, lookup_table, materialize, parallelism
 
 OUTPUT = "model_output"
 
+# What higher values of an input should do to the risk: customers who move more money are the safer ones.
+RAISES, LOWERS = "raises", "lowers"
+EXPECTED_DIRECTIONS: Mapping[str, str] = dict.fromkeys(MONEY, LOWERS)
+
 _ADDITIVITY_TOLERANCE = 1e-9
 _FIRST_SAMPLE = 20_000
 _STANDARD_ERRORS = 4
@@ -102,8 +106,8 @@ def waterfall(rows: DataFrame, model: RiskModel, keep: Sequence[str]) -> DataFra
 def _cells(rows: DataFrame, models: Iterable[RiskModel], by_value: bool = False) -> DataFrame:
     """One row per group of rows that no tree of the models tells apart, or ``by_value`` per distinct row.
 
-    It has its row count as ``_weight``, a hash ``_cell`` and, for each input, the mean (null where missing) under the input's own name,
-    ``_low_<input>``, ``_high_<input>`` and ``_variance_<input>``.
+    It has its row count as ``_weight`` and a hash ``_cell``. Each input has its mean (null where missing) under its own
+    name, and ``_low_<input>``, ``_high_<input>`` and ``_variance_<input>``.
     """
     thresholds: dict[str, set[float]] = {}
     for model in models:
@@ -193,6 +197,24 @@ def contribution_summary(rows: DataFrame, model: RiskModel) -> DataFrame:
     )
 
 
+def flag_directions(
+    summary: DataFrame, expected: Mapping[str, str] = EXPECTED_DIRECTIONS, weakest: float = 0.05
+) -> DataFrame:
+    """From a ``contribution_summary``: whether higher values of each input raise or lower the risk, and whether that
+    contradicts what is ``expected``. A correlation below ``weakest`` in size counts as no direction."""
+    correlation = F.col("value_correlation")
+    observed = F.when(correlation >= weakest, RAISES).when(correlation <= -weakest, LOWERS)
+    wanted = F.map_from_arrays(F.lit(list(expected)), F.lit(list(expected.values())))[F.col("feature")]
+    return summary.select(
+        "feature",
+        "importance_rank",
+        correlation,
+        wanted.alias("expected_direction"),
+        observed.alias("observed_direction"),
+        F.coalesce(observed != wanted, F.lit(False)).alias("is_concerning"),
+    )
+
+
 def _check_additivity(explained: DataFrame, model: RiskModel) -> None:
     parts = [F.col("_contributions")[place] for place in range(len(model.inputs))]
     gap = F.abs(model.base_value + sum(parts) - F.col(OUTPUT)) / (1 + sum(map(F.abs, parts)))
@@ -206,6 +228,8 @@ def mean_contributions(rows: DataFrame, models: Mapping[int, RiskModel]) -> Data
 
     A logistic model's contribution is linear in the input, so its mean over a cell is that of the cell's mean.
     """
+    if not models:
+        raise ModelNotFoundError("there is no model to explain")
     terms = [(model_id, name) for model_id, model in models.items() for name in model.features]
     named = lookup_table(
         rows.sparkSession,
@@ -234,7 +258,7 @@ def estimated_importance(rows: DataFrame, model: RiskModel, tolerance: float = 0
     else:
         cells = materialize(_cells(rows, [model]).select("_cell", "_weight", *model.features))
         row_count = cells.agg(F.sum("_weight")).first()[0] or 0
-        estimates = _sampled_means(cells, row_count, model, sizes, tolerance, seed) if row_count else [None] * len(sizes)
+        estimates = _sampled_means(cells, row_count, model, sizes, tolerance, seed) if row_count else [0.0] * len(sizes)
 
     by_size = sorted(zip(model.features, estimates), key=lambda found: -(found[1] or 0.0))
     return local_table(

@@ -68,7 +68,8 @@ def infer_file_types(lines: DataFrame, names: Sequence[str] = tuple(DELIVERED_TR
 
     Headers and empty or misshapen lines are not counted, but still give their file a row for each column.
     """
-    split = lines.select("file_name", F.when(is_data_line(), split_line(F.col("line_text"), len(names))).alias("fields"))
+    fields = F.when(is_data_line(), split_line(F.col("line_text"), len(names)))
+    split = lines.select("file_name", fields.alias("fields"))
     cells = split.select(
         "file_name",
         F.col("fields").isNotNull().alias("usable"),
@@ -93,6 +94,7 @@ def with_parsed_times(table: DataFrame, time: str, until: datetime) -> DataFrame
     """Add a time text's ``status``, ``wall_time``, ``utc_time`` and the ``elapsed_days`` from then to ``until``."""
     text, wall_time = F.col(time), F.col("wall_time")
     status = F.when(text.isNull(), "missing").when(wall_time.isNull(), "unreadable").otherwise("ok")
-    parsed = table.withColumn("wall_time", parse_wall_clock(text)).withColumn("utc_time", wall_time - written_offset(text))
+    clocked = table.withColumn("wall_time", parse_wall_clock(text))
+    parsed = clocked.withColumn("utc_time", wall_time - written_offset(text))
     days = elapsed_days(F.col("utc_time"), time_literal(until))
     return parsed.select(*table.columns, status.alias(STATUS), wall_time, "utc_time", days.alias("elapsed_days"))

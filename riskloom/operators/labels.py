@@ -33,7 +33,8 @@ def rank_labels(rfm: DataFrame, by: Sequence[str] = (), quantile: float = LABEL_
     ranks = [ranking.rank(name, rises).alias(f"{name}_rank") for name, rises in RISK_RISES.items()]
     numerator, denominator = _exact_score(ranking)
     score = numerator.cast("double") / denominator.cast("double")
-    scored = materialize(ranking.rows.select(*rfm.columns, *ranks, score.alias("risk_score"), numerator.alias("_score")))
+    scores = [score.alias("risk_score"), numerator.alias("_score")]
+    scored = materialize(ranking.rows.select(*rfm.columns, *ranks, *scores))
 
     cutoffs = []
     for group, (bracket,) in ValueOrder(scored, "_score", by).brackets([quantile]).items():

@@ -73,7 +73,8 @@ def _merge_in_order(blocks: DataFrame, by: Sequence[str], order: str) -> DataFra
     """Merge blocks of rows with disjoint scores: a block's positives beat the negatives of all lower blocks."""
     lower_negatives = F.sum("negatives").over(Window.partitionBy(*by).orderBy(order)) - F.col("negatives")
     counted = blocks.withColumn("_wins", F.col("_wins") + F.col("positives").cast("double") * lower_negatives)
-    return counted.groupBy(*by).agg(*_sums({name: F.col(name) for name in ("positives", "negatives", "_wins", *CONFUSION)}))
+    totals = [F.sum(name).alias(name) for name in ("positives", "negatives", "_wins", *CONFUSION)]
+    return counted.groupBy(*by).agg(*totals)
 
 
 def metrics_by_category(scored: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
@@ -111,7 +112,8 @@ def single_column_separation(table: DataFrame, decimals: int = 6) -> DataFrame:
     """How well each numeric column alone separates the label: 0.5 is no signal and 1 a perfect leak."""
     columns = [name for name in numeric_columns(table) if name != LABEL]
     cells = stack_numbers(labeled_only(table), columns, keep=[LABEL])
-    rounded = cells.select(F.col("column_name").alias("feature"), LABEL, F.rint(F.col("value") * 10**decimals).alias("value"))
+    in_last_decimals = F.rint(F.col("value") * 10**decimals)
+    rounded = cells.select(F.col("column_name").alias("feature"), LABEL, in_last_decimals.alias("value"))
     area = F.col("roc_auc")
     return evaluate(keep_groups(rounded, "feature", columns), ["feature"], "value").select(
         "feature",

@@ -118,7 +118,9 @@ class ValueOrder:
                 values[tuple(group)][position] = value
         return values
 
-    def with_mean_position(self, frame: DataFrame, position: str, count: str, groups: Sequence[Group] = ()) -> DataFrame:
+    def with_mean_position(
+        self, frame: DataFrame, position: str, count: str, groups: Sequence[Group] = ()
+    ) -> DataFrame:
         """Add each row's position from 1, ties sharing their mean position, and the number of ranked rows.
 
         ``frame`` holds the rows that were measured, or those of the given ``groups``, with any other columns. Rows

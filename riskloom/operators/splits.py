@@ -79,7 +79,9 @@ def _draw(key: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), F.col(key))
 
 
-def stratified_split(members: DataFrame, key: str = ROW_ID, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def stratified_split(
+    members: DataFrame, key: str = ROW_ID, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
     """Add a random ``side`` to the labeled members, with exact sizes that keep the class shares. Keys are unique."""
     labeled = labeled_only(require_columns(members, [key]))
     lineup = _Lineup(labeled, _draw(key, seed))

@@ -14,7 +14,16 @@ from riskloom.operators.explain import waterfall
 from riskloom.operators.joins import ROW_COUNT
 from riskloom.operators.metrics import evaluate
 from riskloom.operators.scoring import MODEL_ID, PROBABILITY, score_each, with_probability
-from riskloom.operators.splits import ROW_ID, SIDE, TEST, TRAIN, carry_to_rows, on_side, split_by_customer, split_customers
+from riskloom.operators.splits import (
+    ROW_ID,
+    SIDE,
+    TEST,
+    TRAIN,
+    carry_to_rows,
+    on_side,
+    split_by_customer,
+    split_customers,
+)
 from riskloom.runtime import concurrently, local_table, materialize_columnar, spread
 from riskloom.sources.model_store import ModelStore
 

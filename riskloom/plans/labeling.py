@@ -24,7 +24,9 @@ from riskloom.sources.tables import read_if_present
 
 log = logging.getLogger(__name__)
 
-LABELS = record(customer_id=TEXT, recency=BIGINT, frequency=BIGINT, monetary=DOUBLE, risk_score=DOUBLE, is_high_risk=INT)
+LABELS = record(
+    customer_id=TEXT, recency=BIGINT, frequency=BIGINT, monetary=DOUBLE, risk_score=DOUBLE, is_high_risk=INT
+)
 LABEL_HISTORY = record(record(month_start=DateType()), LABELS)
 TOTALS = record(customer_id=TEXT, frequency=BIGINT, cents=DecimalType(38, 0), last_at=TIME)
 

@@ -102,14 +102,12 @@ def train_champion(
     runs = _run_records(spark, experiment, session, started_at, found, metrics)
     run_log(spark, model_folder).append(runs)
     store = ModelStore(spark, model_folder)
-    champion = session_champions(runs).first()["family"]
-    for result in found:
-        store.register(result.model, f"{experiment}-{result.model.family}", session)
-        if result.model.family == champion:
-            version = store.register(result.model, options.model_name, session)
-            _check_same_scores(test_rows, result.model, store.load(options.model_name, version))
-            log.info("registered the %s model as version %d of %r", champion, version, options.model_name)
-    if champion is None:
+    models = {result.model.family: result.model for result in found}
+    for family, model in models.items():
+        store.register(model, f"{experiment}-{family}", session)
+    if champion := session_champions(runs).first()["family"]:
+        _register_champion(store, models[champion], options.model_name, session, test_rows)
+    else:
         log.warning("no family has a positive F1 and ROC AUC, so no champion was registered")
 
     summary = [
@@ -151,10 +149,16 @@ def _run_records(
     return local_table(spark, records, TRAINING_RUNS)
 
 
-def _check_same_scores(rows: DataFrame, fitted: RiskModel, reloaded: RiskModel) -> None:
-    scored = with_probabilities(rows, {"_fitted": fitted, "_reloaded": reloaded})
-    if differing := scored.where(F.abs(F.col("_fitted") - F.col("_reloaded")) > 1e-9).count():
-        raise ConsistencyError(f"version {reloaded.version} of {reloaded.name!r} scores {differing} rows differently")
+def _register_champion(store: ModelStore, model: RiskModel, name: str, session: str, test_rows: DataFrame) -> None:
+    """Register a session's champion unless it has one, and check that the stored copy scores as the fitted one does."""
+    if (version := store.version_from(name, session)) is not None:
+        log.info("this session already registered version %d of %r", version, name)
+        return
+    version = store.register(model, name, session)
+    scored = with_probabilities(test_rows, {"_fitted": model, "_reloaded": store.load(name, version)})
+    if differing := scored.where(F.col("_fitted") != F.col("_reloaded")).count():
+        raise ConsistencyError(f"once reloaded, version {version} of {name!r} scores {differing} rows differently")
+    log.info("registered the %s model as version %d of %r", model.family, version, name)
 
 
 def label_train_and_score(

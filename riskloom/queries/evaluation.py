@@ -103,15 +103,16 @@ def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return single_column_separation(labeled_transactions(read_table(spark, data_dir, "raw_transactions")))
 
 
+_AUDITED = [*MODEL_INPUTS, "fraud_result", *AMOUNT_STATISTICS]
 _AUDITED_CELL = """
 SELECT '{0}' AS feature, round({0}::DOUBLE, 6) AS x, is_high_risk FROM labeled
 WHERE {0} IS NOT NULL AND is_high_risk IS NOT NULL"""
 
 LEAKAGE_AUDIT_SQL = f"""
 WITH {timed()}, {LABELED},
-cells AS ({union_each(_AUDITED_CELL, (*MODEL_INPUTS, "fraud_result", *AMOUNT_STATISTICS))}),
+cells AS ({union_each(_AUDITED_CELL, _AUDITED)}),
 {areas("cells", "feature", "x")}
-SELECT feature, feature IN {MODEL_INPUTS} AS is_model_input, positives + negatives AS row_count, roc_auc,
+SELECT feature, feature IN {MODEL_INPUTS} AS is_model_input, coalesce(positives + negatives, 0) AS row_count, roc_auc,
     greatest(roc_auc, 1 - roc_auc) AS separation
-FROM areas
+FROM (SELECT unnest({_AUDITED}) AS feature) LEFT JOIN areas USING (feature)
 """

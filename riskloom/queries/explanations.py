@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 from riskloom.config import MODEL_INPUTS, SERVED_MODEL
 from riskloom.models.model import BOOSTING, FOREST, LOGISTIC
-from riskloom.operators.explain import OUTPUT, estimated_importance, mean_contributions, with_contributions
+from riskloom.operators.explain import (
+    OUTPUT,
+    contribution_summary,
+    estimated_importance,
+    flag_directions,
+    mean_contributions,
+    with_contributions,
+)
 from riskloom.operators.features import with_calendar
 from riskloom.operators.scoring import MODEL_ID
 from riskloom.plans.serving import APPLICANT, explain_applicants, summarize_model
-from riskloom.queries.sql_parts import each
+from riskloom.queries.sql_parts import each, present
 from riskloom.runtime import local_table, new_folder, spread
 from riskloom.sources.model_store import latest_model, registry_models
 from riskloom.sources.schemas import BIGINT, DOUBLE, record
@@ -49,7 +56,7 @@ def shap_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _LINEAR_TERMS = ", ".join(
-    f"f[{at}].coef * (coalesce(if(isnan({name}), NULL, {name}::DOUBLE), f[{at}].fill_value) - f[{at}].center) / f[{at}].spread"
+    f"f[{at}].coef * (coalesce({present(name)}, f[{at}].fill_value) - f[{at}].center) / f[{at}].spread"
     f" AS shap_{name}"
     for at, name in enumerate(MODEL_INPUTS, start=1)
 )
@@ -91,6 +98,12 @@ def model_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_model(spark, models, rows, new_folder(spark, "model-summary"))
 
 
+def concerning_directions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which inputs move the served model against business sense, such as larger amounts that raise the risk."""
+    model = latest_model(read_table(spark, data_dir, "model_registry"))
+    return flag_directions(contribution_summary(read_table(spark, data_dir, "training_rows"), model))
+
+
 def approx_shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The importance of the served model's inputs over all transactions, estimated to within 3% of the largest."""
     model = latest_model(read_table(spark, data_dir, "model_registry"))

@@ -4,16 +4,27 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.config import AMOUNT_STATISTICS, CUSTOMER, MODEL_INPUTS, RFM
+from riskloom.config import AMOUNT_STATISTICS, CALENDAR, CUSTOMER, MODEL_INPUTS, RFM
 from riskloom.operators.customers import activity_totals, amount_summary, current_rfm, rfm_at
 from riskloom.operators.features import (
     customer_features,
     labeled_transactions,
     training_matrix,
+    with_amount_statistics,
+    with_calendar,
     with_history_statistics,
 )
 from riskloom.plans.preparation import LABEL_SOURCES, build_features, read_processed
-from riskloom.queries.sql_parts import LABELED, PROCESSED, amount_statistics, each, risk_labels, timed
+from riskloom.queries.sql_parts import (
+    CALENDAR_FIELDS,
+    LABELED,
+    PROCESSED,
+    amount_statistics,
+    each,
+    present,
+    risk_labels,
+    timed,
+)
 from riskloom.runtime import materialize, new_folder
 from riskloom.sources.tables import read_table, table_path
 
@@ -30,6 +41,26 @@ def feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
 FEATURE_JOB_SQL = f"WITH {timed()}, {PROCESSED} SELECT * FROM processed"
 
 
+def temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hour, day, month and year of every transaction, on the customer's own clock."""
+    return with_calendar(read_table(spark, data_dir, "raw_transactions")).select("transaction_id", *CALENDAR)
+
+
+TEMPORAL_FEATURES_SQL = f"WITH {timed()} SELECT transaction_id, {CALENDAR_FIELDS} FROM timed"
+
+
+def attach_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction with the amount statistics of its customer."""
+    transactions = with_amount_statistics(read_table(spark, data_dir, "raw_transactions"))
+    return transactions.select("transaction_id", CUSTOMER, *AMOUNT_STATISTICS)
+
+
+ATTACH_AGGREGATES_SQL = f"""
+WITH {timed()}, {PROCESSED}
+SELECT transaction_id, customer_id, amounts.* EXCLUDE (customer_id) FROM timed LEFT JOIN amounts USING (customer_id)
+"""
+
+
 def customer_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, mean, count and standard deviation of each customer's amounts."""
     return amount_summary(read_table(spark, data_dir, "raw_transactions")).select(CUSTOMER, *AMOUNT_STATISTICS)
@@ -59,7 +90,7 @@ def rfm_at_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 RFM_AT_SNAPSHOT_SQL = f"""
 SELECT o_custkey AS customer_id,
     floor((epoch_us(TIMESTAMP '{ORDERS_SNAPSHOT}') - epoch_us(max(o_orderdate))) / 86400e6)::BIGINT AS recency,
-    count(if(isnan(o_totalprice), NULL, o_totalprice)) AS frequency, coalesce(sum(if(isnan(o_totalprice), NULL, o_totalprice)), 0) AS monetary
+    count({present("o_totalprice")}) AS frequency, coalesce(sum({present("o_totalprice")}), 0) AS monetary
 FROM orders WHERE o_custkey IS NOT NULL GROUP BY o_custkey
 """
 

@@ -8,7 +8,7 @@ from riskloom.config import MODEL_INPUTS, MONEY
 from riskloom.functions.csv_fields import MISSING_TOKENS
 from riskloom.operators.ingest import STATUS, infer_file_types, with_parsed_times
 from riskloom.operators.validation import SERVICE_FIELDS, WHOLE_FIELDS, form_faults, with_request_fields
-from riskloom.queries.sql_parts import each, numeral, timed, union_each
+from riskloom.queries.sql_parts import each, numeral, present, timed, union_each
 from riskloom.runtime import new_folder
 from riskloom.sources.deliveries import LoadedLines
 from riskloom.sources.schemas import DELIVERED_TRANSACTIONS
@@ -151,7 +151,7 @@ def validate_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VALIDATE_APPLICANTS_SQL = f"""
 SELECT applicant_id, feature, if(x IS NULL, 'missing', 'out_of_range') AS reason, x::INT AS given_value
-FROM ({union_each("SELECT applicant_id, '{0}' AS feature, if(isnan({0}), NULL, {0}::DOUBLE) AS x FROM applicants", MODEL_INPUTS)})
+FROM ({union_each(f"SELECT applicant_id, '{{0}}' AS feature, {present('{0}')} AS x FROM applicants", MODEL_INPUTS)})
 WHERE x IS NULL OR CASE feature
     WHEN 'pricing_strategy' THEN x NOT IN (0, 1, 2, 4)
     WHEN 'transaction_hour' THEN x NOT BETWEEN 0 AND 23

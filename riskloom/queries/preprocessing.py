@@ -13,12 +13,12 @@ from riskloom.operators.preprocess import (
     Standardizer,
     preprocessor,
 )
-from riskloom.queries.sql_parts import LABELED_ROWS, PROCESSED, each, timed
+from riskloom.queries.sql_parts import LABELED_ROWS, PROCESSED, each, present, timed
 from riskloom.runtime import materialize_columnar
 from riskloom.sources.tables import read_table
 
 _INDEXES = [f"{name}_index" for name in CATEGORIES]
-_NUMBER = "if(isnan({0}), NULL, {0}::DOUBLE)"
+_NUMBER = present("{0}")
 
 
 def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from riskloom.operators.columns import nan_as_null
 from riskloom.operators.ordering import Ranking
 from riskloom.operators.profiling import Distributions, category_counts, correlations, first_rows, text_summary
 from riskloom.plans.profiling import ARRIVAL, CORRELATED, profile_transactions
-from riskloom.queries.sql_parts import by_category, union_each
+from riskloom.queries.sql_parts import WITHOUT_NAN, by_category, present, union_each
 from riskloom.runtime import new_folder
 from riskloom.sources.schemas import DOUBLE, INT, RAW_TRANSACTIONS, TEXT
 from riskloom.sources.tables import read_table, table_path
@@ -25,20 +25,21 @@ def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cells(columns: Iterable[str]) -> str:
-    cell = "SELECT '{0}' AS column_name, if(isnan({0}), NULL, {0}::DOUBLE) AS x, * FROM raw_transactions"
+    cell = f"SELECT '{{0}}' AS column_name, {present('{0}')} AS x, * FROM raw_transactions"
     return f"cells AS (SELECT *, round(x * 100)::BIGINT AS cents FROM ({union_each(cell, columns)}))"
 
 
 def profiling_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole profile and return its overview of columns, types and missing values."""
-    return profile_transactions(spark, table_path(data_dir, "raw_transactions"), new_folder(spark, "profile"))["overview"]
+    report = profile_transactions(spark, table_path(data_dir, "raw_transactions"), new_folder(spark, "profile"))
+    return report["overview"]
 
 
 PROFILING_JOB_SQL = " UNION ALL ".join(
     f"""
     SELECT '{field.name}' AS column_name, {place} AS column_no, '{field.dataType.simpleString()}' AS data_type,
         count(*) AS row_count, {len(RAW_TRANSACTIONS)} AS column_count,
-        count(*) - count({f"if(isnan({field.name}), NULL, {field.name})" if field.dataType == DOUBLE else field.name}) AS missing_count,
+        count(*) - count({present(field.name) if field.dataType == DOUBLE else field.name}) AS missing_count,
         100 * missing_count / nullif(row_count, 0) AS missing_percent
     FROM raw_transactions"""
     for place, field in enumerate(RAW_TRANSACTIONS, start=1)
@@ -52,7 +53,7 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PREVIEW_SQL = f"""
 SELECT row_number() OVER (ORDER BY ingested_at, {" NULLS FIRST, ".join(RAW_TRANSACTIONS.names)})::INT AS row_no, *
-FROM (SELECT * REPLACE (if(isnan(amount), NULL, amount) AS amount, if(isnan(txn_value), NULL, txn_value) AS txn_value) FROM raw_transactions)
+FROM (SELECT {WITHOUT_NAN} FROM raw_transactions)
 QUALIFY row_no <= 5
 """
 
@@ -147,7 +148,8 @@ layout AS (
         if(spread = 0, 1, ceil(greatest(log2(n) + 1, spread * cbrt(n) / nullif(2 * iqr, 0))))::BIGINT AS bin_total
     FROM measured),
 counts AS (
-    SELECT column_name, least((cents - low)::HUGEINT * bin_total // span, bin_total - 1)::BIGINT AS bin_no, count(*) AS n
+    SELECT column_name, least((cents - low)::HUGEINT * bin_total // span, bin_total - 1)::BIGINT AS bin_no,
+        count(*) AS n
     FROM cells JOIN layout USING (column_name) WHERE x IS NOT NULL GROUP BY ALL)
 SELECT column_name, bin_no, bin_total, (low + span / bin_total * bin_no) / 100 AS lower_edge,
     (low + span / bin_total * (bin_no + 1)) / 100 AS upper_edge, coalesce(n, 0) AS value_count

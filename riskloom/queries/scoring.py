@@ -30,7 +30,7 @@ FROM scored
 
 
 def version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many decisions about the applicants would flip under each other saved model, and how far scores would move."""
+    """How many decisions about the applicants would flip under each other saved model, and how far scores move."""
     models = registry_models(read_table(spark, data_dir, "model_registry"))
     served = models.pop(served_id(models))
     return compare_decisions(read_table(spark, data_dir, "applicants"), served, models)
@@ -39,8 +39,10 @@ def version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 VERSION_COMPARISON_SQL = f"""
 WITH {scored("applicants", "(SELECT * FROM model_registry)")},
 served AS (SELECT applicant_id, model_id AS served_id, p AS q FROM scored SEMI JOIN {SERVED_MODEL} USING (model_id))
-SELECT model_id, count(*) FILTER (q >= 0.5 AND p >= 0.5) AS both_high, count(*) FILTER (q < 0.5 AND p < 0.5) AS both_low,
-    count(*) FILTER (q >= 0.5 AND p < 0.5) AS only_served_high, count(*) FILTER (q < 0.5 AND p >= 0.5) AS only_other_high,
+SELECT model_id,
+    count(*) FILTER (q >= 0.5 AND p >= 0.5) AS both_high, count(*) FILTER (q < 0.5 AND p < 0.5) AS both_low,
+    count(*) FILTER (q >= 0.5 AND p < 0.5) AS only_served_high,
+    count(*) FILTER (q < 0.5 AND p >= 0.5) AS only_other_high,
     avg(abs(q - p)) AS mean_abs_change, max(abs(q - p)) AS max_abs_change
 FROM scored JOIN served USING (applicant_id) WHERE model_id <> served_id GROUP BY model_id
 """

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from riskloom.config import CUSTOMER, LABEL
 from riskloom.operators import splits
+from riskloom.operators.features import customer_features
 from riskloom.operators.splits import ROW_ID
 from riskloom.queries.sql_parts import LABELED_ROWS
+from riskloom.runtime import materialize
 from riskloom.sources.tables import read_table
 
 
@@ -17,7 +19,8 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's first label, and whether its rows disagree."""
     conflict = F.col("high_risk_count").between(1, F.col("labeled_count") - 1)
-    return splits.customer_classes(_labels(spark, data_dir)).withColumn("has_conflict", conflict).drop("high_risk_count")
+    customers = splits.customer_classes(_labels(spark, data_dir))
+    return customers.withColumn("has_conflict", conflict).drop("high_risk_count")
 
 
 CUSTOMER_LABELS_SQL = """
@@ -32,6 +35,12 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.stratified_split(_labels(spark, data_dir).drop(CUSTOMER))
 
 
+def customer_feature_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer-level feature table, split 80/20 so that both sides have the same share of high-risk customers."""
+    customers = materialize(customer_features(read_table(spark, data_dir, "raw_transactions")))
+    return splits.stratified_split(customers, CUSTOMER)
+
+
 def customer_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labeled rows with the side of their customer, a fifth of the customers being held out."""
     return splits.split_by_customer(_labels(spark, data_dir))

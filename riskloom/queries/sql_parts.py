@@ -18,6 +18,14 @@ def union_each(template: str, names: Iterable[str]) -> str:
     return each(template, names, " UNION ALL ")
 
 
+def present(column: str) -> str:
+    """A numeric column as doubles, with null in place of NaN."""
+    return f"if(isnan({column}), NULL, {column}::DOUBLE)"
+
+
+WITHOUT_NAN = f"* REPLACE ({present('amount')} AS amount, {present('txn_value')} AS txn_value)"
+
+
 def numeral(text: str) -> str:
     """The value of a text that is a finite numeral, else null."""
     matches = rf"regexp_full_match({text}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')"
@@ -28,8 +36,7 @@ def timed(source: str = "raw_transactions") -> str:
     """``timed``: transactions without NaN, with ``exact_amount``, ``wall_time`` and ``utc_time``."""
     return rf"""
 timed AS (
-    SELECT * REPLACE (if(isnan(amount), NULL, amount) AS amount, if(isnan(txn_value), NULL, txn_value) AS txn_value),
-        if(isnan(amount), NULL, amount)::DECIMAL(18, 2) AS exact_amount,
+    SELECT {WITHOUT_NAN}, {present("amount")}::DECIMAL(18, 2) AS exact_amount,
         CASE WHEN regexp_full_match(start_time, '{_READABLE_TIME}') AND start_time NOT LIKE '0000%'
             THEN try_cast(regexp_replace(start_time, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP) END AS wall_time,
         wall_time - to_minutes(CASE WHEN regexp_matches(start_time, '[+-]\d\d:\d\d$')
@@ -99,7 +106,7 @@ SERVED_MODEL = "(SELECT * FROM model_registry WHERE model_name = 'champion' ORDE
 
 def scored(rows: str, models: str = SERVED_MODEL) -> str:
     """``scored``: every row under every model with its probability ``p``, walking each tree from its root."""
-    inputs = each("if(isnan({0}), NULL, {0}::DOUBLE)", MODEL_INPUTS)
+    inputs = ", ".join(map(present, MODEL_INPUTS))
     return f"""
 scored AS (
     WITH RECURSIVE models AS {models},

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from riskloom.config import SERVED_MODEL
 from riskloom.operators.champions import METRICS, session_champions
 from riskloom.operators.scoring import PROBABILITY, score_each, with_model_details
-from riskloom.queries.sql_parts import scored, union_each
-from riskloom.runtime import concurrently, new_folder
+from riskloom.queries.sql_parts import present, scored, union_each
+from riskloom.runtime import new_folder
 from riskloom.sources.model_store import ModelStore, registry_models
 from riskloom.sources.tables import read_table
 from riskloom.sources.tracking import RunLog, VersionList
@@ -37,15 +37,16 @@ def select_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_champions(read_table(spark, data_dir, "training_runs")).drop("started_at")
 
 
-_CHAMPIONS = """
-runs AS (SELECT *, if(isnan(test_f1), NULL, test_f1) > 0 AND if(isnan(test_roc_auc), NULL, test_roc_auc) > 0 AS eligible FROM training_runs),
+_CHAMPIONS = f"""
+runs AS (SELECT *, {present("test_f1")} > 0 AND {present("test_roc_auc")} > 0 AS eligible FROM training_runs),
 champions AS (
     SELECT * FROM runs WHERE eligible
     QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY test_roc_auc DESC, started_at, run_id) = 1)"""
 
 SELECT_CHAMPION_SQL = f"""
 WITH {_CHAMPIONS},
-sessions AS (SELECT session_id, count(*) AS run_count, count(*) FILTER (eligible) AS eligible_count FROM runs GROUP BY 1)
+sessions AS (
+    SELECT session_id, count(*) AS run_count, count(*) FILTER (eligible) AS eligible_count FROM runs GROUP BY 1)
 SELECT sessions.*, run_id, family, test_roc_auc, test_f1 FROM sessions LEFT JOIN champions USING (session_id)
 """
 
@@ -65,7 +66,7 @@ earlier AS (SELECT model_version, family FROM model_registry WHERE model_name =
 versions AS (
     SELECT *, NULL::BIGINT AS session_id, NULL::BIGINT AS run_id FROM earlier
     UNION ALL
-    SELECT ((SELECT coalesce(max(model_version), 0) FROM earlier) + row_number() OVER (ORDER BY started_at, run_id))::INT,
+    SELECT (SELECT coalesce(max(model_version), 0) FROM earlier) + row_number() OVER (ORDER BY started_at, run_id)::INT,
         family, session_id, run_id
     FROM champions)
 SELECT *, model_version = max(model_version) OVER () AS is_latest FROM versions
@@ -75,10 +76,12 @@ SELECT *, model_version = max(model_version) OVER () AS is_latest FROM versions
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the registry's models to a folder, load the latest of each name from there, and score the applicants."""
     store = ModelStore(spark, new_folder(spark, "models"))
-    concurrently(spark, store.save, registry_models(read_table(spark, data_dir, "model_registry")).values())
+    for model in registry_models(read_table(spark, data_dir, "model_registry")).values():
+        store.save(model)
     latest = dict(enumerate(map(store.load, store.names())))
     scores = score_each(read_table(spark, data_dir, "applicants"), latest, keep=["applicant_id"])
-    return with_model_details(scores, latest).select("model_name", "applicant_id", "model_version", "family", PROBABILITY)
+    detailed = with_model_details(scores, latest)
+    return detailed.select("model_name", "applicant_id", "model_version", "family", PROBABILITY)
 
 
 _LATEST = "(SELECT * FROM model_registry QUALIFY model_version = max(model_version) OVER (PARTITION BY model_name))"

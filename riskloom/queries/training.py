@@ -47,7 +47,8 @@ def logistic_search(spark: SparkSession, data_dir: str) -> DataFrame:
         for fold, (size, area) in enumerate(zip(result.fold_sizes, candidate.fold_aucs))
     ]
     sizes = "train_rows bigint, test_rows bigint"
-    return local_table(spark, rows, f"c double, fold int, {sizes}, roc_auc double, mean_roc_auc double, is_best boolean")
+    schema = f"c double, fold int, {sizes}, roc_auc double, mean_roc_auc double, is_best boolean"
+    return local_table(spark, rows, schema)
 
 
 def random_search(spark: SparkSession, data_dir: str) -> DataFrame:

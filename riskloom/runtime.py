@@ -102,10 +102,12 @@ def for_iteration(frame: DataFrame, rows: int, rows_per_task: int = 50_000) -> D
     """Materialize a table of known size for an algorithm that passes over it many times.
 
     Each pass pays for each task and for shipping its lineage. So the lineage is cut, and tasks are added only as they
-    fill up: first until every core has one, and then whenever they would exceed ``_MAX_ROWS_PER_PARTITION``.
+    fill up: first until every core has one, and then whenever they would exceed ``_MAX_ROWS_PER_PARTITION``. Rows are
+    placed by their content, so that a seeded algorithm repeats itself.
     """
     busy = min(math.ceil(rows / rows_per_task), parallelism(frame.sparkSession))
-    return materialize(frame.repartition(max(1, busy, math.ceil(rows / _MAX_ROWS_PER_PARTITION))))
+    tasks = max(1, busy, math.ceil(rows / _MAX_ROWS_PER_PARTITION))
+    return materialize(frame.repartition(tasks, *frame.columns).sortWithinPartitions(*frame.columns))
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -81,7 +81,7 @@ class LoadedLines:
         parsed.write.option("partitionOverwriteMode", "static").parquet(self._path, "overwrite", STATUS)
 
     def store_text(self, text: DataFrame, landing: str) -> dict[str, int]:
-        """Replace the content by the lines of a ``scan_text``, check that none went astray, and count them by status."""
+        """Replace the content by the lines of a ``scan_text``, check that none was lost, and count them by status."""
         with cached(text.withColumn("_sequence", F.monotonically_increasing_id())) as sequenced:
             lines = _numbered(sequenced, landing)
             read = lines.where(is_data_line()).count()

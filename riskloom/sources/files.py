@@ -34,6 +34,8 @@ class Location:
 
     def first_data_file(self) -> str | None:
         """The name of one file at or below this location that Spark would read."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} does not exist")
         files = self._system.listFiles(self._path, True)
         while files.hasNext():
             name = files.next().getPath().getName()

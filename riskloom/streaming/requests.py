@@ -4,6 +4,10 @@ A request may be delivered again however late, so there is no watermark and the
 streams with the RocksDB state store, as ``build_session`` does.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,9 +32,22 @@ HOURLY_TRAFFIC = record(
 _STORED_RESPONSES = record(RESPONSES, payload=TEXT, errors=TEXT)
 
 
+def _thin_out_copies(requests: DataFrame) -> DataFrame:
+    """Keep one copy of a request per Arrow batch.
+
+    A stream's ``dropDuplicates`` combines no rows before its shuffle, so a storm of retries would land in one task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch["request_id"]), batch["request_id"]))
+
+    return requests.mapInArrow(first_copies, requests.schema)
+
+
 def answer(requests: DataFrame, model: RiskModel) -> DataFrame:
     """One response per distinct request: a score if it holds all the model's inputs, else its payload and errors."""
-    judged = with_request_fields(requests, model.features, as_doubles=True)
+    judged = with_request_fields(_thin_out_copies(requests), model.features, as_doubles=True)
     valid = F.col("is_valid")
     responses = with_decision(judged, model).select(
         "request_id",

@@ -49,7 +49,8 @@ def random_payments(customers: int, seed: int = 0) -> list[dict]:
         for _ in range(3 * customers if customer == 0 else 1 + int(10 * engagement)):
             time = datetime(2025, 11, 1) + timedelta(hours=int(random.integers(200 + 2000 * engagement)))
             amount = round(float(random.normal(50 + 200 * engagement, 40)), 2)
-            rows.append(payment(f"c{customer}", amount, f"{time.isoformat()}Z", txn_value=abs(amount), pricing_strategy=2))
+            others = {"txn_value": abs(amount), "pricing_strategy": 2}
+            rows.append(payment(f"c{customer}", amount, f"{time.isoformat()}Z", **others))
     return [*rows, rows[-1], payment(None, 5.0, "2026-02-10"), payment("undated", NAN, "soon", transaction_id=None)]
 
 
@@ -69,7 +70,7 @@ def training_rows(size: int, seed: int = 0) -> list[dict]:
                 "txn_value": round(float(random.exponential(100)), 2),
                 "transaction_hour": int(np.clip(random.normal(14 - 5 * risky, 5), 0, 23)),
                 "transaction_day": int(random.integers(1, 29)),
-                "product_category": random.choice(["bet", "food", None], p=[0.2 + 0.4 * risky, 0.75 - 0.4 * risky, 0.05]),
+                "product_category": random.choice(["bet", "bet" if risky else "food", "food", "food", None]),
                 "channel_id": random.choice(["app", "App "]).item(),
                 "is_high_risk": None if random.random() < 0.01 else risky,
             }

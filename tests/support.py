@@ -2,7 +2,8 @@
 
 import os
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from itertools import count
 from pathlib import Path
 from unittest import mock
@@ -56,6 +57,12 @@ def by_key(frame: DataFrame, key: str) -> dict:
     return {row[key]: row for row in frame.collect()}
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     """Sorted by the exact columns first, and then by the doubles without their last digits."""
     exact = {field.name: table[field.name] for field in table.schema if not pa.types.is_floating(field.type)}
@@ -66,7 +73,7 @@ def _in_order(table: pa.Table) -> pa.Table:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table, absolute: Mapping[str, float] | None = None) -> None:
     """Same names, types and rows in any order. Doubles may differ by 1e-9, relatively or, unless given, absolutely."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert len(actual) == len(expected)
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:

@@ -69,7 +69,8 @@ def test_waterfall_runs_from_the_base_value_to_the_output(forms, name):
     for step in steps:
         row, taken = step.applicant_id, order[step.applicant_id, : step.step_no]
         assert (step.feature, step.input_value) == (MODEL_INPUTS[taken[-1]], x[row, taken[-1]])
-        assert step[4:8] == pytest.approx((values[row, taken[-1]], base[row], base[row] + values[row, taken].sum(), scores[row]))
+        reached = base[row] + values[row, taken].sum()
+        assert step[4:8] == pytest.approx((values[row, taken[-1]], base[row], reached, scores[row]))
         assert step.risk_band == ("High Risk" if scores[row] >= 0.5 else "Low Risk")
 
 
@@ -87,6 +88,15 @@ def test_summary_stops_if_contributions_do_not_add_up(forms):
         explain.contribution_summary(forms, broken)
 
 
+def test_a_direction_is_concerning_only_if_it_contradicts_an_expectation(forms):
+    summary = explain.contribution_summary(forms, amount_model())
+    flagged = by_key(explain.flag_directions(summary), "feature")
+    assert flagged["amount"][3:] == ("lowers", "raises", True)
+    assert flagged["txn_value"][3:] == ("lowers", None, False)
+    assert flagged["transaction_day"][3:] == (None, None, False)
+    assert explain.flag_directions(summary, {"amount": "raises"}).where("is_concerning").count() == 0
+
+
 def test_mean_contributions_of_several_models_from_one_scan(forms):
     models = dict(enumerate(MODELS.values()))
     found = {(row.model_id, row.feature): row[2:] for row in explain.mean_contributions(forms, models).collect()}

@@ -47,8 +47,9 @@ def test_features_replace_earlier_output_and_report_unreadable_times(spark, raw_
 def test_features_need_the_used_columns_but_not_the_unused_ones(spark, tmp_path):
     without_ids = write_parquet(tmp_path / "a.parquet", PAYMENTS, RAW_TRANSACTIONS[4:])
     assert build_features(spark, without_ids, str(tmp_path / "processed")).rows == len(PAYMENTS)
+    without_customers = write_parquet(tmp_path / "b.parquet", PAYMENTS, RAW_TRANSACTIONS[5:])
     with pytest.raises(MissingColumnsError, match="customer_id"):
-        build_features(spark, write_parquet(tmp_path / "b.parquet", PAYMENTS, RAW_TRANSACTIONS[5:]), str(tmp_path / "x"))
+        build_features(spark, without_customers, str(tmp_path / "processed"))
 
 
 def test_labeling_in_place_survives_a_stop_that_empties_the_table(spark, raw_path, tmp_path):
@@ -79,7 +80,8 @@ def test_preparation_resumes_after_its_last_finished_stage(spark, tmp_path):
         prepare_deliveries(spark, str(landing), output)
     with stopping_once(preparation, "with_amount_statistics"):
         labeled = prepare_deliveries(spark, str(landing), output)
-    assert rows_of(labeled.select("customer_id", "total_transaction_amount", LABEL)) == [("a", 10.5, 1), *[("b", 21, 0)] * 2]
+    expected = [("a", 10.5, 1), ("b", 21.0, 0), ("b", 21.0, 0)]
+    assert rows_of(labeled.select("customer_id", "total_transaction_amount", LABEL)) == expected
     assert rows_of(LoadedLines(spark, f"{output}/lines").quarantine()) == [("1.csv", 3, rejected, "bad_number")]
 
 
@@ -127,7 +129,8 @@ def test_a_new_profile_replaces_every_section(spark, raw_path, tmp_path):
 
 
 def test_scores_come_from_the_latest_version_and_replace_earlier_ones(spark, models, tmp_path):
-    forms, output = write_parquet(tmp_path / "forms.parquet", [{"applicant_id": 1}], APPLICANTS), str(tmp_path / "scores")
+    forms = write_parquet(tmp_path / "forms.parquet", [{"applicant_id": 1}], APPLICANTS)
+    output = str(tmp_path / "scores")
     main(["score", models, forms, output])
     assert rows_of(spark.read.parquet(output)) == [(1, 3, 0.5, 1, "High Risk")]
     ModelStore(spark, models).save(amount_model(version=10, intercept=-1.0))

@@ -50,7 +50,8 @@ def test_recency_counts_24_hour_periods_and_not_calendar_days(three_payments):
 
 
 def test_rfm_at_a_snapshot_counts_amounts_and_keeps_later_rows(spark):
-    rows = [(1, date(2026, 1, 1), 100), (1, date(2026, 1, 15), 200), (2, date(2026, 2, 3), None), (3, None, 5), (None,) * 3]
+    rows = [(1, date(2026, 1, 1), 100), (1, date(2026, 1, 15), 200), (2, date(2026, 2, 3), None)]
+    rows += [(3, None, 5), (None, None, None)]
     orders = local_table(spark, rows, "buyer bigint, day date, price bigint")
     rfm = rfm_at(orders, "buyer", "day", "price", datetime(2026, 2, 1))
     assert rows_of(rfm) == [(1, 17, 2, 300), (2, -2, 0, 0), (3, None, 1, 5)]
@@ -115,10 +116,12 @@ def test_dropping_columns_matches_names_exactly_and_ignores_absent_ones(three_pa
 
 
 def test_history_of_a_hot_customer_includes_simultaneous_rows(spark, as_if_large):
-    rows = [payment("hot", 1.0, "2026-01-02")] * 60 + [payment("hot", 2.0, f"2026-01-01 00:00:{s:02}") for s in range(60)]
+    rows = [payment("hot", 2.0, f"2026-01-01 00:00:{second:02}") for second in range(60)]
+    rows += [payment("hot", 1.0, "2026-01-02")] * 60 + [payment("hot", 9.0, "never")]
     rows += [payment("quiet", None, "2026-01-01"), payment("quiet", 9.0, "never"), payment(None, 1.0, "2026-01-01")]
     history = with_history_statistics(table(spark, rows))
-    expected = [("hot", count, 2.0 * count) for count in range(1, 61)] + [("hot", 120, 180.0)] * 60 + [("quiet", 0, 0.0)]
+    expected = [("hot", count, 2.0 * count) for count in range(1, 61)]
+    expected += [("hot", 120, 180.0)] * 60 + [("quiet", 0, 0.0)]
     assert rows_of(history.select("customer_id", "transaction_count", "total_transaction_amount")) == expected
 
 

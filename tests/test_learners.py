@@ -34,7 +34,8 @@ def data(rows):
 def standardized(fitted_on: pd.DataFrame, applied_to: pd.DataFrame, names) -> np.ndarray:
     known = fitted_on[list(names)].astype(float)
     filled = known.fillna(known.median())
-    return ((applied_to[list(names)].astype(float).fillna(known.median()) - filled.mean()) / filled.std(ddof=0).replace(0, 1)).to_numpy()
+    given = applied_to[list(names)].astype(float).fillna(known.median())
+    return ((given - filled.mean()) / filled.std(ddof=0).replace(0, 1)).to_numpy()
 
 
 def scores(model, of_rows):
@@ -75,12 +76,14 @@ def test_logistic_model_with_categories_matches_the_minimizer_after_reloading(ro
     intercept, coefs = logistic_minimizer(x, frame[LABEL].to_numpy())
     found = stages.transform(rows.dropna(subset=LABEL)).orderBy("row_id").select("probability").toPandas().probability
     assert np.abs(found - 1 / (1 + np.exp(-intercept - x @ coefs))).max() < 0.002
-    assert 0 < stages.transform(rows.replace("food", "never seen")).where("product_category > 'g'").first().probability < 1
+    unseen = rows.where("product_category = 'food'").replace("food", "never seen")
+    assert 0 < stages.transform(unseen).first().probability < 1
 
 
 def test_forests_of_several_settings_are_cut_from_one_fit(data):
     settings = [(10, 4, 2), (5, 4, 2), (3, None, 2), (3, None, 200)]
-    shallow, few, deep, coarse = fit_forest(data, [dict(zip(("trees", "max_depth", "min_split"), one)) for one in settings])
+    named = [dict(zip(("trees", "max_depth", "min_split"), values)) for values in settings]
+    shallow, few, deep, coarse = fit_forest(data, named)
     assert_finds_the_risky_rows(shallow)
     assert (len(shallow.trees.roots), len(few.trees.roots)) == (10, 5)
     assert len(shallow.nodes) <= 10 * 31 and shallow.nodes.slice(0, len(few.nodes)) == few.nodes
@@ -118,8 +121,9 @@ def test_search_measures_each_setting_on_folds_it_did_not_learn_from(rows):
     for candidate in result.candidates:
         for fold, area in enumerate(candidate.fold_aucs):
             train, test = frame[frame.fold != fold], frame[frame.fold == fold]
-            _, coefs = logistic_minimizer(standardized(train, train, MODEL_INPUTS), train[LABEL].to_numpy(), **candidate.settings)
-            assert area == pytest.approx(roc_auc(test[LABEL], standardized(train, test, MODEL_INPUTS) @ coefs), abs=5e-4)
+            train_x, test_x = standardized(train, train, MODEL_INPUTS), standardized(train, test, MODEL_INPUTS)
+            _, coefs = logistic_minimizer(train_x, train[LABEL].to_numpy(), **candidate.settings)
+            assert area == pytest.approx(roc_auc(test[LABEL], test_x @ coefs), abs=5e-4)
     assert result.best.mean_auc == max(candidate.mean_auc for candidate in result.candidates)
     assert result.fold_sizes == frame.groupby("fold").size().tolist()
     assert result.model.inputs[0].fill_value == pytest.approx(frame.amount.median())

@@ -72,7 +72,8 @@ def test_too_many_categories_are_refused(seen, monkeypatch):
 
 def test_stages_from_raw_transactions_to_vectors_save_and_load(spark, tmp_path):
     transactions = table(spark, random_payments(10))
-    Pipeline(stages=[AmountStatistics(), CalendarFields(), ColumnRemover(), preprocessor()]).save(str(tmp_path / "plan"))
+    unfitted = Pipeline(stages=[AmountStatistics(), CalendarFields(), ColumnRemover(), preprocessor()])
+    unfitted.save(str(tmp_path / "plan"))
     fitted = Pipeline.load(str(tmp_path / "plan")).fit(transactions)
     fitted.save(str(tmp_path / "fitted"))
 

@@ -2,15 +2,17 @@
 
 import importlib
 import pkgutil
+import re
 
 import pytest
 
 import riskloom.queries
 from riskloom.queries import evaluation, features, labels, profiling, splits, tracking
-from tests.support import assert_matches_sql, data_dir
+from tests.support import assert_matches_sql, data_dir, plan_of
 
 MODULES = [
-    importlib.import_module(f"riskloom.queries.{found.name}") for found in pkgutil.iter_modules(riskloom.queries.__path__)
+    importlib.import_module(f"riskloom.queries.{found.name}")
+    for found in pkgutil.iter_modules(riskloom.queries.__path__)
 ]
 STATEMENTS = {
     getattr(module, name.removesuffix("_SQL").lower()): statement
@@ -33,7 +35,9 @@ SIZE_DEPENDENT = [
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_matches_its_sql(spark, query):
     folder = data_dir("sf0.001")
-    assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
+    result = query(spark, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, STATEMENTS[query], folder)
 
 
 @pytest.mark.parametrize("query", SIZE_DEPENDENT)

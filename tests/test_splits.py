@@ -10,11 +10,13 @@ from hypothesis import strategies as st
 from riskloom.config import LABEL
 from riskloom.errors import InsufficientDataError
 from riskloom.operators import splits
+from riskloom.queries.features import customer_feature_table
+from riskloom.queries.splits import customer_feature_split
 from riskloom.runtime import local_table
 from riskloom.sources.schemas import TRAINING_ROWS
 from tests.brute_force import roc_auc
 from tests.builders import table, training_rows
-from tests.support import rows_of
+from tests.support import data_dir, rows_of
 
 ROWS = training_rows(1500)
 USABLE = [row for row in ROWS if row["customer_id"] is not None and row[LABEL] is not None]
@@ -64,6 +66,15 @@ def test_row_split_is_exact_random_and_repeatable(rows, as_if_large):
     assert rows_of(splits.stratified_split(rows, seed=7)) != rows_of(split)
 
 
+def test_customer_features_are_split_without_losing_a_customer(spark):
+    folder = data_dir("sf0.001")
+    split = customer_feature_split(spark, folder)
+    assert rows_of(split.drop("side")) == rows_of(customer_feature_table(spark, folder))
+    found = split.collect()
+    quotas = splits.split_quotas(Counter(row[LABEL] for row in found), 0.2)
+    assert Counter(row[LABEL] for row in found if row.side == "test") == quotas
+
+
 def test_customer_split_keeps_customers_whole(rows):
     found = splits.split_by_customer(rows, test_share=0.3).collect()
     customers = {(row.customer_id, row[LABEL], row.side) for row in found}
@@ -95,7 +106,8 @@ def test_a_customers_class_is_its_first_label(spark):
 
 def test_class_balance_agrees_with_the_split_rows(rows):
     balance = {(row.side, row[LABEL]): row for row in splits.class_balance(splits.split_customers(rows)).collect()}
-    counts = Counter((side, row[LABEL]) for row in splits.split_by_customer(rows).collect() for side in (row.side, "all"))
+    split_rows = splits.split_by_customer(rows).collect()
+    counts = Counter((side, row[LABEL]) for row in split_rows for side in (row.side, "all"))
     assert {key: row.row_count for key, row in balance.items()} == counts
     assert {label: balance["all", label].customer_count for label in (0, 1)} == CLASS_SIZES
     assert balance["all", 1].row_share == counts["all", 1] / len(USABLE)

@@ -22,8 +22,8 @@ COUNTS = record(key=TEXT, total=BIGINT)
 
 
 def test_csv_gives_back_exactly_what_was_written(spark, tmp_path):
-    texts = [None, "", " ", " a ", "a,b", '"', '""', '"a', 'a"', "a\\", '\\"', "a\nb", "a\r\nb", "a\r", "\t", "#a", "NA"]
-    texts += ["市場🎁", "é", "﻿a", "a\0b", "x" * 50_000]
+    texts = [None, "", " ", " a ", "a,b", '"', '""', '"a', 'a"', "a\\", '\\"', "a\nb", "a\r\nb", "a\r", "\t", "#a"]
+    texts += ["NA", "市場🎁", "é", "﻿a", "a\0b", "x" * 50_000]
     schema = record(text=TEXT, number=DOUBLE, again=TEXT)
     rows = [(text, 0.1 + place * 1e11, text) for place, text in enumerate(texts)]
     written = local_table(spark, [*rows, (None, None, None)], schema)
@@ -39,9 +39,10 @@ def test_an_empty_table_keeps_its_csv_header(spark, tmp_path):
 
 def test_partner_csv_gets_declared_names_missing_tokens_and_inferred_types(spark, tmp_path):
     path = tmp_path / "export.csv"
-    path.write_bytes(b"CustomerId,Value,PricingStrategy,Visits,Net.Weight,Note\r\n007,1e2,2.0,3,1,x\r\nNA,,null,N/A,1.5,1\r\n")
+    lines = ["CustomerId,Value,PricingStrategy,Visits,Net.Weight,Note", "007,1e2,2.0,3,1,x", "NA,,null,N/A,1.5,1"]
+    path.write_text("\r\n".join(lines))
     read = read_input(spark, str(path), RAW_TRANSACTIONS, ["customer_id"], from_partner=True)
-    assert [name for name, _ in read.dtypes] == ["customer_id", "txn_value", "pricing_strategy", "Visits", "Net.Weight", "Note"]
+    assert read.columns == ["customer_id", "txn_value", "pricing_strategy", "Visits", "Net.Weight", "Note"]
     assert [data_type for _, data_type in read.dtypes] == ["string", "double", "int", "bigint", "double", "string"]
     assert rows_of(read) == [(None, None, None, None, 1.5, "1"), ("007", 100.0, 2, 3, 1.0, "x")]
     with pytest.raises(MissingColumnsError, match="start_time"):
@@ -62,7 +63,7 @@ def test_an_output_may_not_replace_an_input(spark, tmp_path):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
-def test_deliveries_are_numbered_across_splits_and_only_first_lines_are_headers(spark, tmp_path, configure, broadcast_bytes):
+def test_lines_are_numbered_across_splits_and_only_the_first_is_a_header(spark, tmp_path, configure, broadcast_bytes):
     configure("spark.sql.files.maxPartitionBytes", 1000)
     configure("spark.riskloom.broadcastBytes", broadcast_bytes)
     landing = tmp_path / "in box"

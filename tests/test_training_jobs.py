@@ -68,13 +68,15 @@ def test_nothing_is_registered_if_no_model_finds_a_high_risk_row(spark, tmp_path
 
 def test_training_stops_if_the_test_side_lacks_a_class(spark, tmp_path):
     rows = [FORM | {"row_id": row, "customer_id": str(row), LABEL: int(row < 2)} for row in range(20)]
+    data_path = write_parquet(tmp_path / "rows.parquet", rows, TRAINING_ROWS)
     with pytest.raises(InsufficientDataError, match="test side"):
-        train_champion(spark, write_parquet(tmp_path / "rows.parquet", rows, TRAINING_ROWS), "trial", str(tmp_path / "m"))
+        train_champion(spark, data_path, "trial", str(tmp_path / "models"))
 
 
 def test_a_restarted_run_skips_finished_stages_and_registers_once(spark, tmp_path):
     payments, folder = random_payments(200), str(tmp_path / "models")
-    arguments = (spark, write_parquet(tmp_path / "raw.parquet", payments), str(tmp_path / "run"), "trial", folder, FOREST_ONLY)
+    raw_path = write_parquet(tmp_path / "raw.parquet", payments)
+    arguments = (spark, raw_path, str(tmp_path / "run"), "trial", folder, FOREST_ONLY)
     with stopping_once(training, "train_champion", "after"), pytest.raises(Stop):
         label_train_and_score(*arguments)
     with stopping_once(training, "labeled_transactions"):
@@ -93,7 +95,7 @@ def test_held_out_rows_do_not_shape_the_model(spark):
     held_out = {row["row_id"] for row in held_out_rows(spark)}
     altered = [row | {"amount": -1e6} if row["row_id"] in held_out else row for row in ROWS]
     first, second = (
-        holdout_scores(table(spark, rows, TRAINING_ROWS), BOOSTING, {"trees": 2}).where("side = 'train'").orderBy("row_id")
+        holdout_scores(table(spark, rows, TRAINING_ROWS), BOOSTING, {"trees": 2}).where("side = 'train'").sort("row_id")
         for rows in (ROWS, altered)
     )
     assert [row.probability for row in first.collect()] == pytest.approx([row.probability for row in second.collect()])

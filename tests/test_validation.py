@@ -37,7 +37,8 @@ def test_a_line_gets_the_first_status_that_applies(spark):
 
 
 def test_accepted_fields_are_converted_but_text_is_only_unquoted(spark):
-    line = csv_line(customer_id=" C1 ", product_category='"a, ""b"""', channel_id="na", amount="1e2", fraud_result='"1.0"')
+    texts = {"customer_id": " C1 ", "product_category": '"a, ""b"""', "channel_id": "na"}
+    line = csv_line(**texts, amount="1e2", fraud_result='"1.0"')
     row = parse_lines(lines_of(spark, only=[line])).first()
     assert (row.customer_id, row.product_category, row.channel_id, row.batch_id) == (" C1 ", 'a, "b"', "na", None)
     assert (row.amount, row.fraud_result) == (100.0, 1)
@@ -86,8 +87,8 @@ def test_whole_fields_must_fit_64_bits_unless_read_as_doubles(spark):
 
 def test_form_inputs_are_judged_alone_and_range_ends_pass(spark):
     forms = [
-        FORM | {"applicant_id": 1, "amount": -5.0, "transaction_hour": 0, "transaction_day": 31, "transaction_month": 2},
-        FORM | {"applicant_id": 2, "amount": NAN, "pricing_strategy": 3, "transaction_hour": 24, "transaction_day": None},
+        FORM | dict(applicant_id=1, amount=-5.0, transaction_hour=0, transaction_day=31, transaction_month=2),
+        FORM | dict(applicant_id=2, amount=NAN, pricing_strategy=3, transaction_hour=24, transaction_day=None),
     ]
     assert rows_of(form_faults(table(spark, forms, APPLICANTS), ["applicant_id"])) == [
         (2, "amount", "missing", None),
