@@ -16,7 +16,6 @@ from riskloom.models.search import DRAWS, GRIDS
 from riskloom.plans import labeling, preparation, profiling, serving, training
 from riskloom.session import build_session
 from riskloom.sources.files import require_apart
-from riskloom.sources.stored import DEFAULT_BUCKETS
 from riskloom.sources.tables import replace_table
 from riskloom.streaming import requests, transactions
 from riskloom.streaming.arrivals import Arrivals
@@ -50,7 +49,7 @@ _ARGUMENTS = {
     "--clusters": {"type": int, "default": CLUSTERS, "help": "the number of clusters"},
     "--snapshot": {"type": datetime.fromisoformat, "help": "the time from which recency is counted, if not now"},
     "--months": {"nargs": "+", "type": _month, "metavar": "YYYY-MM", "help": "months to redo, if not the missing ones"},
-    "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "hash buckets of a new customer table"},
+    "--buckets": {"type": int, "help": "hash buckets of a new customer table, if not one per core"},
     "--interval": {"help": "keep running, and look for files this often, such as '1 minute'"},
     "--bytes-per-batch": {"type": int, "help": "divide a backlog into batches of about this size"},
 }

@@ -13,10 +13,16 @@ _INSIGNIFICANT = r"^[^1-9]++|[0. ]*+(?:[eE].*)?\z|\."
 _WHOLE_DIGITS = 19
 
 
+def quoted(name: str) -> str:
+    """A column name as it must be written in SQL text."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def number(column: Column | str) -> Column:
     """A numeric column as doubles, with NaN turned into null so that aggregates skip it."""
-    value = F.col(column) if isinstance(column, str) else column
-    return F.nanvl(value.cast("double"), F.lit(None))
+    if isinstance(column, str):
+        return F.expr(f"nanvl(double({quoted(column)}), NULL)")
+    return F.nanvl(column.cast("double"), F.lit(None))
 
 
 def number_list(values: Sequence[float]) -> Column:

@@ -23,7 +23,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import number
+from riskloom.functions.numbers import number, quoted
 from riskloom.operators.columns import COLUMN, stack_numbers
 from riskloom.runtime import group_row_limit, lookup_table, materialize
 
@@ -163,17 +163,16 @@ class ValueOrder:
 
     def _lookup(self, rows: Iterable[Sequence], columns: str) -> DataFrame:
         """A broadcast table with one row per slice: its group and number, then ``columns``."""
-        schema = ", ".join([*(f"`{name}` {self._types[name]}" for name in self._by), "_slice bigint", columns])
+        schema = ", ".join([*(f"{quoted(name)} {self._types[name]}" for name in self._by), "_slice bigint", columns])
         return lookup_table(self._frame.sparkSession, rows, schema)
 
     def _with_slice(self, frame: DataFrame) -> DataFrame:
-        value = F.col(self._value)
-        size = F.floor(F.log1p(F.abs(value.cast("double"))) * _SLICES_PER_LOG_UNIT)
-        placed = frame.withColumn("_slice", F.signum(value).cast("bigint") * F.least(size, F.lit(_LAST_COARSE_SLICE)))
+        value = quoted(self._value)
+        size = f"least(floor(log1p(abs(double({value}))) * {_SLICES_PER_LOG_UNIT}), {_LAST_COARSE_SLICE})"
+        placed = frame.withColumn("_slice", F.expr(f"bigint(sign({value})) * {size}"))
         for cuts in self._cuts:
-            part = F.floor((value - F.col("_low")).cast("double") / F.col("_span") * F.col("_parts"))
-            finer = F.coalesce(F.col("_first") + part, F.col("_slice"))
-            placed = placed.join(cuts, self._keys, "left").select(*frame.columns, finer.alias("_slice"))
+            finer = F.expr(f"coalesce(_first + floor(double({value} - _low) / _span * _parts), _slice) AS _slice")
+            placed = placed.join(cuts, self._keys, "left").select(*frame.columns, finer)
         return placed
 
     def _measure(self, placed: DataFrame, replacing: Iterable[Slice]) -> None:
@@ -213,7 +212,7 @@ class ValueOrder:
         return (
             counts.withColumn("_end", F.col("_before") + through)
             .withColumn("_position", F.explode("_positions"))
-            .where(F.col("_position").between(F.col("_end") - F.col("_weight"), F.col("_end") - 1))
+            .where("_position >= _end - _weight AND _position < _end")
             .select(*self._by, "_position", self._value)
         )
 

@@ -39,7 +39,7 @@ def over_batches(model: RiskModel, kernel: Callable[..., pa.Array], result_type:
         return kernel(*inputs)
 
     function = F.arrow_udf(evaluate_trees, result_type).asNondeterministic()
-    return function(*(F.col(name).cast("double") for name in model.features))
+    return function(*map(number, model.features))
 
 
 def model_output(model: RiskModel) -> Column:

@@ -19,7 +19,7 @@ from riskloom.plans.preparation import read_transactions
 from riskloom.runtime import materialize
 from riskloom.sources.files import Location, require_apart
 from riskloom.sources.schemas import BIGINT, DOUBLE, INT, TEXT, TIME, record
-from riskloom.sources.stored import DEFAULT_BUCKETS, KeyedTable
+from riskloom.sources.stored import KeyedTable
 from riskloom.sources.tables import read_if_present
 
 log = logging.getLogger(__name__)
@@ -97,7 +97,7 @@ class LabelBook:
     A label depends on all other customers, so everyone is relabeled after a load, but from the totals alone.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         self._spark, self._folder = spark, Location(spark, folder)
         self._totals = KeyedTable(spark, f"{folder}/totals", TOTALS, CUSTOMER, buckets)
 

@@ -15,6 +15,9 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs run many short plans of the same shapes. These two let each shape be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Streams keep state per customer and per request, which must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,3 +29,17 @@ SETTINGS = {
 def build_session(name: str = "riskloom", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master, memory and checkpoint folder come from the cluster's own settings."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+def local_session(cores: int, memory: str = "8g", overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine alone, tuned for small data, where the fixed cost of each Spark job dominates."""
+    settings = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms1g -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.broadcast.blockSize": "256k",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session(overrides={**settings, **(overrides or {})})

@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.runtime import cached
+from riskloom.runtime import cached, parallelism
 from riskloom.sources.files import Location
 from riskloom.sources.schemas import INT, record
 from riskloom.sources.tables import read_if_present
 
 BUCKET = "bucket"
-DEFAULT_BUCKETS = 8
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -74,10 +73,10 @@ def _change_of(staged_name: str) -> str:
 class KeyedTable:
     """A Parquet table with one row per key, in hash buckets so that an upsert rewrites only the buckets it touches.
 
-    ``buckets`` counts only when the table is created. More buckets make small upserts cheaper.
+    ``buckets`` counts only when the table is created, and defaults to the cluster's cores. One task writes a bucket.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, buckets: int | None = None):
         self._spark, self._path, self._schema, self._key, self._buckets = spark, path, schema, key, buckets
         self._journal = Journal(spark, path, self._replace_buckets)
 
@@ -97,7 +96,7 @@ class KeyedTable:
             touched = changed.agg(F.collect_set(bucket)).first()[0]
             stored = self._bucketed().where(F.col(BUCKET).isin(touched)).drop(BUCKET)
             merged = (merge or self._overlay)(stored, changed).to(self._schema)
-            self._journal.commit(merged.withColumn(BUCKET, bucket).hint("rebalance", BUCKET), change)
+            self._journal.commit(merged.withColumn(BUCKET, bucket).repartition(BUCKET), change)
 
     def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return stored.join(changes.select(self._key), self._key, "left_anti").unionByName(changes)
@@ -108,7 +107,7 @@ class KeyedTable:
     def _bucket_count(self) -> int:
         layout = self._journal.folder / "buckets"
         if not layout.exists():
-            layout.create_text(str(self._buckets))
+            layout.create_text(str(self._buckets or parallelism(self._spark)))
         return int(layout.read_text())
 
     def _replace_buckets(self, rows: DataFrame) -> None:

@@ -12,7 +12,7 @@ from riskloom.operators.scoring import with_decision
 from riskloom.sources.deliveries import LoadedLines, scan_text
 from riskloom.sources.model_store import load_served_model
 from riskloom.sources.schemas import BIGINT, CUSTOMER_AMOUNTS, DOUBLE, INT, RAW_TRANSACTIONS, TEXT, TIME, record
-from riskloom.sources.stored import DEFAULT_BUCKETS, KeyedTable
+from riskloom.sources.stored import KeyedTable
 from riskloom.sources.tables import read_if_present
 from riskloom.streaming.arrivals import Arrivals
 
@@ -34,13 +34,11 @@ def loaded_lines(spark: SparkSession, output: str) -> LoadedLines:
     return LoadedLines(spark, f"{output}/lines")
 
 
-def _customers(spark: SparkSession, output: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+def _customers(spark: SparkSession, output: str, buckets: int | None = None) -> KeyedTable:
     return KeyedTable(spark, f"{output}/customers", CUSTOMERS, CUSTOMER, buckets)
 
 
-def start_totalling(
-    spark: SparkSession, arrivals: Arrivals, output: str, buckets: int = DEFAULT_BUCKETS
-) -> StreamingQuery:
+def start_totalling(spark: SparkSession, arrivals: Arrivals, output: str, buckets: int | None = None) -> StreamingQuery:
     """Keep each customer's amount statistics, frequency and latest activity current in ``<output>/customers``.
 
     The running sums live in the stream's state, which Spark rolls back when it replays a batch. Each batch therefore

@@ -13,25 +13,30 @@ def filled_inputs(model: RiskModel, rows: Iterable[Mapping]) -> np.ndarray:
     return np.where(np.isnan(given), [model_input.fill_value for model_input in model.inputs], given)
 
 
-def output_knowing(model: RiskModel, x: np.ndarray, known: Iterable[int]) -> np.ndarray:
-    """The model's output when only the inputs at the ``known`` positions are known."""
-    known = set(known)
+def _outputs(model: RiskModel, x: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The model's output per coalition and row, where ``known[coalition]`` flags the inputs that are known."""
     if model.is_linear:
         terms = [term.coef * (x[:, at] - term.center) / term.spread for at, term in enumerate(model.inputs)]
-        return sum((terms[at] for at in known), np.full(len(x), model.intercept))
+        return model.intercept + known @ np.array(terms)
     nodes = {(node["tree_no"], node["node_no"]): node for node in model.nodes.to_pylist()}
 
-    def value(tree: int, number: int) -> np.ndarray:
+    def value(tree: int, number: int) -> np.ndarray | float:
         node = nodes[tree, number]
         if node["feature"] is None:
-            return np.full(len(x), node["leaf_value"])
-        at, sides = model.features.index(node["feature"]), (node["left_no"], node["right_no"])
-        if at in known:
-            return np.where(x[:, at] <= node["threshold"], *(value(tree, side) for side in sides))
-        return sum(value(tree, side) * nodes[tree, side]["cover"] for side in sides) / node["cover"]
+            return node["leaf_value"]
+        at = model.features.index(node["feature"])
+        left_cover = nodes[tree, node["left_no"]]["cover"] / node["cover"]
+        leftward = np.where(known[:, [at]], x[:, at] <= node["threshold"], left_cover)
+        return leftward * value(tree, node["left_no"]) + (1 - leftward) * value(tree, node["right_no"])
+
+    trees = [tree for tree, number in sorted(nodes) if number == 0]
+    total = sum((value(tree, 0) for tree in trees), np.zeros((len(known), len(x))))
+    return total / len(trees) if model.family == FOREST else model.intercept + total
 
-    trees = [value(tree, 0) for tree, number in sorted(nodes) if number == 0]
-    return np.mean(trees, axis=0) if model.family == FOREST else model.intercept + np.sum(trees, axis=0)
+
+def output_knowing(model: RiskModel, x: np.ndarray, known: Iterable[int]) -> np.ndarray:
+    """The model's output when only the inputs at the ``known`` positions are known."""
+    return _outputs(model, x, np.isin([range(x.shape[1])], list(known)))[0]
 
 
 def probability(model: RiskModel, x: np.ndarray) -> np.ndarray:
@@ -42,7 +47,7 @@ def probability(model: RiskModel, x: np.ndarray) -> np.ndarray:
 def shapley_values(model: RiskModel, x: np.ndarray) -> np.ndarray:
     """By definition: each input's weighted marginal contribution to every coalition of the others."""
     width = x.shape[1]
-    worth = [output_knowing(model, x, (at for at in range(width) if mask >> at & 1)) for mask in range(1 << width)]
+    worth = _outputs(model, x, np.array([[mask >> at & 1 for at in range(width)] for mask in range(1 << width)]))
     values = np.zeros_like(x)
     for at in range(width):
         for mask in (mask for mask in range(1 << width) if not mask >> at & 1):
@@ -89,8 +94,9 @@ def least_cluster_cost(points: np.ndarray, count: int, starts: int = 100) -> flo
         while len(centers) < count:
             gaps = squared_distances(points, centers).min(axis=1)
             centers = np.vstack([centers, random.choice(points, p=gaps / gaps.sum())])
-        for _ in range(40):
-            nearest = squared_distances(points, centers).argmin(axis=1)
+        earlier = None
+        while not np.array_equal(earlier, nearest := squared_distances(points, centers).argmin(axis=1)):
+            earlier = nearest
             centers = np.array([points[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)])
         costs.append(squared_distances(points, centers).min(axis=1).sum())
     return min(costs)

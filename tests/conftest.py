@@ -6,20 +6,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from riskloom.runtime import BROADCAST_BYTES, ROWS_PER_TASK
-from riskloom.session import build_session
+from riskloom.session import local_session
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A local session. Its zone has daylight saving time, so that any dependence on the zone shows."""
-    settings = {
-        "spark.master": "local[*]",
-        "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "America/New_York",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("riskloom-tests", settings)
+    session = local_session(8, overrides={"spark.sql.session.timeZone": "America/New_York"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
