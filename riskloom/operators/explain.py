@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.config import MONEY, SEED
 from riskloom.errors import ConsistencyError, ModelNotFoundError
 from riskloom.functions.numbers import number, pearson
-from riskloom.models.model import RiskModel
+from riskloom.models.model import ModelInput, RiskModel
 from riskloom.operators.columns import keep_groups, require_columns, with_intervals
 from riskloom.operators.ordering import ValueOrder, number_few
 from riskloom.operators.scoring import (
@@ -149,42 +149,24 @@ def contribution_summary(rows: DataFrame, model: RiskModel) -> DataFrame:
     explained = materialize(_explained(_on_every_core(_cells(rows, [model], by_value=model.is_linear)), model))
     _check_additivity(explained, model)
 
-    def per_input(place: int, name: str, fill: float) -> Column:
-        return F.struct(
-            F.lit(place).alias("place"),
-            F.col("_contributions")[place].alias("shap"),
-            (F.coalesce(name, F.lit(fill)) - fill).alias("offset"),
-            F.coalesce(f"_variance_{name}", F.lit(0.0)).alias("variance"),
-            F.coalesce(f"_low_{name}", F.lit(fill)).alias("low"),
-            F.coalesce(f"_high_{name}", F.lit(fill)).alias("high"),
-        )
-
-    inputs = [per_input(place, one.feature, one.fill_value) for place, one in enumerate(model.inputs)]
-    parts = explained.select("_weight", F.inline(F.array(*inputs)))
-    quartiles = ValueOrder(parts, "shap", ["place"], ["_weight"]).quantiles([0.25, 0.5, 0.75], "_weight")
+    inputs = F.array(*(_input_in_cell(place, model_input) for place, model_input in enumerate(model.inputs)))
+    parts = explained.select("_weight", F.inline(inputs))
+    found = ValueOrder(parts, "shap", ["place"], ["_weight"]).quantiles([0.25, 0.5, 0.75], "_weight")
+    quartiles = {place: tuple(map(float, figures)) for (place,), figures in found.items()}
     described = lookup_table(
         rows.sparkSession,
-        [
-            (place, name, *(map(float, quartiles[(place,)]) if quartiles else [None] * 3))
-            for place, name in enumerate(model.features)
-        ],
+        [(place, name, *quartiles.get(place, [None] * 3)) for place, name in enumerate(model.features)],
         "place int, feature string, shap_q1 double, shap_median double, shap_q3 double",
     )
 
-    shap, offset = F.col("shap"), F.col("offset")
-    correlation = pearson(
-        _weighted_mean(shap * offset) - _weighted_mean(shap) * _weighted_mean(offset),
-        _weighted_mean(shap * shap) - _weighted_mean(shap) ** 2,
-        _weighted_mean(offset * offset + F.col("variance")) - _weighted_mean(offset) ** 2,
-    )
-    both_vary = (F.min("low") < F.max("high")) & (F.min(shap) < F.max(shap))
-    by_input = keep_groups(parts, "place", range(len(inputs))).groupBy("place")
+    shap = F.col("shap")
+    by_input = keep_groups(parts, "place", range(len(model.inputs))).groupBy("place")
     measured = by_input.agg(
         _weighted_mean(F.abs(shap)).alias("mean_abs_shap"),
         _weighted_mean(shap).alias("mean_shap"),
         F.min(shap).alias("shap_min"),
         F.max(shap).alias("shap_max"),
-        F.when(both_vary, correlation).alias("value_correlation"),
+        _value_correlation().alias("value_correlation"),
     )
     by_importance = [_descending_size(F.col("mean_abs_shap")), F.col("place")]
     return number_few(measured.join(described, "place"), "importance_rank", by_importance).select(
@@ -197,11 +179,38 @@ def contribution_summary(rows: DataFrame, model: RiskModel) -> DataFrame:
     )
 
 
+def _input_in_cell(place: int, model_input: ModelInput) -> Column:
+    """An input's contribution and filled values in a cell. Its mean is taken as an ``offset`` from the fill value."""
+    name, fill = model_input.feature, F.lit(float(model_input.fill_value))
+    return F.struct(
+        F.lit(place).alias("place"),
+        F.col("_contributions")[place].alias("shap"),
+        (F.coalesce(name, fill) - fill).alias("offset"),
+        F.zeroifnull(f"_variance_{name}").alias("variance"),
+        F.coalesce(f"_low_{name}", fill).alias("low"),
+        F.coalesce(f"_high_{name}", fill).alias("high"),
+    )
+
+
+def _value_correlation() -> Column:
+    """Aggregate over ``_input_in_cell``: the correlation of value and contribution over all the cells' rows."""
+    shap, offset = F.col("shap"), F.col("offset")
+    mean_shap, mean_offset = _weighted_mean(shap), _weighted_mean(offset)
+    correlation = pearson(
+        _weighted_mean(shap * offset) - mean_shap * mean_offset,
+        _weighted_mean(shap * shap) - mean_shap * mean_shap,
+        _weighted_mean(offset * offset + F.col("variance")) - mean_offset * mean_offset,
+    )
+    return F.when((F.min("low") < F.max("high")) & (F.min(shap) < F.max(shap)), correlation)
+
+
 def flag_directions(
     summary: DataFrame, expected: Mapping[str, str] = EXPECTED_DIRECTIONS, weakest: float = 0.05
 ) -> DataFrame:
-    """From a ``contribution_summary``: whether higher values of each input raise or lower the risk, and whether that
-    contradicts what is ``expected``. A correlation below ``weakest`` in size counts as no direction."""
+    """Whether higher values of each input raise or lower the risk, and whether that contradicts what is ``expected``.
+
+    ``summary`` is a ``contribution_summary``. A correlation below ``weakest`` in size counts as no direction.
+    """
     correlation = F.col("value_correlation")
     observed = F.when(correlation >= weakest, RAISES).when(correlation <= -weakest, LOWERS)
     wanted = F.map_from_arrays(F.lit(list(expected)), F.lit(list(expected.values())))[F.col("feature")]

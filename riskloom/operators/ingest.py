@@ -51,7 +51,7 @@ def parse_lines(
         .when(any_lost({name: parse_wall_clock(text[name]) for name in times}), BAD_TIME)
         .otherwise(ACCEPTED)
     )
-    judged = (
+    checked = (
         lines.where(is_data_line())
         .withColumn("_fields", split_line(F.col("line_text"), len(schema)))
         .withColumns({f"_text_{name}": unless_missing(F.get("_fields", at)) for at, name in enumerate(schema.names)})
@@ -60,7 +60,7 @@ def parse_lines(
         .withColumn(STATUS, status)
     )
     accepted = F.col(STATUS) == ACCEPTED
-    return judged.select(*lines.columns, STATUS, *(F.when(accepted, F.col(name)).alias(name) for name in schema.names))
+    return checked.select(*lines.columns, STATUS, *(F.when(accepted, F.col(name)).alias(name) for name in schema.names))
 
 
 def infer_file_types(lines: DataFrame, names: Sequence[str] = tuple(DELIVERED_TRANSACTIONS.names)) -> DataFrame:

@@ -8,8 +8,10 @@ from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from riskloom.functions.numbers import number, pearson
+from riskloom.functions.times import time_literal
 from riskloom.operators.columns import (
     COLUMN,
     keep_groups,
@@ -48,9 +50,15 @@ def overview(table: DataFrame) -> DataFrame:
 
 
 def first_rows(table: DataFrame, order: str, count: int = 5) -> DataFrame:
-    """The first rows by one column, numbered as ``row_no``. The other columns break ties, so the choice is stable."""
+    """The first rows by a time or id column, numbered as ``row_no``. The other columns break ties.
+
+    That column alone is read first, which lets the scan of all columns skip files that hold only later rows.
+    """
+    latest = table.select(order).orderBy(order).limit(count).agg(F.max(order)).first()[0]
+    bound = time_literal(latest) if isinstance(table.schema[order].dataType, TimestampNTZType) else F.lit(latest)
+    earliest = table.where(F.col(order).isNull() | (F.col(order) <= bound))
     keys = [F.col(order), *(F.col(name) for name in table.columns if name != order)]
-    return number_few(nan_as_null(table).orderBy(*keys).limit(count), "row_no", keys)
+    return number_few(nan_as_null(earliest).orderBy(*keys).limit(count), "row_no", keys)
 
 
 def _category_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:

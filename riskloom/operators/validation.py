@@ -51,9 +51,9 @@ def with_request_fields(
 
     failures = F.concat_ws(",", *(failure(at, name) for at, name in enumerate(fields)))
     converted = read.withColumns({name: value(at) for at, name in enumerate(fields)})
-    judged = converted.withColumn("errors", F.when(given.isNull(), "payload:malformed").otherwise(failures))
+    checked = converted.withColumn("errors", F.when(given.isNull(), "payload:malformed").otherwise(failures))
     is_valid = F.col("errors") == ""
-    return judged.select(
+    return checked.select(
         *requests.columns, is_valid.alias("is_valid"), F.when(~is_valid, F.col("errors")).alias("errors"), *fields
     )
 
@@ -70,8 +70,8 @@ def form_faults(forms: DataFrame, keep: Sequence[str], inputs: Sequence[str] = M
         given = F.when(_is_out_of_range(name), F.col(name).try_cast("int"))
         return F.struct(F.lit(name).alias("feature"), reason.alias("reason"), given.alias("given_value"))
 
-    judged = require_columns(forms, inputs, "the form table").select(*keep, F.inline(F.array(*map(fault, inputs))))
-    return judged.where(F.col("reason").isNotNull())
+    checked = require_columns(forms, inputs, "the form table").select(*keep, F.inline(F.array(*map(fault, inputs))))
+    return checked.where(F.col("reason").isNotNull())
 
 
 def broken_rules() -> Column:

@@ -87,10 +87,11 @@ def _labeled(transactions: DataFrame, processed_path: str) -> tuple[DataFrame, L
 
 
 def prepare_deliveries(spark: SparkSession, landing: str, output: str) -> DataFrame:
-    """Load a folder of delivered CSV files, then write the processed table and the labeled table. Returns the latter.
+    """Load a folder of delivered CSV files, then write the processed table and the labeled table.
 
-    They go to ``lines`` (records and quarantine), ``processed`` and ``labeled`` under ``output``. A restart with the
-    same output continues after the last finished stage, so each new set of deliveries needs an output of its own.
+    They go to ``lines`` (records and quarantine), ``processed`` and ``labeled`` under ``output``, and the last is
+    returned. A restart with the same output continues after the last finished stage, so each new set of deliveries
+    needs an output of its own.
     """
     require_apart(spark, output, landing)
     lines, stages = LoadedLines(spark, f"{output}/lines"), Stages(spark, output)

@@ -40,9 +40,9 @@ def explain_applicants(
     require_apart(spark, output, input_path, models)
     model = load_served_model(spark, models, model_name)
     forms = read_input(spark, input_path, APPLICANTS, [APPLICANT, *model.features, *FORM_CHOICES], from_partner=True)
-    judged, acceptable = forms.withColumn("broken_rules", broken_rules()), F.size("broken_rules") == 0
-    replace_table(judged.where(~acceptable), f"{output}/quarantine")
-    return replace_table(waterfall(spread(judged.where(acceptable)), model, [APPLICANT]), f"{output}/explanations")
+    checked, acceptable = forms.withColumn("broken_rules", broken_rules()), F.size("broken_rules") == 0
+    replace_table(checked.where(~acceptable), f"{output}/quarantine")
+    return replace_table(waterfall(spread(checked.where(acceptable)), model, [APPLICANT]), f"{output}/explanations")
 
 
 def summarize_model(

@@ -53,7 +53,7 @@ parsed_lines AS (
         FROM split_lines WHERE is_data),
     numbers AS (SELECT *, {each(numeral("{0}") + " AS {0}_number", (*MONEY, *_WHOLE_COLUMNS))} FROM texts),
     {timed("(SELECT line_id, start_time, 0e0 AS amount, 0e0 AS txn_value FROM texts)")},
-    judged AS (
+    checked AS (
         SELECT numbers.*, CASE
             WHEN NOT in_shape THEN 'bad_shape'
             WHEN {each("({0} IS NOT NULL AND {0}_number IS NULL)", (*MONEY, *_WHOLE_COLUMNS), " OR ")}
@@ -62,13 +62,13 @@ parsed_lines AS (
             WHEN numbers.start_time IS NOT NULL AND wall_time IS NULL THEN 'bad_time'
             ELSE 'accepted' END AS status
         FROM numbers JOIN (SELECT line_id, wall_time FROM timed) USING (line_id))
-    SELECT line_id, file_name, status, {", ".join(map(_accepted_value, DELIVERED_TRANSACTIONS.names))} FROM judged)"""
+    SELECT line_id, file_name, status, {", ".join(map(_accepted_value, DELIVERED_TRANSACTIONS.names))} FROM checked)"""
 
 CSV_INGEST_SQL = f"WITH {PARSED_LINES} SELECT * EXCLUDE (file_name) FROM parsed_lines"
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that each column of each delivered file would be read as, judged from all its values."""
+    """The type that each column of each delivered file would be read as, inferred from all its values."""
     return infer_file_types(read_table(spark, data_dir, "export_lines"))
 
 
@@ -127,7 +127,7 @@ request_fields AS (
     given AS (
         SELECT request_id, entry.key AS field, arg_max(coalesce(entry.value ->> '$', 'null'), entry.id) AS written
         FROM objects, json_each(body) AS entry GROUP BY ALL),
-    judged AS (
+    checked AS (
         SELECT *, {numeral("written")} AS value, CASE
             WHEN written IS NULL THEN 'missing'
             WHEN value IS NULL THEN 'not_number'
@@ -138,7 +138,7 @@ request_fields AS (
     SELECT request_id, received_at, count(reason) = 0 AS is_valid,
         if(count(body) = 0, 'payload:malformed', string_agg(field || ':' || reason, ',' ORDER BY place)) AS errors,
         {", ".join(map(_request_value, fields))}
-    FROM judged GROUP BY request_id, received_at)"""
+    FROM checked GROUP BY request_id, received_at)"""
 
 
 VALIDATE_REQUESTS_SQL = f"WITH {request_fields(SERVICE_FIELDS)} SELECT * EXCLUDE (received_at) FROM request_fields"

@@ -6,13 +6,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 class Location:
     """A file or folder, reached through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, _HADOOP_PATH)(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._system.makeQualified(self._path).toString()
 

@@ -79,7 +79,9 @@ def write_csv(table: DataFrame, path: str) -> None:
 
 def _csv_reader(spark: SparkSession) -> DataFrameReader:
     # With a null marker that occurs nowhere, only an unquoted empty field is null and empty text stays empty.
-    return spark.read.options(**_CSV_FORMAT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
+    exact = spark.read.options(**_CSV_FORMAT, multiLine=True, nullValue=uuid.uuid4().hex)
+    # A malformed row, or a file whose header differs from the others, stops the job.
+    return exact.options(mode="FAILFAST", enforceSchema=False)
 
 
 def read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:

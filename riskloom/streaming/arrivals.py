@@ -20,7 +20,8 @@ class Arrivals:
     bytes_per_batch: int | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        reader = spark.readStream.option("recursiveFileLookup", "true")
+        # By default Spark would pass over a file whose modification time is a week older than the newest one's.
+        reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
         return reader.option("maxBytesPerTrigger", self.bytes_per_batch) if self.bytes_per_batch else reader
 
     def parquet(self, spark: SparkSession, schema: StructType) -> DataFrame:

@@ -47,9 +47,9 @@ def _thin_out_copies(requests: DataFrame) -> DataFrame:
 
 def answer(requests: DataFrame, model: RiskModel) -> DataFrame:
     """One response per distinct request: a score if it holds all the model's inputs, else its payload and errors."""
-    judged = with_request_fields(_thin_out_copies(requests), model.features, as_doubles=True)
+    checked = with_request_fields(_thin_out_copies(requests), model.features, as_doubles=True)
     valid = F.col("is_valid")
-    responses = with_decision(judged, model).select(
+    responses = with_decision(checked, model).select(
         "request_id",
         "received_at",
         F.when(valid, SCORED).otherwise(REJECTED).alias("status"),

@@ -24,7 +24,7 @@ def test_only_finite_decimal_numerals_are_numbers(spark):
     assert_maps(spark, numbers.parse_number, good | dict.fromkeys(bad))
 
 
-def test_whole_numbers_are_judged_exactly(spark):
+def test_whole_numbers_are_checked_exactly(spark):
     good = {
         "2.0": 2,
         " -7 ": -7,

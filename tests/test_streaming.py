@@ -1,5 +1,6 @@
 """Streams end up with the result of a batch run, across late and repeated rows, restarts and replayed batches."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -117,8 +118,16 @@ def test_each_delivery_is_loaded_once(spark, landing, arrivals, output):
         transactions.start_loading(spark, arrivals, output).awaitTermination()
     (landing / "b.csv").write_text("\n".join([HEADER, '"cut off']))
     transactions.start_loading(spark, arrivals, output).awaitTermination()
+    (landing / "years-late.csv").write_text("\n".join([HEADER, csv_line(amount="ten")]))
+    os.utime(landing / "years-late.csv", (1e9, 1e9))
+    transactions.start_loading(spark, arrivals, output).awaitTermination()
 
     loaded = transactions.loaded_lines(spark, output)
-    assert rows_of(loaded.receipts()) == [("a.csv", 2, 0, 0, 1, 21.0), ("b.csv", 0, 1, 0, 0, 0.0)]
+    assert rows_of(loaded.receipts()) == [
+        ("a.csv", 2, 0, 0, 1, 21.0),
+        ("b.csv", 0, 1, 0, 0, 0.0),
+        ("years-late.csv", 0, 0, 1, 0, 0.0),
+    ]
     assert rows_of(loaded.records().select("file_name", "amount")) == [("a.csv", 10.5)] * 2
-    assert rows_of(loaded.quarantine().drop("line_text")) == [("a.csv", 4, "bad_time"), ("b.csv", 2, "bad_shape")]
+    rejected = [("a.csv", 4, "bad_time"), ("b.csv", 2, "bad_shape"), ("years-late.csv", 2, "bad_number")]
+    assert rows_of(loaded.quarantine().drop("line_text")) == rejected

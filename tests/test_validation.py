@@ -85,7 +85,7 @@ def test_whole_fields_must_fit_64_bits_unless_read_as_doubles(spark):
     assert with_request_fields(requests, MODEL_INPUTS, as_doubles=True).first().transaction_year == 1e30
 
 
-def test_form_inputs_are_judged_alone_and_range_ends_pass(spark):
+def test_form_inputs_are_checked_alone_and_range_ends_pass(spark):
     forms = [
         FORM | dict(applicant_id=1, amount=-5.0, transaction_hour=0, transaction_day=31, transaction_month=2),
         FORM | dict(applicant_id=2, amount=NAN, pricing_strategy=3, transaction_hour=24, transaction_day=None),
