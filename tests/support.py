@@ -82,9 +82,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, absolute: Mapping[st
             assert found.is_null().equals(wanted.is_null()), f"{name} is null in other rows"
             tolerance = (absolute or {}).get(name, 1e-9)
             np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=tolerance, err_msg=name)
-        else:
+        elif not found.equals(wanted):
             differing = [pair for pair in zip(found.to_pylist(), wanted.to_pylist()) if pair[0] != pair[1]]
-            assert not differing[:5], f"{name} differs in {len(differing)} rows: {differing[:5]}"
+            raise AssertionError(f"{name} differs in {len(differing)} rows: {differing[:5]}")
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
