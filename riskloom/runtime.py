@@ -128,7 +128,13 @@ def lookup_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 10
 ) -> list[Result]:
-    """Submit the Spark work of several items side by side and return the results in order."""
-    with ThreadPoolExecutor(at_once) as pool:
+    """Submit the Spark work of several items side by side and return the results in order.
+
+    After a failure, the items that have not begun are dropped.
+    """
+    pool = ThreadPoolExecutor(at_once)
+    try:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)
