@@ -99,7 +99,12 @@ def plan_mix(
 
 
 def mix_documents(
-    docs: DataFrame, mixture: Mixture, key: str = "doc_id", text: str = "text", source: str = "source"
+    docs: DataFrame,
+    mixture: Mixture,
+    key: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+    epoch: str = "epoch",
 ) -> DataFrame:
     """The mix itself: every document once for each ``epoch``, counted from 0, in which ``plan_mix`` takes it.
 
@@ -109,9 +114,9 @@ def mix_documents(
     size, taken = unused_name(), unused_name()
     plan = plan_mix(docs, mixture, key, text, source).where("taken > 0").select(key, "size", "taken")
     planned = one_row_per_id(docs, key, text, source).join(plan.toDF(key, size, taken).hint("shuffle_hash"), key)
-    copies = planned.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.ceil(F.col(taken) / F.col(size)) - 1)))
+    copies = planned.withColumn(epoch, F.explode(F.sequence(F.lit(0), F.ceil(F.col(taken) / F.col(size)) - 1)))
 
-    left = F.col(taken) - F.col("epoch") * F.col(size)
+    left = F.col(taken) - F.col(epoch) * F.col(size)
     spaced_words = F.regexp_extract_all(text, F.lit(rf"\G[\x20\x09-\x0D]*+{WORD}"), 0)
     cut = F.when(left < F.col(size), F.array_join(F.slice(spaced_words, 1, left.cast("int")), "")).otherwise(F.col(text))
-    return copies.withColumn(text, cut).select(*dict.fromkeys([*docs.columns, "epoch"]))
+    return copies.withColumn(text, cut).select(*dict.fromkeys([*docs.columns, epoch]))

@@ -10,9 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import personal_data, secret_scan
+from riskloom.llm import personal_data, quality, secret_scan, toxicity
 from riskloom.llm.byte_pairs import ROUND_TRIP, Tokenizer, round_trip
+from riskloom.llm.jaccard import jaccard_groups
+from riskloom.llm.language_model import KatzModel
+from riskloom.llm.lattice import LatticeHash, embedding_groups
 from riskloom.llm.mixing import Mixture, plan_mix
+from riskloom.llm.neighbours import OneBitIndex
 from riskloom.llm.spans import Rule
 from riskloom.runtime import spread
 from riskloom.sources.tables import read_table
@@ -30,6 +34,56 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a document belongs to one of ``folds`` fixed parts of the corpus, which is held out from learning."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is under a bigram Katz model of nine tenths of the corpus, beside a unigram baseline."""
+    docs, held_out = spread(_texts(spark, data_dir)), _in_fold(0, 10)
+    model = KatzModel.fit(docs.where(~held_out), order=2)
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours, among all embeddings, of those whose id is a multiple of 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return OneBitIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label that are linked by cosines of at least 0.98, and which one of each to keep."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"), LatticeHash(threshold=0.98))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that are linked by sharing at least 90% of their three-word shingles."""
+    return jaccard_groups(spread(_texts(spark, data_dir)), width=3, threshold=0.9)
+
+
+def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is to be toxic, learnt from the labels of four fifths of the corpus."""
+    docs, held_out = spread(_texts(spark, data_dir)), _in_fold(0, 5)
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _verdicts(toxicity.score_toxicity(docs, model), held_out, toxicity.THRESHOLD)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each text lies in good lines, learnt from the labels of three quarters of the corpus."""
+    docs, held_out = spread(_texts(spark, data_dir)), _in_fold(2, 4)
+    model = quality.fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _verdicts(quality.score_quality(docs, model), held_out, quality.THRESHOLD)
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes that they decode to."""
     return round_trip(spread(_texts(spark, data_dir)), multilingual_tokenizer()).select("doc_id", *ROUND_TRIP)

@@ -2,7 +2,8 @@
 
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,15 +29,29 @@ def task_count(spark: SparkSession, amount: float, per_task: float) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(amount / per_task))
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops a query's shuffle files when it ends instead of at some later garbage collection."""
+    earlier = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, earlier)
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """Write a table to shared storage, where it outlives executors, and free the shuffle files that led up to it."""
-    conf = frame.sparkSession.conf
-    earlier = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with freeing_shuffles(frame.sparkSession):
         return materialize_columnar(frame)
-    finally:
-        conf.set(_FREE_SHUFFLES, earlier)
+
+
+def with_group_figures(rows: DataFrame, key: str, *figures: Column) -> DataFrame:
+    """Put aggregates of each key's rows on those rows, which should be stored, without gathering a key in one task.
+
+    The aggregates are combined before the shuffle. Storing them lets Spark split the hot keys of the join.
+    """
+    return rows.join(stored(rows.groupBy(key).agg(*figures)), key)
 
 
 def one_row_per_id(frame: DataFrame, key: str, *values: str) -> DataFrame:
@@ -47,7 +62,8 @@ def one_row_per_id(frame: DataFrame, key: str, *values: str) -> DataFrame:
     rows = frame.where(F.col(key).isNotNull())
     if not rows.groupBy(F.col(key).alias("id")).count().where("count > 1").count():
         return rows
-    return rows.groupBy(F.col(key).alias("id")).agg(F.max_by(F.struct("*"), F.struct(*values)).alias("row")).select("row.*")
+    greatest = F.max_by(F.struct(*rows.columns), F.struct(*values))
+    return rows.groupBy(F.col(key).alias("id")).agg(greatest.alias("row")).select("row.*")
 
 
 def unused_name() -> str:
