@@ -25,6 +25,7 @@ from riskloom.llm.vectors import is_usable, matrices, random_rotation
 
 _ROWS_AT_ONCE, _QUERIES_AT_ONCE = 4096, 256
 _COMPONENTS_AT_ONCE = 1 << 20
+_FIRST_PER_NEIGHBOUR = 16
 _ROUNDING = 1e-5
 
 
@@ -83,10 +84,10 @@ class _Search:
         best_cosines = np.minimum(self._directions @ estimators.T + errors, 1) + _ROUNDING
         least_squares = self._radii[:, None] ** 2 + radii**2 - 2 * np.outer(self._radii, radii) * best_cosines
         is_open = self._ids[:, None] != ids
-        if np.isinf(self._distances).any() and len(ids) > self._k + 1:
+        if np.isinf(self._distances).any() and len(ids) > (first := _FIRST_PER_NEIGHBOUR * self._k):
             # The most promising vectors go first, to set a distance that the others must be able to beat.
-            rows = np.argpartition(least_squares, self._k, axis=1)[:, : self._k + 1].ravel()
-            queries = np.repeat(np.arange(len(self._ids)), self._k + 1)
+            rows = np.argpartition(least_squares, first, axis=1)[:, :first].ravel()
+            queries = np.repeat(np.arange(len(self._ids)), first)
             others = is_open[queries, rows]
             self._rerank(queries[others], rows[others], ids, matrix)
             is_open[queries, rows] = False
