@@ -50,7 +50,8 @@ class Tokenizer:
         """The ids of each text. Each distinct pre-token is merged once; one that is a token itself is not merged."""
         numbers, uses, ends = defaultdict(count().__next__), array("i"), [0]
         for text in texts:
-            uses.extend(map(numbers.__getitem__, self._pattern.findall(text.decode(errors="replace"), concurrent=False)))
+            pre_tokens = self._pattern.findall(text.decode(errors="replace"), concurrent=False)
+            uses.extend(map(numbers.__getitem__, pre_tokens))
             ends.append(len(uses))
         pieces = [piece.encode() for piece in numbers]
         whole = np.array([self._ranks.get(piece, -1) for piece in pieces], np.int32)

@@ -24,7 +24,7 @@ _WIDE = np.iinfo(np.uint32).max
 
 
 def as_records(*fields: np.ndarray) -> np.ndarray:
-    """Stack fields. Doubles keep their bits, so ``view(float)`` restores them, as ``view(int64)`` does signed numbers."""
+    """Stack fields. Doubles and signed numbers keep their bits, so a ``view`` restores them."""
     return np.stack([field.view(np.uint64) if field.dtype == float else field.astype(np.uint64) for field in fields])
 
 

@@ -73,7 +73,8 @@ class _Sketcher:
             for rows, texts in chunks(batch["text"]):
                 hashes, sizes = shingle_sets(texts, self.width)
                 sums = (np.diff(np.insert(np.cumsum(part), 0, 0)[offsets_of(sizes)]) for part in (hashes, mix(hashes)))
-                yield as_rows(as_records(batch["id"][rows].to_numpy(), sizes, *sums), ["id", "size", "sum", "mixed_sum"])
+                records = as_records(batch["id"][rows].to_numpy(), sizes, *sums)
+                yield as_rows(records, ["id", "size", "sum", "mixed_sum"])
 
     def cells(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         """A pair meets in the band of its larger set, so a set also visits the band of its largest possible partner."""

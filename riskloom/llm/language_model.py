@@ -274,5 +274,5 @@ class KatzModel:
     def load(cls, spark: SparkSession, path: str) -> KatzModel:
         manifest = json.loads((Location(spark, path) / "model.json").read_text())
         lookups = (Lookup(unpack(packed)) for packed in spark.read.parquet(f"{path}/common").first())
-        common = Common(*lookups, np.array(manifest.pop("ratios")))
-        return cls(spark.read.schema(BLOCKS).parquet(f"{path}/tables"), common, Exchange(manifest.pop("shards")), **manifest)
+        common, exchange = Common(*lookups, np.array(manifest.pop("ratios"))), Exchange(manifest.pop("shards"))
+        return cls(spark.read.schema(BLOCKS).parquet(f"{path}/tables"), common, exchange, **manifest)

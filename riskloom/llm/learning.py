@@ -27,7 +27,7 @@ def labelled_sample(
 ) -> tuple[list[bytes], np.ndarray]:
     """Distinct non-empty texts with their labels, chosen and ordered by hash. Labels other than 0 and 1 are ignored."""
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    known = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("id"), F.col(label).cast("int").alias("label"))
+    known = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).cast("int")).toDF("id", "label")
     present = known.join(texts.select("id"), "id", "left_semi").distinct()
     chosen = present.orderBy(F.xxhash64(F.lit(SEED), "id", "label")).limit(bound.documents)
     examples = texts.join(F.broadcast(chosen), "id").where("text != ''").select("text", "label").distinct()

@@ -17,7 +17,7 @@ _WORD_BITS = 64
 
 
 class RankQueue:
-    """Buckets of positions by rank. A bit marks each filled bucket, and a bit one level up each word that is not zero."""
+    """Buckets of positions by rank. A bit marks each filled bucket, and one level up each word that is not zero."""
 
     def __init__(self, ranks: int):
         self._buckets: dict[int, list[np.ndarray]] = {}

@@ -73,8 +73,8 @@ def plan_mix(
     id are left out, and of rows that share one the greatest by text and source counts. Other columns are not read, and
     an empty table gives an empty plan.
     """
-    rows = docs.select(F.col(key).alias("id"), F.col(source).alias("source"), F.col(text).alias("text"))
-    sizes = stored(one_row_per_id(rows, "id", "text", "source").select("id", "source", word_count("text").alias("size")))
+    rows = one_row_per_id(docs.select(key, text, source).toDF("id", "text", "source"), "id", "text", "source")
+    sizes = stored(rows.select("id", "source", word_count("text").alias("size")))
     documents, words = sizes.agg(F.count("*"), F.sum("size")).first()
 
     range_bits = (_RANGES_PER_TASK * task_count(docs.sparkSession, documents, _ROWS_PER_TASK)).bit_length()
@@ -118,5 +118,6 @@ def mix_documents(
 
     left = F.col(taken) - F.col(epoch) * F.col(size)
     spaced_words = F.regexp_extract_all(text, F.lit(rf"\G[\x20\x09-\x0D]*+{WORD}"), 0)
-    cut = F.when(left < F.col(size), F.array_join(F.slice(spaced_words, 1, left.cast("int")), "")).otherwise(F.col(text))
+    beginning = F.array_join(F.slice(spaced_words, 1, left.cast("int")), "")
+    cut = F.when(left < F.col(size), beginning).otherwise(F.col(text))
     return copies.withColumn(text, cut).select(*dict.fromkeys([*docs.columns, epoch]))

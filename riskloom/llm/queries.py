@@ -72,16 +72,16 @@ def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFram
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each text is to be toxic, learnt from the labels of four fifths of the corpus."""
-    docs, held_out = spread(_texts(spark, data_dir)), _in_fold(0, 5)
+    docs, held_out = _texts(spark, data_dir), _in_fold(0, 5)
     model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    return _verdicts(toxicity.score_toxicity(docs, model), held_out, toxicity.THRESHOLD)
+    return _verdicts(toxicity.score_toxicity(spread(docs), model), held_out, toxicity.THRESHOLD)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each text lies in good lines, learnt from the labels of three quarters of the corpus."""
-    docs, held_out = spread(_texts(spark, data_dir)), _in_fold(2, 4)
+    docs, held_out = _texts(spark, data_dir), _in_fold(2, 4)
     model = quality.fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    return _verdicts(quality.score_quality(docs, model), held_out, quality.THRESHOLD)
+    return _verdicts(quality.score_quality(spread(docs), model), held_out, quality.THRESHOLD)
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,8 @@ def _span_report(found: DataFrame, counted: Sequence[Rule]) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     kinds = [rule.kind for rule in counted]
     return found.select(

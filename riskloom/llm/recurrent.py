@@ -68,7 +68,8 @@ class Pass:
         found["intercept"] += by_logit.sum()
         found["output"] += np.einsum("tw,tuw->u", by_vote, self._states)
         found["attention"] += np.einsum("tw,tuw->u", by_relevance, self._states)
-        by_states = by_vote[:, None] * weights["output"][:, None] + by_relevance[:, None] * weights["attention"][:, None]
+        by_states = by_vote[:, None] * weights["output"][:, None]
+        by_states += by_relevance[:, None] * weights["attention"][:, None]
 
         by_inputs = np.zeros_like(self._inputs)
         for side, (order, from_pooling) in enumerate(zip(_DIRECTIONS, np.split(by_states, 2, axis=1))):

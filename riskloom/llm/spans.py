@@ -28,8 +28,8 @@ class Rule:
 
     ``pattern``, in Java's syntax, proposes leftmost non-overlapping matches and must not match empty text. A match that
     ``confirms`` rejects is dropped, and its text is not searched again. Others get ``score``, raised by ``SUPPORT`` if
-    one of the ``supporting`` words is near and lowered by ``OPPOSITION`` if one of the ``opposing`` words is. Near means
-    within ``CONTEXT_BEFORE`` or ``CONTEXT_AFTER`` characters, and not beyond the rule's neighbouring matches.
+    one of the ``supporting`` words is near and lowered by ``OPPOSITION`` if one of the ``opposing`` words is. Near
+    means within ``CONTEXT_BEFORE`` or ``CONTEXT_AFTER`` characters, and not beyond the rule's neighbouring matches.
     """
 
     kind: str
@@ -66,7 +66,8 @@ def rule_spans(text: Column, rule: Rule, place: int) -> Column:
         return F.array_compact(F.transform(_running(steps, operator.add), span)).cast(SPANS)
 
     def if_any(matches: Column) -> Column:
-        return only_if(F.exists(matches, confirmed), let(F.split(text, rule.pattern), lambda gaps: located(matches, gaps)))
+        spans = let(F.split(text, rule.pattern), lambda gaps: located(matches, gaps))
+        return only_if(F.exists(matches, confirmed), spans)
 
     return let(F.regexp_extract_all(text, F.lit(rule.pattern), 0), if_any)
 
@@ -95,7 +96,7 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 
     def scan(part: Column) -> Column:
         start = F.array(F.lit(0))
-        return F.aggregate(part, start, lambda done, value: F.array_append(done, combine(F.element_at(done, -1), value)))
+        return F.aggregate(part, start, lambda done, item: F.array_append(done, combine(F.element_at(done, -1), item)))
 
     def scanned_steps(whole: Column) -> Column:
         starts = F.sequence(F.lit(1), F.size(whole), F.lit(_SCAN_STEP))

@@ -21,7 +21,8 @@ usable AS (
 
 SIMILAR_DOCUMENTS_SQL = f"""
 WITH RECURSIVE worded AS (SELECT doc_id, {_WORDS} AS words FROM documents),
-placed AS (SELECT doc_id, words, unnest(range(1, greatest(len(words) - 1, 2))) AS place FROM worded WHERE len(words) > 0),
+placed AS (
+    SELECT doc_id, words, unnest(range(1, greatest(len(words) - 1, 2))) AS place FROM worded WHERE len(words) > 0),
 shingles AS (SELECT DISTINCT doc_id, array_to_string(words[place : place + 2], ' ') AS shingle FROM placed),
 sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id),
 shared AS (
@@ -63,7 +64,8 @@ WITH RECURSIVE checksums(doc_id, bit, crc) AS (
     SELECT doc_id, bit + 1, xor(crc >> 1, 3988292384 * (xor(crc, ascii(concat(doc_id)[bit // 8 + 1]) >> bit % 8) & 1))
     FROM checksums WHERE bit < 8 * len(doc_id::TEXT)),
 folds AS (SELECT doc_id, xor(crc, 4294967295) % 10 = 0 AS held_out FROM checksums WHERE bit = 8 * len(doc_id::TEXT)),
-tokens AS (SELECT doc_id, held_out, unnest(list_append({_WORDS}, ' ')) AS token FROM documents JOIN folds USING (doc_id)),
+tokens AS (
+    SELECT doc_id, held_out, unnest(list_append({_WORDS}, ' ')) AS token FROM documents JOIN folds USING (doc_id)),
 counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token),
 totals AS (SELECT sum(seen)::BIGINT AS train_tokens, count(*) AS vocabulary FROM counts)
 SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, train_tokens,

@@ -31,7 +31,7 @@ def task_count(spark: SparkSession, amount: float, per_task: float) -> int:
 
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark drops a query's shuffle files when it ends instead of at some later garbage collection."""
+    """Within the block, Spark drops a query's shuffle files when it ends, not at some later garbage collection."""
     earlier = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:

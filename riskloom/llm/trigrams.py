@@ -35,9 +35,9 @@ class Query:
     def trigrams(self) -> set[str]:
         return set().union(*({part} if isinstance(part, str) else part.trigrams() for part in self.parts))
 
-    def holds(self, present: Column) -> Column:
+    def holds(self, found: Column) -> Column:
         """Whether an array of trigrams satisfies the query."""
-        tests = [F.array_contains(present, part) if isinstance(part, str) else part.holds(present) for part in self.parts]
+        tests = [F.array_contains(found, part) if isinstance(part, str) else part.holds(found) for part in self.parts]
         return reduce(operator.and_ if self.needs_all else operator.or_, tests, F.lit(self.needs_all))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.runtime import local_table
 
 INSULTS = ("idiot", "moron", "scum", "pathetic")
-ODD_TEXTS = [None, "", " \t\r\n", "a", "École    \U0001f600\0\x1c\x85 end", "﻿x" * 40, "z" * 70_000]
+ODD_TEXTS = [None, "", " \t\r\n", "a", "École \u00a0\u2003 \U0001f600\0\x1c\x85 end", "\ufeffx" * 40, "z" * 70_000]
 
 _SYLLABLES = ("an", "ble", "er", "he", "ing", "ly", "on", "re", "st", "th", "tion", "é", "ña")
 # Names that the operators give to their own columns.

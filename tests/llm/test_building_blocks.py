@@ -14,6 +14,8 @@ from riskloom.llm.texts import Words
 from riskloom.runtime import local_table
 from tests.support import rows_of
 
+EDGE_VALUES = st.sampled_from([0, 7, 2**32 - 2, 2**32 - 1, 2**64 - 1])
+
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.binary(max_size=90)))
@@ -24,13 +26,14 @@ def test_words_are_split_at_ascii_white_space(texts):
 
 
 def test_every_byte_of_a_word_counts_in_its_fingerprint():
-    distinct = {b"\0" * place + middle + b"\0" * rest for place in range(45) for rest in range(45) for middle in (b"a", b"\0")}
+    middles = (b"a", b"\0")
+    distinct = {bytes(lead) + middle + bytes(rest) for lead in range(45) for rest in range(45) for middle in middles}
     first, second = np.split(Words([b" ".join(distinct), b"\t\n".join(distinct)]).fingerprints(), 2)
     assert len(set(first)) == len(distinct) and (first == second).all()
 
 
 @settings(deadline=None, database=None)
-@given(arrays(np.uint64, array_shapes(min_dims=2, max_dims=2), elements=st.sampled_from([0, 7, 2**32 - 2, 2**32 - 1, 2**64 - 1])))
+@given(arrays(np.uint64, array_shapes(min_dims=2, max_dims=2), elements=EDGE_VALUES))
 def test_records_survive_packing(records):
     for part in (records, records[:, :0], records[:, ::-1]):
         np.testing.assert_array_equal(unpack(pack(part)), part, strict=True)

@@ -54,11 +54,13 @@ def merged_one_by_one(piece, ranks):
 @pytest.mark.parametrize("seed", range(30))
 def test_merges_follow_ranks_that_no_training_would_give(seed):
     rng = random.Random(seed)
-    tokens = [bytes(rng.choices(b"ab", k=rng.randint(2, 5))) for _ in range(25)] + [bytes([value]) for value in range(256)]
+    tokens = [bytes(rng.choices(b"ab", k=rng.randint(2, 5))) for _ in range(25)]
+    tokens += [bytes([value]) for value in range(256)]
     ranks = {token: rank for rank, token in enumerate(dict.fromkeys(tokens))}
     pieces = [b"a" * 23, b"", *(bytes(rng.choices(b"aab", k=rng.randint(1, 60))) for _ in range(30))]
     ids, offsets = merge_pieces(pieces, Merges(ranks))
-    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [merged_one_by_one(piece, ranks) for piece in pieces]
+    expected = [merged_one_by_one(piece, ranks) for piece in pieces]
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
 def test_the_queue_yields_the_lowest_rank_across_bitmap_words():

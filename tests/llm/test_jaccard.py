@@ -17,7 +17,8 @@ def families(rng):
     texts = []
     for length in (1, 2, 3, 5, 6, 8, 11, 14, 20, 27, 40, 60, 95, 140, 400):
         original = " ".join(words(rng, length))
-        texts += [original, original.upper(), *(edited(rng, original, rng.randint(1, 1 + length // 25)) for _ in range(9))]
+        texts += [original, original.upper()]
+        texts += [edited(rng, original, rng.randint(1, 1 + length // 25)) for _ in range(9)]
     for _ in range(40):
         texts.append(edited(rng, texts[-1], 4))
     passage = words(rng, 60)

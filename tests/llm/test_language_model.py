@@ -28,7 +28,8 @@ def test_scores_equal_the_recursive_definition(spark, order):
     model = KatzModel.fit(documents(spark, training), order)
     assert model.train_tokens == sum(len(brute_force.words_of(text)) + 1 for text in training.values())
     assert len(model.common.grams.records[0]) >= order
-    assert_scores(model, documents(spark, texts), texts, brute_force.katz_scores(training.values(), order), passes=order)
+    expected = brute_force.katz_scores(training.values(), order)
+    assert_scores(model, documents(spark, texts), texts, expected, passes=order)
 
 
 def test_a_saved_model_scores_alike_when_its_records_are_relayed(spark, tmp_path):
@@ -49,7 +50,8 @@ def test_empty_tables(spark):
 def test_discounts_free_the_mass_of_the_singletons():
     spectrum = [2_018_046, 449_721, 188_933, 105_668, 68_379, 48_190]
     ratios = good_turing_ratios(spectrum)
-    assert sum(seen * count * (1 - ratios[seen]) for seen, count in enumerate(spectrum, 1)) == pytest.approx(spectrum[0])
+    freed = sum(seen * count * (1 - ratios[seen]) for seen, count in enumerate(spectrum, 1))
+    assert freed == pytest.approx(spectrum[0])
     assert (np.diff(ratios[1:]) > 0).all() and ratios[-1] == 1
 
 

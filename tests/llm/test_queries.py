@@ -22,6 +22,10 @@ def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def word_total(rows):
+    return sum(len(brute_force.words_of(row.text)) for row in rows)
+
+
 @pytest.fixture(scope="module")
 def texts(spark):
     return dict(read_table(spark, data_dir(FOLDER), "documents").select("doc_id", "text").collect())
@@ -76,7 +80,8 @@ def test_classifiers_are_accurate_on_held_out_documents(spark, query, label):
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
     # The planted texts, with their insults and their address, are made up.
     folder, original = data_dir(FOLDER), prose(random.Random(0), 12)
-    planted = [f"{original[::-1]} idiot and moron", original, edited(random.Random(1), original, 1), "Ask jo@example.com"]
+    near_copy = edited(random.Random(1), original, 1)
+    planted = [f"{original[::-1]} idiot and moron", original, near_copy, "Ask jo@example.com"]
     rows = [(5000 + place, text, None, None, None) for place, text in enumerate([*planted, *ODD_TEXTS])]
     given = read_table(spark, folder, "documents")
     docs = with_clashing_columns(given.union(local_table(spark, [*rows, rows[1], (None, *rows[3][1:])], given.schema)))
@@ -90,8 +95,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert ids["toxicity"] >= {5001, 5002, 5003, 5004} and 5000 not in ids["toxicity"]
     assert ids["near_duplicates"] >= {5001, 5003, 5004, 5005} and 5002 not in ids["near_duplicates"]
     assert [(row.text, row.n_chars) for row in kept["personal_data"] if row.doc_id == 5003] == [("Ask [EMAIL]", 11)]
-    before, after = (sum(len(brute_force.words_of(row.text)) for row in kept[name]) for name in ("personal_data", "mixing"))
-    assert after == pytest.approx(1.5 * before, abs=11)
+    assert word_total(kept["mixing"]) == pytest.approx(1.5 * word_total(kept["personal_data"]), abs=11)
     mixed = sorted((row.doc_id, sha256(row.text)) for row in kept["mixing"])
     assert sorted((row.doc_id, row.decoded_sha256) for row in kept["tokenizing"]) == mixed
 

@@ -14,9 +14,9 @@ from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, documents
 from tests.support import plan_of, rows_of
 
-PERSONAL_PIECES = ("a", "x.y", "@", "b.org", ".", "-", " ", "+", "(", ")", "1", "25", "256", "007", "1.2.", "\U0001f600")
-PERSONAL_WHOLES = ("4111 1111 1111 1111", "378282246310005", "+1 (202) 555-0143", "10.0.0.255", "jo@example.com", "é\n")
-SECRET_PIECES = ("Token", "PASSWD", "api_key", "apikey", "ſecret", " ", "=", ":", '"', "AKIA", "ABCDEFG", "0a1b2c3d", "İ")
+FRAGMENTS = ("a", "x.y", "@", "b.org", ".", "-", " ", "+", "(", ")", "1", "25", "256", "007", "1.2.", "\U0001f600")
+PERSONAL = ("4111 1111 1111 1111", "378282246310005", "+1 (202) 555-0143", "10.0.0.255", "jo@example.com", "é\n")
+SECRETIVE = ("Token", "PASSWD", "api_key", "apikey", "ſecret", " ", "=", ":", '"', "AKIA", "ABCDEFG", "0a1b2c3d", "İ")
 
 
 def jumbles(pieces):
@@ -36,8 +36,8 @@ def found_in(spark, find, *texts):
 @pytest.mark.parametrize(
     ("find", "pieces", "rules"),
     [
-        (find_personal_data, PERSONAL_PIECES * 3 + PERSONAL_WHOLES, brute_force.PERSONAL_DATA),
-        (find_secrets, SECRET_PIECES, brute_force.SECRETS),
+        (find_personal_data, FRAGMENTS * 3 + PERSONAL, brute_force.PERSONAL_DATA),
+        (find_secrets, SECRETIVE, brute_force.SECRETS),
     ],
 )
 def test_spans_equal_those_of_the_plain_patterns_without_any_python(spark, find, pieces, rules):
@@ -54,7 +54,8 @@ def test_spans_equal_those_of_the_plain_patterns_without_any_python(spark, find,
 def test_long_runs_and_many_matches_take_no_long_time(spark):
     runs = ["7" * 400_000, "a" * 400_000 + " @", "+" + "1 " * 200_000, "a@b" + ".c" * 200_000, "1.1.1.1 é " * 30_000]
     docs = documents(spark, enumerate(runs))
-    assert rows_of(find_personal_data(docs).selectExpr("doc_id", "size(spans)")) == list(enumerate([0, 0, 0, 1, 30_000]))
+    counts = find_personal_data(docs).selectExpr("doc_id", "size(spans)")
+    assert rows_of(counts) == list(enumerate([0, 0, 0, 1, 30_000]))
     assert mask_personal_data(docs).where("doc_id = 4").first().text == "[IP] é " * 30_000
     assert listed(find_secrets(docs).where("doc_id = 0").first()) == [("hex", 0, 400_000)]
 
@@ -77,13 +78,14 @@ def test_checksums_confirm_and_context_words_adjust(spark):
 
 def test_masking_joins_overlapping_spans_and_leaves_all_else(spark):
     cases = {
-        "﻿\U0001f600 jo@example.com﻿, 10.0.0.1": "﻿\U0001f600 [EMAIL]﻿, [IP]",
+        "\ufeff\U0001f600 jo@example.com\ufeff, 10.0.0.1": "\ufeff\U0001f600 [EMAIL]\ufeff, [IP]",
         "1.2.3.4@example.com or +378282246310005.": "[EMAIL] or [PHONE].",
         **{text: text for text in ODD_TEXTS},
     }
     docs = documents(spark, enumerate(cases))
     masked = mask_personal_data(docs)
-    assert masked.columns == docs.columns and rows_of(masked.select("doc_id", "text")) == list(enumerate(cases.values()))
+    assert masked.columns == docs.columns
+    assert rows_of(masked.select("doc_id", "text")) == list(enumerate(cases.values()))
 
 
 def test_known_credential_formats_are_found(spark):
