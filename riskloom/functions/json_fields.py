@@ -11,6 +11,10 @@ _STRICT = {
     "maxStringLen": _UNLIMITED,
 }
 
+# Everything up to the next field whose value is a JSON number with a fraction or an exponent, and then that number.
+_INEXACT = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=[ \t\r\n]*+[,}])"
+_UP_TO_INEXACT = rf'(?s)\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?![ \t\r\n]*+{_INEXACT}))*+:[ \t\r\n]*+)({_INEXACT})'
+
 
 def parse_object(payload: Column) -> Column:
     """A payload's field ``names`` and ``texts``, last field first; null unless it is exactly one JSON object.
@@ -18,9 +22,12 @@ def parse_object(payload: Column) -> Column:
     Spark's parser stops at the end of the first value and ignores whatever follows. The payload is therefore parsed
     inside an array, ahead of an end mark, which is the second element only if nothing follows the object. A payload
     that could close the array itself gets its own digest as the mark, so that it cannot forge one.
+
+    The parser would also round numbers to doubles. Putting them in quotes first keeps every digit as it was written.
     """
     mark = F.when(payload.contains("]"), F.md5(payload)).otherwise("")
-    wrapped = F.concat(F.lit("["), payload, F.lit(',{"end":"'), mark, F.lit('"}]'))
+    as_written = F.regexp_replace(payload, _UP_TO_INEXACT, '$1"$2"')
+    wrapped = F.concat(F.lit("["), as_written, F.lit(',{"end":"'), mark, F.lit('"}]'))
     parsed = F.from_json(wrapped, "array<map<string,string>>", _STRICT)
 
     def fields(values: Column) -> Column:

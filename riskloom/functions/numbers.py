@@ -71,6 +71,14 @@ def parse_whole(text: Column, value: Column) -> Column:
     )
 
 
+def is_whole(numeral: Column) -> Column:
+    """Whether a numeral of any size is whole: its exponent must carry its last digit other than 0 before the point."""
+    exponent = F.zeroifnull(F.regexp_extract(numeral, "[eE](.+)", 1).try_cast("double"))
+    decimals = F.length(F.regexp_extract(numeral, r"\.([0-9]*[1-9])", 1))
+    tens = F.length(F.regexp_extract(numeral, "^[^.eE]*[1-9](0*)", 1))
+    return numeral.rlike(_ZERO) | (exponent >= F.when(decimals > 0, decimals).otherwise(-tens))
+
+
 def parse_each(texts: Column, whole: Sequence[bool]) -> Column:
     """For each of an array of texts, its ``number`` and, at the positions marked ``whole``, its ``whole`` value.
 
@@ -79,8 +87,8 @@ def parse_each(texts: Column, whole: Sequence[bool]) -> Column:
     """
     numbers = F.transform(texts, lambda text: F.struct(text.alias("text"), parse_number(text).alias("number")))
 
-    def converted(read: Column, is_whole: Column) -> Column:
-        as_whole = F.when(is_whole, parse_whole(read["text"], read["number"]))
+    def converted(read: Column, must_be_whole: Column) -> Column:
+        as_whole = F.when(must_be_whole, parse_whole(read["text"], read["number"]))
         return F.struct(read["number"].alias("number"), as_whole.alias("whole"))
 
     return F.zip_with(numbers, F.lit(list(whole)), converted)

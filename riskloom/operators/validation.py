@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.config import AMOUNT_STATISTICS, CALENDAR, MODEL_INPUTS, MONEY
 from riskloom.functions.json_fields import field_text, has_field, parse_object
-from riskloom.functions.numbers import number, parse_each
+from riskloom.functions.numbers import is_whole, number, parse_each
 from riskloom.operators.columns import require_columns
 
 # The fields that callers of the scoring service send, and the fields that hold whole numbers.
@@ -35,11 +35,14 @@ def with_request_fields(
     texts = F.transform(F.lit(list(fields)), lambda name: field_text(given, name))
     read = requests.withColumn("_given", parse_object(F.col("payload"))).withColumn("_read", parse_each(texts, whole))
 
+    def is_huge_whole(found: Column, name: Column) -> Column:
+        return (F.abs(found["number"]) >= 2.0**63) & is_whole(field_text(given, name))
+
     def value(at: int) -> Column:
         as_number, as_whole = F.col("_read")[at]["number"], F.col("_read")[at]["whole"]
         if not whole[at]:
             return as_number
-        return F.when(as_whole.isNotNull() | (F.abs(as_number) >= 2.0**63), as_number) if as_doubles else as_whole
+        return F.when(as_whole.isNotNull() | F.col("_is_huge_whole")[at], as_number) if as_doubles else as_whole
 
     def failure(at: int, name: str) -> Column:
         return (
@@ -50,7 +53,8 @@ def with_request_fields(
         )
 
     failures = F.concat_ws(",", *(failure(at, name) for at, name in enumerate(fields)))
-    converted = read.withColumns({name: value(at) for at, name in enumerate(fields)})
+    sized = read.withColumn("_is_huge_whole", F.zip_with("_read", F.lit(list(fields)), is_huge_whole))
+    converted = sized.withColumns({name: value(at) for at, name in enumerate(fields)})
     checked = converted.withColumn("errors", F.when(given.isNull(), "payload:malformed").otherwise(failures))
     is_valid = F.col("errors") == ""
     return checked.select(

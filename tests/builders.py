@@ -19,6 +19,17 @@ from riskloom.sources.schemas import DELIVERED_TRANSACTIONS, RAW_TRANSACTIONS
 NAN = float("nan")
 HEADER = ",".join(DELIVERED_TRANSACTIONS.names)
 FORM = dict(zip(MODEL_INPUTS, (1000.0, 1000.0, 2, 12, 15, 6, 2026)))
+# Numerals that a double cannot hold, each with its 64-bit value, if it has one, and whether it is whole.
+FINE_NUMERALS = {
+    "9007199254740993.0": (9007199254740993, True),
+    "9223372036854775807.0": (9223372036854775807, True),
+    "1.00000000000000000001": (None, False),
+    "1e-400": (None, False),
+    "9223372036854775808.5": (None, False),
+    "9223372036854775808.50e1": (None, True),
+    "922337203685477580800e-2": (None, True),
+    "9223372036854775808100e-3": (None, False),
+}
 
 
 def _arrow(rows: Iterable[Mapping], schema: StructType) -> pa.Table:
@@ -88,6 +99,11 @@ def request(request_id: int, received_at: datetime, **changes) -> dict:
     return {"request_id": request_id, "received_at": received_at, "payload": json.dumps(FORM | changes)}
 
 
+def payload_with_year(token: str) -> str:
+    """A valid payload but for its year, which is this raw JSON. A look-alike inside a string comes first."""
+    return json.dumps({"note": '"transaction_year": 1.5, \\', **FORM}).replace("2026", token)
+
+
 def amount_model(name: str = "champion", version: int = 1, intercept: float = 0.0) -> RiskModel:
     """A logistic model whose log-odds are the intercept plus (amount - 1000) / 1000."""
     inputs = [ModelInput(feature, 1000.0, 1000.0, 1000.0, float(feature == "amount")) for feature in MODEL_INPUTS]

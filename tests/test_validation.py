@@ -2,12 +2,14 @@
 
 import json
 
+import pytest
+
 from riskloom.config import MODEL_INPUTS
 from riskloom.operators.ingest import infer_file_types, parse_lines
 from riskloom.operators.validation import form_faults, with_request_fields
 from riskloom.runtime import local_table
 from riskloom.sources.schemas import APPLICANTS, DELIVERED_TRANSACTIONS
-from tests.builders import FORM, HEADER, NAN, csv_line, table
+from tests.builders import FINE_NUMERALS, FORM, HEADER, NAN, csv_line, payload_with_year, table
 from tests.support import by_key, rows_of
 
 
@@ -85,6 +87,14 @@ def test_whole_fields_must_fit_64_bits_unless_read_as_doubles(spark):
     assert with_request_fields(requests, MODEL_INPUTS, as_doubles=True).first().transaction_year == 1e30
 
 
+@pytest.mark.parametrize("quote", ["", '"'])
+def test_numbers_are_judged_by_every_digit_as_written(spark, quote):
+    rows = [(numeral, payload_with_year(quote + numeral + quote)) for numeral in FINE_NUMERALS]
+    requests = local_table(spark, rows, "numeral string, payload string")
+    exact, free = (by_key(with_request_fields(requests, MODEL_INPUTS, doubles), "numeral") for doubles in (False, True))
+    assert {numeral: (exact[numeral].transaction_year, free[numeral].is_valid) for numeral in exact} == FINE_NUMERALS
+
+
 def test_form_inputs_are_checked_alone_and_range_ends_pass(spark):
     forms = [
         FORM | dict(applicant_id=1, amount=-5.0, transaction_hour=0, transaction_day=31, transaction_month=2),
