@@ -10,13 +10,16 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.config import CLUSTERS, SEED, SERVED_MODEL, TEST_SHARE
+from riskloom.config import CLUSTERS, CUSTOMER, MODEL_INPUTS, SEED, SERVED_MODEL, TEST_SHARE, LabeledColumns
+from riskloom.models.learners import STANDARD_LIMITS, TreeLimits
 from riskloom.models.model import FAMILIES
 from riskloom.models.search import DRAWS, GRIDS
-from riskloom.plans import labeling, preparation, profiling, serving, training
+from riskloom.operators.drift import ALERT_LEVEL
+from riskloom.plans import datasets, experiments, labeling, preparation, profiling, serving, training
 from riskloom.session import build_session
-from riskloom.sources.files import require_apart
-from riskloom.sources.tables import replace_table
+from riskloom.sources.files import Location, require_apart
+from riskloom.sources.schemas import RAW_TRANSACTIONS, TRAINING_TABLE
+from riskloom.sources.tables import read_input, replace_table
 from riskloom.streaming import requests, transactions
 from riskloom.streaming.arrivals import Arrivals
 
@@ -39,6 +42,9 @@ _ARGUMENTS = {
     "report_folder": {"help": "the folder for the report's sections"},
     "output_path": {"help": "the table to write"},
     "output": {"help": "the folder for the job's tables"},
+    "csv_path": {"help": "labeled CSV with a header, from any tool"},
+    "config_path": {"help": "a JSON file with the fields of DatasetConfig"},
+    "label": {"help": "the column with the observed outcome, 0 or 1"},
     "load": {"help": "a name for these transactions, under which they count only once"},
     "--experiment": {"default": training.EXPERIMENT, "help": "the name under which runs are logged"},
     "--model-name": {"default": SERVED_MODEL, "help": "the name of the served model"},
@@ -49,11 +55,16 @@ _ARGUMENTS = {
     "--clusters": {"type": int, "default": CLUSTERS, "help": "the number of clusters"},
     "--snapshot": {"type": datetime.fromisoformat, "help": "the time from which recency is counted, if not now"},
     "--months": {"nargs": "+", "type": _month, "metavar": "YYYY-MM", "help": "months to redo, if not the missing ones"},
-    "--buckets": {"type": int, "help": "hash buckets of a new customer table, if not one per core"},
+    "--bins": {"type": int, "default": STANDARD_LIMITS.bins, "help": "how many thresholds a tree may try per input"},
+    "--max-rows": {"type": int, "default": STANDARD_LIMITS.max_rows, "help": "the most rows to grow trees on; 0: all"},
+    "--customer": {"default": CUSTOMER, "help": "the column that names the customer"},
+    "--inputs": {"nargs": "+", "default": MODEL_INPUTS, "help": "the columns that the models see"},
+    "--alert-level": {"type": float, "default": ALERT_LEVEL, "help": "the stability index that counts as drift"},
     "--interval": {"help": "keep running, and look for files this often, such as '1 minute'"},
     "--bytes-per-batch": {"type": int, "help": "divide a backlog into batches of about this size"},
 }
-_TRAINING = ("--experiment", "--model-name", "--families", "--draws", "--test-share", "--seed")
+_TRAINING = ("--experiment", "--model-name", "--families", "--draws", "--test-share", "--seed", "--bins", "--max-rows")
+_OUTCOME = ("--experiment", "--customer", "--inputs")
 _PACING = ("--interval", "--bytes-per-batch")
 
 
@@ -63,13 +74,22 @@ def _cluster(spark: SparkSession, raw_path: str, output_path: str, **options) ->
     replace_table(labeling.label_by_cluster(spark, raw_path, **options), output_path)
 
 
-def _refresh(spark: SparkSession, raw_path: str, book_folder: str, load: str, buckets: int) -> None:
+def _refresh(spark: SparkSession, raw_path: str, book_folder: str, load: str) -> None:
     """Add newly arrived transactions to the stored customer totals, and relabel everyone."""
-    labeling.LabelBook(spark, book_folder, buckets).apply(load, preparation.read_transactions(spark, raw_path))
+    labeling.LabelBook(spark, book_folder).apply(load, preparation.read_transactions(spark, raw_path))
 
 
-def _options(families: Sequence[str], **options) -> training.TrainingOptions:
-    return training.TrainingOptions(grids={family: GRIDS[family] for family in families}, **options)
+def _dataset(spark: SparkSession, raw_path: str, config_path: str, output_path: str) -> None:
+    """Turn any table of purchases into a labeled and split customer dataset, as a configuration says."""
+    require_apart(spark, output_path, raw_path, config_path)
+    config = datasets.DatasetConfig.from_json(Location(spark, config_path).read_text())
+    purchases = read_input(spark, raw_path, RAW_TRANSACTIONS, [], from_partner=True)
+    replace_table(datasets.customer_dataset(purchases, config), output_path)
+
+
+def _options(families: Sequence[str], bins: int, max_rows: int, **options) -> training.TrainingOptions:
+    grids = {family: GRIDS[family] for family in families}
+    return training.TrainingOptions(grids=grids, limits=TreeLimits(bins, max_rows or None), **options)
 
 
 def _train(spark: SparkSession, data_path: str, model_folder: str, experiment: str, **options) -> None:
@@ -77,6 +97,23 @@ def _train(spark: SparkSession, data_path: str, model_folder: str, experiment: s
     training.train_champion(spark, data_path, experiment, model_folder, _options(**options)).show(truncate=False)
 
 
+def _train_csv(
+    spark: SparkSession, csv_path: str, model_folder: str, output_path: str, experiment: str, **options
+) -> None:
+    """Train and register a champion on all numeric columns of a CSV file, and write its records' scores."""
+    require_apart(spark, output_path, csv_path, model_folder)
+    replace_table(training.train_from_csv(spark, csv_path, experiment, model_folder, _options(**options)), output_path)
+
+
+def _train_outcome(
+    spark: SparkSession, data_path: str, label: str, customer: str, output_path: str, model_folder: str, **options
+) -> None:
+    """Fit, log and save the model families on an observed outcome, and write every row's scores."""
+    require_apart(spark, output_path, data_path, model_folder)
+    rows, names = read_input(spark, data_path, TRAINING_TABLE, [], from_partner=True), LabeledColumns(customer, label)
+    replace_table(experiments.train_on_outcome(rows, names, model_folder=model_folder, **options), output_path)
+
+
 def _run_all(spark: SparkSession, raw_path: str, output: str, model_folder: str, experiment: str, **options) -> None:
     """Label raw transactions, train and register a champion, and score every customer."""
     training.label_train_and_score(spark, raw_path, output, experiment, model_folder, _options(**options))
@@ -96,15 +133,19 @@ _JOBS = {
     "labels": (preparation.add_labels, "raw_path", "processed_path"),
     "prepare": (preparation.prepare_deliveries, "landing", "output"),
     "cluster": (_cluster, "raw_path", "output_path", "--clusters", "--seed", "--snapshot"),
+    "dataset": (_dataset, "raw_path", "config_path", "output_path"),
     "backfill": (labeling.backfill_labels, "raw_path", "history_path", "--months"),
-    "refresh": (_refresh, "raw_path", "book_folder", "load", "--buckets"),
+    "refresh": (_refresh, "raw_path", "book_folder", "load"),
     "train": (_train, "data_path", "model_folder", *_TRAINING),
+    "train-csv": (_train_csv, "csv_path", "model_folder", "output_path", *_TRAINING),
+    "train-outcome": (_train_outcome, "data_path", "label", "model_folder", "output_path", *_OUTCOME),
     "run-all": (_run_all, "raw_path", "output", "model_folder", *_TRAINING),
     "score": (serving.score_applicants, "models", "input_path", "output_path", "--model-name"),
     "explain": (serving.explain_applicants, "models", "input_path", "output", "--model-name"),
     "summarize": (serving.summarize_model, "models", "input_path", "output_path", "--model-name"),
+    "drift": (serving.monitor_drift, "models", "data_path", "raw_path", "output_path", "--alert-level", "--model-name"),
     "stream-deliveries": (_following(transactions.start_loading), "landing", "output", *_PACING),
-    "stream-customers": (_following(transactions.start_totalling), "landing", "output", "--buckets", *_PACING),
+    "stream-customers": (_following(transactions.start_totalling), "landing", "output", *_PACING),
     "stream-alerts": (_following(transactions.start_alerting), "models", "landing", "output", "--model-name", *_PACING),
     "stream-responses": (_following(requests.start_answering), "models", "landing", "output", "--model-name", *_PACING),
     "stream-traffic": (_following(requests.start_monitoring), "models", "landing", "output", "--model-name", *_PACING),

@@ -35,6 +35,15 @@ class TransactionColumns:
     amount: str = "amount"
 
 
+@dataclass(frozen=True)
+class LabeledColumns:
+    """Where a labeled table keeps its customer and its label, and the id that orders its rows if it has one."""
+
+    customer: str = CUSTOMER
+    label: str = LABEL
+    row_id: str = "row_id"
+
+
 @dataclass(frozen=True)
 class FeatureList:
     """The customer-level features to deliver, in order."""
@@ -44,4 +53,5 @@ class FeatureList:
 
 
 STANDARD_COLUMNS = TransactionColumns()
+STANDARD_NAMES = LabeledColumns()
 STANDARD_FEATURES = FeatureList()

@@ -16,6 +16,11 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _WELL_QUOTED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
 
+def is_whole_record(line: Column) -> Column:
+    """Whether every quoted field that a line opens also closes in it."""
+    return ~line.contains('"') | line.rlike(_WELL_QUOTED)
+
+
 def split_line(line: Column, width: int) -> Column:
     """A line's unquoted fields; null if its quoting is broken or it has more than ``width`` fields."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)

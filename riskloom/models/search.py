@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.config import FOLDS, LABEL, MODEL_INPUTS, SEED
 from riskloom.errors import InsufficientDataError
-from riskloom.models.learners import FITTERS, Settings, TrainingSet, fit_model
+from riskloom.models.learners import FITTERS, STANDARD_LIMITS, Settings, TrainingSet, TreeLimits, fit_model
 from riskloom.models.model import BOOSTING, FOREST, LOGISTIC, RiskModel
 from riskloom.operators.metrics import evaluate
 from riskloom.operators.scoring import MODEL_ID, score_each
@@ -71,6 +71,7 @@ def search(
     folds: int = FOLDS,
     draws: int = DRAWS,
     seed: int = SEED,
+    limits: TreeLimits = STANDARD_LIMITS,
 ) -> dict[str, SearchResult]:
     """Search each family's grid on labeled rows that carry a ``fold``.
 
@@ -80,9 +81,9 @@ def search(
     spark = folded.sparkSession
     rows = materialize_columnar(folded.select(*inputs, LABEL, FOLD))
     fold_sizes = _fold_sizes(rows, range(folds))
-    for_trees = any(family != LOGISTIC for family in grids)
+    trees = limits if set(grids) != {LOGISTIC} else None
     subsets = [*(rows.where(F.col(FOLD) != fold) for fold in range(folds)), rows]
-    *without_fold, everything = concurrently(spark, lambda subset: TrainingSet(subset, inputs, for_trees), subsets)
+    *without_fold, everything = concurrently(spark, lambda subset: TrainingSet(subset, inputs, trees), subsets)
 
     def search_family(family: str) -> SearchResult:
         points = draw_settings(grids[family], draws, seed)

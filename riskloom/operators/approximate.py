@@ -14,7 +14,7 @@ from riskloom.operators.columns import COLUMN, keep_groups, numeric_columns, sta
 from riskloom.operators.labels import RISK_RISES
 from riskloom.operators.ordering import ROWS, Slice, ValueOrder
 from riskloom.operators.scoring import PROBABILITY
-from riskloom.runtime import local_table, parallelism
+from riskloom.runtime import cached, local_table, parallelism
 
 _SKETCHES_PER_CORE = 4
 _HLL_LOG_REGISTERS = 14
@@ -109,9 +109,14 @@ def bounded_roc_auc(scored: DataFrame, key: str, groups: Sequence, width: float
     """For each of a few groups, bounds on the ROC AUC that are certain and at most ``width`` apart, and their middle.
 
     Rows are only counted, per slice of the score range. Pairs from different slices are decided, and so are pairs in
-    a slice with a single score. Slices that leave too many pairs open are cut finer in a further pass.
+    a slice with a single score. Slices that leave too many pairs open are cut finer in a further pass, which reads the
+    scores that the first one has cached.
     """
-    stretched = scored.select(key, LABEL, (F.col(PROBABILITY) * _SCORE_SCALE).alias("_score"))
+    with cached(scored.select(key, LABEL, (F.col(PROBABILITY) * _SCORE_SCALE).alias("_score"))) as stretched:
+        return _area_bounds(stretched, key, groups, width)
+
+
+def _area_bounds(stretched: DataFrame, key: str, groups: Sequence, width: float) -> DataFrame:
     order = ValueOrder(stretched, "_score", [key], [LABEL])
     positives = order.totals(LABEL)
     negatives = {group: size - positives[group] for group, size in order.totals().items()}
@@ -137,8 +142,8 @@ def bounded_roc_auc(scored: DataFrame, key: str, groups: Sequence, width: float
 
     order.refine(too_coarse)
     figures = "positives bigint, negatives bigint, auc_estimate double, auc_lower double, auc_upper double"
-    schema = f"{key} {dict(scored.dtypes)[key]}, {figures}"
-    return local_table(scored.sparkSession, [bounds((group,)) for group in groups], schema)
+    schema = f"{key} {dict(stretched.dtypes)[key]}, {figures}"
+    return local_table(stretched.sparkSession, [bounds((group,)) for group in groups], schema)
 
 
 def _negatives(sums: dict[str, int]) -> int:

@@ -1,8 +1,8 @@
 """Customer segments by k-means on standardized RFM values, and the risk label that follows from them.
 
-Ten starts of some twenty iterations each would read the customers hundreds of times. They are therefore first merged
-into the cells of a fine grid, and Spark ML clusters the cells' centroids, weighted by their customers. The scatter
-inside the cells is what this can cost. It is measured, and the grid is made finer until it is negligible.
+Ten starts of some twenty iterations each would read the customers hundreds of times. The starts are therefore tried on
+a histogram of the customers, which has a bounded number of cells. Only the cheapest start goes on, in Lloyd steps over
+all customers, until they have settled. Spark ML's ``KMeans`` cannot be given centers to go on from.
 """
 
 from __future__ import annotations
@@ -10,23 +10,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.config import CLUSTERS, LABEL, RFM, SEED
 from riskloom.errors import InsufficientDataError
 from riskloom.functions.numbers import number_list
-from riskloom.operators.preprocess import FEATURES, Standardizer
-from riskloom.runtime import concurrently, for_iteration, materialize
+from riskloom.operators.preprocess import Standardizer
+from riskloom.runtime import concurrently
 
 Z_SCORES = tuple(f"{name}_z" for name in RFM)
 STARTS = 10
+CELLS_PER_UNIT = 16
 
-_CELLS_PER_UNIT = 128
-_REFINEMENT = 32
-_NEGLIGIBLE_SCATTER = 0.002
+_MAX_CELLS, _MAX_STEPS_ON_CELLS = 50_000, 300
+_REFINEMENT, _COARSENING = 32, 3
+# A grid may choose among starts while the scatter inside its cells is at most this share of the cost between them.
+_TOLERABLE_SCATTER = 0.25
+# The centers have settled once a further step would move at most this share of the customers.
+_SETTLED = 0.001
 
 
 @dataclass(frozen=True)
@@ -38,8 +41,12 @@ class Clusters:
 
     def nearest(self) -> Column:
         """The position of the center nearest to a row's z-scores."""
-        distances = F.array(*(_squared_distance(center) for center in self.centers))
-        return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+        # As one constant array, the centers stay out of the generated code, so no Lloyd step has to compile it anew.
+        centers, axes = F.array(*map(number_list, self.centers)), range(len(Z_SCORES))
+        distances = F.transform(
+            centers, lambda center, at: F.struct(_squared_distance([center[axis] for axis in axes]), at.alias("at"))
+        )
+        return F.array_min(distances)["at"]
 
 
 def _squared_distance(point: Sequence[Column | float]) -> Column:
@@ -47,75 +54,101 @@ def _squared_distance(point: Sequence[Column | float]) -> Column:
     return sum(gap * gap for gap in gaps)
 
 
-def with_z_scores(rfm: DataFrame) -> DataFrame:
-    """Standardize a materialized RFM table by mean and sample deviation. A constant column becomes 0."""
-    scaling = Standardizer(RFM, sample=True).fit(rfm)
-    return rfm.withColumns({z_score: scaling.scaled(name) for name, z_score in zip(RFM, Z_SCORES)})
+def with_z_scores(rfm: DataFrame, columns: Sequence[str] = RFM) -> DataFrame:
+    """Standardize a materialized RFM table by mean and sample deviation. A constant column becomes 0.
+
+    ``columns`` names its recency, frequency and monetary value. The results are always named as in ``Z_SCORES``.
+    """
+    scaling = Standardizer(columns, sample=True).fit(rfm)
+    return rfm.withColumns({z_score: scaling.scaled(name) for name, z_score in zip(columns, Z_SCORES, strict=True)})
 
 
 def fit_clusters(
-    points: DataFrame, counts: Sequence[int], seed: int = SEED, starts: int = STARTS
+    points: DataFrame,
+    counts: Sequence[int],
+    seed: int = SEED,
+    starts: int = STARTS,
+    cells_per_unit: float = CELLS_PER_UNIT,
 ) -> dict[int, Clusters]:
-    """The cheapest of several k-means starts for each cluster count.
+    """The cheapest of several k-means starts for each cluster count, finished on all points.
 
     A result has fewer clusters than asked for only if there are fewer distinct points.
     """
-    cells_per_unit = _CELLS_PER_UNIT
+    may_refine = True
     while True:
-        cells = materialize(_grid_cells(points, cells_per_unit))
-        size, scatter = cells.agg(F.count("*"), F.sum("scatter")).first()
-        best = _best_starts(for_iteration(cells.drop("scatter"), size), size, counts, range(seed, seed + starts))
-        if not scatter or all(scatter <= _NEGLIGIBLE_SCATTER * fit.cost for fit in best.values()):
-            return best
+        cells = np.array(_grid_cells(points, cells_per_unit).take(_MAX_CELLS + 1)).reshape(-1, len(Z_SCORES) + 2)
+        if len(cells) > _MAX_CELLS:
+            cells_per_unit, may_refine = cells_per_unit / _COARSENING, False
+            continue
+        best = [_cheapest_start(cells[:, 2:], cells[:, 0], count, starts, seed) for count in counts]
+        if not may_refine or all(cells[:, 1].sum() <= _TOLERABLE_SCATTER * start.cost for start in best):
+            return dict(zip(counts, concurrently(points.sparkSession, lambda start: _settled(points, start), best)))
         cells_per_unit *= _REFINEMENT
 
 
-def _grid_cells(points: DataFrame, cells_per_unit: int) -> DataFrame:
-    """Centroid, weight and scatter of each cell. Cells widen away from the mean, so long tails need few of them."""
-    cell = [F.rint(F.asinh(name) * float(cells_per_unit)) for name in Z_SCORES]
+def _settled(points: DataFrame, start: Clusters) -> Clusters:
+    """Move each center to the mean of its points until a further step would leave nearly all points in place."""
+    earlier = fit = start
+    while fit.centers:
+        members = points.withColumns({"_cluster": fit.nearest(), "_moved": fit.nearest() != earlier.nearest()})
+        cost = F.count("*") * sum(map(F.var_pop, Z_SCORES))
+        figures = F.array(*map(F.avg, Z_SCORES)), cost, F.count("*"), F.count_if("_moved")
+        clusters, means, costs, sizes, moved = zip(*members.groupBy("_cluster").agg(*figures).collect())
+        if earlier is not start and sum(moved) <= _SETTLED * sum(sizes):
+            return Clusters(earlier.centers, fit.cost)
+        centers = dict(enumerate(fit.centers)) | dict(zip(clusters, means))
+        earlier, fit = fit, Clusters(list(centers.values()), sum(costs))
+    return fit
+
+
+def _grid_cells(points: DataFrame, cells_per_unit: float) -> DataFrame:
+    """Size, scatter and centroid of each cell. Cells widen away from the mean, so long tails need few of them."""
+    cell = {f"cell_{name}": F.rint(F.asinh(name) * float(cells_per_unit)) for name in Z_SCORES}
     variances = [F.when(F.min(name) < F.max(name), F.var_pop(name)).otherwise(0.0) for name in Z_SCORES]
-    measured = points.groupBy(*cell).agg(
-        F.array(*map(F.avg, Z_SCORES)).alias("centroid"),
-        F.count("*").cast("double").alias("weight"),
-        (F.count("*") * sum(variances)).alias("scatter"),
-    )
-    return measured.select(array_to_vector(F.col("centroid")).alias(FEATURES), "weight", "scatter")
-
-
-def _best_starts(cells: DataFrame, size: int, counts: Sequence[int], seeds: Sequence[int]) -> dict[int, Clusters]:
-    """Per count, the cheapest start among those that leave fewest clusters empty."""
-    attempts = [(count, seed) for count in sorted(counts, reverse=True) if count < size for seed in seeds]
-    fits = concurrently(cells.sparkSession, lambda attempt: _k_means(cells, *attempt), attempts)
-
-    def best(count: int) -> Clusters:
-        if size <= count:
-            return Clusters([cell[FEATURES].tolist() for cell in cells.collect()], 0.0)
-        tried = (fit for (asked, _), fit in zip(attempts, fits) if asked == count)
-        return min(tried, key=lambda fit: (-len(fit.centers), fit.cost))
-
-    return {count: best(count) for count in counts}
-
-
-def _k_means(cells: DataFrame, count: int, seed: int) -> Clusters:
-    # A far outlier can be the only point that a seeding step picks, so there is a step for every center.
-    model = KMeans(k=count, seed=seed, weightCol="weight", initSteps=max(count, 4), maxIter=300, tol=1e-4).fit(cells)
-    centers = [center.tolist() for center, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size]
-    return Clusters(centers, model.summary.trainingCost)
-
-
-def _profiles(points: DataFrame, fits: dict[int, Clusters]) -> DataFrame:
+    figures = F.count("*"), F.count("*") * sum(variances), *map(F.avg, Z_SCORES)
+    return points.withColumns(cell).groupBy(*cell).agg(*figures).drop(*cell)
+
+
+def _cheapest_start(centroids: np.ndarray, sizes: np.ndarray, count: int, starts: int, seed: int) -> Clusters:
+    """Weighted k-means on the cells of the histogram, each start seeded by greedy k-means++."""
+    order, random = np.lexsort(centroids.round(9).T), np.random.default_rng(seed)
+    centroids, sizes = centroids[order], sizes[order]
+    if len(sizes) <= count:
+        return Clusters(centroids.tolist(), 0.0)
+
+    def squares(centers: np.ndarray) -> np.ndarray:
+        return np.square(centroids[:, None] - centers).sum(axis=2)
+
+    def start() -> Clusters:
+        centers = random.choice(centroids, 1, p=sizes / sizes.sum())
+        while len(centers) < count:
+            gaps = squares(centers).min(axis=1)
+            trials = random.choice(centroids, count + 1, p=sizes * gaps / (sizes @ gaps))
+            centers = np.vstack([centers, trials[np.argmin(sizes @ np.minimum(gaps[:, None], squares(trials)))]])
+        for _ in range(_MAX_STEPS_ON_CELLS):
+            members = (squares(centers).argmin(axis=1) == np.arange(count)[:, None]) * sizes
+            totals, earlier = members.sum(axis=1, keepdims=True), centers
+            centers = np.divide(members @ centroids, totals, out=centers.copy(), where=totals > 0)
+            if np.array_equal(centers, earlier):
+                break
+        return Clusters(centers[totals[:, 0] > 0].tolist(), float(sizes @ squares(centers).min(axis=1)))
+
+    return min((start() for _ in range(starts)), key=lambda fit: (-len(fit.centers), fit.cost))
+
+
+def _profiles(points: DataFrame, fits: dict[int, Clusters], columns: Sequence[str] = ()) -> DataFrame:
     """Size, means and cost of each cluster of each fit. ``segment`` numbers them by ascending mean monetary value."""
     memberships = [F.struct(F.lit(count).alias("k"), fit.nearest().alias("cluster")) for count, fit in fits.items()]
     members = points.select("*", F.inline(F.array(*memberships).cast("array<struct<k: int, cluster: int>>")))
     clusters = members.groupBy("k", "cluster").agg(
         F.count("*").alias("customer_count"),
-        *(F.avg(name).alias(f"mean_{name}") for name in (*RFM, *Z_SCORES)),
+        *(F.avg(name).alias(f"mean_{name}") for name in (*columns, *Z_SCORES)),
         (F.count("*") * sum(map(F.var_pop, Z_SCORES))).alias("segment_cost"),
     )
     of_fit = Window.partitionBy("k")
     return clusters.withColumns(
         {
-            "segment": F.row_number().over(of_fit.orderBy("mean_monetary", "cluster")) - 1,
+            "segment": F.row_number().over(of_fit.orderBy(f"mean_{Z_SCORES[-1]}", "cluster")) - 1,
             "total_customers": F.sum("customer_count").over(of_fit),
         }
     )
@@ -133,27 +166,34 @@ def _with_segments(points: DataFrame, fit: Clusters) -> DataFrame:
     return assigned.withColumns({"segment": of_cluster("segment").cast("int"), "distance": distance}).drop("_cluster")
 
 
-def segment_customers(rfm: DataFrame, clusters: int = CLUSTERS, seed: int = SEED) -> DataFrame:
+def segment_customers(
+    rfm: DataFrame, clusters: int = CLUSTERS, seed: int = SEED, columns: Sequence[str] = RFM
+) -> DataFrame:
     """Add z-scores, ``segment`` (0 spends least) and ``distance`` to the segment's mean to a materialized RFM table."""
-    points = with_z_scores(rfm)
+    points = with_z_scores(rfm, columns)
     fit = fit_clusters(points, [clusters], seed)[clusters]
     if len(fit.centers) < clusters:
         raise InsufficientDataError(f"{clusters} segments need as many distinct customers; found {len(fit.centers)}")
     return _with_segments(points, fit)
 
 
-def cluster_labels(rfm: DataFrame, clusters: int = CLUSTERS, seed: int = SEED, output: str = LABEL) -> DataFrame:
+def cluster_labels(
+    rfm: DataFrame, clusters: int = CLUSTERS, seed: int = SEED, output: str = LABEL, columns: Sequence[str] = RFM
+) -> DataFrame:
     """Label the cluster with the lowest mean monetary value 1 and all others 0, in a materialized RFM table."""
     if (found := len(rfm.take(clusters))) < clusters:
         raise InsufficientDataError(f"{clusters} clusters need as many customers; found {found}")
-    points = with_z_scores(rfm)
+    points = with_z_scores(rfm, columns)
     segmented = _with_segments(points, fit_clusters(points, [clusters], seed)[clusters])
     return segmented.withColumn(output, (F.col("segment") == 0).cast("int")).drop(*Z_SCORES, "segment", "distance")
 
 
-def segment_profiles(rfm: DataFrame, counts: Sequence[int] = range(2, 7), seed: int = SEED) -> DataFrame:
+def segment_profiles(
+    rfm: DataFrame, counts: Sequence[int] = range(2, 7), seed: int = SEED, columns: Sequence[str] = RFM
+) -> DataFrame:
     """Size, mean RFM values and cost of every segment, for each cluster count that the customers can fill."""
-    points = with_z_scores(rfm)
+    points = with_z_scores(rfm, columns)
     fits = {count: fit for count, fit in fit_clusters(points, counts, seed).items() if len(fit.centers) == count}
-    means = [f"mean_{name}" for name in RFM]
-    return _profiles(points, fits).select("k", "segment", "total_customers", "customer_count", *means, "segment_cost")
+    means = [f"mean_{name}" for name in columns]
+    profiles = _profiles(points, fits, columns)
+    return profiles.select("k", "segment", "total_customers", "customer_count", *means, "segment_cost")

@@ -3,12 +3,13 @@
 A row's contributions and the model's base value add up to its output. A logistic model measures each input from its
 training mean, and a tree averages over the inputs that are not known yet by the training weight of its branches.
 
-Summaries do not explain row by row. Trees cannot tell apart rows that fall between the same thresholds, so rows are
-first counted per such *cell*, and each cell is explained once. The number of cells depends on the model alone.
+Quartiles of contributions need several passes, which do not go over rows. Trees cannot tell apart rows that fall
+between the same thresholds, so rows are counted per such *cell*, and each cell is explained once. A logistic
+contribution depends on one input alone, so there each input's values are counted.
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskloom.config import MONEY, SEED
 from riskloom.errors import ConsistencyError, ModelNotFoundError
-from riskloom.functions.numbers import number, pearson
+from riskloom.functions.numbers import number, number_list, pearson
 from riskloom.models.model import ModelInput, RiskModel
 from riskloom.operators.columns import keep_groups, require_columns, with_intervals
 from riskloom.operators.ordering import ValueOrder, number_few
@@ -39,7 +40,7 @@ RAISES, LOWERS = "raises", "lowers"
 EXPECTED_DIRECTIONS: Mapping[str, str] = dict.fromkeys(MONEY, LOWERS)
 
 _ADDITIVITY_TOLERANCE = 1e-9
-_FIRST_SAMPLE = 20_000
+_FIRST_SAMPLE = 12_000
 _STANDARD_ERRORS = 4
 
 
@@ -103,24 +104,16 @@ def waterfall(rows: DataFrame, model: RiskModel, keep: Sequence[str]) -> DataFra
     )
 
 
-def _cells(rows: DataFrame, models: Iterable[RiskModel], by_value: bool = False) -> DataFrame:
-    """One row per group of rows that no tree of the models tells apart, or ``by_value`` per distinct row.
+def _cells(rows: DataFrame, model: RiskModel) -> DataFrame:
+    """One row per group of rows that no tree of the model tells apart.
 
     It has its row count as ``_weight`` and a hash ``_cell``. Each input has its mean (null where missing) under its own
     name, and ``_low_<input>``, ``_high_<input>`` and ``_variance_<input>``.
     """
-    thresholds: dict[str, set[float]] = {}
-    for model in models:
-        for place, name in enumerate(model.features):
-            thresholds.setdefault(name, set()).update([] if model.is_linear else model.trees.thresholds_of(place))
-    names = list(thresholds)
+    names = model.features
     inputs = require_columns(rows, names, "the table to explain").select(*(number(name).alias(name) for name in names))
-
-    keys = [f"_between_{name}" for name in names]
-    if by_value:
-        keyed = inputs.withColumns(dict(zip(keys, map(F.col, names))))
-    else:
-        keyed = with_intervals(inputs, thresholds, "_between_")
+    thresholds = {name: model.trees.thresholds_of(place) for place, name in enumerate(names)}
+    keyed, keys = with_intervals(inputs, thresholds, "_between_"), [f"_between_{name}" for name in names]
 
     figures = [F.count("*").alias("_weight")]
     for name in names:
@@ -132,9 +125,26 @@ def _cells(rows: DataFrame, models: Iterable[RiskModel], by_value: bool = False)
     return keyed.groupBy(*keys).agg(*figures).withColumn("_cell", identity).drop(*keys)
 
 
-def _on_every_core(cells: DataFrame) -> DataFrame:
-    """Cells are few in bytes but costly to explain, so Spark would otherwise merge them into too few tasks."""
-    return cells.repartition(parallelism(cells.sparkSession), "_cell")
+def _tree_parts(rows: DataFrame, model: RiskModel) -> DataFrame:
+    """The ``_input_in_cell`` of every cell and input, with the cell's ``_weight``."""
+    # Cells are few in bytes but costly to explain, so Spark would otherwise merge them into too few tasks.
+    tasks = max(parallelism(rows.sparkSession), rows.rdd.getNumPartitions())
+    explained = materialize(_explained(_cells(rows, model).repartition(tasks, "_cell"), model))
+    _check_additivity(explained, model)
+    inputs = F.array(*(_input_in_cell(place, model_input) for place, model_input in enumerate(model.inputs)))
+    return explained.select("_weight", F.inline(inputs))
+
+
+def _linear_parts(rows: DataFrame, model: RiskModel) -> DataFrame:
+    """As ``_tree_parts``, with one row per input and distinct value."""
+    _check_additivity(_explained(rows, model), model)
+    terms = [
+        F.struct(F.lit(place).alias("place"), filled(model_input).alias("low"), term.alias("shap"))
+        for place, (model_input, term) in enumerate(zip(model.inputs, linear_terms(model)))
+    ]
+    counted = rows.select(F.inline(F.array(*terms))).groupBy("place", "low", "shap").agg(F.count("*").alias("_weight"))
+    offset = F.col("low") - F.get(number_list([model_input.fill_value for model_input in model.inputs]), "place")
+    return materialize(counted).withColumns({"high": F.col("low"), "offset": offset, "variance": F.lit(0.0)})
 
 
 def _weighted_mean(value: Column) -> Column:
@@ -146,11 +156,7 @@ def contribution_summary(rows: DataFrame, model: RiskModel) -> DataFrame:
 
     Stops if base value and contributions fail to add up to the output of any row.
     """
-    explained = materialize(_explained(_on_every_core(_cells(rows, [model], by_value=model.is_linear)), model))
-    _check_additivity(explained, model)
-
-    inputs = F.array(*(_input_in_cell(place, model_input) for place, model_input in enumerate(model.inputs)))
-    parts = explained.select("_weight", F.inline(inputs))
+    parts = (_linear_parts if model.is_linear else _tree_parts)(rows, model)
     found = ValueOrder(parts, "shap", ["place"], ["_weight"]).quantiles([0.25, 0.5, 0.75], "_weight")
     quartiles = {place: tuple(map(float, figures)) for (place,), figures in found.items()}
     described = lookup_table(
@@ -233,10 +239,7 @@ def _check_additivity(explained: DataFrame, model: RiskModel) -> None:
 
 
 def mean_contributions(rows: DataFrame, models: Mapping[int, RiskModel]) -> DataFrame:
-    """Per model and input, the signed mean contribution and its rank by size, from one scan.
-
-    A logistic model's contribution is linear in the input, so its mean over a cell is that of the cell's mean.
-    """
+    """Per model and input, the signed mean contribution and its rank by size. Only partial sums are shuffled."""
     if not models:
         raise ModelNotFoundError("there is no model to explain")
     terms = [(model_id, name) for model_id, model in models.items() for name in model.features]
@@ -245,52 +248,41 @@ def mean_contributions(rows: DataFrame, models: Mapping[int, RiskModel]) -> Data
         [(place, *term) for place, term in enumerate(terms)],
         f"place int, {MODEL_ID} bigint, feature string",
     )
-    cells = _on_every_core(_cells(rows, models.values()))
-    explained = cells.select("_weight", F.concat(*map(_contributions, models.values())).alias("_contributions"))
-    parts = explained.select("_weight", F.posexplode("_contributions").alias("place", "shap"))
+    require_columns(rows, dict.fromkeys(name for _, name in terms), "the table to explain")
+    explained = rows.select(F.concat(*map(_contributions, models.values())).alias("_contributions"))
+    parts = explained.select(F.posexplode("_contributions").alias("place", "shap"))
     by_term = keep_groups(parts, "place", range(len(terms))).groupBy("place")
-    means = by_term.agg(_weighted_mean(F.col("shap")).alias("mean_shap")).join(named, "place")
+    means = by_term.agg(F.avg("shap").alias("mean_shap")).join(named, "place")
     by_size = Window.partitionBy(MODEL_ID).orderBy(_descending_size(F.col("mean_shap")), "place")
     return means.select(MODEL_ID, "feature", "mean_shap", F.row_number().over(by_size).alias("direction_rank"))
 
 
-def estimated_importance(rows: DataFrame, model: RiskModel, tolerance: float = 0.03, seed: int = SEED) -> DataFrame:
-    """Each input's mean absolute contribution, to within ``tolerance`` of the largest, from a sample of the cells.
+def estimated_importance(
+    rows: DataFrame,
+    model: RiskModel,
+    tolerance: float = 0.03,
+    seed: int = SEED,
+    with_inputs: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Each input's mean absolute contribution, to within ``tolerance`` of the largest, from a seeded sample of rows.
 
-    All rows are counted. A cell is then drawn with a chance that grows with its rows, so crowded cells are always
-    explained, and is weighted by the inverse of that chance. The sample grows until four standard errors fit within
-    the tolerance. A logistic model costs no more to explain than to sample, so its figures are exact.
+    All rows are counted, but only the sample goes through ``with_inputs``, which may derive the model's inputs, and is
+    explained. It grows until four standard errors fit within the tolerance.
     """
     sizes = [F.abs(F.col("_contributions")[place]) for place in range(len(model.inputs))]
-    if model.is_linear:
-        row_count, *estimates = _explained(rows, model).agg(F.count("*"), *map(F.avg, sizes)).first()
-    else:
-        cells = materialize(_cells(rows, [model]).select("_cell", "_weight", *model.features))
-        row_count = cells.agg(F.sum("_weight")).first()[0] or 0
-        estimates = _sampled_means(cells, row_count, model, sizes, tolerance, seed) if row_count else [0.0] * len(sizes)
-
-    by_size = sorted(zip(model.features, estimates), key=lambda found: -(found[1] or 0.0))
+    row_count, wanted = rows.count(), _FIRST_SAMPLE
+    while True:
+        sample = _explained(with_inputs(rows.sample(wanted / row_count, seed) if wanted < row_count else rows), model)
+        means, deviations = (F.array(*(F.zeroifnull(of(size)) for size in sizes)) for of in (F.avg, F.stddev))
+        drawn, estimates, deviation = sample.agg(F.count("*"), means, F.array_max(deviations)).first()
+        error, allowed = _STANDARD_ERRORS * deviation / math.sqrt(drawn or 1), tolerance * max(estimates)
+        if error <= allowed or wanted >= row_count:
+            break
+        wanted *= max(2.0, (error / allowed) ** 2)
+
+    by_size = sorted(zip(model.features, estimates), key=lambda found: -found[1])
     return local_table(
         rows.sparkSession,
-        [(name, row_count, estimate or 0.0, rank) for rank, (name, estimate) in enumerate(by_size, start=1)],
+        [(name, row_count, estimate, rank) for rank, (name, estimate) in enumerate(by_size, start=1)],
         "feature string, row_count bigint, importance_estimate double, importance_rank int",
     )
-
-
-def _sampled_means(
-    cells: DataFrame, row_count: int, model: RiskModel, values: Sequence[Column], tolerance: float, seed: int
-) -> list[float]:
-    """Horvitz-Thompson estimates of the means of ``values`` over all rows."""
-    draw = F.xxhash64(F.lit(seed), "_cell") / 2.0**64 + 0.5
-    share, sample_size = F.col("_weight") / row_count, _FIRST_SAMPLE
-    while True:
-        chance = F.least(share * sample_size, F.lit(1.0))
-        terms = [value * share / chance for value in values]
-        sample = _explained(_on_every_core(cells.where(draw <= chance)), model)
-        estimates, variances = sample.agg(
-            F.array(*map(F.sum, terms)), F.array(*(F.sum(term * term * (1 - chance)) for term in terms))
-        ).first()
-        error, allowed = _STANDARD_ERRORS * math.sqrt(max(variances)), tolerance * max(estimates)
-        if error <= allowed:
-            return estimates
-        sample_size *= max(2.0, (error / allowed) ** 2)

@@ -125,8 +125,8 @@ def select_features(table: DataFrame, features: FeatureList = STANDARD_FEATURES,
     return require_columns(table, names, "the feature table").select(*names)
 
 
-def labeled_only(rows: DataFrame) -> DataFrame:
-    return require_columns(rows, [LABEL]).where(F.col(LABEL).isNotNull())
+def labeled_only(rows: DataFrame, label: str = LABEL) -> DataFrame:
+    return require_columns(rows, [label]).where(F.col(label).isNotNull())
 
 
 def drop_unlabeled(rows: DataFrame) -> DataFrame:

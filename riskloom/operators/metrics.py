@@ -26,8 +26,8 @@ def _rates() -> dict[str, Column]:
     }
 
 
-def _class_counts() -> list[Column]:
-    return [F.count_if(F.col(LABEL) == 1).alias("positives"), F.count_if(F.col(LABEL) == 0).alias("negatives")]
+def _class_counts(label: str = LABEL) -> list[Column]:
+    return [F.count_if(F.col(label) == 1).alias("positives"), F.count_if(F.col(label) == 0).alias("negatives")]
 
 
 def _confusion(predicted: Column, positives: Column, negatives: Column) -> dict[str, Column]:
@@ -40,14 +40,20 @@ def _sums(columns: dict[str, Column]) -> list[Column]:
     return [F.sum(column).alias(name) for name, column in columns.items()]
 
 
-def confusion_metrics(scored: DataFrame, by: Sequence[str] = (), threshold: float = DECISION_THRESHOLD) -> DataFrame:
+def confusion_metrics(
+    scored: DataFrame, by: Sequence[str] = (), threshold: float = DECISION_THRESHOLD, label: str = LABEL
+) -> DataFrame:
     """Confusion counts, accuracy, precision, recall and F1 per group, predicting 1 strictly above the threshold."""
-    cells = _confusion(F.col(PROBABILITY) > threshold, F.col(LABEL), 1 - F.col(LABEL))
+    cells = _confusion(F.col(PROBABILITY) > threshold, F.col(label), 1 - F.col(label))
     return scored.groupBy(*by).agg(*_sums(cells)).withColumns(_rates())
 
 
 def evaluate(
-    scored: DataFrame, by: Sequence[str] = (), score: str = PROBABILITY, threshold: float = DECISION_THRESHOLD
+    scored: DataFrame,
+    by: Sequence[str] = (),
+    score: str = PROBABILITY,
+    threshold: float = DECISION_THRESHOLD,
+    label: str = LABEL,
 ) -> DataFrame:
     """``confusion_metrics`` plus ``positives``, ``negatives`` and the exact ``roc_auc``, null if a class is absent.
 
@@ -56,7 +62,7 @@ def evaluate(
     Wins are counted within each range, and then between the ranges, of which there are only as many as partitions.
     """
     positives, negatives = F.col("positives"), F.col("negatives")
-    ties = scored.groupBy(*by, score).agg(*_class_counts())
+    ties = scored.groupBy(*by, score).agg(*_class_counts(label))
     ranged = ties.repartitionByRange(*by, score).withColumns(
         {
             "_range": F.spark_partition_id(),

@@ -23,7 +23,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import number, quoted
+from riskloom.functions.numbers import number, number_list, quoted
 from riskloom.operators.columns import COLUMN, stack_numbers
 from riskloom.runtime import group_row_limit, lookup_table, materialize
 
@@ -273,6 +273,22 @@ class CountedColumns:
     def brackets(self, shares: Sequence[float]) -> dict[str, list[Bracket]]:
         return {name: found for (name,), found in self._order.brackets(shares, "count").items()}
 
+    def values_if_few(self, most: int) -> dict[str, list[float]]:
+        """All values of those columns that have at most this many."""
+        few = self.counts.groupBy(COLUMN).count().where(F.col("count") <= most).select(COLUMN)
+        return dict(self.counts.join(F.broadcast(few), COLUMN).groupBy(COLUMN).agg(F.collect_list("value")).collect())
+
+    def moments(self, fills: Mapping[str, float], rows: int) -> dict[str, tuple[float, float]]:
+        """Each column's mean and population deviation once its fill value has made it up to ``rows`` values."""
+        if not fills:
+            return {}
+        offset = F.col("value") - F.map_from_arrays(F.lit(list(fills)), number_list(fills.values()))[F.col(COLUMN)]
+        sums = self.counts.groupBy(COLUMN).agg(F.sum(offset * F.col("count")), F.sum(offset * offset * F.col("count")))
+        return {
+            name: (fills[name] + total / rows, math.sqrt(squares / rows - (total / rows) ** 2))
+            for name, total, squares in sums.collect()
+        }
+
     def near_median(self, column: str) -> float:
         """A value close to the median, which costs no further pass."""
         return self._order.slice_at((column,), self.sizes[column] // 2, "count").low

@@ -9,11 +9,11 @@ A column that had no value at fit time is unusable: it comes out null and takes
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.ml import Estimator, Model, Pipeline, Transformer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import Estimator, Model, PipelineModel, Transformer
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -26,11 +26,13 @@ from riskloom.operators.columns import drop_columns, most_frequent, require_colu
 from riskloom.operators.features import UNUSED_COLUMNS, with_amount_statistics, with_calendar
 from riskloom.operators.ordering import CountedColumns
 from riskloom.operators.scoring import PROBABILITY
+from riskloom.runtime import lookup_table, materialize, require_shippable
 
 FEATURES = "features"
-MAX_CATEGORIES = 10_000
 PROCESSED_NUMBERS = (*MONEY, *AMOUNT_STATISTICS, *CALENDAR)
 
+_BYTES_PER_CATEGORY = 256
+
 
 class _Stage(HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     def __init__(self, columns: Sequence[str] = ()):
@@ -136,40 +138,57 @@ class FeatureEncoder(_Stage, Estimator):
 
     def _fit(self, dataset: DataFrame) -> FeatureEncoderModel:
         categories, numbers = self.getInputCols(), self.getOrDefault(self.numberCols)
-        seen = value_counts(dataset, categories).take(MAX_CATEGORIES + 1) if categories else []
-        if len(seen) > MAX_CATEGORIES:
-            raise ValueError(f"{categories} hold more than {MAX_CATEGORIES} values, too many for one indicator each")
-        values = {name: sorted(row[name] for row in seen if row[name] is not None) for name in categories}
-        # A filled column is null in every row or in none, so any one row shows which are usable.
-        row = require_columns(dataset, numbers).select(*numbers).first() if numbers else None
-        usable = [name for name in numbers if row and row[name] is not None]
-        return FeatureEncoderModel({"numbers": usable, "categories": values})
+        counts = require_columns(dataset, numbers).agg(*map(F.count, map(number, numbers))).first() if numbers else ()
+        usable = [name for name, count in zip(numbers, counts) if count]
+        return FeatureEncoderModel.of(usable, _category_counts(dataset, categories))
+
+
+def _category_counts(dataset: DataFrame, categories: Sequence[str]) -> dict[str, dict[Any, int]]:
+    """How often each column has each value. The values become part of a model, so their size is measured first."""
+    if not categories:
+        return {}
+    counts = materialize(value_counts(dataset, categories))
+    size = counts.agg(F.sum(F.octet_length(F.concat_ws("", *categories)) + _BYTES_PER_CATEGORY)).first()[0]
+    require_shippable(dataset.sparkSession, size or 0, f"the values of {list(categories)}")
+    seen = counts.collect()
+    return {name: {row[name]: row["count"] for row in seen if row[name] is not None} for name in categories}
 
 
 class FeatureEncoderModel(_Fitted):
-    """Adds the ``features`` vector and, per category column, ``<name>_index``: the position of the indicator it sets.
+    """Adds the sparse ``features`` vector and, per category column, ``<name>_index``: the position of its indicator.
 
     A null or unseen value sets no indicator and has a null index.
     """
 
+    @classmethod
+    def of(cls, numbers: Sequence[str], categories: Mapping[str, Iterable]) -> FeatureEncoderModel:
+        return cls({"numbers": list(numbers), "categories": {name: sorted(seen) for name, seen in categories.items()}})
+
     @property
     def size(self) -> int:
         return len(self.learned["numbers"]) + sum(map(len, self.learned["categories"].values()))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         numbers, categories = self.learned["numbers"], self.learned["categories"]
-        start, indexes, blocks = len(numbers), {}, [F.array(*map(number, numbers)).cast("array<double>")]
+        types = dict(require_columns(dataset, [*numbers, *categories]).dtypes)
+        encoded, start, parts = dataset.drop(FEATURES), len(numbers), list(numbers)
         for name, values in categories.items():
-            place = F.nullif(F.array_position(F.lit(values), F.col(name)), F.lit(0)) if values else F.lit(None)
-            indexes[f"{name}_index"] = (start + place - 1).cast("int")
-            blocks.append(_indicators(F.col(f"{name}_index") - start, len(values)))
-            start += len(values)
-        indexed = require_columns(dataset, [*numbers, *categories]).withColumns(indexes)
-        return indexed.withColumn(FEATURES, array_to_vector(F.concat(*blocks)))
+            places = lookup_table(dataset.sparkSession, enumerate(values), f"_place int, _value {types[name]}")
+            placed = encoded.join(places, F.col(name) == F.col("_value"), "left")
+            encoded = placed.withColumn(f"{name}_index", F.col("_place") + start)
+            if values:
+                parts.append(f"_indicators_{name}")
+                encoded = _with_indicators(encoded, "_place", len(values), parts[-1])
+            encoded, start = encoded.drop("_place", "_value"), start + len(values)
+        assembled = VectorAssembler(inputCols=parts, outputCol=FEATURES, handleInvalid="keep").transform(encoded)
+        return assembled.drop(*parts[len(numbers) :])
 
 
-def _indicators(place: Column, size: int) -> Column:
-    return F.transform(F.array_repeat(F.lit(0), size), lambda _, slot: slot.eqNullSafe(place).cast("double"))
+def _with_indicators(frame: DataFrame, place: str, size: int, output: str) -> DataFrame:
+    """A null place counts as a last category, which the encoder drops. Told their number, it scans nothing to fit."""
+    known = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
+    filled = frame.withColumn(place, F.coalesce(place, F.lit(size))).withMetadata(place, known)
+    return OneHotEncoder(inputCol=place, outputCol=output).fit(filled).transform(filled)
 
 
 class LogisticScorer(_Fitted):
@@ -221,13 +240,31 @@ class ColumnRemover(_Stage, Transformer):
         return drop_columns(dataset, self.getInputCols())
 
 
-def preprocessor(numbers: Sequence[str] = PROCESSED_NUMBERS, categories: Sequence[str] = CATEGORIES) -> Pipeline:
+class Preprocessor(FeatureEncoder):
+    """Learns what ``MedianImputer``, ``Standardizer``, ``ModeImputer`` and ``FeatureEncoder`` would one after another.
+
+    Numbers and categories are each counted once, and all four stages follow from those counts.
+    """
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        numbers, medians, scales = self.getOrDefault(self.numberCols), {}, {}
+        if numbers:
+            counted = CountedColumns(dataset, numbers)
+            medians = {name: float(middle.interpolated) for name, (middle,) in counted.brackets([0.5]).items()}
+            moments = counted.moments(medians, dataset.count())
+            scales = {name: (mean, deviation or 1.0) for name, (mean, deviation) in moments.items()}
+        categories = _category_counts(dataset, self.getInputCols())
+        modes = {name: max(sorted(counts), key=counts.get, default=None) for name, counts in categories.items()}
+        return PipelineModel(
+            [
+                MedianImputerModel(dict.fromkeys(numbers) | medians),
+                StandardizerModel(dict.fromkeys(numbers) | scales),
+                ModeImputerModel(modes),
+                FeatureEncoderModel.of([name for name in numbers if name in medians], categories),
+            ]
+        )
+
+
+def preprocessor(numbers: Sequence[str] = PROCESSED_NUMBERS, categories: Sequence[str] = CATEGORIES) -> Preprocessor:
     """From the processed table to a feature vector: filled, standardized numbers, then filled, encoded categories."""
-    return Pipeline(
-        stages=[
-            MedianImputer(numbers),
-            Standardizer(numbers),
-            ModeImputer(categories),
-            FeatureEncoder(categories, numbers),
-        ]
-    )
+    return Preprocessor(categories, numbers)

@@ -3,14 +3,14 @@
 from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import DECISION_THRESHOLD, LABEL
 from riskloom.functions.numbers import number, sigmoid
 from riskloom.models.model import FOREST, ModelInput, RiskModel
 from riskloom.operators.columns import keep_groups, require_columns
-from riskloom.runtime import lookup_table
+from riskloom.runtime import lookup_table, require_shippable
 
 PROBABILITY = "probability"
 MODEL_ID = "model_id"
@@ -38,6 +38,7 @@ def over_batches(model: RiskModel, kernel: Callable[..., pa.Array], result_type:
     def evaluate_trees(*inputs: pa.Array) -> pa.Array:
         return kernel(*inputs)
 
+    require_shippable(SparkSession.active(), model.nodes.nbytes, f"the {model.family} model")
     function = F.arrow_udf(evaluate_trees, result_type).asNondeterministic()
     return function(*map(number, model.features))
 

@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.config import CUSTOMER, FOLDS, LABEL, SEED, TEST_SHARE
+from riskloom.config import FOLDS, LABEL, SEED, STANDARD_NAMES, TEST_SHARE, LabeledColumns
 from riskloom.errors import InsufficientDataError
 from riskloom.operators.columns import keep_groups, require_columns
 from riskloom.operators.features import labeled_only
@@ -20,16 +20,16 @@ from riskloom.operators.joins import ROW_COUNT, attach
 from riskloom.operators.ordering import ValueOrder, exact
 from riskloom.runtime import materialize
 
-ROW_ID = "row_id"
+ROW_ID = STANDARD_NAMES.row_id
 SIDE, TRAIN, TEST = "side", "train", "test"
 FOLD = "fold"
 
 
-def split_quotas(sizes: Mapping[int, int], test_share: float) -> dict[int, int]:
+def split_quotas(sizes: Mapping[int, int], test_share: float, allow_lonely: bool = False) -> dict[int, int]:
     """Test places per class: ``ceil(test_share * n)`` in all, shared by largest remainder, ties to the lower class."""
     if not 0 < test_share < 1:
         raise ValueError(f"the test share must lie between 0 and 1, not {test_share}")
-    if lonely := sorted(label for label, size in sizes.items() if size == 1):
+    if not allow_lonely and (lonely := sorted(label for label, size in sizes.items() if size == 1)):
         raise InsufficientDataError(f"classes {lonely} have a single member, which cannot be on both sides")
     total = sum(sizes.values())
     places = math.ceil(exact(test_share) * total)
@@ -54,9 +54,9 @@ def fold_quotas(sizes: Mapping[int, int], folds: int) -> dict[int, list[int]]:
 class _Lineup:
     """The members of each class in the order of a numeric expression that differs between members."""
 
-    def __init__(self, members: DataFrame, place: Column):
-        self._place = place
-        self._order = ValueOrder(members.select(LABEL, place.alias("_place")), "_place", [LABEL])
+    def __init__(self, members: DataFrame, place: Column, label: str):
+        self._place, self._label = place, F.col(label)
+        self._order = ValueOrder(members.select(self._label.alias(LABEL), place.alias("_place")), "_place", [LABEL])
         totals, extremes = self._order.totals(), self._order.extremes()
         self.sizes = {group[0]: totals[group] for group in sorted(totals, key=extremes.get)}
 
@@ -68,7 +68,7 @@ class _Lineup:
         }
         firsts = self._order.values_at(starts)
         passed = [
-            ((F.col(LABEL) == group[0]) & (self._place >= firsts[group][start])).cast("int")
+            ((self._label == group[0]) & (self._place >= firsts[group][start])).cast("int")
             for group, found in starts.items()
             for start in found
         ]
@@ -80,66 +80,92 @@ def _draw(key: str, seed: int) -> Column:
 
 
 def stratified_split(
-    members: DataFrame, key: str = ROW_ID, test_share: float = TEST_SHARE, seed: int = SEED
+    members: DataFrame,
+    key: str = ROW_ID,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+    label: str = LABEL,
+    allow_lonely: bool = False,
 ) -> DataFrame:
-    """Add a random ``side`` to the labeled members, with exact sizes that keep the class shares. Keys are unique."""
-    labeled = labeled_only(require_columns(members, [key]))
-    lineup = _Lineup(labeled, _draw(key, seed))
-    quotas = {label: [quota] for label, quota in split_quotas(lineup.sizes, test_share).items()}
+    """Add a random ``side`` to the labeled members, with exact sizes that keep the class shares. Keys are unique.
+
+    A class with a single member is an error, unless ``allow_lonely`` lets it be on one side only.
+    """
+    labeled = labeled_only(require_columns(members, [key]), label)
+    lineup = _Lineup(labeled, _draw(key, seed), label)
+    quotas = {value: [quota] for value, quota in split_quotas(lineup.sizes, test_share, allow_lonely).items()}
     return labeled.withColumn(SIDE, F.when(lineup.part(quotas) == 0, TEST).otherwise(TRAIN))
 
 
-def stratified_folds(members: DataFrame, key: str = ROW_ID, folds: int = FOLDS, seed: int | None = None) -> DataFrame:
+def stratified_folds(
+    members: DataFrame, key: str = ROW_ID, folds: int = FOLDS, seed: int | None = None, label: str = LABEL
+) -> DataFrame:
     """Add a ``fold`` to the labeled members. Fold sizes differ by at most one, overall and within each class.
 
     With a seed the members are drawn at random. Without one they fill the folds in the order of their numeric key.
     """
-    labeled = labeled_only(require_columns(members, [key]))
-    lineup = _Lineup(labeled, F.col(key) if seed is None else _draw(key, seed))
+    labeled = labeled_only(require_columns(members, [key]), label)
+    lineup = _Lineup(labeled, F.col(key) if seed is None else _draw(key, seed), label)
     return labeled.withColumn(FOLD, lineup.part(fold_quotas(lineup.sizes, folds)))
 
 
-def customer_classes(rows: DataFrame, order: str = ROW_ID) -> DataFrame:
+def customer_classes(rows: DataFrame, names: LabeledColumns = STANDARD_NAMES) -> DataFrame:
     """One row per customer: its first non-null label, ``row_count``, ``labeled_count`` and ``high_risk_count``.
 
-    A table without the ``order`` column has no first row. Its labels should be constant per customer, and the higher
-    one counts where they are not.
+    A table without a row id has no first row, and there a customer's highest label counts.
     """
-    require_columns(rows, [CUSTOMER, LABEL])
-    label = F.col(LABEL)
-    first = F.min_by(label, F.when(label.isNotNull(), F.col(order))) if order in rows.columns else F.max(label)
-    known = rows.where(F.col(CUSTOMER).isNotNull())
-    return known.groupBy(CUSTOMER).agg(
-        first.alias(LABEL),
+    require_columns(rows, [names.customer, names.label])
+    label = F.col(names.label)
+    first = F.min_by(label, F.when(label.isNotNull(), F.col(names.row_id)))
+    known = rows.where(F.col(names.customer).isNotNull())
+    return known.groupBy(names.customer).agg(
+        (first if names.row_id in rows.columns else F.max(label)).alias(names.label),
         F.count("*").alias(ROW_COUNT),
         F.count(label).alias("labeled_count"),
         F.count_if(label == 1).alias("high_risk_count"),
     )
 
 
-def split_customers(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def split_customers(
+    rows: DataFrame,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+    names: LabeledColumns = STANDARD_NAMES,
+    allow_lonely: bool = False,
+) -> DataFrame:
     """The ``customer_classes`` of the labeled rows, each customer with its ``side``."""
-    return stratified_split(materialize(customer_classes(labeled_only(rows))), CUSTOMER, test_share, seed)
+    classes = materialize(customer_classes(labeled_only(rows, names.label), names))
+    return stratified_split(classes, names.customer, test_share, seed, names.label, allow_lonely)
 
 
-def fold_customers(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+def fold_customers(
+    rows: DataFrame, folds: int = FOLDS, seed: int = SEED, names: LabeledColumns = STANDARD_NAMES
+) -> DataFrame:
     """The ``customer_classes`` of the labeled rows, each customer with its ``fold``."""
-    return stratified_folds(materialize(customer_classes(labeled_only(rows))), CUSTOMER, folds, seed)
+    classes = materialize(customer_classes(labeled_only(rows, names.label), names))
+    return stratified_folds(classes, names.customer, folds, seed, names.label)
 
 
-def carry_to_rows(rows: DataFrame, customers: DataFrame, *assignments: str) -> DataFrame:
+def carry_to_rows(
+    rows: DataFrame, customers: DataFrame, *assignments: str, names: LabeledColumns = STANDARD_NAMES
+) -> DataFrame:
     """The labeled rows of these customers, with their customer's side or fold."""
-    return attach(labeled_only(rows), customers.select(CUSTOMER, ROW_COUNT, *assignments), CUSTOMER, "inner")
+    assigned = customers.select(names.customer, ROW_COUNT, *assignments)
+    return attach(labeled_only(rows, names.label), assigned, names.customer, "inner")
 
 
-def split_by_customer(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def split_by_customer(
+    rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, names: LabeledColumns = STANDARD_NAMES
+) -> DataFrame:
     """Add a ``side`` to the labeled rows that have a customer, so that no customer is on both sides."""
-    return carry_to_rows(rows, split_customers(rows, test_share, seed), SIDE)
+    return carry_to_rows(rows, split_customers(rows, test_share, seed, names), SIDE, names=names)
 
 
-def fold_by_customer(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+def fold_by_customer(
+    rows: DataFrame, folds: int = FOLDS, seed: int = SEED, names: LabeledColumns = STANDARD_NAMES
+) -> DataFrame:
     """Add a ``fold`` to the labeled rows that have a customer, so that no customer is in two folds."""
-    return carry_to_rows(rows, fold_customers(rows, folds, seed), FOLD)
+    return carry_to_rows(rows, fold_customers(rows, folds, seed, names), FOLD, names=names)
 
 
 def on_side(rows: DataFrame, side: str) -> DataFrame:

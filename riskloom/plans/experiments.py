@@ -2,14 +2,16 @@
 
 import uuid
 from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.config import AMOUNT_STATISTICS, CATEGORIES, CUSTOMER, LABEL, MODEL_INPUTS
-from riskloom.models.learners import Settings, TrainingSet, fit_model, fit_with_categories
+from riskloom.config import AMOUNT_STATISTICS, CATEGORIES, CUSTOMER, LABEL, MODEL_INPUTS, LabeledColumns
+from riskloom.models.learners import STANDARD_SETTINGS, Settings, TrainingSet, fit_model, fit_with_categories
 from riskloom.models.model import BOOSTING, FOREST, RiskModel
+from riskloom.operators.columns import require_columns
 from riskloom.operators.explain import waterfall
 from riskloom.operators.joins import ROW_COUNT
 from riskloom.operators.metrics import evaluate
@@ -24,8 +26,10 @@ from riskloom.operators.splits import (
     split_by_customer,
     split_customers,
 )
-from riskloom.runtime import concurrently, local_table, materialize_columnar, spread
+from riskloom.plans.training import report_class_balance, run_log
+from riskloom.runtime import concurrently, local_table, lookup_table, materialize_columnar, spread
 from riskloom.sources.model_store import ModelStore
+from riskloom.sources.tracking import run_records
 
 ROW_KEYS = (ROW_ID, CUSTOMER, LABEL)
 
@@ -71,6 +75,43 @@ def holdout_explanations(
     return reduce(DataFrame.unionByName, explained)
 
 
+def train_on_outcome(
+    table: DataFrame,
+    names: LabeledColumns,
+    experiment: str,
+    model_folder: str,
+    inputs: Sequence[str] = MODEL_INPUTS,
+    families: Mapping[str, Settings] = STANDARD_SETTINGS,
+) -> DataFrame:
+    """Fit, log and save each family on an observed outcome, such as a fraud flag, instead of the proxy label.
+
+    Rows need a customer and an outcome of 0 or 1. A customer with any 1 counts as positive in the split. Returns every
+    row once per family, with its ``side``, its ``probability`` and the family's ``test_roc_auc``.
+    """
+    spark, session, started_at = table.sparkSession, uuid.uuid4().hex, datetime.now(UTC)
+    keys = names.row_id, names.customer, names.label
+    observed = require_columns(table, [*keys, *inputs]).where(F.col(names.label).isin(0, 1))
+    rows = observed.select(*keys, *inputs).toDF(*ROW_KEYS, *inputs).withColumn(LABEL, F.col(LABEL).cast("int"))
+    customers = split_customers(rows.drop(ROW_ID), allow_lonely=True)
+    report_class_balance(customers, TRAIN)
+    sided = materialize_columnar(carry_to_rows(rows, customers, SIDE))
+
+    data = TrainingSet(on_side(sided, TRAIN), inputs)
+    models = concurrently(spark, lambda family: fit_model(data, family, families[family]), families)
+    scored = materialize_columnar(score_each(sided, dict(enumerate(models)), keep=[*ROW_KEYS, SIDE]))
+    metrics = sorted(evaluate(on_side(scored, TEST), [MODEL_ID]).collect(), key=lambda row: row[MODEL_ID])
+
+    settings = {family: {"label": names.label, **chosen} for family, chosen in families.items()}
+    run_log(spark, model_folder).append(run_records(spark, experiment, session, started_at, settings, metrics))
+    for model in models:
+        ModelStore(spark, model_folder).register(model, f"{experiment}-{model.family}", session)
+
+    areas = [(measured[MODEL_ID], family, measured["roc_auc"]) for family, measured in zip(families, metrics)]
+    details = lookup_table(spark, areas, f"{MODEL_ID} bigint, family string, test_roc_auc double")
+    given = (F.col(own).alias(name) for own, name in zip(ROW_KEYS, keys))
+    return scored.join(details, MODEL_ID).select("family", *given, SIDE, PROBABILITY, "test_roc_auc")
+
+
 def measure_leakage(labeled: DataFrame, settings: Settings | None = None) -> DataFrame:
     """Test ROC AUC of boosted trees without (``safe``) and with (``leaky``) the customer amount statistics."""
     spark = labeled.sparkSession

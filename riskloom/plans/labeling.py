@@ -97,9 +97,9 @@ class LabelBook:
     A label depends on all other customers, so everyone is relabeled after a load, but from the totals alone.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, Location(spark, folder)
-        self._totals = KeyedTable(spark, f"{folder}/totals", TOTALS, CUSTOMER, buckets)
+        self._totals = KeyedTable(spark, f"{folder}/totals", TOTALS, CUSTOMER)
 
     def apply(self, load: str, transactions: DataFrame) -> None:
         """Count a named load of transactions, once however often it is applied, and store the resulting labels."""

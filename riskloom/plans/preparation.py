@@ -4,19 +4,18 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import CUSTOMER, LABEL
-from riskloom.functions.times import wall_clock
 from riskloom.operators.columns import drop_columns, nan_as_null, require_columns
 from riskloom.operators.features import UNUSED_COLUMNS, with_amount_statistics, with_calendar
 from riskloom.operators.labels import label_customers, with_labels
 from riskloom.plans.stages import Stages
-from riskloom.sources.deliveries import LoadedLines, scan_text
+from riskloom.sources.deliveries import LoadedLines
 from riskloom.sources.files import require_apart
 from riskloom.sources.schemas import LABELED, PROCESSED, RAW_TRANSACTIONS
-from riskloom.sources.stored import Journal
+from riskloom.sources.stored import ReplacedFolder
 from riskloom.sources.tables import read_csv, read_input, write_csv
 
 log = logging.getLogger(__name__)
@@ -47,23 +46,20 @@ def read_processed(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, LABELED)
 
 
-def _journal(spark: SparkSession, processed_path: str) -> Journal:
-    return Journal(spark, processed_path, lambda rows: write_csv(rows, processed_path))
-
-
 def build_features(spark: SparkSession, raw_path: str, processed_path: str) -> FeatureReport:
     """Write the processed table: every transaction with its customer's amount statistics and its calendar fields."""
     require_apart(spark, processed_path, raw_path)
     transactions = read_transactions(spark, raw_path, FEATURE_SOURCES)
-    _journal(spark, processed_path).supersede()
+    ReplacedFolder(spark, processed_path).recover()
     return _write_features(transactions, processed_path)
 
 
 def _write_features(transactions: DataFrame, processed_path: str) -> FeatureReport:
     featured = with_calendar(with_amount_statistics(nan_as_null(transactions)))
-    write_csv(drop_columns(featured, UNUSED_COLUMNS), processed_path)
-    unreadable = F.count("start_time") - F.count(wall_clock(transactions.schema["start_time"]))
-    report = FeatureReport(*transactions.agg(F.count("*"), unreadable).first())
+    written, unreadable = Observation(), F.count("start_time") - F.count("transaction_hour")
+    counted = featured.observe(written, F.count("*").alias("rows"), unreadable.alias("unreadable_times"))
+    write_csv(drop_columns(counted, UNUSED_COLUMNS), processed_path)
+    report = FeatureReport(**written.get)
     log.info("wrote %d rows to %s; %d have an unreadable time", report.rows, processed_path, report.unreadable_times)
     return report
 
@@ -71,10 +67,10 @@ def _write_features(transactions: DataFrame, processed_path: str) -> FeatureRepo
 def add_labels(spark: SparkSession, raw_path: str, processed_path: str) -> LabelReport:
     """Merge the customers' risk labels into the stored processed table, in place of any it has."""
     require_apart(spark, processed_path, raw_path)
-    journal = _journal(spark, processed_path)
-    journal.recover()
+    table = ReplacedFolder(spark, processed_path)
+    table.recover()
     labeled, report = _labeled(read_transactions(spark, raw_path), processed_path)
-    journal.commit(labeled)
+    table.replace(lambda draft: write_csv(labeled, draft))
     return report
 
 
@@ -98,7 +94,7 @@ def prepare_deliveries(spark: SparkSession, landing: str, output: str) -> DataFr
     processed_path, labeled_path = f"{output}/processed", f"{output}/labeled"
 
     def load() -> None:
-        log.info("loaded lines by status: %s", lines.store_text(scan_text(spark.read, landing), landing))
+        log.info("loaded lines by status: %s", lines.load(landing))
 
     stages.run("lines", load)
     transactions = lines.records().drop("file_name")

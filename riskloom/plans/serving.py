@@ -1,4 +1,4 @@
-"""Jobs that apply the served model: scores, explanations, and the summary that is read before deployment.
+"""Jobs that apply the served model: scores, explanations, a summary for review, and a report on drift.
 
 ``models`` is a model folder or a registry table. Each job loads the latest version once and replaces its output.
 """
@@ -6,10 +6,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.config import LABEL, SERVED_MODEL
+from riskloom.config import LABEL, MONEY, SERVED_MODEL
+from riskloom.functions.times import month_start
+from riskloom.operators.drift import ALERT_LEVEL, BINS, decile_cuts, population_stability
 from riskloom.operators.explain import contribution_summary, waterfall
-from riskloom.operators.scoring import with_decision
+from riskloom.operators.features import labeled_only, with_calendar
+from riskloom.operators.scoring import with_decision, with_probabilities
 from riskloom.operators.validation import FORM_CHOICES, broken_rules
+from riskloom.plans.preparation import read_transactions
 from riskloom.runtime import spread
 from riskloom.sources.files import require_apart
 from riskloom.sources.model_store import load_served_model
@@ -17,6 +21,8 @@ from riskloom.sources.schemas import APPLICANTS, TRAINING_TABLE
 from riskloom.sources.tables import read_input, replace_table
 
 APPLICANT = "applicant_id"
+# The month and the year differ from one month to the next by definition, so they are not watched for drift.
+WATCHED_INPUTS = (*MONEY, "pricing_strategy", "transaction_hour", "transaction_day")
 
 
 def score_applicants(
@@ -51,5 +57,27 @@ def summarize_model(
     """Store and return how strongly, and in which direction, each input moves the model's scores of a table."""
     require_apart(spark, output_path, input_path, models)
     model = load_served_model(spark, models, model_name)
-    rows = read_input(spark, input_path, TRAINING_TABLE, model.features)
+    rows = read_input(spark, input_path, TRAINING_TABLE, model.features, from_partner=True)
     return replace_table(contribution_summary(rows, model), output_path)
+
+
+def monitor_drift(
+    spark: SparkSession,
+    models: str,
+    data_path: str,
+    raw_path: str,
+    output_path: str,
+    alert_level: float = ALERT_LEVEL,
+    model_name: str = SERVED_MODEL,
+) -> DataFrame:
+    """Store and return how far each month's arriving transactions, and their scores, lie from the training rows."""
+    require_apart(spark, output_path, data_path, raw_path, models)
+    model = load_served_model(spark, models, model_name)
+    needed = [LABEL, *WATCHED_INPUTS, *model.features]
+    training_rows = labeled_only(read_input(spark, data_path, TRAINING_TABLE, needed, from_partner=True))
+    arrived = with_calendar(read_transactions(spark, raw_path, ["ingested_at", "start_time"]))
+    arrived = arrived.withColumn("month_start", month_start(F.col("ingested_at")))
+
+    cuts = {**decile_cuts(training_rows, WATCHED_INPUTS), "score": [step / BINS for step in range(1, BINS)]}
+    baseline, current = (with_probabilities(rows, {"score": model}) for rows in (training_rows, arrived))
+    return replace_table(population_stability(baseline, current, cuts, "month_start", alert_level), output_path)

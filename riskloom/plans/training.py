@@ -1,22 +1,23 @@
 """Training jobs: from a labeled table, or from raw transactions, to a registered champion."""
 
-import hashlib
 import json
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.config import CUSTOMER, FOLDS, LABEL, MODEL_INPUTS, SEED, SERVED_MODEL, TEST_SHARE
+from riskloom.config import CUSTOMER, FOLDS, LABEL, MODEL_INPUTS, MONEY, SEED, SERVED_MODEL, TEST_SHARE
 from riskloom.errors import ConsistencyError, InsufficientDataError
+from riskloom.models.learners import STANDARD_LIMITS, TreeLimits
 from riskloom.models.model import RiskModel
-from riskloom.models.search import DRAWS, GRIDS, Grid, SearchResult, search
+from riskloom.models.search import DRAWS, GRIDS, Grid, search
 from riskloom.operators.champions import session_champions
-from riskloom.operators.features import labeled_only, labeled_transactions
+from riskloom.operators.columns import require_columns
+from riskloom.operators.features import labeled_only, labeled_transactions, safe_inputs
 from riskloom.operators.metrics import CONFUSION, RATES, evaluate
 from riskloom.operators.scoring import MODEL_ID, PROBABILITY, score_each, with_probabilities, with_probability
 from riskloom.operators.splits import (
@@ -28,6 +29,7 @@ from riskloom.operators.splits import (
     carry_to_rows,
     class_balance,
     on_side,
+    split_by_customer,
     split_customers,
     stratified_folds,
     stratified_split,
@@ -37,9 +39,9 @@ from riskloom.plans.stages import Stages
 from riskloom.runtime import local_table, materialize, materialize_columnar
 from riskloom.sources.files import Location, require_apart
 from riskloom.sources.model_store import ModelStore
-from riskloom.sources.schemas import TRAINING_RUNS, TRAINING_TABLE
-from riskloom.sources.tables import read_input, write_csv
-from riskloom.sources.tracking import RunLog
+from riskloom.sources.schemas import BIGINT, INT, TEXT, TRAINING_TABLE, record
+from riskloom.sources.tables import read_input, read_partner_csv, write_csv
+from riskloom.sources.tracking import RunLog, run_records
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +64,7 @@ class TrainingOptions:
     test_share: float = TEST_SHARE
     seed: int = SEED
     model_name: str = SERVED_MODEL
+    limits: TreeLimits = STANDARD_LIMITS
 
 
 STANDARD_OPTIONS = TrainingOptions()
@@ -78,28 +81,70 @@ def train_champion(
     model_folder: str,
     options: TrainingOptions = STANDARD_OPTIONS,
     session: str | None = None,
+    from_partner: bool = True,
 ) -> DataFrame:
     """Tune each family on the training customers, measure it on the others, and register the best.
 
     Returns one row per family with its chosen settings and test metrics. The champion is picked on these same test
     metrics, so its own are slightly optimistic. Repeating a named ``session`` logs and registers nothing twice.
+
+    CSV may have headers such as ``CustomerId``, tokens such as ``NA`` and labels such as ``1.0``. Turn ``from_partner``
+    off for this library's own CSV if such a token may be a real customer id.
+    """
+    table = read_input(spark, data_path, TRAINING_TABLE, [CUSTOMER, LABEL, *options.inputs], from_partner)
+    return _compete(table, experiment, model_folder, options, session or uuid.uuid4().hex)
+
+
+def train_from_csv(
+    spark: SparkSession, csv_path: str, experiment: str, model_folder: str, options: TrainingOptions = STANDARD_OPTIONS
+) -> DataFrame:
+    """As ``train_champion``, for CSV whose columns are not known beforehand. Returns its records, scored.
+
+    Every column that holds only numerals is an input, unless it identifies a row or would leak the label. Each record
+    with a customer and a label gets its ``side`` and the ``probability`` under the champion as loaded from storage.
     """
-    session, started_at = session or uuid.uuid4().hex, datetime.now(UTC).replace(tzinfo=None)
-    table = read_input(spark, data_path, TRAINING_TABLE, [CUSTOMER, LABEL, *options.inputs])
+    keys = record(**{ROW_ID: BIGINT, CUSTOMER: TEXT, LABEL: INT})
+    records = read_partner_csv(spark, csv_path, keys, TRAINING_TABLE.names)
+    table, session = materialize_columnar(require_columns(records, [CUSTOMER, LABEL], csv_path)), uuid.uuid4().hex
+    options = replace(options, inputs=safe_inputs(table))
+    _compete(table, experiment, model_folder, options, session)
+
+    champion = _session_champion(ModelStore(spark, model_folder), options.model_name, session)
+    scored = _with_champion_scores(split_by_customer(table, options.test_share, options.seed), champion)
+    shown = [name for name in (ROW_ID, CUSTOMER, *MONEY, LABEL) if name in table.columns]
+    as_read = (F.col(name).try_cast(TRAINING_TABLE[name].dataType) for name in shown)
+    return scored.select(*as_read, F.lit(len(options.inputs)).alias("input_count"), SIDE, "family", PROBABILITY)
+
+
+def _session_champion(store: ModelStore, name: str, session: str) -> RiskModel | None:
+    version = store.version_from(name, session)
+    return None if version is None else store.load(name, version)
+
+
+def _with_champion_scores(rows: DataFrame, champion: RiskModel | None) -> DataFrame:
+    """Add ``family`` and ``probability``, both null if there is no champion."""
+    scored = with_probability(rows, champion) if champion else rows.withColumn(PROBABILITY, F.lit(None).cast("double"))
+    return scored.withColumn("family", F.lit(champion and champion.family).cast("string"))
+
+
+def _compete(table: DataFrame, experiment: str, model_folder: str, options: TrainingOptions, session: str) -> DataFrame:
+    spark, started_at = table.sparkSession, datetime.now(UTC)
     wanted = {ROW_ID, CUSTOMER, LABEL, *options.inputs}
     rows = materialize_columnar(labeled_only(table.select(*(name for name in table.columns if name in wanted))))
 
     customers = split_customers(rows, options.test_share, options.seed)
-    check_class_balance(customers)
+    report_class_balance(customers, TEST)
     folded = stratified_folds(on_side(customers, TRAIN), CUSTOMER, options.folds, options.seed)
     train_rows = carry_to_rows(rows, folded, FOLD)
-    found = list(search(train_rows, options.grids, options.inputs, options.folds, options.draws, options.seed).values())
+    how = options.grids, options.inputs, options.folds, options.draws, options.seed, options.limits
+    found = list(search(train_rows, *how).values())
 
     test_rows = materialize_columnar(carry_to_rows(rows, on_side(customers, TEST)).select(*options.inputs, LABEL))
     scored = score_each(test_rows, dict(enumerate(result.model for result in found)), keep=[LABEL])
     metrics = sorted(evaluate(scored, [MODEL_ID]).collect(), key=lambda row: row[MODEL_ID])
 
-    runs = _run_records(spark, experiment, session, started_at, found, metrics)
+    chosen = {result.model.family: result.best.settings for result in found}
+    runs = run_records(spark, experiment, session, started_at, chosen, metrics)
     run_log(spark, model_folder).append(runs)
     store = ModelStore(spark, model_folder)
     models = {result.model.family: result.model for result in found}
@@ -119,34 +164,13 @@ def train_champion(
     return local_table(spark, summary, _SUMMARY)
 
 
-def check_class_balance(customers: DataFrame) -> None:
-    """Report the classes on each side of ``split_customers``, and stop if the test side cannot be evaluated."""
+def report_class_balance(customers: DataFrame, needed_on: str) -> None:
+    """Log the classes on each side of ``split_customers``, and stop if the side they are ``needed_on`` lacks one."""
     balance = class_balance(customers).collect()
     for line in balance:
         log.info("%s, label %d: %d customers, %d rows", line[SIDE], line[LABEL], line.customer_count, line.row_count)
-    if not all(line.has_both_classes for line in balance if line[SIDE] == TEST):
-        raise InsufficientDataError("the test side lacks a class, so ROC AUC cannot be measured on it")
-
-
-def _run_records(
-    spark: SparkSession,
-    experiment: str,
-    session: str,
-    started_at: datetime,
-    found: Sequence[SearchResult],
-    metrics: Sequence[Row],
-) -> DataFrame:
-    """One run per family. Ids follow from the session's name and ascend in family order."""
-    session_id = int.from_bytes(hashlib.sha256(session.encode()).digest()[:7])
-    records = []
-    for place, (result, measured) in enumerate(zip(found, metrics)):
-        params = [
-            {"param": name, "setting": None if value is None else str(value)}
-            for name, value in result.best.settings.items()
-        ]
-        scores = (measured[name] for name in (*RATES, "roc_auc"))
-        records.append((session_id + place, session_id, experiment, result.model.family, started_at, params, *scores))
-    return local_table(spark, records, TRAINING_RUNS)
+    if not all(line.has_both_classes for line in balance if line[SIDE] == needed_on):
+        raise InsufficientDataError(f"the {needed_on} side lacks a class")
 
 
 def _register_champion(store: ModelStore, model: RiskModel, name: str, session: str, test_rows: DataFrame) -> None:
@@ -181,25 +205,24 @@ def label_train_and_score(
     def label() -> None:
         write_csv(labeled_transactions(read_transactions(spark, raw_path, FEATURE_SOURCES)), labeled_path)
 
+    def train() -> None:
+        train_champion(spark, labeled_path, experiment, model_folder, options, session, from_partner=False)
+
     def score() -> None:
-        store = ModelStore(spark, model_folder)
-        version = store.version_from(options.model_name, session)
-        champion = None if version is None else store.load(options.model_name, version)
+        champion = _session_champion(ModelStore(spark, model_folder), options.model_name, session)
         _customer_scores(read_processed(spark, labeled_path), champion, options).write.parquet(scores_path, "overwrite")
 
     stages.run("labeled", label)
-    stages.run("champion", lambda: train_champion(spark, labeled_path, experiment, model_folder, options, session))
+    stages.run("champion", train)
     stages.run("scores", score)
     return spark.read.parquet(scores_path)
 
 
 def _customer_scores(labeled: DataFrame, champion: RiskModel | None, options: TrainingOptions) -> DataFrame:
     """The split depends only on customers, their labels and the seed, so drawing it again gives the same sides."""
-    rows = labeled_only(labeled)
-    scored = with_probability(rows, champion) if champion else rows.withColumn(PROBABILITY, F.lit(None).cast("double"))
-    customers = scored.groupBy(CUSTOMER).agg(
+    scored = _with_champion_scores(labeled_only(labeled), champion)
+    customers = scored.groupBy(CUSTOMER, "family").agg(
         F.max(LABEL).alias(LABEL), F.count("*").alias("row_count"), F.avg(PROBABILITY).alias("mean_probability")
     )
-    family = F.lit(champion and champion.family).cast("string").alias("family")
     sided = stratified_split(materialize(customers), CUSTOMER, options.test_share, options.seed)
-    return sided.select(CUSTOMER, LABEL, "row_count", SIDE, family, "mean_probability")
+    return sided.select(CUSTOMER, LABEL, "row_count", SIDE, "family", "mean_probability")

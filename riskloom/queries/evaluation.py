@@ -1,5 +1,7 @@
 """Measuring saved models on the labeled rows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.config import AMOUNT_STATISTICS, LABEL, MODEL_INPUTS
@@ -18,9 +20,11 @@ from riskloom.operators.metrics import (
 )
 from riskloom.operators.scoring import MODEL_ID, score_each, with_model_details, with_probability
 from riskloom.queries.sql_parts import LABELED, LABELED_ROWS, areas, by_category, scored, timed, union_each
-from riskloom.sources.model_store import latest_model, registry_models
+from riskloom.sources.model_store import latest_model, over_all_models
 from riskloom.sources.tables import read_table
 
+Models = dict[int, RiskModel]
+
 _UNDER_EVERY_MODEL = scored(LABELED_ROWS, "(SELECT * FROM model_registry)")
 _CONFUSION = """
     count(*) FILTER ({0} AND is_high_risk = 1) AS tp, count(*) FILTER ({0} AND is_high_risk = 0) AS fp,
@@ -29,9 +33,11 @@ _PRECISION_AND_RECALL = "tp / greatest(tp + fp, 1) AS precision_score, tp / grea
 _F1 = "2 * tp / greatest(2 * tp + fp + fn, 1) AS f1"
 
 
-def _scored_by_all(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[int, RiskModel]]:
-    models = registry_models(read_table(spark, data_dir, "model_registry"))
-    return score_each(labeled_only(read_table(spark, data_dir, "training_rows")), models, keep=[LABEL]), models
+def _for_all_models(spark: SparkSession, data_dir: str, measure: Callable[[DataFrame, Models], DataFrame]) -> DataFrame:
+    """Hand ``measure`` the scores of the labeled rows under each group of saved models."""
+    rows = labeled_only(read_table(spark, data_dir, "training_rows"))
+    registry = read_table(spark, data_dir, "model_registry")
+    return over_all_models(registry, lambda models: measure(score_each(rows, models, keep=[LABEL]), models))
 
 
 def _scored_by_served(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +47,11 @@ def _scored_by_served(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, accuracy, precision, recall and F1 of every saved model."""
-    scores, models = _scored_by_all(spark, data_dir)
-    measured = confusion_metrics(keep_groups(scores, MODEL_ID, models), [MODEL_ID])
-    return with_model_details(measured, models).select(MODEL_ID, "model_name", "model_version", *CONFUSION, *RATES)
+
+    def measure(scores: DataFrame, models: Models) -> DataFrame:
+        return with_model_details(confusion_metrics(keep_groups(scores, MODEL_ID, models), [MODEL_ID]), models)
+
+    return _for_all_models(spark, data_dir, measure).select(MODEL_ID, "model_name", "model_version", *CONFUSION, *RATES)
 
 
 CLASSIFICATION_METRICS_SQL = f"""
@@ -56,9 +64,11 @@ FROM scored GROUP BY model_id, model_name, model_version
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under the ROC curve of every saved model."""
-    scores, models = _scored_by_all(spark, data_dir)
-    measured = evaluate(keep_groups(scores, MODEL_ID, models), [MODEL_ID])
-    return measured.select(MODEL_ID, "positives", "negatives", "roc_auc")
+
+    def measure(scores: DataFrame, models: Models) -> DataFrame:
+        return evaluate(keep_groups(scores, MODEL_ID, models), [MODEL_ID])
+
+    return _for_all_models(spark, data_dir, measure).select(MODEL_ID, "positives", "negatives", "roc_auc")
 
 
 ROC_AUC_SQL = f"WITH {_UNDER_EVERY_MODEL}, {areas('scored', 'model_id')} SELECT * FROM areas"
@@ -66,8 +76,7 @@ ROC_AUC_SQL = f"WITH {_UNDER_EVERY_MODEL}, {areas('scored', 'model_id')} SELECT
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Certain bounds on every saved model's ROC AUC, from counts alone."""
-    scores, models = _scored_by_all(spark, data_dir)
-    return bounded_roc_auc(scores, MODEL_ID, list(models))
+    return _for_all_models(spark, data_dir, lambda scores, models: bounded_roc_auc(scores, MODEL_ID, list(models)))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

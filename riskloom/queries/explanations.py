@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import MODEL_INPUTS, SERVED_MODEL
-from riskloom.models.model import BOOSTING, FOREST, LOGISTIC
+from riskloom.models.model import BOOSTING, FOREST, LOGISTIC, RiskModel
 from riskloom.operators.explain import (
     OUTPUT,
     contribution_summary,
@@ -20,7 +20,7 @@ from riskloom.operators.scoring import MODEL_ID
 from riskloom.plans.serving import APPLICANT, explain_applicants, summarize_model
 from riskloom.queries.sql_parts import each, present
 from riskloom.runtime import local_table, new_folder, spread
-from riskloom.sources.model_store import latest_model, registry_models
+from riskloom.sources.model_store import latest_model, over_all_models
 from riskloom.sources.schemas import BIGINT, DOUBLE, record
 from riskloom.sources.tables import read_table, table_path
 
@@ -38,11 +38,15 @@ def _applicant_contributions(registry: DataFrame, data_dir: str) -> DataFrame:
     """Every applicant's contributions under each of these models; no rows if there is none."""
     spark = registry.sparkSession
     applicants = read_table(spark, data_dir, "applicants")
-    explained = []
-    for model_id, model in registry_models(registry).items():
-        rows = (applicants if model.is_linear else spread(applicants)).withColumn(MODEL_ID, F.lit(model_id))
-        explained.append(with_contributions(rows, model, [MODEL_ID, APPLICANT]))
-    return reduce(DataFrame.unionByName, explained, local_table(spark, [], _CONTRIBUTIONS))
+
+    def explain(models: dict[int, RiskModel]) -> DataFrame:
+        explained = []
+        for model_id, model in models.items():
+            rows = (applicants if model.is_linear else spread(applicants)).withColumn(MODEL_ID, F.lit(model_id))
+            explained.append(with_contributions(rows, model, [MODEL_ID, APPLICANT]))
+        return reduce(DataFrame.unionByName, explained, local_table(spark, [], _CONTRIBUTIONS))
+
+    return over_all_models(registry, explain)
 
 
 def _under_latest(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
@@ -82,8 +86,8 @@ def shap_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shap_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each input's signed mean contribution under every saved model, to spot directions that make no business sense."""
-    models = registry_models(read_table(spark, data_dir, "model_registry"))
-    return mean_contributions(read_table(spark, data_dir, "applicants"), models)
+    registry, applicants = read_table(spark, data_dir, "model_registry"), read_table(spark, data_dir, "applicants")
+    return over_all_models(registry, lambda models: mean_contributions(applicants, models))
 
 
 def applicant_explanation_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,4 +111,4 @@ def concerning_directions(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The importance of the served model's inputs over all transactions, estimated to within 3% of the largest."""
     model = latest_model(read_table(spark, data_dir, "model_registry"))
-    return estimated_importance(with_calendar(read_table(spark, data_dir, "raw_transactions")), model)
+    return estimated_importance(read_table(spark, data_dir, "raw_transactions"), model, with_inputs=with_calendar)

@@ -7,11 +7,20 @@ from riskloom.config import CUSTOMER, LABEL
 from riskloom.operators.customers import activity_totals
 from riskloom.operators.features import with_calendar
 from riskloom.operators.labels import label_totals
-from riskloom.operators.scoring import PROBABILITY, compare_decisions, is_flagged, with_probability
-from riskloom.plans.serving import score_applicants
-from riskloom.queries.sql_parts import CALENDAR_FIELDS, SERVED_MODEL, risk_labels, scored, timed
+from riskloom.operators.scoring import MODEL_ID, PROBABILITY, compare_decisions, is_flagged, with_probability
+from riskloom.plans.serving import WATCHED_INPUTS, monitor_drift, score_applicants
+from riskloom.queries.sql_parts import (
+    CALENDAR_FIELDS,
+    LABELED_ROWS,
+    SERVED_MODEL,
+    present,
+    risk_labels,
+    scored,
+    timed,
+    union_each,
+)
 from riskloom.runtime import new_folder
-from riskloom.sources.model_store import latest_model, registry_models, served_id
+from riskloom.sources.model_store import latest_entry, latest_model, over_all_models
 from riskloom.sources.tables import read_table, table_path
 
 
@@ -31,9 +40,10 @@ FROM scored
 
 def version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many decisions about the applicants would flip under each other saved model, and how far scores move."""
-    models = registry_models(read_table(spark, data_dir, "model_registry"))
-    served = models.pop(served_id(models))
-    return compare_decisions(read_table(spark, data_dir, "applicants"), served, models)
+    registry, applicants = read_table(spark, data_dir, "model_registry"), read_table(spark, data_dir, "applicants")
+    served_id, served = latest_entry(registry)
+    others = registry.where(F.col(MODEL_ID) != served_id)
+    return over_all_models(others, lambda models: compare_decisions(applicants, served, models))
 
 
 VERSION_COMPARISON_SQL = f"""
@@ -70,3 +80,38 @@ SELECT customer_id, count(*) AS row_count, count(*) FILTER (p >= 0.5) AS flagged
     max(p) AS max_probability, max(is_high_risk) AS proxy_label
 FROM scored JOIN risk_labels USING (customer_id) GROUP BY customer_id
 """
+
+
+def drift_monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return, per month of arrival, how far inputs and scores have drifted from the training rows."""
+    inputs = (table_path(data_dir, name) for name in ("model_registry", "training_rows", "raw_transactions"))
+    return monitor_drift(spark, *inputs, new_folder(spark, "drift"))
+
+
+_BOTH_POPULATIONS = f"""(
+    SELECT date_trunc('month', ingested_at)::DATE AS month_start, *, {CALENDAR_FIELDS} FROM timed
+    UNION ALL BY NAME {LABELED_ROWS})"""
+_CELLS = f"SELECT month_start, '{{0}}' AS feature, {present('{0}')} AS x FROM (SELECT *, p AS score FROM scored)"
+
+DRIFT_MONITORING_JOB_SQL = f"""
+WITH {timed()}, {scored(_BOTH_POPULATIONS)},
+cells AS ({union_each(_CELLS, [*WATCHED_INPUTS, "score"])}),
+ordered AS (SELECT feature, list(x ORDER BY x) AS xs FROM cells WHERE month_start IS NULL AND x IS NOT NULL GROUP BY 1),
+cuts AS (
+    SELECT feature, list(if(feature = 'score', k / 10, xs[(k * len(xs) + 9) // 10])) AS edges
+    FROM ordered, range(1, 10) AS steps(k) GROUP BY feature),
+counts AS (
+    SELECT month_start, feature, if(x IS NULL, 10, coalesce(len(list_filter(edges, lambda e: e < x)), 0)) AS bin,
+        count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY month_start, feature) AS share
+    FROM cells LEFT JOIN cuts USING (feature) GROUP BY 1, 2, 3),
+shares AS (
+    SELECT month_start, feature, bin, n, greatest(share, 0.0001) AS a, greatest(expected, 0.0001) AS b, expected
+    FROM (SELECT DISTINCT month_start, feature FROM counts WHERE month_start IS NOT NULL)
+    CROSS JOIN range(11) AS bins(bin)
+    LEFT JOIN counts USING (month_start, feature, bin)
+    LEFT JOIN (SELECT feature, bin, share AS expected FROM counts WHERE month_start IS NULL) USING (feature, bin))
+SELECT month_start, feature, sum(n)::BIGINT AS row_count,
+    coalesce(sum(n) FILTER (bin = 10), 0)::BIGINT AS missing_count,
+    if(count(expected) > 0, sum((a - b) * ln(a / b)), NULL) AS psi, psi >= 0.25 AS is_drifted
+FROM shares GROUP BY month_start, feature
+"""

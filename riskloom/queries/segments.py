@@ -4,13 +4,22 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.config import CUSTOMER, RFM
+from riskloom.config import CUSTOMER, RFM, TransactionColumns
 from riskloom.operators.clustering import Z_SCORES, segment_customers, segment_profiles, with_z_scores
+from riskloom.plans.datasets import DatasetConfig, customer_dataset
 from riskloom.plans.labeling import compare_label_methods, dated_rfm, label_by_cluster
+from riskloom.queries.features import ORDERS_SNAPSHOT
 from riskloom.queries.sql_parts import each, timed
 from riskloom.sources.tables import read_table, table_path
 
 SNAPSHOT = datetime(2026, 3, 1)
+BUYER_DATASET = DatasetConfig(
+    snapshot=ORDERS_SNAPSHOT,
+    source=TransactionColumns(customer="o_custkey", time="o_orderdate", amount="o_totalprice"),
+    key="buyer_id",
+    rfm=("idle_days", "order_count", "spend"),
+    label="low_spender",
+)
 
 
 def _rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +61,8 @@ def cluster_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the rank label and the cluster label agree, and who the customers are on whom they do not."""
     return compare_label_methods(read_table(spark, data_dir, "raw_transactions"), SNAPSHOT)
+
+
+def configured_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buyers of the ``orders`` table, segmented, labeled and split under the names that a configuration gives."""
+    return customer_dataset(read_table(spark, data_dir, "orders"), BUYER_DATASET)

@@ -8,7 +8,7 @@ from riskloom.operators.champions import METRICS, session_champions
 from riskloom.operators.scoring import PROBABILITY, score_each, with_model_details
 from riskloom.queries.sql_parts import present, scored, union_each
 from riskloom.runtime import new_folder
-from riskloom.sources.model_store import ModelStore, registry_models
+from riskloom.sources.model_store import ModelStore, model_groups
 from riskloom.sources.tables import read_table
 from riskloom.sources.tracking import RunLog, VersionList
 
@@ -76,8 +76,9 @@ SELECT *, model_version = max(model_version) OVER () AS is_latest FROM versions
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the registry's models to a folder, load the latest of each name from there, and score the applicants."""
     store = ModelStore(spark, new_folder(spark, "models"))
-    for model in registry_models(read_table(spark, data_dir, "model_registry")).values():
-        store.save(model)
+    for group in model_groups(read_table(spark, data_dir, "model_registry")):
+        for model in group.values():
+            store.save(model)
     latest = dict(enumerate(map(store.load, store.names())))
     scores = score_each(read_table(spark, data_dir, "applicants"), latest, keep=["applicant_id"])
     detailed = with_model_details(scores, latest)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.config import MODEL_INPUTS
+from riskloom.config import MODEL_INPUTS, LabeledColumns
 from riskloom.models.learners import TrainingSet, fit_model
 from riskloom.models.model import BOOSTING, FOREST, LOGISTIC
 from riskloom.models.search import GRIDS, SearchResult, search
@@ -13,6 +13,7 @@ from riskloom.plans.experiments import (
     holdout_scores,
     holdout_scores_with_categories,
     measure_leakage,
+    train_on_outcome,
 )
 from riskloom.plans.training import EXPERIMENT, label_train_and_score, train_champion
 from riskloom.runtime import local_table, new_folder
@@ -22,7 +23,7 @@ from riskloom.sources.tables import read_table, table_path
 
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms of a class-balanced logistic model fitted on all labeled rows."""
-    model = fit_model(TrainingSet(read_table(spark, data_dir, "training_rows"), for_trees=False), LOGISTIC)
+    model = fit_model(TrainingSet(read_table(spark, data_dir, "training_rows"), trees=None), LOGISTIC)
     terms = dict.fromkeys(MODEL_INPUTS, (None, None, None, None))
     terms |= {term.feature: (term.fill_value, term.center, term.spread, term.coef) for term in model.inputs}
     terms["intercept"] = (None, None, None, model.intercept)
@@ -89,6 +90,12 @@ def train_and_explain(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_explanations(read_table(spark, data_dir, "training_rows"), new_folder(spark, "models"))
 
 
+def outcome_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit, log and save the three families on the fraud flag, and return every row's probability under each."""
+    rows, names = read_table(spark, data_dir, "training_rows"), LabeledColumns(label="fraud_result")
+    return train_on_outcome(rows, names, "fraud", new_folder(spark, "models"))
+
+
 def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the three families, log their runs, register the champion, and return their test metrics."""
     return train_champion(spark, table_path(data_dir, "training_rows"), EXPERIMENT, new_folder(spark, "models"))

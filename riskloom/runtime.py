@@ -1,7 +1,6 @@
 """How work is sized, reused and overlapped on the cluster."""
 
 import math
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -15,13 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom.sources.files import Location
+from riskloom.sources.files import Location, scratch_area
 
 ROWS_PER_TASK = "spark.riskloom.rowsPerTask"
 BROADCAST_BYTES = "spark.riskloom.broadcastBytes"
-MAX_HOT_GROUPS = 8192
-
-_MAX_ROWS_PER_PARTITION = 4_000_000
+MODEL_BYTES = "spark.riskloom.modelBytes"
+MAX_HOT_GROUPS = 1 << 18
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -37,17 +35,29 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
 
 
+def require_shippable(spark: SparkSession, size: int, what: str) -> None:
+    """Stop before something fitted is sent to every executor if its measured bytes are more than they should hold."""
+    if size > (limit := int(spark.conf.get(MODEL_BYTES, str(1 << 30)))):
+        raise ValueError(f"{what} would take {size} bytes on every executor, but {MODEL_BYTES} is {limit}")
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave the setting unset."""
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Where that is unset, the folder lies in the scratch area of the session's default file system and lasts as long as
+    the application. A cluster whose default is each machine's own disk must have the setting.
+    """
     context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     current = context.getCheckpointDir()
     if configured:
         if not (current and Location(spark, configured).holds(Location(spark, current))):
             context.setCheckpointDir(configured)
     elif not current:
-        if not context.master.startswith("local"):
+        own = scratch_area(spark) / f"riskloom-{uuid.uuid4().hex}"
+        if own.path.startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))
+        context.setCheckpointDir(own.path)
+        own.remove_at_exit()
     return context.getCheckpointDir()
 
 
@@ -101,15 +111,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def for_iteration(frame: DataFrame, rows: int, rows_per_task: int = 50_000) -> DataFrame:
-    """Materialize a table of known size for an algorithm that passes over it many times.
+def for_iteration(frame: DataFrame, rows: int, rows_per_task: int) -> DataFrame:
+    """Materialize a table of known, bounded size for an algorithm that passes over it many times.
 
-    Each pass pays for each task and for shipping its lineage. So the lineage is cut, and tasks are added only as they
-    fill up: first until every core has one, and then whenever they would exceed ``_MAX_ROWS_PER_PARTITION``. Rows are
-    placed by their content, so that a seeded algorithm repeats itself.
+    Spark seeds its random choices per partition. The number of partitions therefore follows from the size alone, and
+    rows are placed by their content, so that a seeded algorithm repeats itself on any cluster.
     """
-    busy = min(math.ceil(rows / rows_per_task), parallelism(frame.sparkSession))
-    tasks = max(1, busy, math.ceil(rows / _MAX_ROWS_PER_PARTITION))
+    tasks = max(1, math.ceil(rows / rows_per_task))
     return materialize(frame.repartition(tasks, *frame.columns).sortWithinPartitions(*frame.columns))
 
 

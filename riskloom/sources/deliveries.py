@@ -2,6 +2,9 @@
 
 A *delivery* is an entry of the landing folder: either one CSV file, or a folder of part files that each start with the
 header, as Spark writes them. No field of a delivery holds a line break, so files of any size are read in splits.
+
+Spark cannot open a file whose name starts with ``_`` or ``.``. Such a delivery must land under its ``landing_name``,
+and is then reported under its own. Left under a hidden name, it stops the job rather than go missing.
 """
 
 import re
@@ -12,8 +15,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from riskloom.errors import ConsistencyError
 from riskloom.functions.money import exact_sum
-from riskloom.operators.ingest import ACCEPTED, REJECTIONS, STATUS, is_data_line, parse_lines
-from riskloom.runtime import broadcast_limit, cached
+from riskloom.operators.ingest import ACCEPTED, REJECTIONS, STATUS, parse_lines
+from riskloom.runtime import broadcast_limit, cached, materialize
 from riskloom.sources.files import Location
 from riskloom.sources.schemas import BIGINT, DELIVERED_TRANSACTIONS, TEXT, record
 from riskloom.sources.tables import read_if_present
@@ -23,6 +26,24 @@ LOADED_LINES = record(
 )
 
 _SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
+_UNSAFE_NAME = r"^[_.~]|[:\\*?\[\]{}]|\._COPYING_$"
+_ESCAPED_NAME = "^~((?:[0-9a-f]{2})+)$"
+# Markers, checksums and unfinished uploads, which writers hide on purpose.
+_BOOKKEEPING = r"_(SUCCESS|temporary|spark_metadata|started_.*|committed_.*)|.*\.(crc|tmp)"
+
+
+def landing_name(name: str) -> str:
+    """A name for a delivery that Spark's file listing takes literally: its own, or ``~`` and its bytes in hex."""
+    return f"~{name.encode().hex()}" if re.search(_UNSAFE_NAME, name) else name
+
+
+def require_visible(spark: SparkSession, landing: str) -> int:
+    """Stop if the file system, asked directly, shows data that Spark would pass over. Returns the bytes to be read."""
+    folder = Location(spark, landing)
+    hidden = [(entry, entry.size()) for entry in folder.hidden()]
+    if lost := [entry.path for entry, size in hidden if size and not re.fullmatch(_BOOKKEEPING, entry.name)]:
+        raise ConsistencyError(f"Spark cannot read the hidden deliveries {lost}; give each its landing_name")
+    return folder.size() - sum(size for _, size in hidden)
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
@@ -31,6 +52,7 @@ def scan_text(reader: DataFrameReader | DataStreamReader, landing: str) -> DataF
     return text.select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split"),
+        F.col("_metadata.file_size").alias("_file_bytes"),
         F.col("value").alias("line_text"),
     )
 
@@ -39,18 +61,30 @@ def _delivery_name(path: Column, landing: Location) -> Column:
     """The first step of a file's URI below the landing folder, or the file's name if it is the landing path."""
     depth = re.sub(_SCHEME_AND_HOST, "", landing.path).rstrip("/").count("/")
     steps = F.split(F.regexp_replace(path, _SCHEME_AND_HOST, ""), "/")
-    name = F.coalesce(F.get(steps, depth + 1), F.element_at(steps, -1))
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    step = F.coalesce(F.get(steps, depth + 1), F.element_at(steps, -1))
+    name = F.url_decode(F.replace(step, F.lit("+"), F.lit("%2B")))
+    unescaped = F.unhex(F.regexp_extract(name, _ESCAPED_NAME, 1)).cast("string")
+    return F.when(name.rlike(_ESCAPED_NAME), unescaped).otherwise(name)
+
+
+def _splits(sequenced: DataFrame) -> DataFrame:
+    """Per split of a file: its ``first`` sequence number, its ``lines``, and how many of them are ``data_lines``."""
+    is_filled, opens_file = F.col("line_text") != "", F.col("_split") == 0
+    headers = (opens_file & F.min_by(is_filled, "_sequence")).cast("int")
+    return sequenced.groupBy("_path", "_file_bytes", "_split").agg(
+        F.min("_sequence").alias("first"),
+        F.count("*").alias("lines"),
+        (F.count_if(is_filled) - headers).alias("data_lines"),
+    )
 
 
-def _numbered(sequenced: DataFrame, landing: str) -> DataFrame:
+def _numbered(sequenced: DataFrame, splits: DataFrame, landing: str) -> DataFrame:
     """Give lines their ``file_name`` and ``line_no`` without sorting them.
 
     The lines of a split have consecutive sequence numbers, so it is enough to know where each split's numbers start
     and how many lines the file's earlier splits hold.
     """
     spark = sequenced.sparkSession
-    splits = sequenced.groupBy("_path", "_split").agg(F.min("_sequence").alias("first"), F.count("*").alias("lines"))
     earlier = F.sum("lines").over(Window.partitionBy("_path").orderBy("_split")) - F.col("lines")
     offsets = splits.select(
         "_path",
@@ -80,12 +114,20 @@ class LoadedLines:
         )
         parsed.write.option("partitionOverwriteMode", "static").parquet(self._path, "overwrite", STATUS)
 
-    def store_text(self, text: DataFrame, landing: str) -> dict[str, int]:
+    def load(self, landing: str) -> dict[str, int]:
+        """As ``store_text`` for a whole landing folder, all of whose bytes must turn up in the files read."""
+        return self.store_text(scan_text(self._spark.read, landing), landing, require_visible(self._spark, landing))
+
+    def store_text(self, text: DataFrame, landing: str, listed_bytes: int | None = None) -> dict[str, int]:
         """Replace the content by the lines of a ``scan_text``, check that none was lost, and count them by status."""
+        # How files are split depends on the cores of the moment. The cache keeps both passes on the same splits.
         with cached(text.withColumn("_sequence", F.monotonically_increasing_id())) as sequenced:
-            lines = _numbered(sequenced, landing)
-            read = lines.where(is_data_line()).count()
-            self.store_lines(lines)
+            splits = materialize(_splits(sequenced))
+            file_bytes = F.when(F.col("_split") == 0, F.col("_file_bytes"))
+            read, read_bytes = (total or 0 for total in splits.agg(F.sum("data_lines"), F.sum(file_bytes)).first())
+            if listed_bytes not in (None, read_bytes):
+                raise ConsistencyError(f"{landing} holds {listed_bytes} bytes, but the files read hold {read_bytes}")
+            self.store_lines(_numbered(sequenced, splits, landing))
         stored = dict(self.all().groupBy(STATUS).count().collect())
         if sum(stored.values()) != read:
             raise ConsistencyError(f"read {read} data lines from {landing} but stored {stored}")

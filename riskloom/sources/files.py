@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +46,23 @@ class Location:
                 return name
         return None
 
+    def size(self) -> int:
+        """The bytes of all files at or below this location."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def hidden(self) -> Iterator[Location]:
+        """The outermost entries below this folder that Spark's readers pass over because of their names."""
+        level = self
+        while len(self._system.globStatus((level / "*")._path)):
+            for status in self._system.globStatus((level / "[_.]*")._path):
+                if (name := status.getPath().getName()).startswith(".") or "=" not in name:
+                    yield Location(self._spark, status.getPath().toString())
+            level = level / "[^_.]*"
+
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def touch(self) -> None:
         self._system.create(self._path, True).close()
 
@@ -80,6 +98,11 @@ class Location:
         self._system.deleteOnExit(self._path)
 
 
+def scratch_area(spark: SparkSession) -> Location:
+    """Where the session's default file system keeps temporary data."""
+    return Location(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+
+
 def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
     """Refuse an output path whose replacement would destroy one of the job's inputs."""
     target = Location(spark, output)

@@ -1,8 +1,9 @@
 """Saved models: a folder of named, numbered versions, or a table with one model per row."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, replace
+from functools import reduce
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 from riskloom.config import SERVED_MODEL
 from riskloom.errors import ModelNotFoundError
 from riskloom.models.model import ModelInput, RiskModel
+from riskloom.runtime import materialize_columnar
 from riskloom.sources.files import Location
 from riskloom.sources.schemas import MODEL_REGISTRY, TREE_NODES
 
-MAX_MODELS_AT_ONCE = 200
+MODELS_PER_GROUP = 32
 
 _NAME_PREFIX = "model-"
 _MANIFEST = "model.json"
@@ -90,10 +92,8 @@ class ModelStore:
 
 
 def registry_models(registry: DataFrame) -> dict[int, RiskModel]:
-    """The models of a registry table by ``model_id``. They are sent to every executor, so their number is checked."""
-    table = registry.limit(MAX_MODELS_AT_ONCE + 1).toArrow().sort_by("model_id")
-    if len(table) > MAX_MODELS_AT_ONCE:
-        raise ValueError(f"cannot load more than {MAX_MODELS_AT_ONCE} models at once; filter the registry first")
+    """A few rows of a registry table as models, by ``model_id``. ``model_groups`` takes a registry of any size."""
+    table = registry.toArrow().sort_by("model_id")
     models = {}
     for row, nodes in zip(table.drop_columns(["nodes", "registered_at"]).to_pylist(), table["nodes"]):
         models[row["model_id"]] = RiskModel(
@@ -107,19 +107,35 @@ def registry_models(registry: DataFrame) -> dict[int, RiskModel]:
     return models
 
 
-def served_id(models: Mapping[int, RiskModel], name: str = SERVED_MODEL) -> int:
-    """The id of the highest version of a name."""
-    versions = {model_id: model.version for model_id, model in models.items() if model.name == name}
-    if not versions:
+def model_groups(registry: DataFrame) -> Iterator[dict[int, RiskModel]]:
+    """All models of a registry table, ``MODELS_PER_GROUP`` at a time. An empty table gives one empty group."""
+    group = registry_models(registry.orderBy("model_id").limit(MODELS_PER_GROUP))
+    yield group
+    while len(group) == MODELS_PER_GROUP:
+        later = registry.where(F.col("model_id") > max(group))
+        if group := registry_models(later.orderBy("model_id").limit(MODELS_PER_GROUP)):
+            yield group
+
+
+def over_all_models(registry: DataFrame, measure: Callable[[dict[int, RiskModel]], DataFrame]) -> DataFrame:
+    """The rows that ``measure`` gives for all ``model_groups``. A full group is finished before the next is loaded."""
+    results = [
+        materialize_columnar(measure(group)) if len(group) == MODELS_PER_GROUP else measure(group)
+        for group in model_groups(registry)
+    ]
+    return reduce(DataFrame.unionByName, results)
+
+
+def latest_entry(registry: DataFrame, name: str = SERVED_MODEL) -> tuple[int, RiskModel]:
+    """The id and the model of the highest version of a name in a registry table. No other model is loaded."""
+    named = registry.where(F.col("model_name") == name)
+    if not (found := registry_models(named.orderBy(F.desc("model_version"), "model_id").limit(1))):
         raise ModelNotFoundError(f"the registry has no model named {name!r}")
-    return max(versions, key=versions.get)
+    return found.popitem()
 
 
 def latest_model(registry: DataFrame, name: str = SERVED_MODEL) -> RiskModel:
-    """The highest version of a name in a registry table. No other model is loaded."""
-    named = registry.where(F.col("model_name") == name)
-    models = registry_models(named.orderBy(F.desc("model_version"), "model_id").limit(1))
-    return models[served_id(models, name)]
+    return latest_entry(registry, name)[1]
 
 
 def load_served_model(spark: SparkSession, path: str, name: str = SERVED_MODEL) -> RiskModel:

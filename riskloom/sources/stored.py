@@ -1,114 +1,155 @@
 """Updating a table that is also an input of the update, so that a stop at any point loses nothing.
 
-The tables stay plain CSV or Parquet folders that any reader can open. Beside each lies a journal folder. A change is
-first written there in full, then copied over the table, then marked as applied. A change that was written but not
-marked is copied again by the next run, and a change that is marked is never applied twice. A table may have only one
-writer at a time.
+A change is written in full before anything that readers see is touched. A table may have only one writer at a time.
 """
 
+import json
 import uuid
-from collections.abc import Callable
-from urllib.parse import quote
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.runtime import cached, parallelism
+from riskloom.runtime import cached, local_table
 from riskloom.sources.files import Location
-from riskloom.sources.schemas import INT, record
-from riskloom.sources.tables import read_if_present
-
-BUCKET = "bucket"
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+MAX_SEGMENTS = 8
+
+_COMPLETE = "_COMPLETE"
+
 
 class Journal:
-    """The journal of the table at ``path``. ``publish`` writes rows to the table and must be safe to repeat."""
+    """Changes to the table at ``path``, kept beside it until ``publish``, which must be safe to repeat, has them."""
 
     def __init__(self, spark: SparkSession, path: str, publish: Callable[[DataFrame], None]):
         self._spark, self._publish = spark, publish
-        self.folder = Location(spark, f"{path.rstrip('/')}.journal")
-        self._pending, self._applied = self.folder / "pending", self.folder / "applied"
-
-    def has_applied(self, change: str) -> bool:
-        return (self._applied / _entry(change)).exists()
+        folder = Location(spark, f"{path.rstrip('/')}.journal")
+        self._pending, self._applied = folder / "pending", folder / "applied"
 
     def recover(self) -> None:
         """Finish a change that a stop interrupted. Call this before reading the table in order to update it."""
-        for entry in self._interrupted():
-            self._publish(self._spark.read.parquet((self._pending / entry).path))
-            (self._applied / _change_of(entry)).touch()
-
-    def supersede(self) -> None:
-        """Give up interrupted changes, because the table is about to be rebuilt from its sources."""
-        for entry in self._interrupted():
-            (self._applied / _change_of(entry)).touch()
+        for change in self._pending.names():
+            if (self._pending / change / _COMPLETE).exists() and not (self._applied / change).exists():
+                self._publish(self._spark.read.parquet((self._pending / change).path))
+                (self._applied / change).touch()
 
-    def commit(self, rows: DataFrame, change: str | None = None) -> None:
+    def commit(self, rows: DataFrame) -> None:
         """Publish rows that may have been derived from the table itself."""
-        attempt = uuid.uuid4().hex
-        entry = _entry(attempt if change is None else change)
-        staged = self._pending / f"{entry}.{attempt}"
+        staged = self._pending / uuid.uuid4().hex
         rows.write.parquet(staged.path)
-        (staged / "_COMPLETE").touch()
-        self._publish(self._spark.read.schema(rows.schema).parquet(staged.path))
-        (self._applied / entry).touch()
+        (staged / _COMPLETE).touch()
+        self.recover()
         staged.remove()
 
-    def _interrupted(self) -> list[str]:
-        unfinished = [entry for entry in self._pending.names() if not (self._applied / _change_of(entry)).exists()]
-        return [entry for entry in unfinished if (self._pending / entry / "_COMPLETE").exists()]
 
+class ReplacedFolder:
+    """A table whose next version is written once, beside it, and then takes its place by two renames.
+
+    The version it replaces moves to ``<path>.versions/previous``, where it stays until its owner no longer wants it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._live, versions = Location(spark, path), Location(spark, f"{path.rstrip('/')}.versions")
+        self._drafts, self._next, self._previous = versions / "drafts", versions / "next", versions / "previous"
+
+    def replace(self, write: Callable[[str], None]) -> None:
+        """Have ``write``, which may read the table, fill a new folder, and make that the table."""
+        draft = self._drafts / uuid.uuid4().hex
+        write(draft.path)
+        draft.move_to(self._next)
+        self.recover()
+
+    def recover(self) -> None:
+        """Finish a swap that a stop interrupted. Call this before reading or rewriting the table."""
+        if self._next.exists():
+            if self._live.exists():
+                self._live.move_to(self._previous / uuid.uuid4().hex)
+            self._next.move_to(self._live)
 
-def _entry(change: str) -> str:
-    return f"change-{quote(change, safe='')}"
 
+@dataclass(frozen=True)
+class _Version:
+    """The slots of a ``KeyedTable``'s segments, oldest first, and the names of the changes that they include."""
 
-def _change_of(staged_name: str) -> str:
-    return staged_name.rpartition(".")[0]
+    slots: Sequence[int] = ()
+    changes: Sequence[str] = ()
 
 
 class KeyedTable:
-    """A Parquet table with one row per key, in hash buckets so that an upsert rewrites only the buckets it touches.
+    """A table with one row per key, kept as Parquet segments in which a later row for a key hides the earlier ones.
 
-    ``buckets`` counts only when the table is created, and defaults to the cluster's cores. One task writes a bucket.
+    An upsert writes only the changed rows, as a new segment, and commits it by creating a numbered list of the segments
+    that count. Beyond ``MAX_SEGMENTS``, the newest ones are merged, reaching back only over segments not much larger
+    than they, so a row is rewritten a logarithmic number of times. The slots of merged segments are used again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, buckets: int | None = None):
-        self._spark, self._path, self._schema, self._key, self._buckets = spark, path, schema, key, buckets
-        self._journal = Journal(spark, path, self._replace_buckets)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str):
+        self._spark, self._folder, self._schema, self._key = spark, Location(spark, path), schema, key
 
     def read(self) -> DataFrame:
-        return self._bucketed().drop(BUCKET)
+        return self._current(self._latest()[1].slots)
 
     def upsert(self, changes: DataFrame, change: str | None = None, merge: Merge | None = None) -> None:
         """Let changed rows replace the stored rows with their keys, or combine the two by ``merge(stored, changes)``.
 
         A ``change`` that is given a name is applied only once.
         """
-        self._journal.recover()
-        if change is not None and self._journal.has_applied(change):
+        number, version = self._latest()
+        if change in version.changes:
             return
-        bucket = F.pmod(F.xxhash64(self._key), F.lit(self._bucket_count())).cast("int")
-        with cached(changes.to(self._schema)) as changed:
-            touched = changed.agg(F.collect_set(bucket)).first()[0]
-            stored = self._bucketed().where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-            merged = (merge or self._overlay)(stored, changed).to(self._schema)
-            self._journal.commit(merged.withColumn(BUCKET, bucket).repartition(BUCKET), change)
-
-    def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return stored.join(changes.select(self._key), self._key, "left_anti").unionByName(changes)
-
-    def _bucketed(self) -> DataFrame:
-        return read_if_present(self._spark, self._path, record(self._schema, **{BUCKET: INT}))
-
-    def _bucket_count(self) -> int:
-        layout = self._journal.folder / "buckets"
-        if not layout.exists():
-            layout.create_text(str(self._buckets or parallelism(self._spark)))
-        return int(layout.read_text())
-
-    def _replace_buckets(self, rows: DataFrame) -> None:
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self._path, "overwrite", BUCKET)
+        following = _Version(version.slots, version.changes if change is None else [*version.changes, change])
+        if merge is None:
+            version = self._commit(number + 1, following, changes, version.slots)
+        else:
+            with cached(changes.to(self._schema)) as changed:
+                merged = merge(self._current(version.slots, only=changed), changed)
+                version = self._commit(number + 1, following, merged, version.slots)
+        if len(version.slots) > MAX_SEGMENTS:
+            self._compact(number + 2, version)
+
+    def _compact(self, number: int, version: _Version) -> None:
+        sizes, first = [self._slot(slot).size() for slot in version.slots], len(version.slots) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        rows = self._current(version.slots[first:])
+        self._commit(number, _Version(version.slots[:first], version.changes), rows, version.slots)
+
+    def _commit(self, number: int, below: _Version, rows: DataFrame, in_use: Sequence[int]) -> _Version:
+        """Write rows to a free slot, in files sized by bytes, and commit them as a segment on top of ``below``."""
+        slot = next(free for free in count() if free not in in_use)
+        rows.to(self._schema).hint("rebalance").write.parquet(self._slot(slot).path, "overwrite")
+        version = _Version([*below.slots, slot], below.changes)
+        self._manifest(number).create_text(json.dumps(asdict(version)))
+        return version
+
+    def _current(self, slots: Sequence[int], only: DataFrame | None = None) -> DataFrame:
+        """The latest row of every key in these segments, or of ``only`` the keys of another table."""
+        if not slots:
+            return local_table(self._spark, [], self._schema)
+        segments = [self._spark.read.schema(self._schema).parquet(self._slot(slot).path) for slot in reversed(slots)]
+        rows = reduce(DataFrame.union, (segment.withColumn("_age", F.lit(age)) for age, segment in enumerate(segments)))
+        if only is not None:
+            wanted = only.select(F.col(self._key).alias("_wanted"))
+            rows = rows.join(wanted, F.col(self._key).eqNullSafe(F.col("_wanted")), "left_semi")
+        if len(segments) == 1:
+            return rows.drop("_age")
+        latest = F.min_by(F.struct(*self._schema.names), "_age")
+        return rows.groupBy(self._key).agg(latest.alias("_row")).select("_row.*")
+
+    def _latest(self) -> tuple[int, _Version]:
+        """Manifests are numbered without gaps, so the last is found by bisection instead of by listing them all."""
+        number = bisect_left(range(1, 1 << 32), True, key=lambda candidate: not self._manifest(candidate).exists())
+        return number, _Version(**json.loads(self._manifest(number).read_text())) if number else _Version()
+
+    def _manifest(self, number: int) -> Location:
+        return self._folder / f"manifests/{number}.json"
+
+    def _slot(self, slot: int) -> Location:
+        return self._folder / f"segments/{slot}"

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, StructField, StructType
 
-from riskloom.functions.csv_fields import INFERRED_TYPES, narrowest_type, unless_missing
+from riskloom.functions.csv_fields import INFERRED_TYPES, is_whole_record, narrowest_type, unless_missing
 from riskloom.functions.numbers import parse_as
 from riskloom.operators.columns import require_columns
-from riskloom.runtime import local_table
+from riskloom.runtime import local_table, materialize_columnar
 from riskloom.sources.files import Location
 from riskloom.sources.schemas import BY_TABLE
 
@@ -91,15 +91,22 @@ def read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     return _csv_reader(spark).option("lineSep", "\n").schema(schema).csv(path)
 
 
-def read_partner_csv(spark: SparkSession, path: str, declared: StructType | None = None) -> DataFrame:
+def read_partner_csv(
+    spark: SparkSession, path: str, declared: StructType | None = None, known_names: Iterable[str] = ()
+) -> DataFrame:
     """Read CSV that was written elsewhere. Tokens such as ``NA`` are null, and a malformed number stops the job.
 
-    A header that names a declared column in another style, such as ``CustomerId``, takes the declared name. The types
-    of the remaining columns are inferred from all their values, at the price of one more scan.
+    A header that names a declared column or one of ``known_names`` in another style, such as ``CustomerId``, takes that
+    name. The types of undeclared columns are inferred from all their values, at the price of one more scan.
+
+    Files of any size are read in splits if each record is one line. Where fields hold line breaks, only a reader that
+    starts at the top of a file can tell records apart, so the files are parsed once and kept as Parquet.
     """
     types = {field.name: field.dataType for field in declared or []}
-    raw = _csv_reader(spark).csv(path)
-    renamed = raw.toDF(*(_declared_name(header, types) for header in raw.columns))
+    spans_lines = not spark.read.text(path).where(~is_whole_record(F.col("value"))).isEmpty()
+    raw = _csv_reader(spark).option("multiLine", spans_lines).csv(path)
+    raw = materialize_columnar(raw) if spans_lines else raw
+    renamed = raw.toDF(*(_declared_name(header, {*types, *known_names}) for header in raw.columns))
     texts = {name: unless_missing(F.col(f"`{name}`")) for name in renamed.columns}
     if undeclared := [name for name in texts if name not in types]:
         widest = renamed.agg(*(F.max(narrowest_type(texts[name])) for name in undeclared)).first()

@@ -1,10 +1,16 @@
 """The stored record of training: a log of every run, and the list of versions that champions were given."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import hashlib
+from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.champions import run_entries, session_champions, with_next_versions
-from riskloom.sources.schemas import BIGINT, DOUBLE, INT, TEXT, record
+from riskloom.operators.metrics import RATES
+from riskloom.runtime import local_table
+from riskloom.sources.schemas import BIGINT, DOUBLE, INT, TEXT, TRAINING_RUNS, record
 from riskloom.sources.stored import Journal
 from riskloom.sources.tables import read_if_present
 
@@ -14,6 +20,24 @@ RUN_ENTRIES = record(
 VERSIONS = record(model_version=INT, family=TEXT, session_id=BIGINT, run_id=BIGINT)
 
 
+def run_records(
+    spark: SparkSession,
+    experiment: str,
+    session: str,
+    started_at: datetime,
+    settings: Mapping[str, Mapping],
+    metrics: Sequence[Row],
+) -> DataFrame:
+    """One run per family of ``settings``. Ids follow from the session's name and ascend in family order."""
+    session_id, records = int.from_bytes(hashlib.sha256(session.encode()).digest()[:7]), []
+    started_at = started_at.astimezone(UTC).replace(tzinfo=None)
+    for place, ((family, chosen), measured) in enumerate(zip(settings.items(), metrics, strict=True)):
+        params = [{"param": name, "setting": None if value is None else str(value)} for name, value in chosen.items()]
+        scores = (measured[name] for name in (*RATES, "roc_auc"))
+        records.append((session_id + place, session_id, experiment, family, started_at, params, *scores))
+    return local_table(spark, records, TRAINING_RUNS)
+
+
 def _folder_name(experiment: Column) -> Column:
     """A name that is recognizable, safe on every file system, and different for names that differ only by case."""
     readable = F.regexp_replace(F.left(experiment, F.lit(40)), "[^A-Za-z0-9]", "_")
@@ -29,7 +53,10 @@ class RunLog:
     def append(self, runs: DataFrame) -> None:
         """Add the entries that are not logged yet, so that repeating an append after a stop only fills its gaps."""
         entries = run_entries(runs).withColumn("folder", _folder_name(F.col("experiment")))
-        new = entries.join(self._stored(), ["run_id", "kind", "entry"], "left_anti")
+        # Parquet's statistics let the scan pass over every file without a run id in this range.
+        lowest, highest = runs.agg(F.min("run_id"), F.max("run_id")).first()
+        logged = self._stored().where(F.col("run_id").between(lowest, highest))
+        new = entries.join(logged, ["run_id", "kind", "entry"], "left_anti")
         new.hint("rebalance", "folder").write.parquet(self._path, "append", "folder")
 
     def read(self, experiment: str | None = None) -> DataFrame:

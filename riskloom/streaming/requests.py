@@ -80,7 +80,7 @@ def read_rejected_requests(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _hours(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/hours", HOURLY_TRAFFIC, "hour_start", buckets=1)
+    return KeyedTable(spark, f"{output}/hours", HOURLY_TRAFFIC, "hour_start")
 
 
 def start_monitoring(

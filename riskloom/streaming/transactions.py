@@ -9,7 +9,7 @@ from riskloom.functions.money import amount_statistics
 from riskloom.operators.customers import customer_totals
 from riskloom.operators.features import with_calendar
 from riskloom.operators.scoring import with_decision
-from riskloom.sources.deliveries import LoadedLines, scan_text
+from riskloom.sources.deliveries import LoadedLines, require_visible, scan_text
 from riskloom.sources.model_store import load_served_model
 from riskloom.sources.schemas import BIGINT, CUSTOMER_AMOUNTS, DOUBLE, INT, RAW_TRANSACTIONS, TEXT, TIME, record
 from riskloom.sources.stored import KeyedTable
@@ -24,8 +24,10 @@ def start_loading(spark: SparkSession, arrivals: Arrivals, output: str) -> Strea
     """Load CSV deliveries into ``<output>/lines``. Each batch has its own folder, which a replay writes anew."""
 
     def store(text: DataFrame, batch: int) -> None:
+        require_visible(text.sparkSession, arrivals.folder)
         LoadedLines(text.sparkSession, f"{output}/lines/batch={batch}").store_text(text, arrivals.folder)
 
+    require_visible(spark, arrivals.folder)
     return arrivals.start(scan_text(arrivals.reader(spark), arrivals.folder).writeStream.foreachBatch(store), output)
 
 
@@ -34,11 +36,11 @@ def loaded_lines(spark: SparkSession, output: str) -> LoadedLines:
     return LoadedLines(spark, f"{output}/lines")
 
 
-def _customers(spark: SparkSession, output: str, buckets: int | None = None) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/customers", CUSTOMERS, CUSTOMER, buckets)
+def _customers(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/customers", CUSTOMERS, CUSTOMER)
 
 
-def start_totalling(spark: SparkSession, arrivals: Arrivals, output: str, buckets: int | None = None) -> StreamingQuery:
+def start_totalling(spark: SparkSession, arrivals: Arrivals, output: str) -> StreamingQuery:
     """Keep each customer's amount statistics, frequency and latest activity current in ``<output>/customers``.
 
     The running sums live in the stream's state, which Spark rolls back when it replays a batch. Each batch therefore
@@ -48,7 +50,7 @@ def start_totalling(spark: SparkSession, arrivals: Arrivals, output: str, bucket
     totals = customer_totals(known).withColumns(amount_statistics()).select(*CUSTOMERS.names)
 
     def store(changed: DataFrame, batch: int) -> None:
-        _customers(changed.sparkSession, output, buckets).upsert(changed)
+        _customers(changed.sparkSession, output).upsert(changed)
 
     return arrivals.start(totals.writeStream.outputMode("update").foreachBatch(store), output)
 

@@ -1,13 +1,18 @@
 """Segments are near the cheapest that k-means can find, and the cluster label marks the one that spends least."""
 
+import json
+
 import numpy as np
 import pytest
 
+from riskloom.cli import main
 from riskloom.config import LABEL, RFM
-from riskloom.errors import InsufficientDataError
-from riskloom.operators.clustering import Z_SCORES, cluster_labels, segment_customers, segment_profiles
+from riskloom.errors import InsufficientDataError, MissingColumnsError
+from riskloom.operators.clustering import Z_SCORES, cluster_labels, fit_clusters, segment_customers, segment_profiles
+from riskloom.plans.datasets import customer_dataset
 from riskloom.queries import labels, segments
 from riskloom.runtime import local_table
+from riskloom.sources.tables import read_table, table_path
 from tests.brute_force import least_cluster_cost, squared_distances
 from tests.support import data_dir, rows_of
 
@@ -27,6 +32,36 @@ def test_segments_are_cheap_stable_and_numbered_by_spending(spark):
     assert (found.distance**2).sum() <= 1.05 * least_cluster_cost(points, 3)
 
 
+def test_centers_are_finished_on_all_customers_however_coarse_the_grid(spark):
+    customers = segments.rfm_zscore(spark, data_dir("sf0.01"))
+    points = customers.toPandas()[list(Z_SCORES)].to_numpy()
+    fit = fit_clusters(customers, [3], cells_per_unit=1)[3]
+    nearest = squared_distances(points, np.array(fit.centers)).argmin(axis=1)
+    to_means = squared_distances(points, np.array([points[nearest == cluster].mean(axis=0) for cluster in range(3)]))
+    assert (to_means.argmin(axis=1) == nearest).mean() >= 0.99
+    assert fit.cost == pytest.approx(to_means[np.arange(len(points)), nearest].sum())
+    assert fit.cost <= 1.1 * least_cluster_cost(points, 3)
+
+
+def test_a_configured_dataset_has_the_same_values_under_any_names(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    dataset = segments.configured_dataset_job(spark, folder)
+    assert dataset.schema.simpleString() == (
+        "struct<buyer_id:bigint,idle_days:bigint,order_count:bigint,spend:double,"
+        "segment:int,low_spender:int,side:string>"
+    )
+    buyers = dataset.toPandas()
+    assert buyers.groupby("segment").spend.mean().is_monotonic_increasing
+    assert (buyers.low_spender == (buyers.segment == 0)).all() and (buyers.side == "test").sum() == -(-len(buyers) // 5)
+
+    source = {"customer": "o_custkey", "time": "o_orderdate", "amount": "o_totalprice"}
+    (tmp_path / "config.json").write_text(json.dumps({"snapshot": "2001-01-01", "source": source, "rfm": RFM[::-1]}))
+    main(["dataset", table_path(folder, "orders"), str(tmp_path / "config.json"), str(tmp_path / "dataset")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "dataset"))) == rows_of(dataset)
+    with pytest.raises(MissingColumnsError, match="o_totalprice"):
+        customer_dataset(read_table(spark, folder, "orders").drop("o_totalprice"), segments.BUYER_DATASET)
+
+
 def test_profiles_cover_all_customers_cheaply_for_every_count(spark):
     folder = data_dir("sf0.001")
     points = segments.rfm_zscore(spark, folder).toPandas()[list(Z_SCORES)].to_numpy()
@@ -46,7 +81,8 @@ def test_the_lowest_spender_is_high_risk_even_if_it_is_the_most_active(spark):
 
 def test_an_outlier_does_not_hide_the_groups_among_the_other_customers(spark):
     crowd = [(1, 1, float(base + step)) for base in (100, 900) for step in range(20)]
-    segmented = segment_customers(rfm_table(spark, *crowd, (1, 1, 1e7)))
+    renamed = rfm_table(spark, *crowd, (1, 1, 1e7)).toDF("customer", "idle", "visits", "spend")
+    segmented = segment_customers(renamed, columns=renamed.columns[1:])
     assert [segment for _, segment in rows_of(segmented.select("customer", "segment"))] == [0] * 20 + [1] * 20 + [2]
 
 

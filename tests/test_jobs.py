@@ -1,7 +1,7 @@
 """Batch jobs: what they store and report, and what a rerun or a restart does."""
 
 from datetime import date, datetime
-from unittest import mock
+from itertools import count
 
 import pytest
 
@@ -16,9 +16,9 @@ from riskloom.plans.preparation import FeatureReport, add_labels, build_features
 from riskloom.plans.profiling import profile_transactions
 from riskloom.plans.serving import explain_applicants, score_applicants
 from riskloom.sources.deliveries import LoadedLines
+from riskloom.sources.files import Location
 from riskloom.sources.model_store import ModelStore
 from riskloom.sources.schemas import APPLICANTS, LABELED, PROCESSED, RAW_TRANSACTIONS
-from riskloom.sources.tables import write_csv
 from tests.builders import FORM, HEADER, amount_model, csv_line, payment, random_payments, table, write_parquet
 from tests.support import Stop, by_key, rows_of, stopping_once
 
@@ -52,16 +52,21 @@ def test_features_need_the_used_columns_but_not_the_unused_ones(spark, tmp_path)
         build_features(spark, without_customers, str(tmp_path / "processed"))
 
 
-def test_labeling_in_place_survives_a_stop_that_empties_the_table(spark, raw_path, tmp_path):
-    def empty_and_stop(rows, path):
-        write_csv(rows.limit(0), path)
-        raise Stop
+@pytest.mark.parametrize("renames", [0, 1, 2])
+def test_labeling_in_place_survives_a_stop_at_any_step_of_the_swap(spark, raw_path, tmp_path, monkeypatch, renames):
+    move, calls = Location.move_to, count()
+
+    def move_or_stop(source, target):
+        if next(calls) == renames:
+            raise Stop
+        move(source, target)
 
     processed = str(tmp_path / "processed")
     build_features(spark, raw_path, processed)
-    with mock.patch.object(preparation, "write_csv", empty_and_stop), pytest.raises(Stop):
+    monkeypatch.setattr(Location, "move_to", move_or_stop)
+    with pytest.raises(Stop):
         add_labels(spark, raw_path, processed)
-    assert read_processed(spark, processed).count() == 0
+    assert not list(tmp_path.glob("processed*/**/*.parquet"))
 
     report = add_labels(spark, raw_path, processed)
     stored = read_processed(spark, processed)
@@ -109,7 +114,7 @@ def test_backfill_completes_missing_months_and_redoes_only_named_ones(spark, raw
 
 def test_increments_give_the_labels_of_the_whole_table(spark, tmp_path):
     first, later = PAYMENTS[:100:2], [*PAYMENTS[1:100:2], *PAYMENTS[100:]]
-    book = LabelBook(spark, str(tmp_path), buckets=2)
+    book = LabelBook(spark, str(tmp_path))
     for load, rows in [("first", first), ("later", later), ("later", later)]:
         book.apply(load, table(spark, rows))
 

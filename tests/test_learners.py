@@ -5,17 +5,22 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
+from riskloom import runtime
 from riskloom.config import LABEL, MODEL_INPUTS, SEED
 from riskloom.errors import InsufficientDataError
-from riskloom.models.learners import TREE_BINS, TrainingSet, fit_boosting, fit_forest, fit_model, fit_with_categories
+from riskloom.models.learners import TrainingSet, TreeLimits, fit_boosting, fit_forest, fit_model, fit_with_categories
 from riskloom.models.model import BOOSTING, FOREST, LOGISTIC
 from riskloom.models.search import GRIDS, draw_settings, search
+from riskloom.operators.scoring import with_probability
 from riskloom.operators.splits import stratified_folds
 from riskloom.sources.schemas import TRAINING_ROWS
+from riskloom.sources.tables import read_table
 from tests.brute_force import filled_inputs, logistic_minimizer, logistic_objective, probability, roc_auc
 from tests.builders import table, training_rows
+from tests.support import data_dir
 
 ROWS = [row for row in training_rows(2000) if row[LABEL] is not None]
 FRESH_ROWS = [row for row in training_rows(1000, seed=1) if row[LABEL] is not None]
@@ -60,7 +65,7 @@ def test_logistic_model_minimizes_its_objective(data, c):
 
 
 def test_an_input_without_values_is_left_out_and_one_class_is_refused(rows):
-    assert list(TrainingSet(rows, ["fraud_result", "amount"], for_trees=False).medians) == ["amount"]
+    assert list(TrainingSet(rows, ["fraud_result", "amount"], trees=None).medians) == ["amount"]
     with pytest.raises(InsufficientDataError, match="labels 0 and 1"):
         TrainingSet(rows.where(f"{LABEL} = 0"))
 
@@ -81,29 +86,70 @@ def test_logistic_model_with_categories_matches_the_minimizer_after_reloading(ro
 
 
 def test_forests_of_several_settings_are_cut_from_one_fit(data):
-    settings = [(10, 4, 2), (5, 4, 2), (3, None, 2), (3, None, 200)]
+    settings = [(10, 4, 2), (5, 4, 2), (3, None, 2), (3, None, 5), (3, None, 200)]
     named = [dict(zip(("trees", "max_depth", "min_split"), values)) for values in settings]
-    shallow, few, deep, coarse = fit_forest(data, named)
+    shallow, few, deep, nearly_as_deep, coarse = fit_forest(data, named)
     assert_finds_the_risky_rows(shallow)
     assert (len(shallow.trees.roots), len(few.trees.roots)) == (10, 5)
     assert len(shallow.nodes) <= 10 * 31 and shallow.nodes.slice(0, len(few.nodes)) == few.nodes
-    assert len(coarse.nodes) < len(deep.nodes) / 5
+    assert len(coarse.nodes) < len(deep.nodes) / 5 and len(nearly_as_deep.nodes) < len(deep.nodes)
     labels = [row[LABEL] for row in ROWS]
     assert roc_auc(labels, scores(deep, ROWS)) > roc_auc(labels, scores(coarse, ROWS))
     assert shallow.base_value == pytest.approx(0.5, abs=0.02)
 
 
-def test_boosted_trees_score_as_the_spark_model_they_come_from(data):
-    settings = [{"trees": trees, "learning_rate": 0.1, "max_depth": 3} for trees in (10, 4)]
-    longer, shorter = fit_boosting(data, settings)
-    assert_finds_the_risky_rows(longer)
+def test_a_forest_returns_the_true_shares_of_crowded_inputs(spark):
+    rows = spark.range(100_000).selectExpr("id % 2 AS x", "int((id div 2 % 10 = 0) = (id % 2 = 0)) AS outcome")
+    model = fit_model(TrainingSet(rows, ["x"], label="outcome"), FOREST, {"trees": 10})
+    assert scores(model, [{"x": 0}, {"x": 1}]) == pytest.approx([0.1, 0.9], abs=0.02)
+
+
+def test_a_bounded_sample_keeps_the_rare_class_and_the_shares(spark):
+    # Of the rows with label 1, nine in ten have x = 1; of the far more numerous others, one in ten.
+    rows = spark.range(50_000).selectExpr(f"int(id < 1000) AS {LABEL}", "int((id % 10 = 0) != (id < 1000)) AS x")
+    data = TrainingSet(rows, ["x"], TreeLimits(max_rows=4000))
+    assert data.size == 50_000 and data.tree_sizes == {0: pytest.approx(3000, abs=2), 1: 1000}
+    assert scores(fit_model(data, FOREST, {"trees": 10}), [{"x": 0}, {"x": 1}]) == pytest.approx([0.1, 0.9], abs=0.02)
+
+
+def test_every_hour_can_be_a_threshold_and_the_top_percent_can_be_learned(spark):
+    hours = "if(id < 24, id, 12) AS hour"
+    rows = spark.range(20_000).selectExpr("exp(id / 2000) AS amount", hours, f"int(id >= 19800) AS {LABEL}")
+    data = TrainingSet(rows, ["amount", "hour"])
+    assert data.edges["hour"] == list(range(24))
+    for family in (FOREST, BOOSTING):
+        scored = with_probability(rows, fit_model(data, family, {"trees": 3}))
+        assert scored.where(f"int(probability > 0.5) != {LABEL}").count() == 0
+
+
+def test_a_forest_depends_on_neither_cores_nor_partitions(spark, configure, monkeypatch):
+    rows = spark.range(30_000).selectExpr("hash(id) % 500 AS x", f"int(hash(id, 1) % 7 = 0) AS {LABEL}")
+    forests = []
+    for cores in (2, 8):
+        configure("spark.sql.shuffle.partitions", cores)
+        monkeypatch.setattr(runtime, "parallelism", lambda _, cores=cores: cores)
+        forests.append(fit_model(TrainingSet(rows.repartition(cores + 1), ["x"]), FOREST, {"trees": 4}).nodes)
+    assert forests[0] == forests[1]
 
-    learner = GBTClassifier(labelCol=LABEL, weightCol="weight", maxIter=4, maxDepth=3, maxBins=TREE_BINS + 1, seed=SEED)
-    direct = learner.fit(data.cells(50_000))
-    x = filled_inputs(shorter, FRESH_ROWS[:60])
-    bins = np.column_stack([np.searchsorted(edges, values) for edges, values in zip(data.edges.values(), x.T)])
-    expected = [direct.predictProbability(Vectors.dense(row))[1] for row in bins]
-    np.testing.assert_allclose(probability(shorter, x), expected, rtol=1e-9)
+
+def test_boosting_finds_the_risky_rows_and_its_first_trees_are_a_shorter_model(data):
+    longer, shorter = fit_boosting(data, [{"trees": trees, "learning_rate": 0.1, "max_depth": 3} for trees in (10, 4)])
+    assert_finds_the_risky_rows(longer)
+    assert len(shorter.trees.roots) == 4 and longer.nodes.slice(0, len(shorter.nodes)) == shorter.nodes
+
+
+def test_boosted_trees_keep_every_node_and_probability_of_the_spark_model(spark, monkeypatch):
+    fitted, fit = {}, GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", lambda self, rows: fitted.setdefault(self.getMaxDepth(), fit(self, rows)))
+    data = TrainingSet(read_table(spark, data_dir("sf0.01"), "training_rows"))
+    settings = [{"trees": 100, "learning_rate": 0.1, "max_depth": depth} for depth in (3, 5)]
+    for depth, model in zip((3, 5), fit_boosting(data, settings, SEED)):
+        assert len(model.nodes) == fitted[depth].totalNumNodes
+        arrays = (vector_to_array(F.col(name)) for name in ("features", "probability"))
+        bins, expected = zip(*fitted[depth].transform(data.tree_rows).select(*arrays).collect())
+        tops = [[*edges, edges[-1] + 1] for edges in data.edges.values()]
+        x = np.column_stack([np.take(top, places) for top, places in zip(tops, np.array(bins, int).T)])
+        np.testing.assert_allclose(probability(model, x), np.array(expected)[:, 1], atol=1e-9, rtol=0)
 
 
 def test_draws_are_distinct_and_seeded_and_small_grids_are_tried_whole():

@@ -1,15 +1,18 @@
 """Physical plans have the shape that lets them scale."""
 
 import re
+from unittest import mock
 
 import pytest
 
+from riskloom.operators import approximate, explain
 from riskloom.operators.explain import waterfall
 from riskloom.operators.ordering import Ranking
 from riskloom.operators.scoring import with_decision
-from riskloom.queries import features, profiling, splits
+from riskloom.queries import evaluation, explanations, features, profiling, splits
 from riskloom.sources.model_store import latest_model
 from riskloom.sources.tables import read_table
+from tests.builders import amount_model
 from tests.support import data_dir, plan_of
 
 
@@ -53,3 +56,40 @@ def test_trees_are_evaluated_once_and_without_a_shuffle(spark, folder):
     for result in (with_decision(forms, model).where("is_high_risk = 1"), waterfall(forms, model, ["applicant_id"])):
         plan = plan_of(result)
         assert plan.count("ArrowEvalPython") == 1 and shuffles(plan) == 0
+
+
+def shuffles_only_partial_aggregates(plan: str) -> bool:
+    lines = plan.splitlines()
+    lowest = max(place for place, line in enumerate(lines) if re.search(r"\bExchange ", line))
+    return "partial_" in lines[lowest + 1]
+
+
+def test_mean_contributions_shuffle_only_partial_sums(spark, folder):
+    plan = plan_of(explanations.shap_direction(spark, folder))
+    assert shuffles_only_partial_aggregates(plan) and re.search(r"keys=\[place#\d+\], functions=\[partial_avg", plan)
+
+
+def test_a_logistic_summary_counts_each_inputs_values_on_their_own(spark, folder):
+    with mock.patch.object(explain, "materialize", wraps=explain.materialize) as materialize:
+        explain.contribution_summary(read_table(spark, folder, "applicants"), amount_model())
+    (stored,) = materialize.call_args.args
+    assert len(stored.columns) == 4 and shuffles_only_partial_aggregates(plan_of(stored))
+
+
+def test_bounds_on_the_area_score_each_row_once(spark, folder):
+    def bounds_from_cache(scores, *rest):
+        assert scores.is_cached
+        return bounds(scores, *rest)
+
+    bounds = approximate._area_bounds
+    with mock.patch.object(approximate, "_area_bounds", bounds_from_cache):
+        assert evaluation.approx_roc_auc(spark, folder).count() == 7
+
+
+def test_estimated_importance_prepares_and_explains_only_its_sample(spark, folder):
+    rows = read_table(spark, data_dir("sf0.1"), "training_rows")
+    with_inputs = mock.Mock(side_effect=lambda sample: sample)
+    model = latest_model(read_table(spark, folder, "model_registry"))
+    explain.estimated_importance(rows, model, with_inputs=with_inputs)
+    samples = [call.args[0] for call in with_inputs.call_args_list]
+    assert sum(sample.count() for sample in samples) < rows.count() / 2 and not shuffles(plan_of(samples[-1]))

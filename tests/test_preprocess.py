@@ -2,8 +2,8 @@
 
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.linalg import SparseVector
 
-from riskloom.operators import preprocess
 from riskloom.operators.preprocess import (
     AmountStatistics,
     CalendarFields,
@@ -14,7 +14,7 @@ from riskloom.operators.preprocess import (
     Standardizer,
     preprocessor,
 )
-from riskloom.runtime import local_table
+from riskloom.runtime import MODEL_BYTES, local_table
 from tests.builders import NAN, random_payments, table
 from tests.support import rows_of
 
@@ -64,10 +64,18 @@ def test_vector_holds_the_usable_numbers_and_then_the_indicators(seen, unseen):
     assert list(row.features) == [0, 0, 1, 0, 0, 1, 0]
 
 
-def test_too_many_categories_are_refused(seen, monkeypatch):
-    monkeypatch.setattr(preprocess, "MAX_CATEGORIES", 2)
-    with pytest.raises(ValueError, match="too many"):
-        FeatureEncoder(["word"]).fit(seen)
+def test_many_categories_give_sparse_vectors_and_only_their_bytes_are_limited(spark, configure):
+    rows = spark.range(20_000).selectExpr("id", "id + 0.5D AS size")
+    vector = FeatureEncoder(["id"], ["size"]).fit(rows).transform(rows).where("id = 12345").first().features
+    assert isinstance(vector, SparseVector) and vector == SparseVector(20_001, {0: 12345.5, 12_346: 1})
+    configure(MODEL_BYTES, 100_000)
+    with pytest.raises(ValueError, match=MODEL_BYTES):
+        FeatureEncoder(["id"]).fit(rows)
+
+
+def test_a_null_in_the_first_row_drops_no_column(spark):
+    rows = local_table(spark, [(None, None), (1.0, None), (2.0, NAN)], "size double, blank double").coalesce(1)
+    assert FeatureEncoder(numbers=["size", "blank"]).fit(rows).learned["numbers"] == ["size"]
 
 
 def test_stages_from_raw_transactions_to_vectors_save_and_load(spark, tmp_path):

@@ -7,7 +7,8 @@ import re
 import pytest
 
 import riskloom.queries
-from riskloom.queries import evaluation, features, labels, profiling, splits, tracking
+from riskloom.queries import evaluation, features, labels, profiling, scoring, splits, tracking
+from riskloom.sources import model_store
 from tests.support import assert_matches_sql, data_dir, plan_of
 
 MODULES = [
@@ -44,3 +45,9 @@ def test_query_matches_its_sql(spark, query):
 def test_query_matches_its_sql_on_the_paths_for_large_data(spark, as_if_large, query):
     folder = data_dir("sf0.01")
     assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
+
+
+@pytest.mark.parametrize("query", [evaluation.classification_metrics, scoring.version_comparison])
+def test_query_matches_its_sql_when_models_come_in_groups(spark, monkeypatch, query):
+    monkeypatch.setattr(model_store, "MODELS_PER_GROUP", 3)
+    assert_matches_sql(query(spark, data_dir("sf0.001")), STATEMENTS[query], data_dir("sf0.001"))

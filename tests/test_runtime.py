@@ -5,7 +5,9 @@ from unittest import mock
 
 import pytest
 
+from riskloom import runtime
 from riskloom.runtime import materialize, materialize_columnar, scratch_folder, shared_folder
+from riskloom.sources.files import scratch_area
 
 
 def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path):
@@ -16,7 +18,8 @@ def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path):
     assert {entry.name.split("-")[0] for entry in tmp_path.glob("*/*")} == {"rdd", "rows"}
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_a_cluster_must_name_its_shared_folder(monkeypatch, spark):
+    monkeypatch.setattr(runtime, "scratch_area", lambda _: scratch_area(spark))
     cluster = mock.Mock()
     cluster.sparkContext.master = "yarn"
     cluster.sparkContext.getCheckpointDir.return_value = cluster.conf.get.return_value = None

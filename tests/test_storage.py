@@ -5,11 +5,12 @@ from datetime import datetime
 
 import pytest
 
-from riskloom.errors import MissingColumnsError, ModelNotFoundError
+from riskloom.errors import ConsistencyError, MissingColumnsError, ModelNotFoundError
 from riskloom.models.model import BOOSTING, FOREST
 from riskloom.runtime import local_table
-from riskloom.sources.deliveries import LoadedLines, scan_text
-from riskloom.sources.files import require_apart
+from riskloom.sources import stored as stored_tables
+from riskloom.sources.deliveries import LoadedLines, landing_name
+from riskloom.sources.files import Location, require_apart
 from riskloom.sources.model_store import ModelStore, load_served_model
 from riskloom.sources.schemas import BIGINT, DOUBLE, RAW_TRANSACTIONS, TEXT, TRAINING_RUNS, record
 from riskloom.sources.stored import Journal, KeyedTable
@@ -49,6 +50,16 @@ def test_partner_csv_gets_declared_names_missing_tokens_and_inferred_types(spark
         read_input(spark, str(path), RAW_TRANSACTIONS, ["start_time"], from_partner=True)
 
 
+@pytest.mark.parametrize("note", ['a, "b"', 'two\n"lines"'])
+def test_partner_csv_is_read_in_splits_unless_a_field_holds_a_line_break(spark, tmp_path, configure, note):
+    configure("spark.sql.files.maxPartitionBytes", 50_000)
+    quoted = note.replace('"', '""')
+    (tmp_path / "export.csv").write_text("Id,Note\n" + "".join(f'{key},"{quoted}"\n' for key in range(10_000)))
+    read = read_partner_csv(spark, str(tmp_path))
+    assert rows_of(read) == [(key, note) for key in range(10_000)]
+    assert read.inputFiles()[0].endswith(".parquet") if "\n" in note else read.rdd.getNumPartitions() > 3
+
+
 def test_a_malformed_number_in_partner_csv_is_named(spark, tmp_path):
     (tmp_path / "export.csv").write_text("amount\n12kg\n")
     with pytest.raises(Exception, match="amount is not a double: 12kg"):
@@ -72,24 +83,42 @@ def test_lines_are_numbered_across_splits_and_only_the_first_is_a_header(spark,
     for part in ("0", "1"):
         (landing / "parts" / part).write_text(f"{HEADER}\n{csv_line(amount='0.10')}\n")
     loaded = LoadedLines(spark, str(tmp_path / "lines"))
-    assert loaded.store_text(scan_text(spark.read, str(landing)), str(landing)) == {"accepted": 103, "bad_number": 1}
+    assert loaded.load(str(landing)) == {"accepted": 103, "bad_number": 1}
     assert rows_of(loaded.quarantine()) == [("a+b 50%.csv", 103, HEADER, "bad_number")]
     assert rows_of(loaded.receipts()) == [("a+b 50%.csv", 101, 0, 1, 0, 1050.0), ("parts", 2, 0, 0, 0, 0.2)]
 
 
+@pytest.mark.parametrize("name", ["_b.csv", ".c.csv", "d.csv._COPYING_"])
+def test_a_delivery_that_spark_would_pass_over_is_refused_until_it_has_its_landing_name(spark, tmp_path, name):
+    landing, loaded = tmp_path / "landing", LoadedLines(spark, str(tmp_path / "lines"))
+    landing.mkdir()
+    for entry in ("a.csv", name, "_SUCCESS"):
+        (landing / entry).write_text(f"{HEADER}\n{csv_line()}")
+    with pytest.raises(ConsistencyError):
+        loaded.load(str(landing))
+    (landing / name).rename(landing / landing_name(name))
+    assert loaded.load(str(landing)) == {"accepted": 2}
+    assert {row.file_name for row in loaded.records().collect()} == {"a.csv", name}
+
+
 def add(stored, changes):
     return stored.unionByName(changes).groupBy("key").sum("total").toDF(*COUNTS.names)
 
 
-def test_upserts_rewrite_only_the_buckets_they_touch(spark, tmp_path):
-    path = tmp_path / "counts"
-    KeyedTable(spark, str(path), COUNTS, "key", 4).upsert(local_table(spark, [(f"k{n}", n) for n in range(40)], COUNTS))
-    before = set(path.glob("*/*.parquet"))
-    reopened = KeyedTable(spark, str(path), COUNTS, "key", buckets=7)
-    reopened.upsert(local_table(spark, [("k5", -1)], COUNTS))
-    assert dict(reopened.read().collect()) == {f"k{n}": n for n in range(40)} | {"k5": -1}
-    assert reopened.read().count() == 40
-    assert len(before - set(path.glob("*/*.parquet"))) == 1
+def test_an_upsert_writes_in_proportion_to_its_changes_and_segments_stay_few(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MAX_SEGMENTS", 3)
+    counts, expected = KeyedTable(spark, str(tmp_path), COUNTS, "key"), {}
+
+    def bytes_written(keys, total):
+        before, changes = set(tmp_path.rglob("*.parquet")), {f"k{key}": total for key in keys}
+        counts.upsert(local_table(spark, changes.items(), COUNTS))
+        expected.update(changes)
+        return sum(file.stat().st_size for file in set(tmp_path.rglob("*.parquet")) - before)
+
+    whole = bytes_written(range(50_000), 0)
+    assert all(bytes_written(range(batch * 700, batch * 700 + 1000), batch) < whole / 6 for batch in range(1, 7))
+    assert rows_of(counts.read()) == sorted(expected.items())
+    assert len(list(tmp_path.glob("segments/*"))) <= 5
 
 
 @pytest.mark.parametrize("when", ["before", "after"])
@@ -100,9 +129,11 @@ def test_a_named_change_counts_once_across_stops_and_repeats(spark, tmp_path, wh
         return rows_of(counts.read())
 
     apply("2026/01", 1)
-    with stopping_once(KeyedTable, "_replace_buckets", when), pytest.raises(Stop):
+    with stopping_once(Location, "create_text", when), pytest.raises(Stop):
         apply("2026/02", 10)
-    assert apply("2026/03", 100) == apply("2026/02", 10) == apply("2026/01", 1) == [(None, 111), ("k", 111)]
+    # The manifest is the commit: up to it nothing of the change counts, and from it on all of it does.
+    assert {total for _, total in apply("2026/03", 100)} == {101 if when == "before" else 111}
+    assert apply("2026/02", 10) == apply("2026/02", 10) == apply("2026/01", 1) == [(None, 111), ("k", 111)]
 
 
 def run(run_id, session=1, auc=0.8, f1=0.3, hour=0, **others):

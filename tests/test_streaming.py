@@ -15,7 +15,18 @@ from riskloom.sources.schemas import SCORE_REQUESTS
 from riskloom.sources.stored import KeyedTable
 from riskloom.streaming import requests, transactions
 from riskloom.streaming.arrivals import Arrivals
-from tests.builders import HEADER, amount_model, csv_line, payment, random_payments, request, table, write_parquet
+from tests.builders import (
+    FINE_NUMERALS,
+    HEADER,
+    amount_model,
+    csv_line,
+    payload_with_year,
+    payment,
+    random_payments,
+    request,
+    table,
+    write_parquet,
+)
 from tests.support import rows_of, stopping_once
 
 # The session's zone skips this hour.
@@ -70,6 +81,15 @@ def test_each_request_is_answered_once(spark, landing, arrivals, models, output,
     assert rows_of(requests.read_rejected_requests(spark, output)) == [rejected]
 
 
+def test_only_exactly_whole_numbers_are_scored(spark, landing, arrivals, models, output):
+    cases = [(quote + numeral + quote, whole) for numeral, (_, whole) in FINE_NUMERALS.items() for quote in ("", '"')]
+    rows = [request(place, EARLY) | {"payload": payload_with_year(token)} for place, (token, _) in enumerate(cases)]
+    write_parquet(landing / "1.parquet", rows, SCORE_REQUESTS)
+    requests.start_answering(spark, arrivals, models, output).awaitTermination()
+    statuses = [status for _, _, status, *_ in rows_of(requests.read_responses(spark, output))]
+    assert statuses == ["scored" if is_whole else "rejected" for _, is_whole in cases]
+
+
 def test_late_requests_correct_their_hour(spark, landing, arrivals, models, output):
     write_parquet(landing / "1.parquet", FIRST_REQUESTS, SCORE_REQUESTS)
     requests.start_monitoring(spark, arrivals, models, output).awaitTermination()
@@ -101,9 +121,9 @@ def test_streamed_customer_totals_equal_those_of_a_batch(spark, landing, output)
     payments, file_by_file = random_payments(15), Arrivals(str(landing), bytes_per_batch=1)
     for part in range(3):
         write_parquet(landing / f"{part}.parquet", payments[part::3])
-    with stopping_once(KeyedTable, "_replace_buckets", "after"), pytest.raises(StreamingQueryException):
-        transactions.start_totalling(spark, file_by_file, output, buckets=2).awaitTermination()
-    resumed = transactions.start_totalling(spark, file_by_file, output, buckets=2)
+    with stopping_once(KeyedTable, "_commit", "after"), pytest.raises(StreamingQueryException):
+        transactions.start_totalling(spark, file_by_file, output).awaitTermination()
+    resumed = transactions.start_totalling(spark, file_by_file, output)
     resumed.awaitTermination()
 
     assert resumed.lastProgress["batchId"] == 2

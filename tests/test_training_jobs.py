@@ -3,16 +3,17 @@
 import json
 from dataclasses import replace
 
+import pandas as pd
 import pytest
 
-from riskloom.config import LABEL, MODEL_INPUTS
+from riskloom.config import LABEL, MODEL_INPUTS, LabeledColumns
 from riskloom.errors import InsufficientDataError
 from riskloom.models.model import BOOSTING, FAMILIES, FOREST, LOGISTIC
 from riskloom.operators.features import labeled_transactions
 from riskloom.operators.splits import split_by_customer
 from riskloom.plans import training
-from riskloom.plans.experiments import holdout_explanations, holdout_scores, measure_leakage
-from riskloom.plans.training import TrainingOptions, label_train_and_score, run_log, train_champion
+from riskloom.plans.experiments import holdout_explanations, holdout_scores, measure_leakage, train_on_outcome
+from riskloom.plans.training import TrainingOptions, label_train_and_score, run_log, train_champion, train_from_csv
 from riskloom.sources.model_store import ModelStore
 from riskloom.sources.schemas import TRAINING_ROWS
 from tests.brute_force import filled_inputs, probability, roc_auc, shapley_values
@@ -57,6 +58,42 @@ def test_training_measures_logs_and_saves_each_family_and_registers_the_best(spa
     assert (store.load().family, store.load().version) == (best.family, 1)
 
 
+def test_training_takes_csv_with_foreign_headers_missing_tokens_and_decimal_labels(spark, tmp_path):
+    path, folder = str(tmp_path / "export.csv"), str(tmp_path / "models")
+    exported = pd.DataFrame(ROWS).assign(Visits=3, transaction_count=lambda rows: rows[LABEL])
+    exported.rename(columns={"customer_id": "CustomerId", "txn_value": "Value"}).to_csv(path, index=False, na_rep="NA")
+    options = replace(SMALL, grids={LOGISTIC: SMALL.grids[LOGISTIC]})
+    summary = train_champion(spark, path, "trial", folder, options).first()
+    scored = train_from_csv(spark, path, "trial", folder, options).toPandas()
+
+    assert ModelStore(spark, folder).load().features == [*MODEL_INPUTS, "Visits"] and set(scored.input_count) == {8}
+    held_out = scored[scored.side == "test"]
+    assert set(held_out.row_id) == {row["row_id"] for row in held_out_rows(spark)}
+    assert len(scored) == summary.train_rows + len(held_out)
+    assert roc_auc(held_out[LABEL], held_out.probability) == pytest.approx(summary.roc_auc, abs=1e-3)
+
+
+def test_any_column_can_be_the_outcome(spark, tmp_path):
+    folder, names = str(tmp_path), LabeledColumns("buyer", "is_large", "line")
+    rows = table(spark, ROWS, TRAINING_ROWS).withColumnsRenamed({"customer_id": "buyer", "row_id": "line"})
+    rows = rows.selectExpr("*", "if(line = 0, 7, int(txn_value > 400)) AS is_large")
+    families = {LOGISTIC: {"c": 1.0}, FOREST: {"trees": 20}, BOOSTING: {"trees": 2}}
+    scored = train_on_outcome(rows, names, "large", folder, families=families)
+    assert scored.schema.simpleString() == (
+        "struct<family:string,line:bigint,buyer:string,is_large:int,side:string,probability:double,test_roc_auc:double>"
+    )
+    for family, found in scored.toPandas().groupby("family"):
+        held_out = found[found.side == "test"]
+        assert len(found) == sum(row["customer_id"] is not None for row in ROWS[1:])
+        assert found.groupby("buyer").side.nunique().max() == 1
+        assert 0.9 < found.test_roc_auc.mean() == pytest.approx(roc_auc(held_out.is_large, held_out.probability))
+        assert ModelStore(spark, folder).load(f"large-{family}").family == family
+    assert run_log(spark, folder).read("large").where("entry = 'label' AND text_value = 'is_large'").count() == 3
+    assert split_by_customer(rows.where("line > 0"), names=replace(names, label=LABEL)).columns[-1] == "side"
+    with pytest.raises(InsufficientDataError, match="train side"):
+        train_on_outcome(rows.where("is_large = 0"), names, "large", folder)
+
+
 def test_nothing_is_registered_if_no_model_finds_a_high_risk_row(spark, tmp_path, caplog):
     alike = [FORM | {"row_id": row, "customer_id": str(row), LABEL: row % 2} for row in range(20)]
     data_path, folder = write_parquet(tmp_path / "rows.parquet", alike, TRAINING_ROWS), str(tmp_path / "models")
