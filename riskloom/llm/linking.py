@@ -57,7 +57,9 @@ def shared_keys(
         numbers, _ = group(records[0])
         yield as_rows(records[:-1, (records[-1] == 1) | (np.bincount(numbers)[numbers] > 1)], names)
 
-    found = exchange.receive(items.mapInArrow(send, BLOCKS), repeated, ", ".join(f"{name} long" for name in names))
+    # Which record of a key visits its shard depends on the order of the items, so a rerun task must see the same order.
+    sent = items.sortWithinPartitions("id").mapInArrow(send, BLOCKS)
+    found = exchange.receive(sent, repeated, ", ".join(f"{name} long" for name in names))
     return stored(found.join(copies.where("id = original").drop("original"), "id"))
 
 
