@@ -9,7 +9,7 @@ Candidates pass a second sketch with one-bit cells, and then their intersection
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import pairwise
 
@@ -124,13 +124,19 @@ class _Sketcher:
 
 
 def jaccard_groups(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    key: str = "doc_id",
+    text: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
     """Per integer id: ``n_shingles``, ``component_id`` (the smallest id that links lead to) and ``n_links``.
 
     A text's set holds its distinct runs of ``width`` words, with A-Z lower-cased, as 64-bit fingerprints; a shorter
     text is one shingle. Two documents link if their Jaccard similarity reaches ``threshold``, read as a decimal and
-    compared in integers, so a tie links. No link is missed.
+    compared in integers, so a tie links. No link is missed. Without ``count_links`` there is no ``n_links``, and
+    documents that link with the leader of a large group need not be compared with each other.
 
     A text that is null or has no words links with nothing. Rows without an id are left out, and of rows that share one
     the greatest text counts. Other columns are not read, and an empty table gives no rows.
@@ -151,14 +157,18 @@ def jaccard_groups(
     ranked = with_group_figures(cells, "key", F.count("*").alias("holders")).withColumn("commonness", commonness)
     rarest = stored(ranked.where("commonness > spare and holders > 1").select("key", "id", "size", "copies"))
 
-    groups = duplicate_groups(texts, rarest, copies, sketcher.compare)
-    return groups.select(F.col("id").alias(key), F.col("size").alias("n_shingles"), "component_id", "n_links")
+    # Jaccard distance is a metric, so two sets within half the allowed distance of a third link with each other.
+    strict = replace(sketcher, threshold=(1 + sketcher.threshold) / 2) if count_links else sketcher
+    groups = duplicate_groups(texts, rarest, copies, sketcher.compare, strict.compare)
+    counts = ["n_links"] if count_links else []
+    return groups.select(F.col("id").alias(key), F.col("size").alias("n_shingles"), "component_id", *counts)
 
 
 def drop_near_duplicates(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id in each of the ``jaccard_groups``."""
-    redundant = jaccard_groups(docs, width, threshold, key, text).where(F.col(key) != F.col("component_id"))
+    groups = jaccard_groups(docs, width, threshold, key, text, count_links=False)
+    redundant = groups.where(F.col(key) != F.col("component_id"))
     kept = one_row_per_id(docs, key, text).join(stored(redundant.select(key)).hint("shuffle_hash"), key, "left_anti")
     return kept.select(*docs.columns)

@@ -7,7 +7,7 @@ cell's 240 faces. Vectors that visit a common cell in any table have their cosin
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations, product
 
 import numpy as np
@@ -26,6 +26,7 @@ from riskloom.llm.vectors import is_usable, matrices
 # Projections are scaled so that two vectors right at the threshold differ by this much per lattice coordinate.
 _SPREAD_AT_THRESHOLD = 0.09
 _ROWS_AT_ONCE = 4096
+_ROUNDING = 1e-12
 
 
 def e8_roots() -> np.ndarray:
@@ -68,7 +69,7 @@ class LatticeHash:
         """For each row, the keys of its cell and of the probed cells in every table."""
         random, roots, keys = np.random.default_rng([self.seed, matrix.shape[1]]), e8_roots(), []
         scaled = _scaled(matrix)
-        distance = math.sqrt(max(2 * (1 - self.threshold), 1e-12))
+        distance = math.sqrt(max(2 * (1 - self.threshold), _ROUNDING))
         scaled *= _SPREAD_AT_THRESHOLD / distance / np.linalg.norm(scaled, axis=1, keepdims=True)
 
         def hashed(points: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
@@ -128,6 +129,7 @@ def embedding_groups(
     items, expected = rows.where(takes_part), copies.count() * hashing.tables * (hashing.groups + 1)
     cells = shared_keys(items.withColumn("label_hash", F.xxhash64("label")), hashing.cells, expected, copies)
 
-    groups = duplicate_groups(items, cells, copies, hashing.compare)
+    half_angle = replace(hashing, threshold=math.sqrt((1 + hashing.threshold) / 2) + _ROUNDING)
+    groups = duplicate_groups(items, cells, copies, hashing.compare, half_angle.compare)
     is_first = F.col("id") == F.col("component_id")
     return groups.select(F.col("id").alias(key), "n_links", "component_id", is_first.alias("kept"))

@@ -3,6 +3,9 @@
 Exact copies are reduced to one representative. Representatives that share keys are packed into blocks of bounded size,
 so a large group becomes many blocks, and each two blocks that share a key form a tile, which one task compares. A tile
 returns a row per item, not per link: how many links it has there, and the smallest item they lead to.
+
+The members of a large group that are very close to its leader form its *core*. They link with each other by the
+triangle inequality, so no tile compares them, and a tight group costs time in proportion to its size.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -63,23 +66,26 @@ def shared_keys(
     return stored(found.join(copies.where("id = original").drop("original"), "id"))
 
 
-def duplicate_groups(items: DataFrame, keys: DataFrame, copies: DataFrame, compare: Comparison) -> DataFrame:
+def duplicate_groups(
+    items: DataFrame, keys: DataFrame, copies: DataFrame, compare: Comparison, binds: Comparison
+) -> DataFrame:
     """``id``, ``size``, ``n_links`` and ``component_id`` for every row of ``copies``.
 
-    ``keys`` is a stored part of ``shared_keys``. Any two items that share one of these are compared exactly once.
+    ``keys`` is a stored part of ``shared_keys``. Any two items that share one of these are decided exactly once.
     ``compare`` gets some rows of ``items`` and two lists of places in them, and says in a matrix which pairs link.
+    ``binds`` says likewise which items are close enough to a leader to join its core.
     """
-    blocks = _blocks(keys)
-    touched = stored(keys.join(blocks, "id").select("key", "block").distinct())
-    meetings = touched.toDF("key", "low").join(touched.toDF("key", "high"), "key").where("low <= high")
-    sides = meetings.select("low", "high").distinct()
-    sides = sides.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile.sort_by("id"), compare)
 
-    tiles = items.join(stored(blocks.join(sides, "block")).hint("shuffle_hash"), "id")
-    linked = stored(tiles.groupBy("low", "high").applyInArrow(link, "id long, lower long, links long"))
+    blocks = _blocks(items, keys, binds)
+    seats = stored(blocks.select("id", "copies", "block").join(_tile_sides(keys, blocks), "block"))
+    tiles = items.join(seats.hint("shuffle_hash"), "id").groupBy("low", "high")
+    in_cores = with_group_figures(blocks.where("core IS NOT NULL"), "core", F.sum("copies").alias("total"))
+    implied = in_cores.select("id", "core", F.col("total") - F.col("copies"))
+    linked = stored(tiles.applyInArrow(link, "id long, lower long, links long").union(implied))
+
     roots = connected_components(linked.where("lower < id").select("id", "lower"))
     found = linked.select("id", "links").unionByName(roots, allowMissingColumns=True)
     found = found.groupBy(F.col("id").alias("original")).agg(F.sum("links").alias("links"), F.min("root").alias("root"))
@@ -91,14 +97,41 @@ def duplicate_groups(items: DataFrame, keys: DataFrame, copies: DataFrame, compa
     )
 
 
-def _blocks(keys: DataFrame) -> DataFrame:
-    """Items gather around the smallest item they share a key with. Too large a gathering is split at random."""
+def _blocks(items: DataFrame, keys: DataFrame, binds: Comparison) -> DataFrame:
+    """Each item's ``block`` and, if it is in one, ``core``. Its ``leader`` is the first item it shares a key with."""
+
+    def core_members(block: pa.Table) -> pa.Table:
+        is_leader = block["is_leader"].to_numpy()
+        members = np.flatnonzero(~is_leader)
+        bound = block.take(members[binds(block, np.flatnonzero(is_leader), members)[0]])
+        return pa.table({"id": bound["id"], "core": bound["leader"]})
+
     met = with_group_figures(keys, "key", F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    items = stored(met.groupBy("id", "size", "copies").agg(F.min("first").alias("leader")))
+    led = stored(met.groupBy("id", "size", "copies").agg(F.min("first").alias("leader")))
+    blocks = _split(led.withColumn("core", F.lit(None).cast("long")))
+    crowded = blocks.where("pieces > 1").select("id", "leader", "block", F.lit(False).alias("is_leader"))
+    if not crowded.count():
+        return blocks
+    leaders = crowded.withColumns({"id": F.col("leader"), "is_leader": F.lit(True)}).distinct()
+    seated = items.join(stored(crowded.union(leaders)).hint("shuffle_hash"), "id")
+    cores = seated.groupBy("leader", "block").applyInArrow(core_members, "id long, core long")
+    return _split(stored(led.join(cores, "id", "left")))
+
+
+def _split(led: DataFrame) -> DataFrame:
+    """A leader's core makes one block and its other items another, each cut at random into ``pieces`` if too large."""
     load = F.greatest(F.col("size") / _SIZE_PER_BLOCK, F.lit(1 / _ITEMS_PER_BLOCK))
-    items = with_group_figures(items, "leader", F.ceil(F.sum(load)).alias("pieces"))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("id"), F.col("pieces")))
-    return stored(items.select("id", "copies", block.alias("block")))
+    crowds = led.withColumn("crowd", F.xxhash64("leader", "core"))
+    sized = with_group_figures(crowds, "crowd", F.ceil(F.sum(load)).alias("pieces"))
+    return stored(sized.withColumn("block", F.xxhash64("crowd", F.pmod(F.xxhash64("id"), F.col("pieces")))))
+
+
+def _tile_sides(keys: DataFrame, blocks: DataFrame) -> DataFrame:
+    """For each two blocks ``low`` and ``high`` that share a key but not a core, a row per ``block`` of the two."""
+    touched = stored(keys.join(blocks, "id").select("key", "block", "core").distinct())
+    meetings = touched.toDF("key", "low", "low_core").join(touched.toDF("key", "high", "high_core"), "key")
+    tiles = meetings.where("low <= high AND (low_core = high_core) IS NOT TRUE").select("low", "high").distinct()
+    return tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
 
 
 def _link_tile(tile: pa.Table, compare: Comparison) -> pa.Table:

@@ -80,7 +80,7 @@ def test_groups_and_link_counts_equal_those_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(linking, "_ITEMS_PER_BLOCK", 16)
     random = np.random.default_rng(4)
     centres = unit(random.standard_normal((60, 32)))[np.append(np.zeros(120, int), random.integers(60, size=240))]
-    directions = centres + 0.025 * random.standard_normal((360, 32))
+    directions = centres + random.uniform(0, 0.04, (360, 1)) * random.standard_normal((360, 32))
     matrix = (directions * random.uniform(0.1, 9, (360, 1))).astype(np.float32)
     matrix[300:330], labels = matrix[0], random.integers(2, size=360).tolist()
     cosines = unit(matrix.astype(float)) @ unit(matrix.astype(float)).T

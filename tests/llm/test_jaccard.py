@@ -40,6 +40,20 @@ def test_groups_and_link_counts_equal_those_of_all_pairs(spark, monkeypatch, wid
     assert rows_of(jaccard_groups(documents(spark, texts), width, float(threshold))) == expected
 
 
+def test_the_core_of_a_large_group_needs_no_tiles(spark, monkeypatch):
+    def counted_sides(*arguments):
+        sides.append(tile_sides(*arguments))
+        return sides[-1]
+
+    rng, sides, tile_sides = random.Random(0), [], linking._tile_sides
+    monkeypatch.setattr(linking, "_ITEMS_PER_BLOCK", 8)
+    monkeypatch.setattr(linking, "_tile_sides", counted_sides)
+    original = " ".join(words(rng, 300))
+    docs = documents(spark, enumerate(edited(rng, original, 2) for _ in range(200)))
+    assert {row.component_id for row in jaccard_groups(docs, count_links=False).collect()} == {0}
+    assert sides[0].count() == 0
+
+
 def test_a_similarity_that_equals_the_threshold_links(spark):
     texts = {1: "a b c d e f g h i j", 2: "a b c d e f g h i", 3: "a b c d e f g h x"}
     assert rows_of(jaccard_groups(documents(spark, texts), 1, 0.9)) == [(1, 10, 1, 1), (2, 9, 1, 1), (3, 9, 3, 0)]
