@@ -16,18 +16,22 @@ _DIRECTIONS = (slice(None), slice(None, None, -1))
 
 
 def initial_weights(features: int, units: int, random: np.random.Generator) -> dict[str, np.ndarray]:
-    """Per direction, the rows of a matrix are the update gate, the reset gate and the candidate state."""
+    """Per direction, the rows of a matrix are the update gate, the reset gate and the candidate state.
+
+    At the start, larger inputs raise the states, and larger states draw the attention and raise the logit.
+    """
 
     def drawn(*shape: int) -> np.ndarray:
         return (random.standard_normal(shape) / np.sqrt(shape[-1])).astype(np.float32)
 
+    output = np.abs(drawn(2 * units))
     return {
-        "input": drawn(2, 3 * units, features),
+        "input": np.concatenate([drawn(2, 2 * units, features), np.abs(drawn(2, units, features))], axis=1),
         "recurrent": 0.1 * drawn(2, 3 * units, units),
         "bias": np.zeros((2, 3 * units, 1), np.float32),
-        "attention": np.zeros(2 * units, np.float32),
-        "output": drawn(2 * units),
-        "intercept": np.zeros(1, np.float32),
+        "attention": 2 * output,
+        "output": output,
+        "intercept": np.full(1, -1, np.float32),
     }
 
 

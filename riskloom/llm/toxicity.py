@@ -20,17 +20,19 @@ from riskloom.llm.recurrent import Pass, initial_weights
 from riskloom.llm.texts import CHUNK_BYTES, Words, bounded_slices, enumerate_runs, offsets_of
 
 THRESHOLD = 0.5
-WINDOW, STRIDE = 32, 24
+WINDOW, STRIDE = 64, 48
 
 _GRAM_BYTES = (4, 6, 8)
 _EMBEDDING_SIZE, _UNITS = 4, 8
-_WINDOWS_AT_ONCE = 1024
+_WINDOWS_AT_ONCE = 512
 _PUNCTUATION = b'.,;:!?"()[]{}\t\n\v\f\r'
 _TO_SPACES = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
 
 _SUSPECT_TERMS, _FREQUENT_TERMS, _MIN_USES = 16384, 1024, 3
-_EVIDENCE_STEPS, _EVIDENCE_PENALTY, _MIN_EVIDENCE = 300, 2.0, 0.05
-_TEXTS_PER_CLASS, _NETWORK_RATE, _EMBEDDING_RATE = 16, 0.02, 0.3
+_EVIDENCE_STEPS, _EVIDENCE_PENALTY, _MIN_EVIDENCE = 300, 5.0, 0.05
+# How often half of a toxic text is expected to hold nothing toxic.
+_UNEXPLAINED = 0.05
+_TEXTS_PER_CLASS, _NETWORK_RATE, _EMBEDDING_RATE = 16, 0.02, 0.1
 
 
 class _Terms:
@@ -64,12 +66,13 @@ def _in_chunks(texts: Sequence[bytes]) -> Iterator[tuple[int, _Terms]]:
         yield chunk.start, _Terms(texts[chunk])
 
 
-def _vocabulary(toxic: Sequence[bytes], clean: Sequence[bytes]) -> pd.Series:
+def _vocabulary(toxic: Sequence[bytes], clean: Sequence[bytes], random: np.random.Generator) -> pd.Series:
     """The terms that get an embedding, each with the evidence of toxicity that its embedding starts from.
 
     A few words among hundreds decide a label, and a network left to find them memorizes rare words instead. So a sparse
     noisy-or of the terms is fitted first, by expectation maximization, in which a term that explains many toxic texts
-    pushes out those that merely occur in them. Its terms are kept, with the most frequent terms as their context.
+    pushes out those that merely occur in them. Each step deals a text's words into two halves that must both be
+    explained, so that no insult hides behind another. The most frequent terms are added as context.
     """
     in_toxic = pd.concat(terms.frequencies() for _, terms in _in_chunks(toxic)).groupby(level=0).sum()
     in_toxic = in_toxic[in_toxic >= min(_MIN_USES, len(toxic))]
@@ -81,11 +84,12 @@ def _vocabulary(toxic: Sequence[bytes], clean: Sequence[bytes]) -> pd.Series:
         return terms.uses().merge(held).assign(text=lambda used: used.text + first)
 
     used = pd.concat(suspects_used(*chunk) for chunk in _in_chunks(toxic))
-    text, term = used.text.to_numpy(), used.term.to_numpy()
+    text, word, term = (used[name].to_numpy() for name in ("text", "word", "term"))
     exposure, rates = (in_toxic + in_clean)[suspects].to_numpy() + _EVIDENCE_PENALTY, np.full(len(suspects), 0.01)
     for _ in range(_EVIDENCE_STEPS):
-        chances = -np.expm1(-np.bincount(text, rates[term]) - 0.01)
-        rates *= np.bincount(term, 1 / chances[text], len(suspects)) / exposure
+        half = 2 * text + random.integers(2, size=word.max(initial=0) + 1)[word]
+        chances = -np.expm1(-np.bincount(half, rates[term]) - _UNEXPLAINED)
+        rates *= np.sqrt(np.bincount(term, 1 / chances[half], len(suspects)) / exposure)
 
     evidence = pd.Series(-np.expm1(-rates), suspects).loc[lambda found: found >= _MIN_EVIDENCE]
     return evidence.reindex(evidence.index.union(in_clean.nlargest(_FREQUENT_TERMS).index), fill_value=0.0)
@@ -130,7 +134,7 @@ class ToxicityModel:
             blind._weights["intercept"][:] = -np.inf
             return blind
 
-        model = cls(_vocabulary(toxic, clean), random)
+        model = cls(_vocabulary(toxic, clean, random), random)
         optimizer, targets = Adam(model._weights), np.repeat([0, 1], _TEXTS_PER_CLASS)
         for step in range(steps):
             batch = [side[drawn] for side in (clean, toxic) for drawn in random.choice(len(side), _TEXTS_PER_CLASS)]
