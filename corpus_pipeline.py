@@ -1,9 +1,11 @@
-"""From raw documents to a tokenized training mix.
+"""From raw documents to a tokenized training mix: ``python corpus_pipeline.py DATA_FOLDER OUTPUT``.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that the stage before
 it kept. All but the last return the columns of ``docs``. Odd rows are treated as the operators' docstrings say.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from riskloom.llm.queries import TRAINING_MIXTURE, multilingual_tokenizer
 from riskloom.llm.tables import stored, unused_name
 from riskloom.llm.toxicity import drop_toxic, fit_toxicity
 from riskloom.runtime import spread
+from riskloom.session import build_session
 from riskloom.sources.tables import read_table
 
 
@@ -64,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mask, mix and tokenize a corpus.")
+    parser.add_argument("data_folder", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the tokenized mix")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_folder).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
