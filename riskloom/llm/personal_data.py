@@ -1,6 +1,7 @@
 """Personal data in texts: patterns propose spans, checksums confirm them, and nearby words adjust their scores."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -88,6 +89,14 @@ PHONE = Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", is_phone_number, 0.75, _PHO
 IBAN = Rule("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", is_iban, 0.85, _BANK_WORDS)
 IPV6 = Rule("ipv6", r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?![\w:])", is_ipv6, 0.6, _NETWORK_WORDS)
 
+# Beside another number, a card or phone number is swallowed by a longer match that fails. Its usual shape still shows.
+_CARD_SHAPE = "(?<![0-9])[3-6][0-9]{3}(?:[0-9]{11,12}|(?:[ -][0-9]{4}){3})(?![0-9])"
+_PHONE_SHAPE = r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}"
+ADJOINING_CARD = replace(
+    CARD, kind="adjoining_card", pattern=f"(?<=[0-9][ -]){_CARD_SHAPE}|{_CARD_SHAPE}(?=[ -][0-9])", score=0.6
+)
+ADJOINING_PHONE = replace(PHONE, kind="adjoining_phone", pattern=f"{_PHONE_SHAPE}(?=[ ().-]++[0-9])", score=0.6)
+
 # These shapes are common in harmless text, so they reach the usual threshold only beside a supporting word.
 SOCIAL_SECURITY = Rule(
     "ssn",
@@ -108,7 +117,7 @@ LOCAL_PHONE = Rule(
 # Rules by a cue that each of their matches contains. A text without the cue is not searched for them.
 RULES = {
     "@": (EMAIL,),
-    "[0-9]": (IP, CARD, PHONE, IBAN, SOCIAL_SECURITY, ROUTING, LOCAL_PHONE),
+    "[0-9]": (IP, CARD, PHONE, IBAN, ADJOINING_CARD, ADJOINING_PHONE, SOCIAL_SECURITY, ROUTING, LOCAL_PHONE),
     ":[0-9A-Fa-f]": (IPV6,),
 }
 

@@ -66,6 +66,10 @@ def test_checksums_confirm_and_context_words_adjust(spark):
         "GB83 WEST 1234 5698 7654 32": [],
         "4111111111111111 or 4111111111111112": [("card", "4111111111111111", 0.75)],
         "Card: 4111111111111111": [("card", "4111111111111111", 1.0)],
+        "+1 (202) 555-0143 4111111111111111": [
+            ("adjoining_phone", "+1 (202) 555-0143", 0.6),
+            ("adjoining_card", "4111111111111111", 0.6),
+        ],
         "version 1.2.3.4": [("ip", "1.2.3.4", 0.5)],
         "SSN 123-45-6789": [("ssn", "123-45-6789", 0.8)],
         "part 123-45-6789 and 123456780 at 12:30:45": [],
