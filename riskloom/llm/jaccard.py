@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.numbers import quoted
 from riskloom.llm.exchange import as_records, as_rows, group
 from riskloom.llm.linking import duplicate_groups, shared_keys, with_copies
 from riskloom.llm.tables import one_row_per_id, stored, with_group_figures
@@ -171,4 +172,4 @@ def drop_near_duplicates(
     groups = jaccard_groups(docs, width, threshold, key, text, count_links=False)
     redundant = groups.where(F.col(key) != F.col("component_id"))
     kept = one_row_per_id(docs, key, text).join(stored(redundant.select(key)).hint("shuffle_hash"), key, "left_anti")
-    return kept.select(*docs.columns)
+    return kept.select(*map(quoted, docs.columns))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.config import SEED
+from riskloom.functions.numbers import quoted
 from riskloom.llm.tables import WORD, one_row_per_id, stored, task_count, unused_name, word_count
 
 _KEY_BITS = 62
@@ -120,4 +121,4 @@ def mix_documents(
     spaced_words = F.regexp_extract_all(text, F.lit(rf"\G[\x20\x09-\x0D]*+{WORD}"), 0)
     beginning = F.array_join(F.slice(spaced_words, 1, left.cast("int")), "")
     cut = F.when(left < F.col(size), beginning).otherwise(F.col(text))
-    return copies.withColumn(text, cut).select(*dict.fromkeys([*docs.columns, epoch]))
+    return copies.withColumn(text, cut).select(*map(quoted, dict.fromkeys([*docs.columns, epoch])))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.llm.exchange import group
 from riskloom.llm.learning import Adam, SampleBound, labelled_sample, sigmoid, text_scores
-from riskloom.llm.texts import CHUNK_BYTES, Words, bounded_slices, chain, offsets_of
+from riskloom.llm.texts import CHUNK_BYTES, Words, bounded_slices, chain, enumerate_runs, offsets_of
 
 THRESHOLD = 0.7
 
@@ -26,6 +26,7 @@ _CLASS_OF_BYTE = sum(number * np.isin(range(256), list(members)) for number, mem
 _SENTENCE_ENDS = list(b".?\"'")
 
 _STEPS, _RATE, _PENALTY = 200, 0.2, 1e-4
+_LONGEST_CHAIN = 128
 
 
 @dataclass(frozen=True)
@@ -115,12 +116,14 @@ class QualityModel:
         """Maximize the penalized conditional likelihood, with each line labelled as its document is.
 
         A document alone never changes state, so documents are joined in twos, which shows the chain real changes.
+        Chains are also cut every ``_LONGEST_CHAIN`` lines, so that one long document does not slow every step.
         """
         batches = bounded_slices(np.array([len(text) for text in texts], int), CHUNK_BYTES) or [slice(0)]
         parts = [_Lines.of(texts[batch]) for batch in batches]
         features, counts = np.vstack([part.features for part in parts]), np.concatenate([part.counts for part in parts])
-        states, chains = np.repeat(labels, counts), np.bincount(np.arange(len(counts)) // 2, counts).astype(int)
-        followed = np.flatnonzero(np.diff(np.repeat(np.arange(len(chains)), chains)) == 0)
+        documents, _ = enumerate_runs(counts)
+        states, chain_of_line = labels[documents], documents // 2 + np.arange(len(documents)) // _LONGEST_CHAIN
+        chains, followed = np.bincount(chain_of_line), np.flatnonzero(np.diff(chain_of_line) == 0)
         observed = np.bincount(2 * states[followed] + states[followed + 1], minlength=4).reshape(2, 2)
 
         weights = {"emissions": np.zeros(features.shape[1], np.float32), "transitions": np.zeros((2, 2))}

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.numbers import quoted
 from riskloom.runtime import materialize_columnar
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -62,7 +63,7 @@ def one_row_per_id(frame: DataFrame, key: str, *values: str) -> DataFrame:
     rows = frame.where(F.col(key).isNotNull())
     if not rows.groupBy(F.col(key).alias("id")).count().where("count > 1").count():
         return rows
-    greatest = F.max_by(F.struct(*rows.columns), F.struct(*values))
+    greatest = F.max_by(F.struct(*map(quoted, rows.columns)), F.struct(*values))
     return rows.groupBy(F.col(key).alias("id")).agg(greatest.alias("row")).select("row.*")
 
 

@@ -33,6 +33,7 @@ _EVIDENCE_STEPS, _EVIDENCE_PENALTY, _MIN_EVIDENCE = 300, 5.0, 0.05
 # How often half of a toxic text is expected to hold nothing toxic.
 _UNEXPLAINED = 0.05
 _TEXTS_PER_CLASS, _NETWORK_RATE, _EMBEDDING_RATE = 16, 0.02, 0.1
+_LONG_TEXT = 20_000
 
 
 class _Terms:
@@ -95,6 +96,13 @@ def _vocabulary(toxic: Sequence[bytes], clean: Sequence[bytes], random: np.rando
     return evidence.reindex(evidence.index.union(in_clean.nlargest(_FREQUENT_TERMS).index), fill_value=0.0)
 
 
+def _batches(texts: Sequence[bytes], random: np.random.Generator) -> Iterator[list[bytes]]:
+    """Endless random batches. A very long text is passed over so often that it takes no more time than a long one."""
+    while True:
+        drawn = (texts[place] for place in random.choice(len(texts), _TEXTS_PER_CLASS))
+        yield [text for text in drawn if random.random() * len(text) <= _LONG_TEXT]
+
+
 class _Windows:
     """All windows of some texts, and where the known terms of their distinct words go among the inputs."""
 
@@ -135,10 +143,10 @@ class ToxicityModel:
             return blind
 
         model = cls(_vocabulary(toxic, clean, random), random)
-        optimizer, targets = Adam(model._weights), np.repeat([0, 1], _TEXTS_PER_CLASS)
-        for step in range(steps):
-            batch = [side[drawn] for side in (clean, toxic) for drawn in random.choice(len(side), _TEXTS_PER_CLASS)]
-            model._learn(_Windows(batch, model._vocabulary), targets, optimizer, min(1.0, 2 * (1 - step / steps)))
+        optimizer = Adam(model._weights)
+        for step, harmless, harmful in zip(range(steps), _batches(clean, random), _batches(toxic, random)):
+            targets, pace = np.repeat([0, 1], [len(harmless), len(harmful)]), min(1.0, 2 * (1 - step / steps))
+            model._learn(_Windows(harmless + harmful, model._vocabulary), targets, optimizer, pace)
         return model
 
     def _learn(self, windows: _Windows, labels: np.ndarray, optimizer: Adam, pace: float) -> None:
@@ -147,7 +155,7 @@ class ToxicityModel:
         chosen = windows.worst(self._logits(windows, inputs))
         words = windows.words[:, chosen]
         run = Pass(self._weights, inputs[words], windows.present[:, chosen])
-        errors = (sigmoid(run.logits) - labels[windows.texts[chosen]]) / len(labels)
+        errors = (sigmoid(run.logits) - labels[windows.texts[chosen]]) / (2 * _TEXTS_PER_CLASS)
         by_weights, by_steps = run.gradients(errors.astype(np.float32))
         optimizer.step(by_weights, _NETWORK_RATE * pace)
 

@@ -41,7 +41,7 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
 
 
 def with_clashing_columns(frame: DataFrame) -> DataFrame:
-    return frame.withColumns({name: F.lit("other") for name in _CLASHING})
+    return frame.withColumns({name: F.lit("other") for name in (*_CLASHING, "dotted.name")})
 
 
 def documents(spark: SparkSession, texts: Mapping[int, str | None] | Iterable[tuple]) -> DataFrame:

@@ -10,9 +10,9 @@ import numpy as np
 import pytest
 
 from riskloom.llm.learning import SampleBound, labelled_sample
-from riskloom.llm.quality import chain_marginals, fit_quality, score_quality
+from riskloom.llm.quality import QualityModel, chain_marginals, fit_quality, score_quality
 from riskloom.llm.recurrent import Pass, initial_weights
-from riskloom.llm.toxicity import STRIDE, WINDOW, drop_toxic, fit_toxicity, score_toxicity
+from riskloom.llm.toxicity import STRIDE, WINDOW, ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 from riskloom.runtime import local_table
 from tests.llm.samples import ODD_TEXTS, documents, insulting, prose, words
 
@@ -118,6 +118,12 @@ def test_without_labels_nothing_is_toxic_and_quality_is_undecided(spark):
     assert fit_toxicity(*nothing).scores_of([b"idiot"]) == [0] and fit_quality(*nothing).scores_of([b"a"]) == [0.5]
 
 
+def test_very_long_examples_do_not_stall_training():
+    clean, labels = prose(random.Random(6), 20_000).encode(), np.array([0, 1])
+    assert 0 <= ToxicityModel.from_examples([clean, clean + b" idiot"], labels, steps=20).scores_of([b"idiot"]) <= 1
+    assert QualityModel.from_examples([b"#|#\n" * 50_000, clean], labels).scores_of([clean[:999]]) > 0.7
+
+
 def test_the_sample_keeps_to_its_bounds_and_takes_texts_whole(training):
     docs, labels = training
     texts, _ = labelled_sample(docs, labels, "toxic", SampleBound(documents=40, text_bytes=9000), "doc_id", "text")
