@@ -13,6 +13,9 @@ from riskloom.llm.tables import stored
 from riskloom.llm.texts import chunks
 from riskloom.runtime import lookup_table
 
+# A classifier's features take some forty times the bytes of their text, so it works on little text at a time.
+CHUNK_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -38,8 +41,9 @@ def labelled_sample(
         if size <= room:
             room -= size
             taken.append((order,))
-    sample = examples.join(lookup_table(docs.sparkSession, taken, "order long"), "order").toArrow().sort_by("order")
-    return sample["text"].cast(pa.large_binary()).to_pylist(), sample["label"].to_numpy()
+    fitting = examples.join(lookup_table(docs.sparkSession, taken, "order long"), "order")
+    sample = sorted(fitting.select("order", F.col("text").cast("binary"), "label").collect())
+    return [bytes(row.text) for row in sample], np.array([row.label for row in sample], int)
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -68,7 +72,7 @@ def text_scores(scores_of: Callable[[Sequence[bytes]], np.ndarray], text: str) -
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([scores_of(chunk) for _, chunk in chunks(texts)]), pa.float64())
+        return pa.array(np.concatenate([scores_of(chunk) for _, chunk in chunks(texts, CHUNK_BYTES)]), pa.float64())
 
     # Marked like this, the model is not run a second time for a filter on its score.
     return score.asNondeterministic()(text)

@@ -14,8 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from riskloom.llm.exchange import group
-from riskloom.llm.learning import Adam, SampleBound, labelled_sample, sigmoid, text_scores
-from riskloom.llm.texts import CHUNK_BYTES, Words, bounded_slices, chain, enumerate_runs, offsets_of
+from riskloom.llm.learning import CHUNK_BYTES, Adam, SampleBound, labelled_sample, sigmoid, text_scores
+from riskloom.llm.texts import Words, bounded_slices, chain, enumerate_runs, offsets_of
 
 THRESHOLD = 0.7
 

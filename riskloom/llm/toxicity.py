@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 
 from riskloom.config import SEED
 from riskloom.llm.exchange import group
-from riskloom.llm.learning import Adam, SampleBound, labelled_sample, sigmoid, text_scores
+from riskloom.llm.learning import CHUNK_BYTES, Adam, SampleBound, labelled_sample, sigmoid, text_scores
 from riskloom.llm.recurrent import Pass, initial_weights
-from riskloom.llm.texts import CHUNK_BYTES, Words, bounded_slices, enumerate_runs, offsets_of
+from riskloom.llm.texts import Words, bounded_slices, enumerate_runs, offsets_of
 
 THRESHOLD = 0.5
 WINDOW, STRIDE = 64, 48
