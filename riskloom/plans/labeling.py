@@ -106,7 +106,7 @@ class LabelBook:
         self._totals.upsert(activity_totals(transactions), load, merge_totals)
         target = self._labels_of(load)
         if not (target / _COMPLETE).exists():
-            labels = rank_labels(current_rfm(self._totals.read()))
+            labels = rank_labels(current_rfm(materialize(self._totals.read())))
             labels.select(*LABELS.names).write.parquet(target.path, "overwrite")
             (target / _COMPLETE).touch()
 
