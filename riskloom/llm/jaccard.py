@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import quoted
 from riskloom.llm.exchange import as_records, as_rows, group
 from riskloom.llm.linking import duplicate_groups, shared_keys, with_copies
-from riskloom.llm.tables import one_row_per_id, stored, with_group_figures
+from riskloom.llm.tables import one_row_per_id, stored_ids, with_group_figures
 from riskloom.llm.texts import Words, chain, chunks, enumerate_runs, mix, offsets_of
 
 _BAND_RATIO = Fraction(3, 2)
@@ -156,7 +156,7 @@ def jaccard_groups(
     cells = shared_keys(texts, sketcher.cells, expected, copies, ("band", "spare"))
     commonness = F.row_number().over(Window.partitionBy("id", "band").orderBy(F.desc("holders"), "key"))
     ranked = with_group_figures(cells, "key", F.count("*").alias("holders")).withColumn("commonness", commonness)
-    rarest = stored(ranked.where("commonness > spare and holders > 1").select("key", "id", "size", "copies"))
+    rarest = stored_ids(ranked.where("commonness > spare and holders > 1").select("key", "id", "size", "copies"))
 
     # Jaccard distance is a metric, so two sets within half the allowed distance of a third link with each other.
     strict = replace(sketcher, threshold=(1 + sketcher.threshold) / 2) if count_links else sketcher
@@ -170,6 +170,6 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id in each of the ``jaccard_groups``."""
     groups = jaccard_groups(docs, width, threshold, key, text, count_links=False)
-    redundant = groups.where(F.col(key) != F.col("component_id"))
-    kept = one_row_per_id(docs, key, text).join(stored(redundant.select(key)).hint("shuffle_hash"), key, "left_anti")
+    redundant = stored_ids(groups.where(F.col(key) != F.col("component_id")).select(key))
+    kept = one_row_per_id(docs, key, text).join(redundant.hint("shuffle_hash"), key, "left_anti")
     return kept.select(*map(quoted, docs.columns))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.exchange import BLOCKS, Exchange, Inbox, as_rows, group
-from riskloom.llm.tables import stored, task_count, with_group_figures
+from riskloom.llm.tables import stored, stored_ids, task_count, with_group_figures
 from riskloom.llm.texts import chain
 
 Comparison = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
@@ -30,7 +30,7 @@ _KEYS = 0
 def with_copies(profiles: DataFrame) -> DataFrame:
     """Store rows of ``id``, ``digest`` and ``size`` with ``original``, their digest's smallest id, and ``copies``."""
     figures = F.min("id").alias("original"), F.count("*").alias("copies")
-    return stored(with_group_figures(stored(profiles), "digest", *figures).drop("digest"))
+    return stored_ids(with_group_figures(stored(profiles), "digest", *figures).drop("digest"))
 
 
 def shared_keys(
@@ -63,7 +63,7 @@ def shared_keys(
     # Which record of a key visits its shard depends on the order of the items, so a rerun task must see the same order.
     sent = items.sortWithinPartitions("id").mapInArrow(send, BLOCKS)
     found = exchange.receive(sent, repeated, ", ".join(f"{name} long" for name in names))
-    return stored(found.join(copies.where("id = original").drop("original"), "id"))
+    return stored_ids(found.join(copies.where("id = original").drop("original"), "id"))
 
 
 def duplicate_groups(
@@ -80,16 +80,16 @@ def duplicate_groups(
         return _link_tile(tile.sort_by("id"), compare)
 
     blocks = _blocks(items, keys, binds)
-    seats = stored(blocks.select("id", "copies", "block").join(_tile_sides(keys, blocks), "block"))
+    seats = stored_ids(blocks.select("id", "copies", "block").join(_tile_sides(keys, blocks), "block"))
     tiles = items.join(seats.hint("shuffle_hash"), "id").groupBy("low", "high")
     in_cores = with_group_figures(blocks.where("core IS NOT NULL"), "core", F.sum("copies").alias("total"))
     implied = in_cores.select("id", "core", F.col("total") - F.col("copies"))
-    linked = stored(tiles.applyInArrow(link, "id long, lower long, links long").union(implied))
+    linked = stored_ids(tiles.applyInArrow(link, "id long, lower long, links long").union(implied))
 
     roots = connected_components(linked.where("lower < id").select("id", "lower"))
     found = linked.select("id", "links").unionByName(roots, allowMissingColumns=True)
     found = found.groupBy(F.col("id").alias("original")).agg(F.sum("links").alias("links"), F.min("root").alias("root"))
-    return copies.join(stored(found), "original", "left").select(
+    return copies.join(stored_ids(found), "original", "left").select(
         "id",
         "size",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
@@ -107,15 +107,15 @@ def _blocks(items: DataFrame, keys: DataFrame, binds: Comparison) -> DataFrame:
         return pa.table({"id": bound["id"], "core": bound["leader"]})
 
     met = with_group_figures(keys, "key", F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    led = stored(met.groupBy("id", "size", "copies").agg(F.min("first").alias("leader")))
+    led = stored_ids(met.groupBy("id", "size", "copies").agg(F.min("first").alias("leader")))
     blocks = _split(led.withColumn("core", F.lit(None).cast("long")))
     crowded = blocks.where("pieces > 1").select("id", "leader", "block", F.lit(False).alias("is_leader"))
     if not crowded.count():
         return blocks
     leaders = crowded.withColumns({"id": F.col("leader"), "is_leader": F.lit(True)}).distinct()
-    seated = items.join(stored(crowded.union(leaders)).hint("shuffle_hash"), "id")
+    seated = items.join(stored_ids(crowded.union(leaders)).hint("shuffle_hash"), "id")
     cores = seated.groupBy("leader", "block").applyInArrow(core_members, "id long, core long")
-    return _split(stored(led.join(cores, "id", "left")))
+    return _split(stored_ids(led.join(cores, "id", "left")))
 
 
 def _split(led: DataFrame) -> DataFrame:
@@ -123,12 +123,12 @@ def _split(led: DataFrame) -> DataFrame:
     load = F.greatest(F.col("size") / _SIZE_PER_BLOCK, F.lit(1 / _ITEMS_PER_BLOCK))
     crowds = led.withColumn("crowd", F.xxhash64("leader", "core"))
     sized = with_group_figures(crowds, "crowd", F.ceil(F.sum(load)).alias("pieces"))
-    return stored(sized.withColumn("block", F.xxhash64("crowd", F.pmod(F.xxhash64("id"), F.col("pieces")))))
+    return stored_ids(sized.withColumn("block", F.xxhash64("crowd", F.pmod(F.xxhash64("id"), F.col("pieces")))))
 
 
 def _tile_sides(keys: DataFrame, blocks: DataFrame) -> DataFrame:
     """For each two blocks ``low`` and ``high`` that share a key but not a core, a row per ``block`` of the two."""
-    touched = stored(keys.join(blocks, "id").select("key", "block", "core").distinct())
+    touched = stored_ids(keys.join(blocks, "id").select("key", "block", "core").distinct())
     meetings = touched.toDF("key", "low", "low_core").join(touched.toDF("key", "high", "high_core"), "key")
     tiles = meetings.where("low <= high AND (low_core = high_core) IS NOT TRUE").select("low", "high").distinct()
     return tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
@@ -156,7 +156,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends (Liu and Tarjan, 2019). That takes O(log^2 n) steps at worst, each stored, and no task holds a component.
     """
     while True:
-        parents = stored(edges.groupBy("id").agg(F.min("lower").alias("parent")))
+        parents = stored_ids(edges.groupBy("id").agg(F.min("lower").alias("parent")))
         both = edges.join(parents, "id").join(parents.toDF("lower", "above"), "lower", "left")
         far = F.coalesce("above", "lower")
         near = F.when(F.col("lower") == F.col("parent"), F.col("id")).otherwise(F.col("parent"))
@@ -165,6 +165,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.least(near, far).alias("lower"),
             ((near != F.col("id")) | (far != F.col("lower"))).alias("moved"),
         )
-        edges = stored(moved.groupBy("id", "lower").agg(F.max("moved").alias("moved")))
+        edges = stored_ids(moved.groupBy("id", "lower").agg(F.max("moved").alias("moved")))
         if not edges.where("moved").count():
             return edges.select("id", F.col("lower").alias("root"))

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import quoted
-from riskloom.runtime import materialize_columnar
+from riskloom.runtime import materialize_columnar, parallelism
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MERGE_PARTITIONS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def text_or_empty(name: str) -> Column:
@@ -47,12 +48,23 @@ def stored(frame: DataFrame) -> DataFrame:
         return materialize_columnar(frame)
 
 
+def stored_ids(frame: DataFrame) -> DataFrame:
+    """As ``stored``, for a narrow table of ids and counts that comes out of a shuffle sized for whole documents.
+
+    Spark normally merges such small partitions. In a session where it does not, they are written as one file per core,
+    because creating a file costs far more than the few rows in it.
+    """
+    spark = frame.sparkSession
+    merges = all(spark.conf.get(setting).lower() == "true" for setting in _MERGE_PARTITIONS)
+    return stored(frame if merges else frame.repartition(parallelism(spark)))
+
+
 def with_group_figures(rows: DataFrame, key: str, *figures: Column) -> DataFrame:
     """Put aggregates of each key's rows on those rows, which should be stored, without gathering a key in one task.
 
     The aggregates are combined before the shuffle. Storing them lets Spark split the hot keys of the join.
     """
-    return rows.join(stored(rows.groupBy(key).agg(*figures)), key)
+    return rows.join(stored_ids(rows.groupBy(key).agg(*figures)), key)
 
 
 def one_row_per_id(frame: DataFrame, key: str, *values: str) -> DataFrame:
