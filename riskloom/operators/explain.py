@@ -269,12 +269,13 @@ def estimated_importance(
     All rows are counted, but only the sample goes through ``with_inputs``, which may derive the model's inputs, and is
     explained. It grows until four standard errors fit within the tolerance.
     """
-    sizes = [F.abs(F.col("_contributions")[place]) for place in range(len(model.inputs))]
+    sizes = [f"abs(_contributions[{place}])" for place in range(len(model.inputs))]
+    means, deviations = (", ".join(f"zeroifnull({of}({size}))" for size in sizes) for of in ("avg", "stddev"))
+    figures = "count(*)", f"array({means})", f"array_max(array({deviations}))"
     row_count, wanted = rows.count(), _FIRST_SAMPLE
     while True:
         sample = _explained(with_inputs(rows.sample(wanted / row_count, seed) if wanted < row_count else rows), model)
-        means, deviations = (F.array(*(F.zeroifnull(of(size)) for size in sizes)) for of in (F.avg, F.stddev))
-        drawn, estimates, deviation = sample.agg(F.count("*"), means, F.array_max(deviations)).first()
+        drawn, estimates, deviation = sample.selectExpr(*figures).first()
         error, allowed = _STANDARD_ERRORS * deviation / math.sqrt(drawn or 1), tolerance * max(estimates)
         if error <= allowed or wanted >= row_count:
             break
