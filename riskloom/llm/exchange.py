@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 BLOCKS = "shard int, kind int, records binary"
 
 _RECORDS_AT_ONCE = 1 << 18
+# A block with no more values than this gains too little from compression to pay for it.
+_FEW_VALUES = 256
 _WIDE = np.iinfo(np.uint32).max
 
 
@@ -38,17 +40,22 @@ def group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def pack(records: np.ndarray) -> bytes:
     """Small numbers compress well once their bytes of equal weight are together. Hashes do not, and follow apart."""
+    shape = records.shape[1].to_bytes(4) + bytes([len(records)])
+    if records.size <= _FEW_VALUES:
+        return shape + records.tobytes()
     is_wide = records >= _WIDE
     narrow = np.where(is_wide, 0, records + 1).astype("<u4", order="C")
     planes = narrow.view(np.uint8).reshape(len(records), -1, 4).transpose(0, 2, 1).reshape(4 * len(records), -1)
-    stream, parts = zstandard.ZstdCompressor(level=1).compressobj(), [bytes([len(records)])]
+    stream, parts = zstandard.ZstdCompressor(level=1).compressobj(), [shape]
     for values in (*planes, records[is_wide]):
         parts += [stream.compress(values.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join([records.shape[1].to_bytes(4), *parts, stream.flush()])
+    return b"".join([*parts, stream.flush()])
 
 
 def unpack(block: bytes) -> np.ndarray:
     count, fields = int.from_bytes(block[:4]), block[4]
+    if fields * count <= _FEW_VALUES:
+        return np.frombuffer(block[5:], np.uint64).reshape(fields, count)
     data = zstandard.ZstdDecompressor().decompressobj().decompress(block[5:])
     planes = np.frombuffer(data, np.uint8, 4 * fields * count).reshape(fields, 4, count)
     narrow = np.stack([planes[:, byte] for byte in range(4)], axis=-1).view("<u4")[..., 0]

@@ -35,7 +35,7 @@ def test_every_byte_of_a_word_counts_in_its_fingerprint():
 @settings(deadline=None, database=None)
 @given(arrays(np.uint64, array_shapes(min_dims=2, max_dims=2), elements=EDGE_VALUES))
 def test_records_survive_packing(records):
-    for part in (records, records[:, :0], records[:, ::-1]):
+    for part in (records, records[:, :0], np.tile(records, 300), np.tile(records, 300)[:, ::-1]):
         np.testing.assert_array_equal(unpack(pack(part)), part, strict=True)
 
 
