@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from array import array
 from collections import defaultdict
 from collections.abc import Mapping
@@ -29,6 +30,22 @@ ROUND_TRIP = ("n_tokens", "ids_sha256", "decoded_sha256")
 # Each chunk pays for one sweep over the ranks, so chunks are larger here than for other text operators.
 _CHUNK_BYTES = 8 << 20
 
+# The letters and numbers assigned after Unicode 16.0. The regex module knows them, but tiktoken splits by 16.0.
+_NEWER_CHARACTERS = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1"
+    r"\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    r"\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
+    r"\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+    r"\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    r"\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    r"\U0003D000-\U0003FC3F"
+)
+# The first class is a quick way past the most common scripts.
+_NEWER = re.compile(rf"[^\x00-\u0557](?<=[{_NEWER_CHARACTERS}])")
+_UNASSIGNED = "\uffff"
+
 
 class Tokenizer:
     """A vocabulary and a split pattern. Its size is that of the vocabulary, whatever the corpus."""
@@ -46,12 +63,17 @@ class Tokenizer:
         entries = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
+    def split(self, text: str) -> list[str]:
+        """The pre-tokens of a text. Characters newer than Unicode 16.0 count as neither letters nor numbers."""
+        if text.isascii() or not _NEWER.search(text):
+            return self._pattern.findall(text, concurrent=False)
+        return [text[slice(*match.span())] for match in self._pattern.finditer(_NEWER.sub(_UNASSIGNED, text))]
+
     def encode(self, texts: list[bytes]) -> pa.ListArray:
         """The ids of each text. Each distinct pre-token is merged once; one that is a token itself is not merged."""
         numbers, uses, ends = defaultdict(count().__next__), array("i"), [0]
         for text in texts:
-            pre_tokens = self._pattern.findall(text.decode(errors="replace"), concurrent=False)
-            uses.extend(map(numbers.__getitem__, pre_tokens))
+            uses.extend(map(numbers.__getitem__, self.split(text.decode(errors="replace"))))
             ends.append(len(uses))
         pieces = [piece.encode() for piece in numbers]
         whole = np.array([self._ranks.get(piece, -1) for piece in pieces], np.int32)

@@ -33,11 +33,19 @@ def expected_ids():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text(st.sampled_from(" \n\t'sta1\x1c\x85") | st.characters(exclude_categories=["Cn", "Cs"]))))
+@given(st.lists(st.text(st.sampled_from(" \n\t'sta1\x1c\x85") | st.characters(exclude_categories=["Cs"]))))
 def test_ids_equal_those_of_tiktoken(tokenizer, expected_ids, texts):
     assert tokenizer.encode([text.encode() for text in texts]).to_pylist() == list(map(expected_ids, texts))
 
 
+def test_every_character_is_split_as_by_tiktoken(tokenizer, expected_ids):
+    # A contraction stays one token after a letter or a number, but after a symbol it loses its apostrophe.
+    characters = [chr(point) for point in range(0x110000) if not 0xD800 <= point <= 0xDFFF]
+    texts = ["'s".join([*characters[start : start + 1024], ""]) for start in range(0, len(characters), 1024)]
+    found = tokenizer.encode([text.encode() for text in texts])
+    assert [hex(ord(text[0])) for text, ids in zip(texts, found) if ids.as_py() != expected_ids(text)] == []
+
+
 def test_very_long_pre_tokens(tokenizer, expected_ids):
     texts = ["a" * 30_001, "=-" * 9000, " " * 5000 + "x", "".join(random.Random(0).choices("etaoinsé", k=30_000))]
     assert tokenizer.encode([text.encode() for text in texts]).to_pylist() == list(map(expected_ids, texts))
