@@ -27,8 +27,12 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's ``labels`` finds toxic. Null and empty texts stay, as do repeated rows."""
-    return drop_toxic(spread(docs), fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
+    """Drop what a model of the folder's labelled documents finds toxic, so ``docs`` needs no labels of its own.
+
+    Null and empty texts stay, as do repeated rows.
+    """
+    model = fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return drop_toxic(spread(docs), model)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from riskloom.llm.tables import stored
 from riskloom.runtime import local_table
 from riskloom.sources.tables import read_table
 from tests.llm import brute_force
-from tests.llm.samples import ODD_TEXTS, edited, prose, with_clashing_columns
+from tests.llm.samples import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support import assert_matches_sql, data_dir
 
 FOLDER = "sf0.01"
@@ -105,6 +105,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert sorted((row.doc_id, row.decoded_sha256) for row in kept["tokenizing"]) == mixed
 
 
+def test_toxic_texts_are_dropped_from_a_batch_without_labels(spark):
+    # The texts and their insults are made up.
+    clean = prose(random.Random(0), 12)
+    batch = documents(spark, {-1: clean, -2: f"{clean} idiot and moron"})
+    assert [row.doc_id for row in corpus_pipeline.without_toxic(spark, batch, data_dir(FOLDER)).collect()] == [-1]
+
+
 def test_the_pipeline_takes_an_empty_corpus(spark, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, data_dir(FOLDER), name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
