@@ -21,6 +21,8 @@ BROADCAST_BYTES = "spark.riskloom.broadcastBytes"
 MODEL_BYTES = "spark.riskloom.modelBytes"
 MAX_HOT_GROUPS = 1 << 18
 
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -105,6 +107,19 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+@contextmanager
+def same_splits(spark: SparkSession) -> Iterator[None]:
+    """Within the block, every pass over a scan cuts its files alike, even if the cluster gains or loses cores."""
+    if spark.conf.get(_MIN_SPLITS, None):
+        yield
+        return
+    spark.conf.set(_MIN_SPLITS, parallelism(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_MIN_SPLITS)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan ahead of costly per-row work. Large inputs are left unshuffled."""
     cores = parallelism(scan.sparkSession)

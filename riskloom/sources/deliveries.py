@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 from riskloom.errors import ConsistencyError
 from riskloom.functions.money import exact_sum
 from riskloom.operators.ingest import ACCEPTED, REJECTIONS, STATUS, parse_lines
-from riskloom.runtime import broadcast_limit, cached, materialize
+from riskloom.runtime import broadcast_limit, materialize, same_splits
 from riskloom.sources.files import Location
 from riskloom.sources.schemas import BIGINT, DELIVERED_TRANSACTIONS, TEXT, record
 from riskloom.sources.tables import read_if_present
@@ -120,8 +120,9 @@ class LoadedLines:
 
     def store_text(self, text: DataFrame, landing: str, listed_bytes: int | None = None) -> dict[str, int]:
         """Replace the content by the lines of a ``scan_text``, check that none was lost, and count them by status."""
-        # How files are split depends on the cores of the moment. The cache keeps both passes on the same splits.
-        with cached(text.withColumn("_sequence", F.monotonically_increasing_id())) as sequenced:
+        sequenced = text.withColumn("_sequence", F.monotonically_increasing_id())
+        # The files are read twice instead of being held on the executors, so both passes must number lines alike.
+        with same_splits(text.sparkSession):
             splits = materialize(_splits(sequenced))
             file_bytes = F.when(F.col("_split") == 0, F.col("_file_bytes"))
             read, read_bytes = (total or 0 for total in splits.agg(F.sum("data_lines"), F.sum(file_bytes)).first())

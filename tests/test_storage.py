@@ -8,6 +8,7 @@ import pytest
 from riskloom.errors import ConsistencyError, MissingColumnsError, ModelNotFoundError
 from riskloom.models.model import BOOSTING, FOREST
 from riskloom.runtime import local_table
+from riskloom.sources import deliveries
 from riskloom.sources import stored as stored_tables
 from riskloom.sources.deliveries import LoadedLines, landing_name
 from riskloom.sources.files import Location, require_apart
@@ -88,6 +89,20 @@ def test_lines_are_numbered_across_splits_and_only_the_first_is_a_header(spark,
     assert rows_of(loaded.receipts()) == [("a+b 50%.csv", 101, 0, 1, 0, 1050.0), ("parts", 2, 0, 0, 0, 0.2)]
 
 
+def test_lines_keep_their_numbers_when_the_cluster_grows_between_the_passes(spark, tmp_path, configure, monkeypatch):
+    def on_more_cores(*arguments):
+        configure("spark.sql.leafNodeDefaultParallelism", 29)
+        return numbered(*arguments)
+
+    numbered = deliveries._numbered
+    monkeypatch.setattr(deliveries, "_numbered", on_more_cores)
+    configure("spark.sql.files.openCostInBytes", 1)
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *[csv_line()] * 300, HEADER]))
+    loaded = LoadedLines(spark, str(tmp_path / "lines"))
+    assert loaded.load(str(tmp_path / "a.csv")) == {"accepted": 300, "bad_number": 1}
+    assert rows_of(loaded.quarantine()) == [("a.csv", 302, HEADER, "bad_number")]
+
+
 @pytest.mark.parametrize("name", ["_b.csv", ".c.csv", "d.csv._COPYING_"])
 def test_a_delivery_that_spark_would_pass_over_is_refused_until_it_has_its_landing_name(spark, tmp_path, name):
     landing, loaded = tmp_path / "landing", LoadedLines(spark, str(tmp_path / "lines"))
