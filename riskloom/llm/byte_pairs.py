@@ -8,7 +8,7 @@ import re
 from array import array
 from collections import defaultdict
 from collections.abc import Mapping
-from itertools import count
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -46,6 +46,34 @@ _NEWER_CHARACTERS = (
 _NEWER = re.compile(rf"[^\x00-\u0557](?<=[{_NEWER_CHARACTERS}])")
 _UNASSIGNED = "\uffff"
 
+# The bytes in which a white space character can end. Unicode has none above U+3000.
+_SPACES = regex.findall(r"\s", "".join(map(chr, range(0x3001))))
+_MAY_END_SPACE = np.isin(range(256), [space.encode()[-1] for space in _SPACES])
+
+
+def _word_breaks(data: np.ndarray) -> np.ndarray:
+    """The places where a space surely follows a word. No match of ``SPLIT_PATTERN`` reaches or looks across one."""
+    breaks = np.zeros(len(data) + 1, bool)
+    breaks[1:-1] = (data[1:] == ord(" ")) & ~_MAY_END_SPACE[data[:-1]]
+    return breaks
+
+
+def _spaced_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut at their word breaks, and where the parts of each text begin."""
+    joined, edges = b"".join(texts), offsets_of([len(text) for text in texts])
+    is_cut = _word_breaks(np.frombuffer(joined, np.uint8))
+    is_cut[edges] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(joined)])
+    return words, np.searchsorted(cuts, edges)
+
+
+def _in_runs(words: pa.Array) -> tuple[list[bytes], np.ndarray]:
+    """The words joined wherever the joint is a word break, and the byte at which each word begins."""
+    joined, edges = b"".join(words.to_numpy(zero_copy_only=False)), offsets_of(pc.binary_length(words).to_numpy())
+    cuts = edges[~_word_breaks(np.frombuffer(joined, np.uint8))[edges]]
+    return [joined[start:end] for start, end in pairwise(cuts.tolist())], edges
+
 
 class Tokenizer:
     """A vocabulary and a split pattern. Its size is that of the vocabulary, whatever the corpus."""
@@ -70,7 +98,19 @@ class Tokenizer:
         return [text[slice(*match.span())] for match in self._pattern.finditer(_NEWER.sub(_UNASSIGNED, text))]
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
-        """The ids of each text. Each distinct pre-token is merged once; one that is a token itself is not merged."""
+        """The ids of each text. Under the usual pattern, each distinct word is split only once."""
+        if self._pattern.pattern != SPLIT_PATTERN:
+            return self._encode(texts)
+        words, firsts = _spaced_words([text.decode(errors="replace").encode() for text in texts])
+        coded = words.dictionary_encode()
+        runs, edges = _in_runs(coded.dictionary)
+        ids = self._encode(runs).values
+        token_starts = offsets_of(pc.binary_length(self._tokens).take(ids).to_numpy())
+        used = pa.ListArray.from_arrays(np.searchsorted(token_starts, edges), ids).take(coded.indices)
+        return pa.ListArray.from_arrays(used.offsets.take(firsts), used.values)
+
+    def _encode(self, texts: list[bytes]) -> pa.ListArray:
+        """Each distinct pre-token is merged once; one that is a token itself is not merged."""
         numbers, uses, ends = defaultdict(count().__next__), array("i"), [0]
         for text in texts:
             uses.extend(map(numbers.__getitem__, self.split(text.decode(errors="replace"))))

@@ -46,6 +46,14 @@ def test_every_character_is_split_as_by_tiktoken(tokenizer, expected_ids):
     assert [hex(ord(text[0])) for text, ids in zip(texts, found) if ids.as_py() != expected_ids(text)] == []
 
 
+def test_recurring_words_keep_their_ids_among_any_white_space_and_broken_bytes(tokenizer, expected_ids):
+    # The bytes that are no UTF-8 are made up.
+    parts = [*map(str.encode, [*"   \n\t\x85\u00a0\u2003\u3000'.1\u00e0", "s", "the", "'ll"]), b"\xff", b"\xc3"]
+    rng = random.Random(0)
+    texts = [b"".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(20_000)]
+    assert tokenizer.encode(texts).to_pylist() == [expected_ids(text.decode(errors="replace")) for text in texts]
+
+
 def test_very_long_pre_tokens(tokenizer, expected_ids):
     texts = ["a" * 30_001, "=-" * 9000, " " * 5000 + "x", "".join(random.Random(0).choices("etaoinsé", k=30_000))]
     assert tokenizer.encode([text.encode() for text in texts]).to_pylist() == list(map(expected_ids, texts))
