@@ -2,17 +2,18 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import RandomForestRegressor
 
 from riskloom.config import LABEL
-from riskloom.models import ensembles, learners
-from riskloom.models.learners import TrainingSet, fit_boosting, fit_forest, fit_model, trial_scores
-from riskloom.models.model import BOOSTING, FOREST
-from riskloom.models.search import search
+from riskloom.models import ensembles, learners, newton
+from riskloom.models.learners import TrainingSet, fit_boosting, fit_forest, fit_logistic, fit_model, trial_scores
+from riskloom.models.model import BOOSTING, FOREST, LOGISTIC
+from riskloom.models.search import GRIDS, draw_settings, search
 from riskloom.operators.splits import stratified_folds
 from riskloom.runtime import BROADCAST_BYTES
 from riskloom.sources.schemas import TRAINING_ROWS
-from tests.brute_force import filled_inputs, probability
+from tests.brute_force import filled_inputs, logistic_minimizer, logistic_objective, probability
 from tests.builders import table, training_rows
 
 ROWS = [row for row in training_rows(1500) if row[LABEL] is not None]
@@ -92,3 +93,16 @@ def test_forests_grown_in_tasks_return_true_shares_however_rows_are_stored(spark
     )
     assert scores(first, [{"x": 0}, {"x": 1}]) == pytest.approx([0.1, 0.9], abs=0.02)
     assert first.nodes == second.nodes and len(set(first.trees.cover[first.trees.roots])) == 12
+
+
+def test_all_penalties_reach_their_minimum_in_the_same_few_passes(data, monkeypatch):
+    passes, one_pass = [], newton._loss_sums
+    monkeypatch.setattr(newton, "_loss_sums", lambda *arguments: passes.append(1) or one_pass(*arguments))
+    monkeypatch.setattr(LogisticRegression, "fit", lambda *_: pytest.fail("a penalty had passes of its own"))
+    settings, y = draw_settings(GRIDS[LOGISTIC]), np.array([row[LABEL] for row in ROWS])
+    for setting, model in zip(settings, fit_logistic(data, settings), strict=True):
+        centers, spreads, coefs = np.array([(term.center, term.spread, term.coef) for term in model.inputs]).T
+        x, c = (filled_inputs(model, ROWS) - centers) / spreads, setting["c"]
+        least = logistic_objective(x, y, *logistic_minimizer(x, y, c), c)
+        assert logistic_objective(x, y, model.intercept, coefs, c) == pytest.approx(least, rel=1e-9)
+    assert len(passes) <= 15
