@@ -10,6 +10,7 @@ from riskloom.models import ensembles, learners, newton
 from riskloom.models.learners import TrainingSet, fit_boosting, fit_forest, fit_logistic, fit_model, trial_scores
 from riskloom.models.model import BOOSTING, FOREST, LOGISTIC
 from riskloom.models.search import GRIDS, draw_settings, search
+from riskloom.operators import ordering
 from riskloom.operators.splits import stratified_folds
 from riskloom.runtime import BROADCAST_BYTES
 from riskloom.sources.schemas import TRAINING_ROWS
@@ -106,3 +107,13 @@ def test_all_penalties_reach_their_minimum_in_the_same_few_passes(data, monkeypa
         least = logistic_objective(x, y, *logistic_minimizer(x, y, c), c)
         assert logistic_objective(x, y, model.intercept, coefs, c) == pytest.approx(least, rel=1e-9)
     assert len(passes) <= 15
+
+
+def test_exact_thresholds_of_widely_spread_amounts_come_from_few_collected_slices(spark, monkeypatch):
+    collected, make = [], ordering.Slice
+    monkeypatch.setattr(ordering, "Slice", lambda *fields: collected.append(1) or make(*fields))
+    data = TrainingSet(spark.range(20_003).selectExpr("double(id * id) AS x", f"int(id % 2) AS {LABEL}"), ["x"])
+    assert 0 < len(collected) < 1000
+    of_classes = [np.arange(label, 20_003, 2) ** 2 for label in (0, 1)]
+    quantiles = {values[step * (len(values) - 1) // 63] for values in of_classes for step in range(64)}
+    assert data.medians == {"x": 10_001**2} and data.edges["x"] == sorted({10_001**2, *quantiles})
