Bin drift features as plain columns

Symptom: drift_monitoring_job took 725 CPU seconds per GB, nearly all in the two stages that count rows per bin.
Evidence: Exploding an array of per-feature structs generated one 8,678-byte method, above the 8,000 bytes the JVM will compile, so it ran interpreted; the two stages took 32 and 14 JVM CPU seconds on 0.07 GB.
Fix: Find each bin with a CASE that stops at the first cut not below the value, and unpivot the bins; the longest method is now 1,088 bytes and the report is the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1166 -> 410 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 62 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6142 -> 1382 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 3.14 GB, longest task 100 -> 15 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 1022 -> 413 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 54 -> 16 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -31,13 +31,20 @@ def decile_cuts(baseline: DataFrame, columns: Sequence[str]) -> Cuts:
 
 
 def _bin_counts(rows: DataFrame, cuts: Cuts, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and ``feature``, the ``counts`` of its bins. Missing values have a last bin to themselves."""
+    """Per group and ``feature``, the ``counts`` of its bins. Missing values have a last bin to themselves.
+
+    Bins are unpivoted as plain columns. Gathered in an array first, they make a generated method that is too long for
+    the JVM to compile, and that runs several times slower.
+    """
 
     def binned(name: str) -> Column:
-        below = sum(((number(name) > cut).cast("int") for cut in cuts[name]), F.lit(0))
-        return F.struct(F.lit(name).alias("feature"), F.when(number(name).isNull(), BINS).otherwise(below).alias("bin"))
+        value = number(name)
+        found = F.when(value.isNull(), BINS)
+        for below, cut in enumerate(sorted(cuts[name])):
+            found = found.when(value <= cut, below)
+        return found.otherwise(len(cuts[name])).alias(name)
 
-    cells = rows.select(*by, F.inline(F.array(*map(binned, cuts))))
+    cells = rows.unpivot(list(by), [binned(name) for name in cuts], "feature", "bin")
     counts = F.array(*(F.count_if(F.col("bin") == place) for place in range(BINS + 1)))
     return cells.groupBy(*by, "feature").agg(counts.alias("counts"))
 
