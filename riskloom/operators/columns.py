Shuffle transactions once for the segment breakdown

Symptom: risk_by_segment wrote and read 161 MB of shuffle for 0.06 GB of input.
Evidence: Each transaction was stacked into four rows before the shuffle, which sent 3.0 million partial sums (95 MB); the sums were then shuffled again (39 MB) to meet the labels.
Fix: Shuffle the narrow transactions once by customer, then stack, sum and join them in the same task. Hot customers are salted, and only their bounded list is broadcast. Tables with long histories per input partition are still summed first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 553 -> 448 s, shuffle 1.56 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 503 -> 105 MB; at 6 GB of input CPU 2134 -> 1391 s, shuffle 9.61 -> 4.74 GB, spill 2.48 -> 0.00 GB, read 2.36 -> 2.36 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 906 -> 436 MB; with hot keys, at 1 GB of input CPU 494 -> 485 s, shuffle 1.60 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 503 -> 105 MB.

@@ -59,13 +59,26 @@ def stack_numbers(frame: DataFrame, columns: Sequence[str], keep: Sequence[str]
     return _stack(frame, {name: number(name) for name in columns}, keep, "value")
 
 
-def stack_categories(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row of ``keep``, ``column_name`` and ``category`` per non-null cell. Numbers become plain text."""
-    return _stack(frame, {name: F.col(name).cast("string") for name in columns}, keep, "category")
-
-
-def _stack(frame: DataFrame, cells: Mapping[str, Column], keep: Sequence[str], value: str) -> DataFrame:
-    stacked = require_columns(frame, cells).withColumns(dict(cells)).unpivot(list(keep), list(cells), COLUMN, value)
+def stack_categories(
+    frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), partitioned: bool = False
+) -> DataFrame:
+    """One row of ``keep``, ``column_name`` and ``category`` per non-null cell. Numbers become plain text.
+
+    Say if the table is ``partitioned`` by columns of ``keep``, so that grouping by them needs no further shuffle.
+    """
+    return _stack(frame, {name: F.col(name).cast("string") for name in columns}, keep, "category", partitioned)
+
+
+def _stack(
+    frame: DataFrame, cells: Mapping[str, Column], keep: Sequence[str], value: str, partitioned: bool = False
+) -> DataFrame:
+    converted = require_columns(frame, cells).withColumns(dict(cells))
+    if partitioned:
+        # Spark forgets how rows are partitioned after ``unpivot``, but not after a generator.
+        pairs = [part for name in cells for part in (F.lit(name), F.col(name))]
+        stacked = converted.select(*keep, F.stack(F.lit(len(cells)), *pairs).alias(COLUMN, value))
+    else:
+        stacked = converted.unpivot(list(keep), list(cells), COLUMN, value)
     return stacked.where(F.col(value).isNotNull())
 
 

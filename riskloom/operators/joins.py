@@ -1,15 +1,21 @@
 """Carrying per-customer values back to transactions when one customer may hold a third of all rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.columns import text_columns
-from riskloom.runtime import broadcast_limit, group_row_limit
+from riskloom.operators.columns import require_columns, text_columns
+from riskloom.runtime import broadcast_limit, group_row_limit, parallelism
 
 ROW_COUNT = "row_count"
+# Which part of its key a row belongs to, and how many parts the key has.
+SALT, SALTS = "_salt", "_salts"
 
 _BYTES_PER_FIELD = 8
 _BYTES_PER_ENTRY = 32
+# A key has a dozen groups or so. Summing before a shuffle pays only where an input partition has more of its rows.
+_ROWS_WORTH_COMBINING = 16
 
 
 def attach(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -33,18 +39,54 @@ def attach(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") ->
     return joined.select(*given, *(name for name in joined.columns if name not in given))
 
 
+def gather_by_key(rows: DataFrame, per_key: DataFrame, key: str, values: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Prepare both tables so that one shuffle serves to sum the rows in groups within each key and to join the sums.
+
+    Group and join by ``key`` and ``SALT``. The rows of a hot key are dealt over several salts by their input partition
+    and their ``values`` columns, and ``per_key`` gets the number of salts as ``SALTS``. Rows stay where they are if
+    ``per_key`` has no ``row_count``, or if that shows that they are better summed before a shuffle. ``rows`` should be
+    a plain scan and ``per_key`` materialized.
+    """
+    spark = require_columns(rows, values).sparkSession
+    unmoved = rows.withColumn(SALT, F.lit(0)), per_key.withColumns({SALT: F.lit(0), SALTS: F.lit(1)})
+    if ROW_COUNT not in per_key.columns:
+        return unmoved
+    partitions_of_key = F.least(ROW_COUNT, F.lit(rows.rdd.getNumPartitions()))
+    keys, total_rows, pieces = per_key.agg(F.count("*"), F.sum(ROW_COUNT), F.sum(partitions_of_key)).first()
+    if not total_rows or total_rows >= pieces * _ROWS_WORTH_COMBINING:
+        return unmoved
+
+    # A task holds both its partial and its final sums, so it gets half the rows of a usual shuffle partition.
+    most_tasks, limit = 2 * int(spark.conf.get("spark.sql.shuffle.partitions")), group_row_limit(spark, total_rows)
+    tasks = min(most_tasks, max(parallelism(spark), total_rows // limit + 1))
+    rows_per_salt = min(limit, total_rows // most_tasks + 1)
+    salted_rows, entries = _with_salts(rows, per_key, key, rows_per_salt, F.hash(F.spark_partition_id(), *values))
+    # A hash join spares sorting the sums, but cannot spill, so it is asked for only while each task gets few keys.
+    if keys <= limit * tasks:
+        entries = entries.hint("shuffle_hash")
+    return salted_rows.repartition(tasks, key, SALT), entries
+
+
 def _salted_join(rows: DataFrame, per_key: DataFrame, key: str, how: str, rows_per_salt: int) -> DataFrame:
-    """Give each hot key one salt per ``rows_per_salt`` rows, and repeat its entry for each of them.
+    """Join by key and salt. The broadcast list of hot keys is bounded by ``group_row_limit``.
 
     A row's salt comes from its input partition. Unlike a hash of its content this separates identical rows, and
-    unlike a random number it is the same when a lost task is rerun. Rows without a key match nothing and are spread
-    in the same way. The broadcast list of hot keys is bounded by ``group_row_limit``.
+    unlike a random number it is the same when a lost task is rerun.
     """
-    salted = per_key.withColumn("_salts", F.greatest(F.ceil(F.col(ROW_COUNT) / rows_per_salt), F.lit(1)))
-    hot_keys = salted.where(F.col("_salts") > 1).select(key, "_salts")
-    entries = salted.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-
-    partition = F.spark_partition_id()
-    salt = F.when(F.col(key).isNull(), partition).otherwise(partition % F.coalesce("_salts", F.lit(1)))
-    salted_rows = rows.join(F.broadcast(hot_keys), key, "left").withColumn("_salt", salt).drop("_salts")
-    return salted_rows.join(entries.drop("_salts", ROW_COUNT), [key, "_salt"], how).drop("_salt")
+    salted_rows, entries = _with_salts(rows, per_key, key, rows_per_salt, F.spark_partition_id())
+    return salted_rows.join(entries.drop(SALTS, ROW_COUNT), [key, SALT], how).drop(SALT)
+
+
+def _with_salts(
+    rows: DataFrame, per_key: DataFrame, key: str, rows_per_salt: int, dealer: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Give each hot key one salt per ``rows_per_salt`` rows, and repeat its entry for each of them.
+
+    The whole number ``dealer`` picks a row's salt. Rows without a key match nothing and are spread in the same way.
+    """
+    salted = per_key.withColumn(SALTS, F.greatest(F.ceil(F.col(ROW_COUNT) / rows_per_salt), F.lit(1)))
+    hot_keys = salted.where(F.col(SALTS) > 1).select(key, SALTS)
+    entries = salted.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col(SALTS) - 1)))
+
+    salt = F.when(F.col(key).isNull(), dealer).otherwise(F.pmod(dealer, F.coalesce(SALTS, F.lit(1))))
+    return rows.join(F.broadcast(hot_keys), key, "left").withColumn(SALT, salt).drop(SALTS), entries

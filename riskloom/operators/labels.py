@@ -14,7 +14,7 @@ from riskloom.config import CATEGORIES, CUSTOMER, LABEL, LABEL_QUANTILE, RFM, ST
 from riskloom.functions.money import from_cents, to_cents
 from riskloom.operators.columns import stack_categories
 from riskloom.operators.customers import activity_totals, current_rfm
-from riskloom.operators.joins import ROW_COUNT, attach
+from riskloom.operators.joins import ROW_COUNT, SALT, SALTS, attach, gather_by_key
 from riskloom.operators.ordering import Ranking, ValueOrder
 from riskloom.runtime import local_table, lookup_table, materialize
 
@@ -93,27 +93,35 @@ def label_breakdown(
 ) -> DataFrame:
     """Rows, distinct customers and money under the high-risk label, for every value of the category columns.
 
-    Transactions are first reduced to one row per customer and category. No customer is hot after that, and counting
-    these rows counts distinct customers.
+    Transactions are gathered by customer before they are stacked, so each is shuffled once and not once per column.
+    They are then reduced to one row per customer and category, and counting these rows counts distinct customers.
     """
-    in_cents = transactions.withColumn("_cents", to_cents(columns.amount))
-    cells = stack_categories(in_cents, categories, keep=[columns.customer, "_cents"])
-    usage = cells.groupBy(columns.customer, "column_name", "category").agg(
-        F.count("*").alias("_rows"), F.sum("_cents").alias("_cents")
-    )
-    high = F.col(LABEL) == 1
-    return (
-        usage.join(customers.select(columns.customer, LABEL), columns.customer)
-        .groupBy("column_name", "category")
+    key, segment = columns.customer, ["column_name", "category"]
+    in_cents = transactions.where(F.col(key).isNotNull()).withColumn("_cents", to_cents(columns.amount))
+    rows, entries = gather_by_key(in_cents, customers, key, [*categories, "_cents"])
+    cells = stack_categories(rows, categories, keep=[key, SALT, "_cents"], partitioned=True)
+    usage = cells.groupBy(key, SALT, *segment).agg(F.count("*").alias("_rows"), F.sum("_cents").alias("_cents"))
+
+    # A hot customer has a row for each of its salts. It gets a subtotal of its own, in which it counts once.
+    label, high, is_hot = F.col(LABEL), F.col(LABEL) == 1, F.col(SALTS) > 1
+    subtotals = (
+        usage.join(entries.select(key, SALT, SALTS, LABEL), [key, SALT])
+        .groupBy(*segment, LABEL, SALTS, F.when(is_hot, F.col(key)).alias("_hot_customer"))
         .agg(
-            F.sum("_rows").alias("row_count"),
-            F.sum(F.col("_rows") * F.col(LABEL)).alias("high_risk_rows"),
-            F.count("*").alias("customer_count"),
-            F.count_if(high).alias("high_risk_customers"),
-            F.avg(LABEL).alias("high_risk_share"),
-            from_cents(F.sum(F.when(high, F.col("_cents")))).alias("high_risk_amount"),
+            F.sum("_rows").alias("_rows"),
+            F.when(is_hot, 1).otherwise(F.count("*")).alias("_customers"),
+            F.sum(F.when(high, F.col("_cents"))).alias("_high_cents"),
         )
     )
+    counted = F.col("_customers")
+    return subtotals.groupBy(*segment).agg(
+        F.sum("_rows").alias("row_count"),
+        F.sum(F.col("_rows") * label).alias("high_risk_rows"),
+        F.sum(counted).alias("customer_count"),
+        F.sum(F.when(high, counted).otherwise(0)).alias("high_risk_customers"),
+        (F.sum(counted * label) / F.sum(F.when(label.isNotNull(), counted))).alias("high_risk_share"),
+        from_cents(F.sum("_high_cents")).alias("high_risk_amount"),
+    )
 
 
 def compare_labels(customers: DataFrame, first: str, second: str) -> DataFrame:
