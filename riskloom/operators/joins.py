Sum long customer histories first in any file layout

Symptom: risk_by_segment could shuffle every transaction of a table that is stored by customer, where summing first sends less.
Evidence: The choice of plan assumed that a customer's rows are spread over all input partitions, which such a table contradicts.
Fix: Choose by the mean rows per customer alone, and sum before the shuffle from 48 rows on.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 553 -> 448 s, shuffle 1.56 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 503 -> 105 MB; at 6 GB of input CPU 2134 -> 1391 s, shuffle 9.61 -> 4.74 GB, spill 2.48 -> 0.00 GB, read 2.36 -> 2.36 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 906 -> 436 MB; with hot keys, at 1 GB of input CPU 494 -> 485 s, shuffle 1.60 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 503 -> 105 MB.

@@ -14,8 +14,8 @@ SALT, SALTS = "_salt", "_salts"
 
 _BYTES_PER_FIELD = 8
 _BYTES_PER_ENTRY = 32
-# A key has a dozen groups or so. Summing before a shuffle pays only where an input partition has more of its rows.
-_ROWS_WORTH_COMBINING = 16
+# A key has up to two dozen groups, whose sums are shuffled twice. With more rows than that, summing first can pay.
+_ROWS_WORTH_COMBINING = 48
 
 
 def attach(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -44,16 +44,15 @@ def gather_by_key(rows: DataFrame, per_key: DataFrame, key: str, values: Sequenc
 
     Group and join by ``key`` and ``SALT``. The rows of a hot key are dealt over several salts by their input partition
     and their ``values`` columns, and ``per_key`` gets the number of salts as ``SALTS``. Rows stay where they are if
-    ``per_key`` has no ``row_count``, or if that shows that they are better summed before a shuffle. ``rows`` should be
-    a plain scan and ``per_key`` materialized.
+    ``per_key`` has no ``row_count``, or if keys have so many rows that these may be better summed before a shuffle.
+    ``per_key`` is read more than once, so it should be materialized.
     """
     spark = require_columns(rows, values).sparkSession
     unmoved = rows.withColumn(SALT, F.lit(0)), per_key.withColumns({SALT: F.lit(0), SALTS: F.lit(1)})
     if ROW_COUNT not in per_key.columns:
         return unmoved
-    partitions_of_key = F.least(ROW_COUNT, F.lit(rows.rdd.getNumPartitions()))
-    keys, total_rows, pieces = per_key.agg(F.count("*"), F.sum(ROW_COUNT), F.sum(partitions_of_key)).first()
-    if not total_rows or total_rows >= pieces * _ROWS_WORTH_COMBINING:
+    keys, total_rows = per_key.agg(F.count("*"), F.sum(ROW_COUNT)).first()
+    if not total_rows or total_rows >= keys * _ROWS_WORTH_COMBINING:
         return unmoved
 
     # A task holds both its partial and its final sums, so it gets half the rows of a usual shuffle partition.

@@ -65,6 +65,14 @@ def test_long_histories_are_summed_before_they_are_shuffled(spark, tmp_path, as_
     assert rows_of(breakdown) == [("channel_id", "x", 500, 500, 1, 1, 1.0, 500.0)]
 
 
+def test_long_histories_that_are_stored_by_customer_are_summed_first_too(spark, tmp_path, as_if_large):
+    names = [f"c{place}" for place in range(8)]
+    for name in names:
+        write_parquet(tmp_path / f"{name}.parquet", [payment(name, 1.0, None, channel_id="x")] * 100)
+    labels = local_table(spark, [(name, 100, 0) for name in names], CUSTOMERS)
+    assert "REPARTITION" not in plan_of(label_breakdown(spark.read.parquet(str(tmp_path)), labels))
+
+
 @pytest.mark.parametrize(("customers", "join"), [(20, "ShuffledHashJoin"), (21, "SortMergeJoin")])
 def test_tasks_are_doubled_and_hold_labels_in_memory_only_while_few(spark, as_if_large, configure, customers, join):
     configure("spark.sql.shuffle.partitions", 2)
